@@ -1,0 +1,15 @@
+"""Naming an intermediate value inside a single expression."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating the value once however often the body uses it.
+
+    Spark does not share common subexpressions inside array lambdas, but it does evaluate the
+    argument of a lambda only once.
+    """
+    return F.transform(F.array(value), body)[0]
