@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -26,21 +26,11 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def lake(spark, tmp_path):
-    return Lake(spark, tmp_path / "lake")
+@pytest.fixture(scope="session")
+def data_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    original = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in original.items():
-        spark.conf.set(name, value)
+def lake(spark, tmp_path):
+    return Lake(spark, tmp_path / "lake")

@@ -1,10 +1,51 @@
 """Every plan with an exact result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.building import write_tables
 from tests.comparing import STATEMENTS, assert_plan_matches_sql
+from tests.sessions import AS_AT_SCALE, configured
+
+pytestmark = pytest.mark.parametrize("name", STATEMENTS)
+
+
+def compare_selected(request, spark, data_dir):
+    """Run the class's selected comparisons side by side, as each alone leaves most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(assert_plan_matches_sql, spark, data_dir, name) for name in names}
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def row_counts(cls, request, spark, data_dir):
+        return compare_selected(request, spark, data_dir)
+
+    def test_plan_matches_its_statement(self, row_counts, name):
+        assert row_counts[name].result() > 0
+
+
+class TestOnAwkwardTablesAsAtScale:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def row_counts(cls, request, spark, tmp_path_factory):
+        folder = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+        with configured(spark, AS_AT_SCALE | {"spark.sql.session.timeZone": "America/St_Johns"}):
+            return compare_selected(request, spark, folder)
+
+    def test_plan_matches_its_statement(self, row_counts, name):
+        assert row_counts[name].result() > 0
+
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def row_counts(cls, request, spark, tmp_path_factory):
+        return compare_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, data_root, name):
-    assert assert_plan_matches_sql(spark, data_root / "sf0.01", name) > 0
+    def test_plan_matches_its_statement(self, row_counts, name):
+        assert row_counts[name].result() == (1 if name == "default_window" else 0)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattlake.functions.binding import bind
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,7 +26,8 @@ def json_array(text: Column | str, element_type: str) -> Column:
         whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
         return F.when(whole, F.get(parsed["values"], 0))
 
-    return bind(envelope, contents)
+    # As the argument of a lambda, the envelope is parsed once however many fields are read.
+    return F.transform(F.array(envelope), contents)[0]
 
 
 def json_array_size(text: Column | str) -> Column:

@@ -21,6 +21,8 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 OFFSET_PATTERN = "[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
+# Seconds ahead of UTC for the endings that nearly all times have: the market's two, and UTC.
+USUAL_OFFSETS = {"+01:00": 3_600, "+02:00": 7_200, "Z": 0, "": 0}
 
 
 def quotient(dividend: Column, divisor: int) -> Column:
@@ -117,11 +119,12 @@ def parse_instant(text: Column) -> Column:
 
     Spark's cast checks the digits and the calendar but tolerates short fields, so the places of
     the separators are checked too. Casting the clock reading alone and subtracting the offset is
-    several times faster than a cast that looks up a time zone for every row.
+    several times faster than matching a pattern and looking up a time zone for every row.
     """
+    encoded = text.cast("binary")
 
     def part(position: int, length: int = 1) -> Column:
-        return F.substring(text, position, length)
+        return F.substring(encoded, position, length).cast("string")
 
     full_width = (
         (part(1, 4) >= "0001")
@@ -129,13 +132,13 @@ def parse_instant(text: Column) -> Column:
         & (part(11) == "T")
         & (part(14) == ":")
         & (part(17) == ":")
-        & part(19).isin(*"0123456789")
+        & part(19).between("0", "9")
     )
-    clock = part(1, 19).try_cast("timestamp_ntz") - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    clock = F.to_unix_timestamp(part(1, 19).try_cast("timestamp_ntz"))
     # One character more than the longest offset, so that trailing text matches nothing.
     suffix = part(20, 7)
+    usual = F.create_map(*(F.lit(item) for entry in USUAL_OFFSETS.items() for item in entry))
     minutes = part(21, 2).try_cast("int") * 60 + part(24, 2).try_cast("int")
-    offset = F.when(suffix.isin("", "Z"), 0).when(
-        suffix.rlike(rf"^{OFFSET_PATTERN}\z"), minutes * F.when(part(20) == "-", -60).otherwise(60)
-    )
-    return F.when(full_width, F.timestamp_seconds(clock.cast("long") - offset))
+    sign = F.when(part(20) == "-", -1).otherwise(1)
+    any_other = F.when(suffix.rlike(rf"^{OFFSET_PATTERN}\z"), sign * minutes * 60)
+    return F.when(full_width, F.timestamp_seconds(clock - F.coalesce(usual[suffix], any_other)))

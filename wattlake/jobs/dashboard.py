@@ -9,9 +9,9 @@ from wattlake.errors import ArgumentError
 from wattlake.functions.times import utc_date
 from wattlake.jobs.reports import Report
 from wattlake.operators import backtest, distribution, profiles, spreads, summaries
-from wattlake.operators.skew import join_spread
+from wattlake.operators.skew import join_lookup
 from wattlake.selection import DEFAULT_ZONES, DateArg, Selection, ZonesArg
-from wattlake.session import checkpointed, run_together
+from wattlake.session import cached, checkpointed, run_together
 from wattlake.sources.formats import write_files
 from wattlake.sources.store import Prices, select_prices
 from wattlake.sources.versions import VersionedFolder
@@ -61,8 +61,8 @@ def refresh(prices: Prices, known_zones: DataFrame, gold_dir: str) -> Report:
     spark = stored.sparkSession
     spans = checkpointed(summaries.zone_summary(stored).select("zone", "first_obs", "last_obs"))
     windows = checkpointed(summaries.area_windows(spans, known_zones))
-    shown = checkpointed(
-        join_spread(stored, windows, ["zone"], utc_date("time_start"))
+    shown = (
+        join_lookup(stored, windows.drop("zone_label", "area"), ["zone"], "time_start")
         .where(utc_date("time_start").between(F.col("window_start"), F.col("window_end")))
         .select("zone", "time_start", "nok_per_kwh")
     )
@@ -70,7 +70,7 @@ def refresh(prices: Prices, known_zones: DataFrame, gold_dir: str) -> Report:
     def write(folder: str, name: str) -> None:
         write_files(PANELS[name](shown, windows), f"{folder}/{name}", "parquet")
 
-    with VersionedFolder(spark, f"{gold_dir}/{DASHBOARD}").replacing() as folder:
+    with cached(shown), VersionedFolder(spark, f"{gold_dir}/{DASHBOARD}").replacing() as folder:
         run_together(spark, [partial(write, folder, name) for name in PANELS])
     headlines = read_panel(spark, gold_dir, "headline_figures").select(
         "zone", "area", "window_start", "window_end", "row_count", "latest_nok", "avg_nok"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.names import EXPORT_NAME_FORMAT, OPEN_BOUND
 from wattlake.operators.requests import answer_exports, exported_prices
-from wattlake.operators.skew import join_dimension
+from wattlake.operators.skew import join_lookup
 from wattlake.operators.summaries import DOWNLOAD_HEADINGS, newest_first
 from wattlake.schemas import PRICE_KEY, PRICE_SCHEMA
 from wattlake.selection import EXPORT_FORMATS, DateArg, Selection, ZonesArg, parse_format
@@ -90,7 +90,7 @@ def download(
     """The numbered raw-data view of the given zones, also written as CSV under display headings."""
     selection = Selection.parse(None, start, end)
     dated = select_prices(prices, selection)
-    view = newest_first(join_dimension(dated, zones.select("zone"), ["zone"], "time_start"))
+    view = newest_first(join_lookup(dated, zones.select("zone"), ["zone"], "time_start"))
     spark, row_count = view.sparkSession, view.count()
     if not row_count:
         return Export(view, 0, None)

@@ -117,9 +117,9 @@ def resume_ingest(lake: Lake, fetches: DataFrame, save_bronze: bool = True) -> L
     return report
 
 
-def land_bronze(lake: Lake, fetches: DataFrame, ingest_runs: DataFrame) -> int:
-    """Keep the raw answers of all runs that did not opt out; return how many names were written."""
-    return lake.bronze.land(payloads.files_to_land(payloads.of_landing_runs(fetches, ingest_runs)))
+def land_bronze(lake: Lake, fetches: DataFrame, ingest_runs: DataFrame) -> None:
+    """Keep the raw answers of all runs that did not opt out of the bronze layer."""
+    lake.bronze.land(payloads.files_to_land(payloads.of_landing_runs(fetches, ingest_runs)))
 
 
 def replay(store: PriceStore, files: DataFrame) -> LoadReport:
@@ -134,9 +134,9 @@ def replay(store: PriceStore, files: DataFrame) -> LoadReport:
         )
 
 
-def load_raw_records(store: PriceStore, raw: DataFrame) -> int:
-    """Clean raw records and upsert the current one of each hour; return the number of hours."""
-    return store.upsert_records(cleaning.valid_records(raw))
+def load_raw_records(store: PriceStore, raw: DataFrame) -> None:
+    """Clean raw records and upsert the current one of each hour."""
+    store.upsert_records(cleaning.valid_records(raw))
 
 
 def quarantine_rejects(lake: Lake, raw: DataFrame) -> DataFrame:

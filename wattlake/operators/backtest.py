@@ -26,7 +26,7 @@ from wattlake.functions.times import (
 from wattlake.operators.anomalies import flag_anomalies
 from wattlake.operators.grid import dense_lanes, earlier, grid_bounds, grid_lanes, lane_window
 from wattlake.operators.quantiles import approximate_quantiles
-from wattlake.operators.skew import join_spread
+from wattlake.operators.skew import join_lookup
 
 FOLD_HOURS = 24
 HISTOGRAM_BINS = 60
@@ -163,7 +163,7 @@ def residual_histogram(
     position = F.try_divide(bins * (F.col("residual") - F.col("lo")), F.col("hi") - F.col("lo"))
     bin_no = F.least(F.floor(F.coalesce(position, F.lit(0.0)) + NOISE), F.lit(bins - 1))
     return (
-        join_spread(residuals, extremes, ["zone"], "time_start")
+        join_lookup(residuals, extremes, ["zone"], "time_start")
         .groupBy("zone", bin_no.cast("int").alias("bin_no"), "lo", "hi")
         .agg(F.count("*").alias("hour_count"))
         .select("zone", "bin_no", "hour_count", "lo", "hi")

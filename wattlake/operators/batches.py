@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattlake.errors import require_columns
 from wattlake.operators.cleaning import typed_records
 from wattlake.operators.ordering import keep_greatest, with_previous
-from wattlake.operators.skew import join_spread
+from wattlake.operators.skew import join_lookup
 from wattlake.schemas import BATCH_COLUMNS, NUMBER_COLUMNS, PRICE_KEY
 
 APPLIED = "applied"
@@ -38,7 +38,7 @@ def batch_verdicts(batches: DataFrame) -> DataFrame:
 def applied_rows(batches: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of the batches that are not refused."""
     refused = verdicts.where(F.col("verdict") != APPLIED).select("batch_id")
-    return join_spread(batches, refused, ["batch_id"], F.struct(*PRICE_KEY), "left_anti")
+    return join_lookup(batches, refused, ["batch_id"], F.struct(*PRICE_KEY), "left_anti")
 
 
 def net_changes(batches: DataFrame, verdicts: DataFrame) -> DataFrame:

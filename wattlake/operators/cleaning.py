@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from wattlake.errors import require_columns
-from wattlake.functions.numbers import nan_to_null
-from wattlake.functions.times import parse_instant
+from wattlake.functions.numbers import bit_for, nan_to_null
+from wattlake.functions.times import epoch_hour, parse_instant, phase
 from wattlake.operators.ordering import keep_greatest
-from wattlake.operators.stages import evaluated_once
+from wattlake.operators.skew import join_lookup
+from wattlake.operators.stages import evaluated_once, on_all_cores
 from wattlake.schemas import NUMBER_COLUMNS, PRICE_KEY
 
 TIME_COLUMNS = ["time_start", "time_end"]
@@ -34,7 +35,8 @@ def typed_records(raw: DataFrame) -> DataFrame:
     require_columns(raw, [*NUMBER_COLUMNS, *TIME_COLUMNS])
     numbers = {name: nan_to_null(F.col(name).try_cast("double")) for name in NUMBER_COLUMNS}
     instants = {name: _instant(raw, name) for name in TIME_COLUMNS}
-    return evaluated_once(raw, **instants).withColumns(numbers)
+    spread = on_all_cores(raw, "payload_id") if "payload_id" in raw.columns else raw
+    return evaluated_once(spread, **instants).withColumns(numbers)
 
 
 def _has_prices(field: Callable[[str], Column] = F.col) -> Column:
@@ -88,9 +90,25 @@ def current_prices(records: DataFrame) -> DataFrame:
     return keep_greatest(records, PRICE_KEY, recency(records.columns))
 
 
+def _suspect_payloads(raw: DataFrame) -> DataFrame:
+    """The payloads with more rows than valid, distinct starts; no other has anything to reject."""
+    hour = F.when(is_valid(), epoch_hour("time_start"))
+    starts = F.coalesce(F.bit_count(F.bit_or(bit_for(hour))), F.lit(0))
+    return (
+        typed_records(raw)
+        .groupBy("payload_id", "zone", phase("time_start", 1), F.shiftright(hour, 6))
+        .agg((F.count("*") > starts).alias("has_surplus"))
+        .where("has_surplus")
+        .select("payload_id")
+        .distinct()
+    )
+
+
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The distinct raw records that cleaning drops, unchanged, each with its ``reason``."""
-    records = typed_records(raw.distinct().withColumn("sent", F.struct(*raw.columns)))
+    whole_row = F.struct(*raw.columns)
+    suspects = join_lookup(raw, _suspect_payloads(raw), ["payload_id"], whole_row, "left_semi")
+    records = typed_records(suspects.distinct().withColumn("sent", whole_row))
     bad_start, bad_end = (
         F.col("sent")[name].isNotNull() & F.col(name).isNull() for name in TIME_COLUMNS
     )

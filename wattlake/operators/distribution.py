@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.binding import bind
 from wattlake.functions.numbers import NOISE, sample_std
 from wattlake.functions.times import utc_month
 from wattlake.operators.anomalies import SIGMAS
 from wattlake.operators.grid import priced_hours
 from wattlake.operators.quantiles import approximate_quantiles, exact_quantiles
-from wattlake.operators.skew import HOT_KEY_ROWS, join_spread, split_hot_keys
+from wattlake.operators.skew import join_lookup, split_hot_keys
 from wattlake.session import checkpointed
 
 # Tukey's fences lie this many interquartile ranges outside the box.
@@ -49,7 +50,7 @@ def _against_fences(prices: DataFrame, zones: DataFrame) -> DataFrame:
     price, reach = F.col("nok_per_kwh"), FENCE_RANGES * (F.col("q3") - F.col("q1"))
     below, above = F.col("q1") - reach - price, price - (F.col("q3") + reach)
     side = F.when(below > NOISE, "low").when(above > NOISE, "high")
-    boxed = join_spread(prices.where(price.isNotNull()), known_boxes, ["zone"], "time_start")
+    boxed = join_lookup(prices.where(price.isNotNull()), known_boxes, ["zone"], "time_start")
     return boxed.withColumn("side", side)
 
 
@@ -74,76 +75,70 @@ def box_outliers(prices: DataFrame, zones: DataFrame) -> DataFrame:
     return outliers.select("zone", "time_start", "nok_per_kwh", "side")
 
 
-def _is_far(price: Column, level: Column) -> Column:
-    """Whether a clip removes the price, given the ``mean`` and ``std`` of what is left."""
-    return (level["std"] > 0) & (F.abs(price - level["mean"]) > SIGMAS * level["std"])
-
-
-def _can_clip(level: Column) -> Column:
-    return F.coalesce(_is_far(level["low"], level) | _is_far(level["high"], level), F.lit(False))
-
-
-def _clip_in_one_row(prices: DataFrame, max_clips: int) -> DataFrame:
-    """All clips of a zone in one expression over its prices; for zones of a checked size."""
-
-    def level_of(values: Column, clips: Column) -> Column:
-        count, low, high = F.size(values), F.array_min(values), F.array_max(values)
-
-        def around(mean: Column) -> Column:
-            squares = F.aggregate(values, F.lit(0.0), lambda s, y: s + (y - mean) * (y - mean))
-            std = F.when(low < high, F.sqrt(F.try_divide(squares, count - 1))).when(count > 1, 0.0)
-            fields = {"kept": count.cast("long"), "rounds": clips, "mean": mean, "std": std}
-            fields |= {"low": low, "high": high, "values": values}
-            return F.struct(*(field.alias(name) for name, field in fields.items()))
-
-        total = F.aggregate(values, F.lit(0.0), lambda s, y: s + y)
-        return bind(total / count, around)
-
-    def clip(level: Column, number: Column) -> Column:
-        near = F.filter(level["values"], lambda y: ~_is_far(y, level))
-        clipped = bind(near, lambda values: level_of(values, number))
-        return F.when(_can_clip(level), clipped).otherwise(level)
-
-    numbers = F.sequence(F.lit(1), F.lit(max_clips))
-    level = F.aggregate(numbers, level_of(F.col("values"), F.lit(0)), clip)
-    zones = prices.groupBy("zone").agg(F.collect_list("y").alias("values"))
-    price_count = F.size("values").cast("long").alias("price_count")
-    return zones.select("zone", price_count, F.inline(F.array(level))).drop("values")
+def _clip_in_one_task(prices: DataFrame, max_clips: int) -> DataFrame:
+    """All clips of a zone on one array of its prices; only for zones of a checked size."""
+
+    @F.arrow_udf("price_count bigint, kept bigint, rounds int, mean_nok double, std_nok double")
+    def clipped(zones: pa.Array) -> pa.Array:
+        levels = []
+        for zone in zones:
+            kept = zone.values.to_numpy()
+            for clips in range(max_clips + 1):
+                mean, std = kept.mean(), kept.std(ddof=1) if kept.min() < kept.max() else 0.0
+                far = np.abs(kept - mean) > SIGMAS * std
+                if clips == max_clips or std == 0 or not far.any():
+                    break
+                kept = kept[~far]
+            level = {"price_count": len(zone), "kept": len(kept), "rounds": np.int32(clips)}
+            levels.append(level | {"mean_nok": mean, "std_nok": std})
+        return pa.array(levels)
+
+    return (
+        prices.groupBy("zone")
+        .agg(F.collect_list("y").alias("prices"))
+        .select("zone", clipped("prices").alias("level"))
+        .select("zone", "level.*")
+        .withColumn("std_nok", F.when(F.col("kept") > 1, F.col("std_nok")))
+    )
 
 
 def _clip_in_passes(prices: DataFrame, max_clips: int) -> DataFrame:
     """One distributed pass per clip. What is left of a zone is always a range of prices."""
 
-    def level(clips: int) -> Column:
-        fields = {"kept": F.count("y"), "rounds": F.lit(clips), "mean": F.avg("y")}
-        fields |= {"std": sample_std("y"), "low": F.min("y"), "high": F.max("y")}
-        return F.struct(*(field.alias(name) for name, field in fields.items())).alias("level")
-
-    levels = checkpointed(prices.groupBy("zone").agg(F.count("*").alias("price_count"), level(0)))
-    last, price = F.col("level"), F.col("y")
+    def level(clips: int) -> list[Column]:
+        return [
+            F.count("*").alias("kept"),
+            F.lit(clips).alias("rounds"),
+            F.avg("y").alias("mean_nok"),
+            sample_std("y").alias("std_nok"),
+            F.min("y").alias("low"),
+            F.max("y").alias("high"),
+        ]
+
+    def is_far(price: str) -> Column:
+        beyond = F.abs(F.col(price) - F.col("mean_nok")) > SIGMAS * F.col("std_nok")
+        return (F.col("low") < F.col("high")) & beyond
+
+    levels = checkpointed(prices.groupBy("zone").agg(F.count("*").alias("price_count"), *level(0)))
+    can_clip = is_far("low") | is_far("high")
     for clips in range(1, max_clips + 1):
-        unsettled = levels.where(_can_clip(last))
-        if unsettled.isEmpty():
+        if levels.where(can_clip).isEmpty():
             break
         clipped = (
-            join_spread(prices, unsettled, ["zone"], "time_start")
-            .where(price.between(last["low"], last["high"]) & ~_is_far(price, last))
+            join_lookup(prices, levels.where(can_clip), ["zone"], "time_start")
+            .where(F.col("y").between(F.col("low"), F.col("high")) & ~is_far("y"))
             .groupBy("zone", "price_count")
-            .agg(level(clips))
+            .agg(*level(clips))
         )
-        levels = checkpointed(levels.where(~_can_clip(last)).unionByName(clipped))
-    return levels.select("zone", "price_count", "level.*")
+        levels = checkpointed(levels.where(~can_clip).unionByName(clipped))
+    return levels.drop("low", "high")
 
 
-def sigma_clip(
-    prices: DataFrame, max_clips: int = MAX_CLIPS, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def sigma_clip(prices: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
     """Per zone, the level left after removing three-sigma prices until none remain.
 
     ``rounds`` counts the clips that removed something; there are at most ``max_clips``.
     """
-    ordinary, hot = split_hot_keys(priced_hours(prices), "zone", hot_rows)
-    levels = _clip_in_one_row(ordinary, max_clips)
-    if hot is not None:
-        levels = levels.unionByName(_clip_in_passes(hot, max_clips))
-    return levels.drop("low", "high").withColumnsRenamed({"mean": "mean_nok", "std": "std_nok"})
+    ordinary, hot = split_hot_keys(priced_hours(prices), "zone")
+    levels = _clip_in_one_task(ordinary, max_clips)
+    return levels if hot is None else levels.unionByName(_clip_in_passes(hot, max_clips))

@@ -14,7 +14,7 @@ from wattlake.operators.cleaning import (
 )
 from wattlake.operators.grid import earlier, in_lanes
 from wattlake.operators.ordering import with_previous, with_running_total
-from wattlake.operators.skew import HOT_KEY_ROWS, split_hot_keys
+from wattlake.operators.skew import split_hot_keys
 from wattlake.schemas import PRICE_KEY
 
 # Sketches keep the 2^14 least hashes: exact up to that many values, then off by about 0.8 percent.
@@ -117,9 +117,9 @@ def _versions_by_range(raw: DataFrame) -> DataFrame:
     return numbered.join(successors, [*PRICE_KEY, "before"], "left")
 
 
-def revision_history(raw: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def revision_history(raw: DataFrame) -> DataFrame:
     """One row per version of each hour's NOK price, with the period in which it was the latest."""
-    ordinary, hot = split_hot_keys(raw, "zone", hot_rows)
+    ordinary, hot = split_hot_keys(raw, "zone")
     versions = _versions_by_hour(ordinary)
     if hot is not None:
         versions = versions.unionByName(_versions_by_range(hot), allowMissingColumns=True)

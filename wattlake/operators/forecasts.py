@@ -8,7 +8,7 @@ from wattlake.functions.times import DAY_HOURS, WEEK_HOURS, phase, plus_hours
 from wattlake.operators.backtest import scored_predictions
 from wattlake.operators.grid import grid_bounds, priced_hours, with_earlier_prices
 from wattlake.operators.quantiles import exact_quantiles
-from wattlake.operators.skew import join_spread
+from wattlake.operators.skew import join_lookup
 from wattlake.session import checkpointed
 
 # A zone's model or band is learned from at least two days of hours.
@@ -44,13 +44,18 @@ def next_day(prices: DataFrame, season_lag: int = WEEK_HOURS) -> DataFrame:
 def intervals(prices: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
     """Each zone's last week of baseline forecasts, in a band of its earlier errors' quantiles."""
     cuts = prices.groupBy("zone").agg(plus_hours(F.max("time_start"), -WEEK_HOURS).alias("cut"))
-    forecasts = with_earlier_prices(prices, {"yhat": WEEK_HOURS}).where(F.col("yhat").isNotNull())
-    pairs = join_spread(forecasts, cuts, ["zone"], "time_start")
-    held_out = F.col("time_start") > F.col("cut")
-    errors = pairs.where(~held_out).withColumn("error", F.col("y") - F.col("yhat"))
+    marked = join_lookup(prices, cuts, ["zone"], "time_start")
+    start, cut = F.col("time_start"), F.col("cut")
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return with_earlier_prices(rows, {"yhat": WEEK_HOURS}).where(F.col("yhat").isNotNull())
+
+    errors = pairs(marked.where(start <= cut)).withColumn("error", F.col("y") - F.col("yhat"))
     bands = exact_quantiles(errors, ["zone"], "error", {"low": low, "high": high})
     trusted = bands.where(F.col("value_count") >= MIN_SAMPLES)
-    return join_spread(pairs.where(held_out), trusted, ["zone"], "time_start").select(
+    # Of the last two weeks, only the one after the cut finds prices a week before it.
+    last_week = pairs(marked.where(start > plus_hours(cut, -WEEK_HOURS)))
+    return join_lookup(last_week, trusted, ["zone"], "time_start").select(
         "zone",
         "time_start",
         "y",
@@ -147,11 +152,11 @@ def lag_regression(prices: DataFrame) -> DataFrame:
     fits = checkpointed(_solve_lag_regression(_lag_samples(prices)))
     near_perfect = fits.where(F.col("rmse").isNull()).drop("rmse")
     if not near_perfect.isEmpty():
-        their_prices = join_spread(prices, near_perfect, ["zone"], "time_start", "left_semi")
+        their_prices = join_lookup(prices, near_perfect, ["zone"], "time_start", "left_semi")
         by_day, by_week = F.col("day_weight") * F.col("d"), F.col("week_weight") * F.col("w")
         residual = F.col("y") - (F.col("intercept") + by_day + by_week)
         measured = (
-            join_spread(_lag_samples(their_prices), near_perfect, ["zone"], "time_start")
+            join_lookup(_lag_samples(their_prices), near_perfect, ["zone"], "time_start")
             .groupBy(near_perfect.columns)
             .agg(root_mean_square(residual).alias("rmse"))
         )

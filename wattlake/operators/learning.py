@@ -1,11 +1,11 @@
-"""Models learned across all zones with MLlib: next day's price, spike risk and day shapes."""
+"""Models learned across all zones: next day's price, spike risk and day shapes."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +15,15 @@ from wattlake.functions.times import (
     HOUR_MICROS,
     WEEK_HOURS,
     phase,
+    plus_hours,
     utc_date,
     utc_hour,
     utc_weekday,
 )
 from wattlake.operators.grid import earlier, in_lanes, lane_window, priced_hours
-from wattlake.session import cached, checkpointed
+from wattlake.session import checkpointed
 
-# A slight ridge keeps the fits solvable when features coincide, as in a constant series.
+# A slight ridge keeps the logistic fit finite when a feature separates the classes.
 RIDGE = 1e-4
 # NOK per kWh below which a training row's error no longer raises its weight.
 ERROR_FLOOR = 0.02
@@ -48,44 +49,51 @@ def _is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def day_ahead_forecast(prices: DataFrame, test_hours: int = WEEK_HOURS) -> DataFrame:
-    """Forecast the table's last week with one linear model trained on all zones before it.
+def _least_squares(
+    rows: DataFrame, features: Sequence[Column], target: Column, weight: Column
+) -> np.ndarray:
+    """Weighted least squares in one pass. Without rows, or for a useless feature, a weight is 0."""
+    values = [*features, target]
+    names = [f"x{place}" for place in range(len(values))]
+    products = [f"coalesce(sum(weight * {a} * {b}), 0)" for a in names[:-1] for b in names]
+    sums = rows.select(*values, weight).toDF(*names, "weight").selectExpr(*products).first()
+    equations = np.reshape(sums, (len(features), len(values)))
+    return np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
 
-    The model sees the same hour yesterday, a week ago and on average over the last seven days,
-    and scales yesterday's price around weekends. Training rows are weighted down by the error of
-    a plain blend, which approximates least absolute errors, so spikes do not steer the fit.
-    """
-    last_tick = prices.agg(F.max(F.unix_micros("time_start"))).first()[0] or 0
-    is_test = F.col("tick") > last_tick - test_hours * HOUR_MICROS
+
+def _day_ahead_samples(prices: DataFrame) -> DataFrame:
+    """Each price that has them, beside what was known of its hour a day before it."""
     past_week = lane_window().rangeBetween(-WEEK_HOURS * HOUR_MICROS, -DAY_HOURS * HOUR_MICROS)
     history = {
         "yesterday": earlier("y", DAY_HOURS, DAY_HOURS),
         "baseline": earlier("y", WEEK_HOURS, DAY_HOURS),
         "week_mean": F.avg("y").over(past_week),
     }
-    samples = in_lanes(priced_hours(prices), DAY_HOURS).withColumns(history).dropna()
+    return in_lanes(priced_hours(prices), DAY_HOURS).withColumns(history).dropna()
+
+
+def day_ahead_forecast(prices: DataFrame, test_hours: int = WEEK_HOURS) -> DataFrame:
+    """Forecast the table's last week with one linear model trained on all zones before it.
 
-    y, yesterday, baseline = F.col("y"), F.col("yesterday"), F.col("baseline")
-    features = [F.col(name) for name in history] + [
-        F.when(utc_weekday("time_start") == day, yesterday).otherwise(0.0)
-        for day in TURNING_WEEKDAYS
+    The model corrects the baseline by the same hour yesterday and on average over the last seven
+    days, scaling yesterday's price around weekends. Training rows are weighted down by the error
+    of a plain blend, which approximates least absolute errors, so spikes do not steer the fit.
+    """
+    last_tick = prices.agg(F.max(F.unix_micros("time_start"))).first()[0] or 0
+    cut = F.timestamp_micros(F.lit(last_tick - test_hours * HOUR_MICROS))
+    start, y, yesterday, baseline = map(F.col, ("time_start", "y", "yesterday", "baseline"))
+    features = [yesterday, baseline, F.col("week_mean")] + [
+        F.when(utc_weekday(start) == day, yesterday).otherwise(0.0) for day in TURNING_WEEKDAYS
     ]
+
+    training = _day_ahead_samples(prices.where((start <= cut) & _is_finite(F.col("nok_per_kwh"))))
     blend_error = F.greatest(F.abs(y - (yesterday + baseline) / 2), F.lit(ERROR_FLOOR))
-    training = samples.where(~is_test & _is_finite(y + F.col("week_mean"))).select(
-        F.array(*features).alias("values"),
-        (y - baseline).alias("label"),
-        (1 / blend_error).alias("weight"),
-    )
-    forecast = baseline
-    with cached(training):
-        if training.agg(varies("label")).first()[0]:
-            estimator = LinearRegression(
-                solver="normal", weightCol="weight", fitIntercept=False, regParam=RIDGE
-            )
-            model = estimator.fit(training.withColumn("features", array_to_vector("values")))
-            forecast = baseline + _weighted_sum(model.coefficients, features)
+    weights = _least_squares(training, features, y - baseline, 1 / blend_error)
+
+    forecast = baseline + _weighted_sum(weights, features)
     yhat = F.when(_is_finite(forecast), forecast).otherwise(baseline).alias("yhat")
-    return samples.where(is_test).select("zone", "time_start", "y", "baseline", yhat)
+    recent = _day_ahead_samples(prices.where(start > plus_hours(cut, -WEEK_HOURS)))
+    return recent.where(start > cut).select("zone", "time_start", "y", "baseline", yhat)
 
 
 def _spike_days(prices: DataFrame) -> DataFrame:
@@ -159,11 +167,14 @@ def cluster_day_shapes(
 ) -> DataFrame:
     """Each day's k-means cluster, and its squared distance from that cluster's mean shape."""
     shapes = checkpointed(day_shapes(prices)).withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster_id", F.lit(0))
-    else:
-        estimator = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.02, predictionCol="cluster_id")
-        assigned = estimator.fit(shapes).transform(shapes)
+    # K-means fails when asked for more clusters than there are distinct points. Single precision
+    # makes shapes count as one if they differ only by rounding.
+    digests = F.theta_sketch_agg(F.xxhash64(F.col("shape").cast("array<float>")))
+    k = min(clusters, shapes.agg(F.theta_sketch_estimate(digests)).first()[0])
+    assigned = shapes.withColumn("cluster_id", F.lit(0))
+    if k > 1:
+        estimator = KMeans(k=k, initSteps=k - 1, maxIter=40, tol=0.02, seed=seed)
+        assigned = estimator.setPredictionCol("cluster_id").fit(shapes).transform(shapes)
 
     # K-means stops just short of its fixed point, so the means of the final clusters are measured.
     hours = range(DAY_HOURS)

@@ -11,7 +11,7 @@ from wattlake.functions.names import bronze_day, bronze_name, bronze_zone
 from wattlake.functions.times import parse_instant
 from wattlake.operators.cleaning import is_valid
 from wattlake.operators.ordering import keep_greatest
-from wattlake.operators.skew import join_spread
+from wattlake.operators.skew import join_lookup
 from wattlake.operators.stages import evaluated_once, on_all_cores
 
 HTTP_OK = 200
@@ -138,7 +138,7 @@ def raw_file_records(files: DataFrame) -> DataFrame:
 def of_landing_runs(fetches: DataFrame, runs: DataFrame) -> DataFrame:
     """The fetches of all runs but those that switched the bronze layer off."""
     switched_off = runs.where(~F.col("save_bronze")).select("run_id")
-    return join_spread(fetches, switched_off, ["run_id"], "fetch_id", "left_anti")
+    return join_lookup(fetches, switched_off, ["run_id"], "fetch_id", "left_anti")
 
 
 def files_to_land(fetches: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from wattlake.functions.times import (
     utc_month,
     utc_weekday,
 )
-from wattlake.operators.skew import join_dimension, join_on_demand
+from wattlake.operators.skew import join_lookup, join_on_demand
 from wattlake.selection import DEFAULT_ZONES
 from wattlake.session import checkpointed
 
@@ -37,7 +37,7 @@ def calendar_labels(prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Every price with its date, hour, weekday and zone label; unknown zones have no label."""
     labels = zones.select("zone", "zone_label")
     weekday = day_name(utc_weekday("time_start")).alias("day_of_week")
-    return join_dimension(prices, labels, ["zone"], "time_start", "left").select(
+    return join_lookup(prices, labels, ["zone"], "time_start", "left").select(
         "zone", "time_start", _price_date(), _hour(), weekday, "zone_label", "nok_per_kwh"
     )
 

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.operators.skew import join_spread
+from wattlake.operators.skew import join_lookup
 
 # Bands are about 3 percent wide, and of even width for values nearer to zero than the scale.
 BANDS_PER_E_FOLD = 32
@@ -61,7 +61,7 @@ def exact_quantiles(
 
     band = Window.partitionBy(*keys, "band").orderBy("value")
     ranked = (
-        join_spread(values, wanted_bands, [*keys, "band"], spread_by)
+        join_lookup(values, wanted_bands, [*keys, "band"], spread_by)
         .groupBy(*keys, "band", "before", "value_count", "value")
         .count()
         .withColumn("before", F.col("before") + F.sum("count").over(band) - F.col("count"))

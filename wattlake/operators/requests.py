@@ -21,7 +21,7 @@ from wattlake.functions.times import (
 from wattlake.operators.backtest import FOLD_HOURS, fold_count
 from wattlake.operators.grid import with_earlier_prices
 from wattlake.operators.ordering import keep_greatest, with_running_total
-from wattlake.operators.skew import join_dimension, join_on_demand, join_spread
+from wattlake.operators.skew import join_lookup, join_on_demand
 from wattlake.schemas import PRICE_COLUMNS
 from wattlake.selection import DEFAULT_QUERY_LIMIT, DEFAULT_ZONE, DEFAULT_ZONES, EXPORT_FORMATS
 from wattlake.session import checkpointed
@@ -104,7 +104,7 @@ class _DateRanges:
 
     def in_any_zone(self, selections: DataFrame, rows: DataFrame) -> DataFrame:
         """Each selection beside the rows of all zones on its dates."""
-        joined = join_spread(
+        joined = join_lookup(
             self._dated(rows), self._by_month(selections), ["month"], F.struct(*_DAY)
         )
         return self._within_dates(joined)
@@ -187,7 +187,7 @@ def answer_queries(requests: DataFrame, prices: DataFrame) -> DataFrame:
 def answer_dashboards(requests: DataFrame, prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Row count, latest price and mean of each known zone in every valid dashboard selection."""
     views = _accepted(requests, "dashboard", DEFAULT_ZONES).select("request_id", "zones", *_DATES)
-    selected = join_dimension(_per_zone(views), zones.select("zone"), ["zone"], "request_id")
+    selected = join_lookup(_per_zone(views), zones.select("zone"), ["zone"], "request_id")
     days = (
         _with_date(prices)
         .groupBy(*_DAY)

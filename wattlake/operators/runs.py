@@ -7,7 +7,7 @@ from wattlake.functions.json_arrays import json_array_size
 from wattlake.functions.names import SERVICE_URL, request_url, zone_items
 from wattlake.functions.times import hour_start, parse_day
 from wattlake.operators.payloads import has_failed, judge_fetches, kept_record_count
-from wattlake.operators.skew import join_dimension, join_on_demand
+from wattlake.operators.skew import join_lookup, join_on_demand
 from wattlake.operators.stages import evaluated_once
 from wattlake.selection import DEFAULT_ZONES
 
@@ -30,7 +30,7 @@ def check_runs(runs: DataFrame, zones: DataFrame) -> DataFrame:
     )
     items = parsed.select("run_id", F.explode("zones").alias("zone"))
     unknown = (
-        join_dimension(items, zones.select("zone"), ["zone"], "run_id", "left_anti")
+        join_lookup(items, zones.select("zone"), ["zone"], "run_id", "left_anti")
         .groupBy("run_id")
         .agg(F.count("*").alias("unknown_zones"))
     )

@@ -5,31 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.operators.stages import SMALLEST_SPLIT_BYTES, estimated_bytes
+from wattlake.session import checkpointed, size_limit
+
 SALTS = 32
-BROADCAST_BYTES = 16 << 20
-HOT_KEY_ROWS = 250_000
 LISTED_HOT_KEYS = 1_000
 
 
 def _salt(spread_by: Column | str) -> Column:
-    """Derived from the row, not drawn at random, so a retried task routes its rows the same way."""
+    """Derived from the row, not drawn at random, so a retried task routes its rows alike."""
     return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
 
 
-def join_spread(
+def _is_trivial(rows: DataFrame) -> bool:
+    """Whether the rows are so few that one task reads them all, and no join can go wrong."""
+    limit = min(SMALLEST_SPLIT_BYTES, size_limit(rows.sparkSession, "broadcastBytes"))
+    return estimated_bytes(rows) < limit
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure the uncompressed size; estimates from file sizes can be off many times over."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size < size_limit(lookup.sparkSession, "broadcastBytes")
+
+
+def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Column | str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join many rows to a much smaller lookup, spreading each key over ``SALTS`` tasks.
+    """Join many rows to a much smaller lookup that may itself grow with the data.
 
-    The lookup is copied once per salt. It may be of any size, since nothing forces a broadcast.
+    The lookup is computed and measured now. If it is small, it is broadcast and the rows stay
+    where they are. If not, each key is spread over ``SALTS`` tasks, each with a copy of its entry.
     """
+    if _is_trivial(rows):
+        return rows.join(lookup, list(keys), how)
+    lookup = checkpointed(lookup)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("_salt", _salt(spread_by))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_on_demand(
@@ -44,37 +63,25 @@ def join_on_demand(
     The requests are salted, and the rows of a key are copied only to the salts that ask for it:
     not at all if nobody does, once for a rare key and ``SALTS`` times for a popular one.
     """
+    if _is_trivial(rows) and _is_trivial(requests):
+        return requests.join(rows, list(keys), how)
     salted = requests.withColumn("_salt", _salt(spread_by))
-    demanded = rows.join(salted.select(*keys, "_salt").distinct(), list(keys))
-    return salted.join(demanded, [*keys, "_salt"], how).drop("_salt")
-
-
-def join_dimension(
-    rows: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Join rows to a dimension: broadcast if it measures small, else by a salted shuffle."""
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(dimension), list(keys), how)
-    return join_spread(rows, dimension.hint("merge"), keys, spread_by, how)
+    demand = checkpointed(salted.select(*keys, "_salt").distinct())
+    demand = F.broadcast(demand) if _fits_broadcast(demand) else demand.hint("merge")
+    demanded = rows.join(demand, list(keys))
+    return salted.join(demanded.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def split_hot_keys(
-    rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of keys proven to have at most ``hot_rows`` rows from all the others.
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the rows of keys that are counted to be small from all the others.
 
     A caller may give each key of the first part to one task, and needs a distributed method for
     the second, which is None if it is empty. If there are too many hot keys to list in a filter,
     every row goes to the second part.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > hot_rows)
-    hot_keys = [row[key] for row in counts.take(LISTED_HOT_KEYS + 1)]
+    limit = size_limit(rows.sparkSession, "hotKeyRows")
+    counts = rows.groupBy(key).count().where(F.col("count") > limit)
+    hot_keys = [row[key] for row in counts.limit(LISTED_HOT_KEYS + 1).collect()]
     if not hot_keys:
         return rows, None
     if len(hot_keys) > LISTED_HOT_KEYS:

@@ -10,7 +10,7 @@ from wattlake.functions.times import epoch_hour, phase, utc_month
 from wattlake.operators.components import component_roots
 from wattlake.operators.grid import priced_hours
 from wattlake.operators.profiles import daily_means
-from wattlake.operators.skew import join_dimension, join_on_demand
+from wattlake.operators.skew import join_lookup, join_on_demand
 from wattlake.session import checkpointed
 
 # Two zones are coupled in a month if they share this many hours and agree in two thirds of them.
@@ -18,7 +18,7 @@ MIN_SHARED_HOURS = 24
 
 _ZONE_MONTH = ["month_start", "zone"]
 _PAIR = ["month_start", "a", "b"]
-_PRICE_LEVEL = ["area", "time_start", "eur_per_kwh"]
+_COMPANY = ["month_start", "leader", "signature"]
 
 
 def daily_spread(prices: DataFrame, zones: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +53,7 @@ def pair_spreads(prices: DataFrame, zones: DataFrame) -> DataFrame:
     aggregate per pair as the join finds them, so they are neither stored nor shuffled.
     """
     areas = zones.where(F.col("area").isNotNull()).select("zone", "area")
-    hours = join_dimension(priced_hours(prices), areas, ["zone"], "time_start").hint("merge")
+    hours = join_lookup(priced_hours(prices), areas, ["zone"], "time_start").hint("merge")
     left, right = (hours.withColumnsRenamed({"zone": f"zone_{s}", "y": s}) for s in "ab")
     a, b = F.col("a"), F.col("b")
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
@@ -86,28 +86,34 @@ def _coupled(agreements: DataFrame, presence: DataFrame) -> DataFrame:
     )
 
 
-def _agreements_with_leaders(hours: DataFrame) -> DataFrame:
-    """How often each zone ``b`` has the price of ``a``, the area's least zone at that price."""
-    leader = F.first("zone").over(Window.partitionBy(*_PRICE_LEVEL).orderBy("zone"))
-    led = hours.select("month_start", leader.alias("a"), F.col("zone").alias("b"))
-    return led.where(F.col("a") < F.col("b")).groupBy(*_PAIR).count()
+def _companies(hours: DataFrame) -> DataFrame:
+    """The sets of an area's zones that had one price at one instant, as one row per member.
 
+    The same sets recur hour after hour, so each is kept once per month with a ``count``. A set is
+    known by its least zone, the ``leader``, and a 128-bit ``signature`` of all its members.
+    """
+    at_one_price = Window.partitionBy("time_start", "area", "eur_per_kwh")
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "zone")).over(at_one_price) for seed in (0, 1)]
+    company = {"leader": F.min("zone").over(at_one_price), "signature": F.struct(*hashes)}
+    return hours.withColumns(company).groupBy(*_COMPANY, "zone").count()
+
+
+def _equal_hours(meetings: DataFrame, a: str, b: str) -> DataFrame:
+    pair = ["month_start", F.col(a).alias("a"), F.col(b).alias("b")]
+    return meetings.where(F.col(a) != F.col(b)).groupBy(*pair).agg(F.sum("count").alias("count"))
 
-def _agreements_across(hours: DataFrame, links: DataFrame) -> DataFrame:
-    """How often two zones have one price, for zones that ``links`` do not give the same leader."""
-    leaders = links.groupBy("month_start", F.col("b").alias("zone")).agg(F.min("a").alias("team"))
-    members = hours.join(leaders, _ZONE_MONTH, "left").select(
-        *_PRICE_LEVEL, "zone", F.coalesce("team", "zone").alias("team")
+
+def _meetings_across(companies: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``zone`` beside every ``other`` of its company that ``links`` tie to another leader."""
+    ties = links.groupBy("month_start", F.col("b").alias("zone")).agg(F.min("a").alias("team"))
+    members = checkpointed(
+        companies.join(ties, _ZONE_MONTH, "left").withColumn("team", F.coalesce("team", "zone"))
     )
-    members = members.repartition(*_PRICE_LEVEL).hint("merge")
-    teams = members.select(*_PRICE_LEVEL, F.col("team").alias("rival")).distinct()
-    rivals = members.select(*_PRICE_LEVEL, F.col("team").alias("rival"), F.col("zone").alias("b"))
+    others = members.select(*_COMPANY, F.col("team").alias("rival"), F.col("zone").alias("other"))
     return (
-        members.join(teams, _PRICE_LEVEL)
+        members.join(others.drop("other").distinct(), _COMPANY)
         .where(F.col("team") < F.col("rival"))
-        .join(rivals, [*_PRICE_LEVEL, "rival"])
-        .groupBy(utc_month("time_start").alias("month_start"), F.col("zone").alias("a"), "b")
-        .count()
+        .join(others, [*_COMPANY, "rival"])
     )
 
 
@@ -119,8 +125,8 @@ def coupled_groups(prices: DataFrame, zones: DataFrame) -> DataFrame:
     share a price and still follow different leaders are then compared directly, so no link is missed.
     """
     priced = prices.where(F.col("eur_per_kwh").isNotNull())
-    hours = join_dimension(priced, zones.select("zone", "area"), ["zone"], "time_start").select(
-        utc_month("time_start").alias("month_start"), "zone", *_PRICE_LEVEL
+    hours = join_lookup(priced, zones.select("zone", "area"), ["zone"], "time_start").select(
+        utc_month("time_start").alias("month_start"), "zone", "area", "time_start", "eur_per_kwh"
     )
     hour = epoch_hour("time_start")
     presence = checkpointed(
@@ -128,9 +134,10 @@ def coupled_groups(prices: DataFrame, zones: DataFrame) -> DataFrame:
             *_ZONE_MONTH, phase("time_start", 1).alias("offset"), F.shiftright(hour, 6).alias("word")
         ).agg(F.bit_or(bit_for(hour)).alias("hours"))
     )
-    in_areas = hours.where(F.col("area").isNotNull())
-    to_leaders = checkpointed(_coupled(_agreements_with_leaders(in_areas), presence))
-    across = _coupled(_agreements_across(in_areas, to_leaders), presence)
+    companies = checkpointed(_companies(hours.where(F.col("area").isNotNull())))
+    to_leaders = checkpointed(_coupled(_equal_hours(companies, "leader", "zone"), presence))
+    meetings = _meetings_across(companies, to_leaders)
+    across = _coupled(_equal_hours(meetings, "zone", "other"), presence)
     roots = component_roots(to_leaders.unionByName(across), ["month_start"])
 
     members = checkpointed(

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# By default Spark cuts no file into splits smaller than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns so that later filters reuse their values.
@@ -16,11 +19,19 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*others, F.inline(F.array(values)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a frame's size, from the sizes of its files. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Spread the rows of a scan that has too few files to keep the cluster busy.
+    """Spread an input that is too small on disk for Spark to give even half the cores a split.
 
-    JSON text compresses so well that a single split can hold much work. An input with enough
-    files, as any large one has, is left as it is.
+    Payloads compress so well that one split can hold seconds of parsing. Larger inputs, and
+    streams, are left as they are.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, spread_by) if 0 < len(rows.inputFiles()) < cores else rows
+    is_narrow = estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES // 2
+    return rows.repartition(cores, spread_by) if is_narrow else rows

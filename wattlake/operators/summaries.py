@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.times import minute_text, utc_date
 from wattlake.operators.ordering import number_rows
-from wattlake.operators.skew import join_spread
+from wattlake.operators.skew import join_lookup
 from wattlake.schemas import NUMBER_COLUMNS, PRICE_KEY
 from wattlake.selection import DEFAULT_ZONES
 
@@ -91,7 +91,7 @@ def area_windows(summary: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.min("last_obs").alias("shared_end"))
         .select("area", *_window(F.col("shared_end"), data_from, data_to))
     )
-    return join_spread(members, windows, ["area"], "zone")
+    return join_lookup(members, windows, ["area"], "zone")
 
 
 def price_listing(prices: DataFrame, limit: int = 0) -> DataFrame:

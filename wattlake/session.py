@@ -22,12 +22,25 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Limits that choose between methods with equal results. Set them as ``spark.wattlake.<name>``.
+SIZE_LIMITS = {
+    # A lookup that measures less than this, uncompressed, is broadcast.
+    "broadcastBytes": 32 << 20,
+    # A zone with more rows than this is never handed to a single task.
+    "hotKeyRows": 250_000,
+}
+
 
 def session_builder(app_name: str = "wattlake") -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the deployment."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def size_limit(spark: SparkSession, name: str) -> int:
+    """One of the ``SIZE_LIMITS``, as the session sets it."""
+    return int(spark.conf.get(f"spark.wattlake.{name}", str(SIZE_LIMITS[name])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,6 +1,7 @@
 """The bronze layer: raw payloads, kept untouched for audit and replay."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.selection import Selection
@@ -24,9 +25,9 @@ class BronzeArchive(KeyedTable):
         month = F.trunc("delivery_date", "month")
         super().__init__(spark, path, ARCHIVE_SCHEMA, ["file_name"], month)
 
-    def land(self, files: DataFrame) -> int:
+    def land(self, files: DataFrame) -> None:
         """Keep the payloads; each replaces an earlier one of its name and leaves all others."""
-        return self.merge(files, [F.desc("modified_at"), F.desc("fetch_id")])
+        self.merge(files, [F.desc("modified_at"), F.desc("fetch_id")])
 
     def files(self, selection: Selection | None = None) -> DataFrame:
         """The payloads of the selected zones and delivery days."""
@@ -34,19 +35,31 @@ class BronzeArchive(KeyedTable):
         return self.read(selection.touches_month).where(selection.matches_delivery())
 
 
+def _file_name(url: Column) -> Column:
+    name = F.substring_index(url, "/", -1)
+    # In the path of a URL, a plus sign stands for itself.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _as_bronze_files(files: DataFrame) -> DataFrame:
-    # Paths are URL-encoded, and there a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return files.select(
-        name.alias("file_name"),
+        _file_name(F.col("_metadata.file_path")),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string"),
     )
 
 
 def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of loose payload files, one row per file."""
-    return _as_bronze_files(spark.read.format("binaryFile").schema(FILE_SCHEMA).load(str(folder)))
+    """A folder of loose payload files, one row per file.
+
+    A scan skips files of zero bytes, so their names are taken from the listing that Spark has
+    already made. They have empty content and no time.
+    """
+    scan = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(str(folder))
+    urls = spark.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), pa.string())}))
+    files, listed = _as_bronze_files(scan), urls.select(_file_name(F.col("url")))
+    empty = listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def stream_json_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:

@@ -49,20 +49,21 @@ class PriceStore(KeyedTable):
         judged = batch_verdicts(rows).first()
         if judged and judged.verdict != APPLIED:
             raise RefusedBatchError(f"the batch was refused: {judged.verdict}")
-        return self.upsert_checked(rows)
+        self.upsert_checked(rows)
+        return judged.row_count if judged else 0
 
-    def upsert_checked(self, rows: DataFrame) -> int:
+    def upsert_checked(self, rows: DataFrame) -> None:
         """Like ``upsert``, for typed rows whose keys are known to be complete and unique."""
-        return self.merge(self._stamped(rows.select(BATCH_COLUMNS)))
+        self.merge(self._stamped(rows.select(BATCH_COLUMNS)))
 
-    def upsert_records(self, records: DataFrame) -> int:
-        """Write the valid records of payloads, and return the number of hours among them.
+    def upsert_records(self, records: DataFrame) -> None:
+        """Write valid records that carry their payload's ``received_at`` and id or file name.
 
         The latest payload wins each hour, among these and against the table, so neither the order
         in which payloads are written nor writing one again changes the outcome.
         """
         latest_first = [rank.desc_nulls_last() for rank in recency(ORIGIN_COLUMNS)]
-        return self.merge(self._stamped(current_prices(records)), latest_first)
+        self.merge(self._stamped(current_prices(records)), latest_first)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         stamps = {"source": F.lit(self.source), "ingested_at": F.current_timestamp()}

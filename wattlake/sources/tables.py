@@ -67,26 +67,23 @@ class KeyedTable:
         base = self._folder.current()
         self._write(base, self._laid_out(self._conformed(rows)), replaced=base.parts)
 
-    def merge(self, changes: DataFrame, precedence: Sequence[Column] = ()) -> int:
-        """Add or replace rows by key, and return the number of changes.
+    def merge(self, changes: DataFrame, precedence: Sequence[Column] = ()) -> None:
+        """Add or replace rows by key, creating the table if it is absent.
 
-        ``precedence`` orders the rivals for a key, the first winning, and may test ``is_change``.
-        Where it does not decide, the change wins. Changes must have unique keys.
+        ``precedence`` orders a stored row and its change, the first winning. Where it does not
+        decide, the change wins. Changes must have unique keys.
         """
-        base = self._folder.current()
-        with cached(self._conformed(changes)) as incoming:
-            sizes = self._partition_sizes(incoming)
-            if not sizes:
-                self.create()
-                return 0
-            stored = self._read(base, sizes.__contains__).withColumn("is_change", F.lit(False))
-            rows = self._laid_out(incoming.withColumn("is_change", F.lit(True)).union(stored))
-            if sizes.keys() & base.parts.keys():
-                rivals = Window.partitionBy("part", *self.keys)
-                rank = F.row_number().over(rivals.orderBy(*precedence, F.desc("is_change")))
-                rows = rows.withColumn("rank", rank).where(F.col("rank") == 1)
-            self._write(base, rows.drop("rank", "is_change"), replaced=sizes)
-        return sum(sizes.values())
+        base, changes = self._folder.current(), self._conformed(changes)
+        if not base.parts:
+            self._write(base, self._laid_out(changes), replaced=())
+            return
+        rivals = Window.partitionBy("part", *self.keys).orderBy(*precedence, "is_stored")
+        with cached(changes):
+            if touched := _names(changes.select(self._partition)):
+                stored = self._read(base, touched.__contains__).withColumn("is_stored", F.lit(True))
+                rows = self._laid_out(stored.union(changes.withColumn("is_stored", F.lit(False))))
+                winners = rows.withColumn("rank", F.row_number().over(rivals)).where("rank = 1")
+                self._write(base, winners.drop("rank", "is_stored"), replaced=touched)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows in a scope, withdrawing those not among them.
@@ -123,10 +120,6 @@ class KeyedTable:
             ]
         )
 
-    def _partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        sizes = rows.groupBy(self._partition.alias("part")).count()
-        return dict(sizes.select(F.col("part").cast("string"), "count").collect())
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The only shuffle of a write: it brings the rivals for a key together and sizes files."""
         return rows.withColumn("part", self._partition).repartitionByRange("part", *self.keys)
