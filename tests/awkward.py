@@ -150,7 +150,8 @@ def _fetches(rng: random.Random) -> list[tuple]:
     answers = [(200, body) for body in [*_payload_texts(), None]]
     answers += list(product([None, 404, 503], [None, _payload_texts()[0]])) * 2
     for fetch_id, (status, body) in enumerate(answers * 2):
-        asked = rng.randrange(12), rng.choice(["NO1", "no1", "C1"]), date(2025, 3, rng.randint(1, 9))
+        run_id, zone = rng.randrange(12), rng.choice(["NO1", "no1", "C1"])
+        asked = run_id, zone, date(2025, 3, rng.randint(1, 9))
         fetched = datetime(2025, 4, rng.choice([13, 14]), rng.choice([0, 23]))
         rows.append((fetch_id, *asked, fetched, status, rng.choice([None, "timed\nout"]), body))
     return rows

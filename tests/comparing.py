@@ -49,6 +49,12 @@ def to_pandas(frame: DataFrame):
     return _in_utc(frame.toArrow()).to_pandas()
 
 
+def _as_rows(rows) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        return rows_of(rows)
+    return _tuples(rows) if isinstance(rows, pa.Table) else list(rows)
+
+
 def _same(actual, expected, tolerance) -> bool:
     if isinstance(actual, float) and isinstance(expected, int | float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=tolerance)
@@ -57,8 +63,7 @@ def _same(actual, expected, tolerance) -> bool:
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """The same rows in any order, fractional numbers being equal up to rounding."""
-    actual = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)
-    expected = rows_of(expected) if isinstance(expected, DataFrame) else list(expected)
+    actual, expected = _as_rows(actual), _as_rows(expected)
 
     def order(row):
         exact = [str(v) for v in row if v is not None and not isinstance(v, float)]
@@ -83,5 +88,5 @@ def assert_plan_matches_sql(spark, data_dir, name: str) -> int:
     expected = run_sql(data_dir, STATEMENTS[name])
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert_same_rows(actual, expected)
     return actual.num_rows

@@ -7,6 +7,8 @@ AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.wattlake.broadcastBytes": "0",
     "spark.wattlake.hotKeyRows": "300",
+    "spark.wattlake.blockRows": "500",
+    "spark.wattlake.smallFileBytes": "0",
 }
 
 

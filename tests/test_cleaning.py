@@ -25,7 +25,7 @@ def test_the_first_valid_record_of_an_hour_stays_and_payloads_come_out_in_time_o
 def test_records_as_the_service_sends_them_count_as_one_zone_and_payload(spark):
     sent = [record(1), record(0), record(0), record(2, time_end=record(2)["time_start"])]
     cleaned = clean_prices(spark.createDataFrame(sent))
-    assert sorted(cleaned.columns) == ["eur_per_kwh", "exr", "nok_per_kwh", "time_end", "time_start"]
+    assert set(cleaned.columns) == {"eur_per_kwh", "exr", "nok_per_kwh", "time_end", "time_start"}
     assert rows_of(cleaned, "time_start") == [(at(0),), (at(1),)]
     assert_same_rows(clean_prices(cleaned).select(cleaned.columns), cleaned)
 
@@ -45,9 +45,9 @@ def test_the_current_record_is_the_first_of_the_latest_payload(spark):
 def test_quarantine_holds_the_dropped_records_unchanged(spark, lake):
     # The unreadable and the reversed time are made up for the test.
     unreadable = (1, 3, "NO1", at(0), "noon", None, None, 0.1, 10.0)
-    reversed_times = (1, 4, "NO1", at(0), "2025-01-02T00:00:00", "2025-01-01T00:00:00", 1.0, 1.0, 1.0)
+    backwards = (1, 4, "NO1", at(0), "2025-01-02T00:00:00", "2025-01-01T00:00:00", 1.0, 1.0, 1.0)
     duplicate, unpriced = raw(1, 1, 0, 2.0), raw(1, 2, 0, None)
-    rows = [raw(1, 0, 0, 1.0), duplicate, duplicate, unpriced, unreadable, reversed_times]
+    rows = [raw(1, 0, 0, 1.0), duplicate, duplicate, unpriced, unreadable, backwards]
     quarantine_rejects(lake, frame(spark, "raw_prices", [*rows, raw(2, 0, 0, 1.0)]))
     assert_same_rows(
         spark.read.parquet(lake.quarantine.contents()),
@@ -55,7 +55,7 @@ def test_quarantine_holds_the_dropped_records_unchanged(spark, lake):
             (*duplicate, "duplicate"),
             (*unpriced, "no_price"),
             (*unreadable, "bad_time"),
-            (*reversed_times, "bad_interval"),
+            (*backwards, "bad_interval"),
         ],
     )
 

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, rows_of
 from tests.sessions import AS_AT_SCALE, configured
 from wattlake.operators import ordering, skew
+from wattlake.operators.blocks import in_blocks
 from wattlake.operators.components import component_roots
 from wattlake.operators.quantiles import exact_quantiles
 
 
 @pytest.fixture(autouse=True)
 def many_small_partitions(spark):
-    with configured(spark, AS_AT_SCALE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, AS_AT_SCALE | uncoalesced):
         yield
 
 
@@ -30,7 +32,7 @@ def skewed(spark):
 @pytest.mark.parametrize("join", [skew.join_lookup, skew.join_on_demand])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_joins_equal_plain_ones(spark, skewed, join, how):
-    lookup = spark.createDataFrame([(0, "hot"), (1, "a"), (1, "b"), (99, "c")], "key long, v string")
+    lookup = spark.createDataFrame([(0, "z"), (1, "a"), (1, "b"), (99, "c")], "key long, v string")
     assert_same_rows(join(skewed, lookup, ["key"], "id", how), skewed.join(lookup, "key", how))
 
 
@@ -48,6 +50,16 @@ def test_hot_keys_are_split_off_and_no_row_is_lost(skewed, monkeypatch):
     assert [part.count() for part in skew.split_hot_keys(skewed, "key")] == [0, 1_000]
 
 
+def test_a_burst_of_rows_is_cut_into_small_consecutive_blocks(skewed):
+    # Key 0 has a row each hour, except that most of them crowd into one second.
+    micros = F.when(F.col("id") < 550, F.col("id")).otherwise(F.col("id") * 3_600_000_000)
+    blocks, sizes = in_blocks(skewed.withColumn("time_start", F.timestamp_micros(micros)), ["key"])
+    assert_same_rows(blocks.groupBy("key", "block").count(), sizes)
+    assert max(rows_of(sizes, "count"))[0] <= 500
+    numbers = rows_of(blocks.where("key = 0").orderBy("time_start"), "block")
+    assert numbers == sorted(numbers) and len(numbers) == 600
+
+
 def test_rows_are_numbered_in_order_across_partitions(skewed):
     numbered = ordering.number_rows(skewed, [F.desc("id")], "place")
     assert rows_of(numbered, "place", "id") == [(n, 999 - n) for n in range(1_000)]

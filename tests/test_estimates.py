@@ -69,7 +69,7 @@ def test_feed_coverage_is_exact_while_the_sketches_have_room(spark, tables):
         SELECT {utc("received_at")}::DATE, count(*), count(DISTINCT zone),
                count(DISTINCT (zone, time_start)) FILTER (time_start IS NOT NULL)
         FROM raw_prices GROUP BY 1"""
-    expected = [tuple(row.values()) for row in run_sql(tables, exact).to_pylist()]
+    expected = run_sql(tables, exact)
     assert_same_rows(monitoring.approx_feed_coverage(spark, tables), expected)
 
 
@@ -88,8 +88,8 @@ def test_the_learned_forecast_covers_the_last_week_and_beats_the_baseline(spark,
         WHERE time_start > (SELECT max(time_start) - INTERVAL 168 HOUR FROM prices)
           AND EXISTS (FROM prices p WHERE p.zone = a.zone AND p.nok_per_kwh IS NOT NULL
                                       AND p.time_start = a.time_start - INTERVAL 24 HOUR)"""
-    expected = run_sql(tables, statement(last_week, PRICES, WEEKLY_PAIRS)).to_pylist()
-    assert_same_rows(forecast.drop("yhat"), [tuple(row.values()) for row in expected])
+    expected = run_sql(tables, statement(last_week, PRICES, WEEKLY_PAIRS))
+    assert_same_rows(forecast.drop("yhat"), expected)
     hours = to_pandas(forecast)
     assert len(hours) and np.isfinite(hours.yhat).all()
     if tables == data_dir:
@@ -127,8 +127,8 @@ def test_spike_risk_covers_the_last_four_weeks(spark, tables):
         SELECT zone, price_date, max(nok_per_kwh) > 2 * avg(abs(nok_per_kwh)) FROM prices
         WHERE price_date > (SELECT max(price_date) - 28 FROM prices)
         GROUP BY ALL HAVING count(nok_per_kwh) >= 20"""
-    expected = run_sql(tables, statement(days, PRICES)).to_pylist()
-    assert_same_rows(risks.drop("risk"), [tuple(row.values()) for row in expected])
+    expected = run_sql(tables, statement(days, PRICES))
+    assert_same_rows(risks.drop("risk"), expected)
     assert to_pandas(risks).risk.between(0, 1).all()
 
 

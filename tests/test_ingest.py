@@ -51,6 +51,7 @@ def test_an_ingest_lands_stores_and_lists_what_it_skipped(lake, fetches):
 
 
 def test_an_ingest_keeps_to_its_days_zones_and_bronze_switch(lake, fetches):
+    assert ingest.ingest(lake, fetches, zones=" , ").rows_written == 0
     ingest.ingest(lake, fetches, "2025-01-02", "2025-01-02", " no1,no2", save_bronze=False)
     assert stored(lake) == INGESTED[2:]
     assert lake.bronze.files().isEmpty()

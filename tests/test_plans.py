@@ -14,7 +14,8 @@ pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
 def compare_selected(request, spark, data_dir):
     """Run the class's selected comparisons side by side, as each alone leaves most cores idle."""
-    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(assert_plan_matches_sql, spark, data_dir, name) for name in names}
 

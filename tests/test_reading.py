@@ -124,7 +124,8 @@ def test_each_logged_export_is_found_by_its_name(spark, prices, tmp_path):
 def test_a_refresh_publishes_all_panels_for_the_shared_window(spark, prices, zones, tmp_path):
     report = dashboard.refresh(prices, zones, tmp_path)
     assert report.has_data
-    assert_same_rows(report.rows.select("zone", "row_count"), [("NO1", 48), ("NO2", 48), ("NO3", 0)])
+    sizes = report.rows.select("zone", "row_count")
+    assert_same_rows(sizes, [("NO1", 48), ("NO2", 48), ("NO3", 0)])
     in_window = reports.filter_prices(prices, end="2025-01-02")
     for name, panel in dashboard.PANELS.items():
         expected = panel(in_window, zones)
@@ -134,8 +135,10 @@ def test_a_refresh_publishes_all_panels_for_the_shared_window(spark, prices, zon
 
 
 def test_a_view_compares_the_selected_zones(prices, zones):
-    panels = dashboard.view(prices, zones, "no1,no2", start="2025-01-02")
-    assert_same_rows(panels["daily_spread"].select("zone_count", "spread"), [(2, 2 - 1 / 3)])
+    view = dashboard.view(prices, zones, "no1,no2", start="2025-01-02")
+    assert_same_rows(view.panel("daily_spread").select("zone_count", "spread"), [(2, 2 - 1 / 3)])
+    alone = dashboard.view(prices, zones, "NO1")
+    assert [alone.panel(n).count() for n in dashboard.DETAIL_PANELS] == [240, 7, 0, 72, 1, 240]
     with pytest.raises(ArgumentError):
         dashboard.view(prices, zones, "")
 

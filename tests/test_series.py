@@ -2,23 +2,26 @@
 
 import random
 import statistics
+from datetime import datetime
 
 import pytest
 
-from tests.building import at, prices_frame, series
+from tests.building import HOUR, NEW_YEAR, at, prices_frame, series
 from tests.comparing import assert_same_rows, rows_of
 from wattlake.errors import ArgumentError
 from wattlake.jobs import reports
 from wattlake.operators import anomalies, backtest, profiles
+from wattlake.operators.blocks import BLOCK_HOURS
 from wattlake.operators.rolling import with_rolling_stats
 
-FEBRUARY = 31 * 24
+# The first hour of the year that opens a block.
+SEAM = -((NEW_YEAR - datetime(1970, 1, 1)) // HOUR) % BLOCK_HOURS
 
 
 @pytest.mark.parametrize(("window_rows", "min_values"), [(168, 24), (7, 3), (2, 2)])
-def test_rolling_windows_reach_across_thin_and_missing_months(spark, window_rows, min_values):
+def test_rolling_windows_reach_across_thin_and_missing_blocks(spark, window_rows, min_values):
     rng = random.Random(1)
-    hours = [*range(FEBRUARY + 30), 2_000, 4_000, 4_001, *range(9_000, 9_400)]
+    hours = [*range(SEAM - 300, SEAM + 400), 3_000, 6_000, 6_001, *range(13_000, 13_400)]
     values = [rng.choice([None, *[rng.gauss(1, 0.3)] * 9]) for _ in hours]
     # After a huge spike comes a stretch that is flat but for one tick.
     values[100:500] = [1e9] + [0.7] * 350 + [0.70001] + [0.7] * 48
@@ -40,7 +43,8 @@ def test_a_spike_is_flagged_only_with_enough_values_and_in_its_own_zone(spark):
     prices = prices_frame(spark, *zones, series("FLAT", [0.1] * 200))
     flagged = anomalies.flag_anomalies(prices)
     assert flagged.columns == [*prices.columns, "is_anomaly"]
-    assert rows_of(flagged.where("is_anomaly IS NOT FALSE"), "zone", "time_start") == [("A", at(23))]
+    anomalous = flagged.where("is_anomaly IS NOT FALSE")
+    assert rows_of(anomalous, "zone", "time_start") == [("A", at(23))]
 
 
 def test_the_flagged_column_is_a_parameter_and_the_zone_optional(spark):
@@ -49,14 +53,14 @@ def test_the_flagged_column_is_a_parameter_and_the_zone_optional(spark):
         assert anomalies.flag_anomalies(prices, column).where("is_anomaly").count() == count
 
 
-def test_an_episode_runs_across_months_and_ends_at_a_gap(spark):
-    calm = dict.fromkeys(range(FEBRUARY - 200, FEBRUARY - 1), 1.0)
-    spikes = {FEBRUARY - 1: 8.0, FEBRUARY: 9.0, FEBRUARY + 2: 9.5}
+def test_an_episode_runs_across_blocks_and_ends_at_a_gap(spark):
+    calm = dict.fromkeys(range(SEAM - 200, SEAM - 1), 1.0)
+    spikes = {SEAM - 1: 8.0, SEAM: 9.0, SEAM + 2: 9.5}
     assert_same_rows(
         anomalies.anomaly_episodes(prices_frame(spark, series("A", calm | spikes))),
         [
-            ("A", at(FEBRUARY - 1), at(FEBRUARY), 2, 8.0, 9.0),
-            ("A", at(FEBRUARY + 2), at(FEBRUARY + 2), 1, 9.5, 9.5),
+            ("A", at(SEAM - 1), at(SEAM), 2, 8.0, 9.0),
+            ("A", at(SEAM + 2), at(SEAM + 2), 1, 9.5, 9.5),
         ],
     )
 
@@ -90,7 +94,8 @@ def test_a_lag_that_would_see_its_own_fold_is_refused(spark):
 
 
 def test_errors_skip_hours_without_an_actual_or_a_forecast(spark):
-    forecasts = spark.createDataFrame([(4.0, 3.0), (0.0, 7.0), (None, 1.0)], "y double, yhat double")
+    rows = [(4.0, 3.0), (0.0, 7.0), (None, 1.0)]
+    forecasts = spark.createDataFrame(rows, "y double, yhat double")
     assert rows_of(backtest.forecast_errors(forecasts)) == [(2, 4.0, 5.0)]
 
 
@@ -103,5 +108,6 @@ def test_the_backtest_command_reports_the_zones_it_cannot_evaluate(spark):
 
 
 def test_the_matrix_has_a_column_for_every_selected_zone(spark):
-    matrix = profiles.daily_zone_matrix(prices_frame(spark, series("SE1", [1.0, 2.0])), ["SE1", "FI"])
+    prices = prices_frame(spark, series("SE1", [1.0, 2.0]))
+    matrix = profiles.daily_zone_matrix(prices, ["SE1", "FI"])
     assert rows_of(matrix, "se1", "fi") == [(1.5, None)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame, prices_frame, raw, series
 from tests.comparing import assert_same_rows, rows_of
+from tests.sessions import configured
 from wattlake import PriceStore, Selection
 from wattlake.errors import ConcurrentWriteError, MissingColumnsError, RefusedBatchError
 from wattlake.jobs import ingest, reports
@@ -51,7 +52,24 @@ def test_only_written_rows_are_stamped_and_only_their_months_rewritten(spark, tm
     assert_same_rows(stamps, expected)
     assert store.prices(january).inputFiles() == files_before and len(files_before) == 1
     assert sorted(rows_of(snapshot, "nok_per_kwh")) == [(1.0,), (2.0,), (3.0,)]
-    assert [Path(folder).name for folder in store.obsolete_folders()] == ["part=2025-02-01"]
+    assert [Path(file).parent.name for file in store.obsolete_files()] == ["part=2025-02-01"]
+
+
+def test_a_full_sized_file_is_rewritten_only_if_it_holds_a_changed_key(spark, lake):
+    def files_kept_by(batch):
+        before = set(lake.store.read().inputFiles())
+        lake.store.upsert(prices_frame(spark, batch))
+        return len(before & set(lake.store.read().inputFiles()))
+
+    with configured(spark, {"spark.wattlake.smallFileBytes": "0"}):
+        assert files_kept_by(series("NO1", [1.0, 2.0])) == 0
+        assert files_kept_by(series("NO2", [3.0])) == 1
+        assert files_kept_by(series("NO3", [4.0])) == 2
+        assert files_kept_by(series("NO1", [5.0])) == 2
+    assert len(lake.store.obsolete_files()) == 1
+    # By default these files count as small, and are combined on the next occasion.
+    assert files_kept_by(series("NO4", [6.0])) == 0
+    assert [row[2] for row in stored(lake.store)] == [5.0, 2.0, 3.0, 4.0, 6.0]
 
 
 @pytest.mark.parametrize(
@@ -86,9 +104,9 @@ def test_a_write_that_stops_before_its_commit_leaves_the_table_as_it_was(spark,
 def test_the_second_of_two_writers_is_told_to_start_again(spark, tmp_path):
     folder = VersionedFolder(spark, tmp_path)
     base = folder.current()
-    folder.commit(base, {"contents": "first"})
+    folder.commit(base, ["first"])
     with pytest.raises(ConcurrentWriteError):
-        folder.commit(base, {"contents": "second"})
+        folder.commit(base, ["second"])
     assert folder.contents().endswith("/first")
 
 

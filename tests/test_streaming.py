@@ -63,7 +63,7 @@ def deliver(feed, table: str, rows: list[tuple]) -> None:
     pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def run_in_pieces(spark, folder, start, crashing_lakes: set[str]) -> None:
+def run_in_pieces(spark, folder, start, doomed_lakes: set[str]) -> None:
     """Deliver shuffled rows in three pieces, crashing right after a commit of the second."""
     table, result, sql = STREAMS[start]
     tables, lake = awkward_tables(), Lake(spark, folder / "lake")
@@ -73,28 +73,28 @@ def run_in_pieces(spark, folder, start, crashing_lakes: set[str]) -> None:
     for piece in range(3):
         deliver(folder / "feed", table, tables[table][piece::3])
         if piece == 1:
-            crashing_lakes.add(lake.root)
+            doomed_lakes.add(lake.root)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 start(stream_table(spark, folder / "feed", table), lake).awaitTermination()
         start(stream_table(spark, folder / "feed", table), lake).awaitTermination()
-    assert_same_rows(result(lake), [tuple(row.values()) for row in run_sql(folder, sql).to_pylist()])
+    assert_same_rows(result(lake), run_sql(folder, sql))
 
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, tmp_path_factory):
-    crashing_lakes, commit = set(), VersionedFolder.commit
+    doomed_lakes, commit = set(), VersionedFolder.commit
 
     def commit_then_crash(folder, *arguments):
         commit(folder, *arguments)
-        for root in crashing_lakes.copy():
+        for root in doomed_lakes.copy():
             if folder.path.startswith(root):
-                crashing_lakes.remove(root)
+                doomed_lakes.remove(root)
                 raise InterruptedError("power cut")
 
     folders = {start: tmp_path_factory.mktemp(start.__name__) for start in STREAMS}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(STREAMS)) as pool:
         patch.setattr(VersionedFolder, "commit", commit_then_crash)
-        return {s: pool.submit(run_in_pieces, spark, folders[s], s, crashing_lakes) for s in STREAMS}
+        return {s: pool.submit(run_in_pieces, spark, folders[s], s, doomed_lakes) for s in STREAMS}
 
 
 def test_files_are_ingested_as_they_land_in_a_folder(spark, lake, tmp_path):
@@ -106,7 +106,7 @@ def test_files_are_ingested_as_they_land_in_a_folder(spark, lake, tmp_path):
         query = ingest.ingest_files(stream_json_folder(spark, landing), lake)
         query.awaitTermination()
         assert query.lastProgress["batchId"] == day - 1
-    assert rows_of(lake.store.prices(), "zone", "time_start", "nok_per_kwh") == [("NO1", at(0), 2.0)]
+    assert rows_of(lake.store.prices(), "time_start", "nok_per_kwh") == [(at(0), 2.0)]
 
 
 @pytest.mark.parametrize("start", STREAMS)

@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         if inputs:
             options.add_argument("--inputs", required=True, help="folder of the input tables")
         if zones:
-            options.add_argument("--zones", default=zones, help="comma-separated; empty for all")
+            options.add_argument("--zones", default=zones, help="comma-separated zone codes")
         if dates:
             options.add_argument("--start", required=dates == "required", help="YYYY-MM-DD")
             options.add_argument("--end", required=dates == "required", help="YYYY-MM-DD, included")

@@ -37,6 +37,11 @@ def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def word_for(number: Column | str) -> Column:
+    """The number of the 64-bit word in which ``bit_for`` places a number."""
+    return F.shiftright(number, 6)
+
+
 def bit_for(number: Column) -> Column:
     """A 64-bit word with the bit ``number mod 64`` set.
 

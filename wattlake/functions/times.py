@@ -73,7 +73,7 @@ def minute_text(instant: Column | str) -> Column:
 
 
 def date_literal(day: date) -> Column:
-    """A constant date of any year; ``lit`` goes through a Java calendar that fails on early ones."""
+    """A constant date of any year; ``lit`` fails on those before the year 1000."""
     return F.lit(day.isoformat()).cast("date")
 
 

@@ -1,5 +1,6 @@
 """The tables behind the dashboard's panels, for one selection or for every market area."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from wattlake.sources.versions import VersionedFolder
 
 DASHBOARD = "dashboard"
 
-# Each panel is computed from the shown prices and the shown zones.
+# The panels of the opening view. Each is computed from the shown prices and the shown zones.
 PANELS = {
     "daily_means": profiles.daily_average,
     "daily_spread": spreads.area_spread,
@@ -29,6 +30,27 @@ PANELS = {
     "backtest_errors": lambda prices, _: backtest.report(prices),
     "headline_figures": summaries.headline_figures,
 }
+# The panels that are computed only when somebody opens them.
+DETAIL_PANELS = {
+    "hourly_prices": profiles.calendar_labels,
+    "weekly_heatmap": profiles.weekly_heatmap,
+    "box_outliers": distribution.box_outliers,
+    "latest_forecasts": lambda prices, _: backtest.latest_folds(prices),
+    "residual_histogram": lambda prices, _: backtest.residual_histogram(prices),
+    "raw_data": lambda prices, _: summaries.newest_first(prices),
+}
+
+
+@dataclass(frozen=True)
+class View:
+    """The prices and zones that one selection shows."""
+
+    prices: DataFrame
+    zones: DataFrame
+
+    def panel(self, name: str) -> DataFrame:
+        """The table behind one of the ``PANELS`` or ``DETAIL_PANELS``."""
+        return (PANELS | DETAIL_PANELS)[name](self.prices, self.zones)
 
 
 def view(
@@ -37,8 +59,8 @@ def view(
     zones: ZonesArg = DEFAULT_ZONES,
     start: DateArg = None,
     end: DateArg = None,
-) -> dict[str, DataFrame]:
-    """The panels of one selection of zones, compared as one area. Dates default to its window."""
+) -> View:
+    """The view of one selection of zones, compared as one area. Dates default to its window."""
     typed = Selection.parse(zones, start, end)
     if not typed.zones:
         raise ArgumentError("a dashboard view needs at least one zone")
@@ -47,8 +69,7 @@ def view(
         start, end = typed.start or window.window_start, typed.end or window.window_end
     shown_zones = known_zones.where(F.col("zone").isin(*typed.zones))
     shown_prices = select_prices(prices, Selection.parse(typed.zones, start, end))
-    as_one_area = shown_zones.withColumn("area", F.lit(",".join(typed.zones)))
-    return {name: panel(shown_prices, as_one_area) for name, panel in PANELS.items()}
+    return View(shown_prices, shown_zones.withColumn("area", F.lit(",".join(typed.zones))))
 
 
 def refresh(prices: Prices, known_zones: DataFrame, gold_dir: str) -> Report:
@@ -68,7 +89,7 @@ def refresh(prices: Prices, known_zones: DataFrame, gold_dir: str) -> Report:
     )
 
     def write(folder: str, name: str) -> None:
-        write_files(PANELS[name](shown, windows), f"{folder}/{name}", "parquet")
+        write_files(View(shown, windows).panel(name), f"{folder}/{name}", "parquet")
 
     with cached(shown), VersionedFolder(spark, f"{gold_dir}/{DASHBOARD}").replacing() as folder:
         run_together(spark, [partial(write, folder, name) for name in PANELS])

@@ -27,7 +27,7 @@ MAX_FOLDER_NAME = 160
 
 @dataclass(frozen=True)
 class Export:
-    """The ``rows`` exported and their number. ``folder`` holds the files, if there were any rows."""
+    """The ``rows`` exported and their number. ``folder`` holds the files, if there are any."""
 
     rows: DataFrame
     row_count: int
@@ -90,8 +90,8 @@ def download(
     """The numbered raw-data view of the given zones, also written as CSV under display headings."""
     selection = Selection.parse(None, start, end)
     dated = select_prices(prices, selection)
-    view = newest_first(join_lookup(dated, zones.select("zone"), ["zone"], "time_start"))
-    spark, row_count = view.sparkSession, view.count()
+    rows = join_lookup(dated, zones.select("zone"), ["zone"], "time_start", "left_semi")
+    spark, row_count, view = rows.sparkSession, rows.count(), newest_first(rows)
     if not row_count:
         return Export(view, 0, None)
     path = _default_path(spark, f"{gold_dir}/downloads", selection, "csv")

@@ -10,14 +10,18 @@ from wattlake.errors import ArgumentError
 from wattlake.functions.names import SERVICE_URL
 from wattlake.operators import batches as batch_rules
 from wattlake.operators import cleaning, payloads, runs
-from wattlake.selection import DEFAULT_ZONES, DateArg, Selection, ZonesArg
+from wattlake.selection import DateArg, Selection, ZonesArg
 from wattlake.session import cached, checkpointed
 from wattlake.sources.formats import write_files
+from wattlake.sources.inputs import default_zones
 from wattlake.sources.lake import Lake
 from wattlake.sources.store import PriceStore
 
 log = logging.getLogger(__name__)
 
+# The log shows this many of a load's problems; its report holds them all.
+LOGGED_PROBLEMS = 10
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -33,10 +37,15 @@ class LoadReport:
 
     @classmethod
     def of(cls, outcomes: DataFrame) -> "LoadReport":
-        """Total and log the ``rows_written`` and ``message`` columns of a load's outcomes."""
-        rows_written, problem_count = outcomes.agg(F.sum("rows_written"), F.count("message")).first()
-        log.info("wrote %d rows; skipped %d inputs", rows_written or 0, problem_count)
-        return cls(rows_written or 0, problem_count, outcomes)
+        """Keep, total and log a load's outcomes, which have ``rows_written`` and a ``message``."""
+        outcomes = checkpointed(outcomes)
+        written, skipped = outcomes.agg(F.sum("rows_written"), F.count("message")).first()
+        report = cls(written or 0, skipped, outcomes)
+        log.info("wrote %d rows and skipped %d inputs", report.rows_written, skipped)
+        if skipped and log.isEnabledFor(logging.INFO):
+            for problem in report.problems.take(LOGGED_PROBLEMS):
+                log.info("skipped %s", problem.message)
+        return report
 
     @property
     def problems(self) -> DataFrame:
@@ -46,27 +55,24 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class IngestPlan:
-    """The ``requests`` that accepted runs must make, and the ``refused`` runs with their reasons."""
+    """The ``requests`` of the accepted runs, and the ``refused`` runs with their reasons."""
 
     requests: DataFrame
     refused: DataFrame
 
 
-def plan(ingest_runs: DataFrame, known_zones: DataFrame, service_url: str = SERVICE_URL) -> IngestPlan:
+def plan(
+    ingest_runs: DataFrame, known_zones: DataFrame, service_url: str = SERVICE_URL
+) -> IngestPlan:
     """Expand ingest calls into requests for a fetcher, refusing bad dates and unknown zones."""
     checked = runs.check_runs(ingest_runs, known_zones)
     refused = checked.where(F.col("refusal").isNotNull()).select("run_id", "refusal")
     return IngestPlan(runs.planned_requests(checked, service_url), refused)
 
 
-def _check_zones(selection: Selection, known_zones: DataFrame | None) -> None:
-    unknown = set(selection.zones)
-    if known_zones is None:
-        unknown -= set(DEFAULT_ZONES)
-    elif unknown:
-        found = known_zones.where(F.col("zone").isin(*unknown)).select("zone").distinct()
-        unknown -= {row.zone for row in found.collect()}
-    if unknown:
+def _check_zones(zones: tuple[str, ...], known_zones: DataFrame) -> None:
+    found = known_zones.where(F.col("zone").isin(*zones)).select("zone").distinct().collect()
+    if unknown := set(zones) - {row.zone for row in found}:
         raise ArgumentError(f"not a known bidding zone: {', '.join(sorted(unknown))}")
 
 
@@ -85,9 +91,12 @@ def ingest(
     and rejected bodies change nothing and are listed in the report.
     """
     selection = Selection.parse(zones, start, end)
-    _check_zones(selection, known_zones)
+    if selection.zones:
+        _check_zones(selection.zones, known_zones or default_zones(lake.spark))
     lake.initialise()
-    selected = fetches.where(selection.matches_delivery())
+    # A reading command takes a blank zone list for all zones, but an ingest then asks for none.
+    asks_for_any = zones is None or bool(selection.zones)
+    selected = fetches.where(selection.matches_delivery() & F.lit(asks_for_any))
     if save_bronze:
         lake.bronze.land(payloads.files_to_land(selected))
 
@@ -102,7 +111,7 @@ def ingest(
             payloads.kept_record_count().alias("rows_written"),
             F.when(~verdict.isin("ok", "empty"), runs.problem_message(problem)).alias("message"),
         )
-        return LoadReport.of(checkpointed(outcomes))
+        return LoadReport.of(outcomes)
 
 
 def resume_ingest(lake: Lake, fetches: DataFrame, save_bronze: bool = True) -> LoadReport:
@@ -140,7 +149,7 @@ def load_raw_records(store: PriceStore, raw: DataFrame) -> None:
 
 
 def quarantine_rejects(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Publish the raw records that cleaning drops, with their reasons, and return them as written."""
+    """Publish the raw records that cleaning drops, with reasons, and return them as written."""
     rejected = cleaning.rejected_records(raw)
     with lake.quarantine.replacing() as folder:
         write_files(rejected.hint("rebalance"), folder, "parquet")

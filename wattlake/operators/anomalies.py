@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import nan_to_null
-from wattlake.functions.times import plus_hours, utc_month
+from wattlake.functions.times import plus_hours
 from wattlake.operators.rolling import MIN_VALUES, WINDOW_ROWS, with_rolling_stats
 
 SIGMAS = 3.0
@@ -89,7 +89,7 @@ def _merge_runs(runs: DataFrame, part: Column) -> DataFrame:
 def anomaly_episodes(prices: DataFrame) -> DataFrame:
     """One row per run of anomalous neighbours, each at most an hour after the one before.
 
-    Runs are found month by month. Only the first and last run of a month can continue into
+    Runs are found block by block. Only the first and last run of a block can continue into
     another, so only those are merged across the zone.
     """
     close = F.col("time_start") <= plus_hours("previous_start", 1)
@@ -98,6 +98,7 @@ def anomaly_episodes(prices: DataFrame) -> DataFrame:
         .where("is_anomaly")
         .select(
             "zone",
+            "block",
             F.col("time_start").alias("first_start"),
             F.col("time_start").alias("last_start"),
             F.lit(1).alias("row_count"),
@@ -106,8 +107,8 @@ def anomaly_episodes(prices: DataFrame) -> DataFrame:
             F.when(close, F.col("previous_start")).alias("continues"),
         )
     )
-    monthly = _merge_runs(singles, utc_month("first_start")).withColumn(
+    runs = _merge_runs(singles, F.col("block")).withColumn(
         "last_run", F.max("run").over(Window.partitionBy("zone", "part"))
     )
     enclosed = (F.col("run") > 1) & (F.col("run") < F.col("last_run"))
-    return _merge_runs(monthly, F.when(enclosed, F.col("part"))).drop("part", "run", "continues")
+    return _merge_runs(runs, F.when(enclosed, F.col("part"))).drop("part", "run", "continues")

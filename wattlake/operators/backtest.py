@@ -27,6 +27,7 @@ from wattlake.operators.anomalies import flag_anomalies
 from wattlake.operators.grid import dense_lanes, earlier, grid_bounds, grid_lanes, lane_window
 from wattlake.operators.quantiles import approximate_quantiles
 from wattlake.operators.skew import join_lookup
+from wattlake.session import staged
 
 FOLD_HOURS = 24
 HISTOGRAM_BINS = 60
@@ -155,8 +156,8 @@ def latest_folds(
 def residual_histogram(
     prices: DataFrame, bins: int = HISTOGRAM_BINS, season_lag: int = WEEK_HOURS
 ) -> DataFrame:
-    """Each zone's residuals counted in equal bins from its least, ``lo``, to its greatest, ``hi``."""
-    residuals = scored_predictions(prices, season_lag)
+    """Each zone's residuals counted in equal bins from the least, ``lo``, up to ``hi``."""
+    residuals = staged(scored_predictions(prices, season_lag).drop("fold", "y", "yhat"))
     extremes = residuals.groupBy("zone").agg(
         F.min("residual").alias("lo"), F.max("residual").alias("hi")
     )

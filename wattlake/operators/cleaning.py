@@ -1,4 +1,4 @@
-"""The silver step: which raw records are valid, which are dropped and why, and which are current."""
+"""The silver step: which raw records are valid, which are current, and why others drop out."""
 
 from collections.abc import Callable, Collection
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from wattlake.errors import require_columns
-from wattlake.functions.numbers import bit_for, nan_to_null
+from wattlake.functions.numbers import bit_for, nan_to_null, word_for
 from wattlake.functions.times import epoch_hour, parse_instant, phase
 from wattlake.operators.ordering import keep_greatest
 from wattlake.operators.skew import join_lookup
@@ -90,34 +90,41 @@ def current_prices(records: DataFrame) -> DataFrame:
     return keep_greatest(records, PRICE_KEY, recency(records.columns))
 
 
-def _suspect_payloads(raw: DataFrame) -> DataFrame:
-    """The payloads with more rows than valid, distinct starts; no other has anything to reject."""
-    hour = F.when(is_valid(), epoch_hour("time_start"))
-    starts = F.coalesce(F.bit_count(F.bit_or(bit_for(hour))), F.lit(0))
+def _payloads_with_repeats(raw: DataFrame) -> DataFrame:
+    """The payloads with more valid rows than distinct starts, found without shuffling records."""
+    hour = epoch_hour("time_start")
     return (
-        typed_records(raw)
-        .groupBy("payload_id", "zone", phase("time_start", 1), F.shiftright(hour, 6))
-        .agg((F.count("*") > starts).alias("has_surplus"))
-        .where("has_surplus")
-        .select("payload_id")
+        valid_records(raw)
+        .groupBy("payload_id", "zone", phase("time_start", 1), word_for(hour))
+        .agg((F.count("*") > F.bit_count(F.bit_or(bit_for(hour)))).alias("has_repeats"))
+        .where("has_repeats")
+        .select("payload_id", "has_repeats")
         .distinct()
     )
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
-    """The distinct raw records that cleaning drops, unchanged, each with its ``reason``."""
-    whole_row = F.struct(*raw.columns)
-    suspects = join_lookup(raw, _suspect_payloads(raw), ["payload_id"], whole_row, "left_semi")
-    records = typed_records(suspects.distinct().withColumn("sent", whole_row))
+    """The distinct raw records that cleaning drops, unchanged, each with its ``reason``.
+
+    Only faulty records and the payloads that repeat an hour are shuffled.
+    """
+    records = typed_records(raw.withColumn("sent", F.struct(*raw.columns)))
     bad_start, bad_end = (
         F.col("sent")[name].isNotNull() & F.col(name).isNull() for name in TIME_COLUMNS
     )
-    # A faulty record competes with nothing, so its own position keeps it out of every group.
-    rivals = Window.partitionBy("payload_id", *PRICE_KEY, F.when(~is_valid(), F.col("seq")))
-    reason = (
+    fault = (
         F.when(bad_start | bad_end, "bad_time")
         .when(~_has_prices(), "no_price")
         .when(~is_valid(), "bad_interval")
-        .when(F.row_number().over(rivals.orderBy("seq")) > 1, "duplicate")
     )
-    return records.select("sent.*", reason.alias("reason")).where(F.col("reason").isNotNull())
+    suspects = (
+        join_lookup(records, _payloads_with_repeats(raw), ["payload_id"], "seq", "left")
+        .where(F.col("has_repeats") | ~is_valid())
+        .select("sent", "payload_id", *PRICE_KEY, "seq", fault.alias("fault"))
+        .distinct()
+    )
+    # A faulty record competes with nothing, so its own position keeps it out of every group.
+    apart = F.when(F.col("fault").isNotNull(), F.col("seq"))
+    place = F.row_number().over(Window.partitionBy("payload_id", *PRICE_KEY, apart).orderBy("seq"))
+    reason = F.coalesce("fault", F.when(place > 1, "duplicate")).alias("reason")
+    return suspects.select("sent.*", reason).where(F.col("reason").isNotNull())

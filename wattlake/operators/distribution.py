@@ -36,7 +36,9 @@ def describe(prices: DataFrame) -> DataFrame:
     )
 
 
-def monthly_quantiles(prices: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def monthly_quantiles(
+    prices: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Approximate quantiles of the NOK prices of all zones together, by UTC month."""
     months = prices.withColumn("month_start", utc_month("time_start"))
     return approximate_quantiles(months, ["month_start"], "nok_per_kwh", percents, "price_count")

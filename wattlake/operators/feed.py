@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import bit_for, mean_absolute, root_mean_square
+from wattlake.functions.numbers import bit_for, mean_absolute, root_mean_square, word_for
 from wattlake.functions.times import DAY_HOURS, WEEK_HOURS, epoch_hour, phase, plus_hours, utc_date
 from wattlake.operators.cleaning import (
     first_per_start,
@@ -34,8 +34,8 @@ def feed_quality(raw: DataFrame) -> DataFrame:
     stretch = ["zone", "offset", "hour_word"]
     per_payload = (
         typed_records(raw)
-        .withColumns({"offset": phase("time_start", 1), "hour_word": F.shiftright(hour, 6)})
-        .groupBy(*stretch, "payload_id", F.shiftright("seq", 6))
+        .withColumns({"offset": phase("time_start", 1), "hour_word": word_for(hour)})
+        .groupBy(*stretch, "payload_id", word_for("seq"))
         .agg(
             F.count("*").alias("rows"),
             F.bit_count(F.bit_or(bit_for(F.col("seq")))).alias("records"),

@@ -9,7 +9,7 @@ from wattlake.operators.backtest import scored_predictions
 from wattlake.operators.grid import grid_bounds, priced_hours, with_earlier_prices
 from wattlake.operators.quantiles import exact_quantiles
 from wattlake.operators.skew import join_lookup
-from wattlake.session import checkpointed
+from wattlake.session import checkpointed, staged
 
 # A zone's model or band is learned from at least two days of hours.
 MIN_SAMPLES = 48
@@ -44,18 +44,13 @@ def next_day(prices: DataFrame, season_lag: int = WEEK_HOURS) -> DataFrame:
 def intervals(prices: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
     """Each zone's last week of baseline forecasts, in a band of its earlier errors' quantiles."""
     cuts = prices.groupBy("zone").agg(plus_hours(F.max("time_start"), -WEEK_HOURS).alias("cut"))
-    marked = join_lookup(prices, cuts, ["zone"], "time_start")
-    start, cut = F.col("time_start"), F.col("cut")
-
-    def pairs(rows: DataFrame) -> DataFrame:
-        return with_earlier_prices(rows, {"yhat": WEEK_HOURS}).where(F.col("yhat").isNotNull())
-
-    errors = pairs(marked.where(start <= cut)).withColumn("error", F.col("y") - F.col("yhat"))
+    forecasts = staged(with_earlier_prices(prices, {"yhat": WEEK_HOURS}).dropna())
+    pairs = join_lookup(forecasts, cuts, ["zone"], "time_start")
+    held_out = F.col("time_start") > F.col("cut")
+    errors = pairs.where(~held_out).withColumn("error", F.col("y") - F.col("yhat"))
     bands = exact_quantiles(errors, ["zone"], "error", {"low": low, "high": high})
     trusted = bands.where(F.col("value_count") >= MIN_SAMPLES)
-    # Of the last two weeks, only the one after the cut finds prices a week before it.
-    last_week = pairs(marked.where(start > plus_hours(cut, -WEEK_HOURS)))
-    return join_lookup(last_week, trusted, ["zone"], "time_start").select(
+    return join_lookup(pairs.where(held_out), trusted, ["zone"], "time_start").select(
         "zone",
         "time_start",
         "y",
@@ -203,7 +198,9 @@ def _fits_before_each_fold(pairs: DataFrame) -> DataFrame:
 
 def walk_forward_refit(prices: DataFrame) -> DataFrame:
     """Per zone, the errors of a line on last week's price, refitted before every fold."""
-    pairs = scored_predictions(prices).withColumnRenamed("yhat", "x")
+    scored = scored_predictions(prices).select("zone", "fold", "y", F.col("yhat").alias("x"))
+    # The fits and the scoring both read this one shuffle.
+    pairs = staged(scored).repartition("zone", "fold")
     fitted = F.col("centre_y") + F.col("slope") * (F.col("x") - F.col("centre_x"))
     error = F.col("y") - F.coalesce(fitted, "x")
     return (
@@ -213,6 +210,6 @@ def walk_forward_refit(prices: DataFrame) -> DataFrame:
             F.count("*").alias("scored"),
             mean_absolute(error).alias("mae"),
             root_mean_square(error).alias("rmse"),
-            mean_absolute(F.col("residual")).alias("baseline_mae"),
+            mean_absolute(F.col("y") - F.col("x")).alias("baseline_mae"),
         )
     )

@@ -3,7 +3,7 @@
 A zone's grid steps by one hour from its first row up to its last. The work is split by *lane*:
 the rows of one zone that lie whole periods apart, such as all its Mondays at 08:00. A weekly lane
 holds at most one row per week however dense the zone is, and a seasonal forecast never looks
-outside its own lane. So one shuffle serves the grid and the forecast, and no task sees a whole zone.
+outside its own lane. So one shuffle serves grid and forecast, and no task sees a whole zone.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,16 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattlake.functions.times import HOUR_MICROS, WEEK_HOURS, hours_between, phase, plus_hours
+from wattlake.functions.times import (
+    DAY_HOURS,
+    HOUR_MICROS,
+    WEEK_HOURS,
+    hours_between,
+    phase,
+    plus_hours,
+    utc_date,
+    utc_hour,
+)
 
 
 def in_lanes(prices: DataFrame, period: int) -> DataFrame:
@@ -42,6 +51,18 @@ def priced_hours(prices: DataFrame) -> DataFrame:
     return series.where(F.col("y").isNotNull())
 
 
+def day_vectors(prices: DataFrame) -> DataFrame:
+    """Per zone, UTC date and ``offset`` within the hour, its 24 ``prices``; null where absent."""
+    hours = [F.max(F.when(F.col("hour") == hour, F.col("y"))) for hour in range(DAY_HOURS)]
+    day = [utc_date("time_start").alias("price_date"), phase("time_start", 1).alias("offset")]
+    return (
+        priced_hours(prices)
+        .select("zone", *day, utc_hour("time_start").alias("hour"), "y")
+        .groupBy("zone", "price_date", "offset")
+        .agg(F.array(*hours).alias("prices"))
+    )
+
+
 def with_earlier_prices(prices: DataFrame, lags: Mapping[str, int]) -> DataFrame:
     """Every price as ``y`` beside its zone's prices the named numbers of hours before.
 

@@ -1,6 +1,6 @@
 """Models learned across all zones: next day's price, spike risk and day shapes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -9,18 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import varies
 from wattlake.functions.times import (
     DAY_HOURS,
     HOUR_MICROS,
     WEEK_HOURS,
-    phase,
     plus_hours,
     utc_date,
-    utc_hour,
     utc_weekday,
 )
-from wattlake.operators.grid import earlier, in_lanes, lane_window, priced_hours
+from wattlake.operators.grid import day_vectors, earlier, in_lanes, lane_window, priced_hours
+from wattlake.operators.stages import evaluated_once
 from wattlake.session import checkpointed
 
 # A slight ridge keeps the logistic fit finite when a feature separates the classes.
@@ -142,22 +140,22 @@ def spike_risk(prices: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     return days.where(is_test).select("zone", "price_date", "is_spike", risk.alias("risk"))
 
 
+def _total(values: Column | str, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+
+
 def day_shapes(prices: DataFrame) -> DataFrame:
-    """The standardised 24 prices of every zone's UTC date that has all full hours and is not flat."""
-    hourly = [F.max(F.when(F.col("hour") == hour, F.col("y"))) for hour in range(DAY_HOURS)]
-    shape = F.transform("prices", lambda y: F.try_divide(y - F.col("mean"), F.col("std")))
+    """The standardised prices of each zone's UTC dates with all 24 full hours, not all equal."""
+    varies = F.array_min("prices") < F.array_max("prices")
+    variance = _total("prices", lambda y: (y - F.col("mean")) ** 2) / DAY_HOURS
+    shape = F.transform("prices", lambda y: (y - F.col("mean")) / F.col("std"))
     return (
-        priced_hours(prices)
-        .where(phase("time_start", 1) == 0)
-        .withColumn("hour", utc_hour("time_start"))
-        .groupBy("zone", utc_date("time_start").alias("price_date"))
-        .agg(
-            F.array(*hourly).alias("prices"),
-            F.avg("y").alias("mean"),
-            F.stddev_pop("y").alias("std"),
-            ((F.count("*") == DAY_HOURS) & varies("y")).alias("has_shape"),
-        )
-        .where(F.col("has_shape") & _is_finite(F.col("std")))
+        day_vectors(prices)
+        .where((F.col("offset") == 0) & varies)
+        .transform(evaluated_once, mean=_total("prices", lambda y: y) / DAY_HOURS)
+        .transform(evaluated_once, std=F.sqrt(variance))
+        # A missing hour makes the deviation null.
+        .where((F.col("std") > 0) & _is_finite(F.col("std")))
         .select("zone", "price_date", shape.alias("shape"))
     )
 
@@ -181,8 +179,7 @@ def cluster_day_shapes(
     centres = assigned.groupBy("cluster_id").agg(
         F.array(*(F.avg(F.col("shape")[hour]) for hour in hours)).alias("centre")
     )
-    squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    distance = _total(F.zip_with("shape", "centre", lambda a, b: a - b), lambda gap: gap * gap)
     # There is one centre per cluster, so the broadcast does not grow with the data.
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         "zone", "price_date", "cluster_id", distance.alias("distance")

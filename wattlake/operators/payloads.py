@@ -141,9 +141,16 @@ def of_landing_runs(fetches: DataFrame, runs: DataFrame) -> DataFrame:
     return join_lookup(fetches, switched_off, ["run_id"], "fetch_id", "left_anti")
 
 
+def with_array_size(fetches: DataFrame) -> DataFrame:
+    """Add ``elements``: the length of a successful fetch's body, if that is any JSON array."""
+    size = json_array_size(F.when(~has_failed(), F.col("body")))
+    return evaluated_once(on_all_cores(fetches, "fetch_id"), elements=size)
+
+
 def files_to_land(fetches: DataFrame) -> DataFrame:
     """Per day and zone, the last answer that was a JSON array, untouched and under its name."""
-    arrays = fetches.where(~has_failed() & json_array_size("body").isNotNull()).select(
+    arrays = with_array_size(fetches).where(F.col("elements").isNotNull())
+    files = arrays.select(
         bronze_name(F.col("delivery_date"), F.col("zone")).alias("file_name"),
         F.upper("zone").alias("zone"),
         "delivery_date",
@@ -151,4 +158,4 @@ def files_to_land(fetches: DataFrame) -> DataFrame:
         "fetch_id",
         F.col("body").alias("content"),
     )
-    return keep_greatest(arrays, ["file_name"], [F.col("modified_at"), F.col("fetch_id")])
+    return keep_greatest(files, ["file_name"], [F.col("modified_at"), F.col("fetch_id")])

@@ -1,9 +1,9 @@
-"""Audits of the stored table: gaps, incomplete days, odd rows, and agreement with the bronze files."""
+"""Audits of the stored table: gaps, incomplete days, odd rows and unmatched landed prices."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import bit_for
+from wattlake.functions.numbers import bit_for, word_for
 from wattlake.functions.times import (
     delivery_date,
     delivery_day_hours,
@@ -11,8 +11,8 @@ from wattlake.functions.times import (
     hours_between,
     phase,
     plus_hours,
-    utc_month,
 )
+from wattlake.operators.blocks import in_blocks
 from wattlake.schemas import PRICE_KEY
 
 # NOK per kWh by which a price may miss its EUR price times the rate.
@@ -27,7 +27,7 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
     words = prices.groupBy(
         "zone",
         phase("time_start", 1).alias("offset"),
-        F.shiftright(epoch_hour("time_start"), 6).alias("word"),
+        word_for(epoch_hour("time_start")).alias("word"),
     ).agg(
         F.bit_or(bit_for(epoch_hour("time_start"))).alias("stored"),
         F.min("time_start").alias("first"),
@@ -89,19 +89,19 @@ def delivery_day_completeness(prices: DataFrame) -> DataFrame:
 
 
 def _overlaps(prices: DataFrame) -> DataFrame:
-    """Per zone, the rows that end after the next one starts: within months, then between them."""
-    month = Window.partitionBy("zone", "month").orderBy("time_start")
-    next_month_start = F.lead("first_start").over(Window.partitionBy("zone").orderBy("month"))
+    """Per zone, the rows that end after the next one starts: within blocks, then between them."""
+    blocks, _ = in_blocks(prices.select(*PRICE_KEY, "time_end"))
+    in_block = Window.partitionBy("zone", "block").orderBy("time_start")
+    next_block_start = F.lead("first_start").over(Window.partitionBy("zone").orderBy("block"))
     return (
-        prices.withColumn("month", utc_month("time_start"))
-        .withColumn("next_start", F.lead("time_start").over(month))
-        .groupBy("zone", "month")
+        blocks.withColumn("next_start", F.lead("time_start").over(in_block))
+        .groupBy("zone", "block")
         .agg(
             F.count_if(F.col("time_end") > F.col("next_start")).alias("within"),
             F.min("time_start").alias("first_start"),
             F.max_by("time_end", "time_start").alias("last_end"),
         )
-        .withColumn("across", F.col("last_end") > next_month_start)
+        .withColumn("across", F.col("last_end") > next_block_start)
         .groupBy("zone")
         .agg((F.sum("within") + F.count_if("across")).alias("overlapping"))
     )

@@ -4,8 +4,6 @@ Requests crowd on a few zones and overlap heavily. So prices are summarised per
 meet these summaries in salted equi-joins, and single prices are fetched only to be returned.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,20 +14,31 @@ from wattlake.functions.times import (
     parse_day,
     phase,
     plus_hours,
+    quotient,
     utc_date,
 )
 from wattlake.operators.backtest import FOLD_HOURS, fold_count
+from wattlake.operators.date_ranges import (
+    clamped,
+    in_any_zone,
+    in_listed_zones,
+    in_zone,
+    of_every_zone,
+    per_zone,
+)
 from wattlake.operators.grid import with_earlier_prices
 from wattlake.operators.ordering import keep_greatest, with_running_total
 from wattlake.operators.skew import join_lookup, join_on_demand
 from wattlake.schemas import PRICE_COLUMNS
 from wattlake.selection import DEFAULT_QUERY_LIMIT, DEFAULT_ZONE, DEFAULT_ZONES, EXPORT_FORMATS
-from wattlake.session import checkpointed
+from wattlake.session import checkpointed, staged
 
 KINDS = ("query", "backtest", "export", "dashboard")
 KINDS_NEEDING_DATES = ("query", "dashboard")
 # A query of all zones with a limit up to this is answered from each date's first zones alone.
 SHORT_LIMIT = 128
+# A day's prices are handed to queries in pages of this many rows.
+PAGE_ROWS = 32
 
 _DATES = ["start_date", "end_date"]
 _DAY = ["zone", "price_date"]
@@ -77,57 +86,10 @@ def _with_date(prices: DataFrame) -> DataFrame:
     return prices.withColumn("price_date", utc_date("time_start"))
 
 
-def _per_zone(selections: DataFrame) -> DataFrame:
-    """One row for each different zone that a selection names."""
-    return selections.withColumn("zone", F.explode(F.array_distinct("zones"))).drop("zones")
-
-
-def _of_every_zone(selections: DataFrame) -> DataFrame:
-    return selections.where(F.size("zones") == 0).drop("zones")
-
-
-class _DateRanges:
-    """Matches selections to the rows on their dates, by an equi-join on the month.
-
-    Open or extravagant bounds are first clamped to the months that the table spans.
-    """
-
-    def __init__(self, prices: DataFrame):
-        span = prices.agg(utc_date(F.min("time_start")), utc_date(F.max("time_start"))).first()
-        self._first, self._last = (F.lit(day).cast("date") for day in span)
-
-    def in_zone(self, selections: DataFrame, rows: DataFrame) -> DataFrame:
-        """Each selection beside the rows of its ``zone`` on its dates."""
-        keys = ["zone", "month"]
-        joined = join_on_demand(self._by_month(selections), self._dated(rows), keys, "request_id")
-        return self._within_dates(joined)
-
-    def in_any_zone(self, selections: DataFrame, rows: DataFrame) -> DataFrame:
-        """Each selection beside the rows of all zones on its dates."""
-        joined = join_lookup(
-            self._dated(rows), self._by_month(selections), ["month"], F.struct(*_DAY)
-        )
-        return self._within_dates(joined)
-
-    def in_listed_zones(self, selections: DataFrame, rows: DataFrame) -> DataFrame:
-        """Each selection beside the rows of its ``zones``, an empty list meaning all."""
-        named = self.in_zone(_per_zone(selections), rows)
-        return named.unionByName(self.in_any_zone(_of_every_zone(selections), rows))
-
-    def _by_month(self, selections: DataFrame) -> DataFrame:
-        start, end = F.greatest("start_date", self._first), F.least("end_date", self._last)
-        months = F.sequence(F.trunc(start, "month"), end, F.expr("interval 1 month"))
-        by_month = selections.withColumn("month", F.explode(F.when(start <= end, months)))
-        return by_month.withColumns({"start_date": start, "end_date": end})
-
-    @staticmethod
-    def _dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", F.trunc("price_date", "month"))
-
-    @staticmethod
-    def _within_dates(joined: DataFrame) -> DataFrame:
-        within = F.col("price_date").between(F.col("start_date"), F.col("end_date"))
-        return joined.where(within).drop("month", *_DATES)
+def _daily(prices: DataFrame, **figures: Column) -> DataFrame:
+    """The given aggregates per zone and date, computed once."""
+    named = (figure.alias(name) for name, figure in figures.items())
+    return checkpointed(_with_date(prices).groupBy(*_DAY).agg(*named))
 
 
 def _leading_zones(days: DataFrame, count: int) -> DataFrame:
@@ -145,39 +107,41 @@ def _leading_zones(days: DataFrame, count: int) -> DataFrame:
     return leading.unionByName(others, allowMissingColumns=True)
 
 
+def _matched_days(queries: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each query's zones and dates, with their ``count`` of rows and its running total."""
+    days = _daily(prices, count=F.count("*"))
+    queries = clamped(queries, days)
+    everywhere = of_every_zone(queries)
+    is_short = F.coalesce(F.col("limit") <= SHORT_LIMIT, F.lit(False))
+    short = in_any_zone(everywhere.where(is_short), _leading_zones(days, SHORT_LIMIT))
+    long = in_any_zone(everywhere.where(~is_short), days)
+    matched = in_zone(per_zone(queries), days).unionByName(short).unionByName(long)
+    order = [F.asc_nulls_last("zone"), "price_date"]
+    return with_running_total(matched, ["request_id"], order, F.col("count"))
+
+
 def answer_queries(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """The numbered first matches of every valid query, each with the query's total of matches.
 
-    Daily row counts show where each day starts in a query's order, so only the days that reach
-    into its limit are joined to prices.
+    Daily row counts show where each day starts in a query's order, so only the pages of the days
+    that reach into its limit are joined to prices.
     """
     limit = F.coalesce("limit_arg", F.lit(DEFAULT_QUERY_LIMIT))
     queries = _accepted(requests, "query", (DEFAULT_ZONE,)).select(
         "request_id", "zones", *_DATES, F.when(limit > 0, limit).alias("limit")
     )
-    rows = _with_date(prices).select(*_DAY, "time_start", "nok_per_kwh", "eur_per_kwh")
-    days, ranges = rows.groupBy(*_DAY).count(), _DateRanges(prices)
-
-    everywhere = _of_every_zone(queries)
-    is_short = F.coalesce(F.col("limit") <= SHORT_LIMIT, F.lit(False))
-    matched_days = (
-        ranges.in_zone(_per_zone(queries), days)
-        .unionByName(ranges.in_any_zone(everywhere.where(~is_short), days))
-        .unionByName(
-            ranges.in_any_zone(everywhere.where(is_short), _leading_zones(days, SHORT_LIMIT))
-        )
-    )
-    order = [F.asc_nulls_last("zone"), "price_date"]
-    shown = F.coalesce("limit", "total")
-    needed_days = with_running_total(matched_days, ["request_id"], order, F.col("count")).where(
-        F.col("before") < shown
+    shown = F.least("count", F.col("limit") - F.col("before"))
+    days = checkpointed(_matched_days(queries, prices).where(shown > 0)).dropna(subset="zone")
+    pages = days.withColumn("page", F.explode(F.sequence(F.lit(0), quotient(shown - 1, PAGE_ROWS))))
+    rows = (
+        join_lookup(_with_date(prices), days.select(*_DAY).distinct(), _DAY, "time_start", "semi")
+        .withColumn("place", F.row_number().over(Window.partitionBy(*_DAY).orderBy("time_start")))
+        .withColumn("page", quotient(F.col("place") - 1, PAGE_ROWS))
     )
-    in_day = Window.partitionBy("request_id", *_DAY).orderBy("time_start")
     return (
-        join_on_demand(needed_days, rows, _DAY, "request_id")
-        .withColumn("row_no", F.col("before") + F.row_number().over(in_day))
-        .where(F.col("row_no") <= shown)
-        .withColumnRenamed("total", "total_rows")
+        join_on_demand(pages, rows, [*_DAY, "page"], "request_id")
+        .where(F.col("place") <= shown)
+        .withColumns({"row_no": F.col("before") + F.col("place"), "total_rows": F.col("total")})
         .select(
             "request_id", "row_no", "zone", "time_start", "nok_per_kwh", "eur_per_kwh", "total_rows"
         )
@@ -187,20 +151,16 @@ def answer_queries(requests: DataFrame, prices: DataFrame) -> DataFrame:
 def answer_dashboards(requests: DataFrame, prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Row count, latest price and mean of each known zone in every valid dashboard selection."""
     views = _accepted(requests, "dashboard", DEFAULT_ZONES).select("request_id", "zones", *_DATES)
-    selected = join_lookup(_per_zone(views), zones.select("zone"), ["zone"], "request_id")
-    days = (
-        _with_date(prices)
-        .groupBy(*_DAY)
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("nok_per_kwh").alias("priced"),
-            F.sum("nok_per_kwh").alias("total"),
-            F.max_by("nok_per_kwh", "time_start").alias("closing"),
-        )
+    selected = join_lookup(per_zone(views), zones.select("zone"), ["zone"], "request_id", "semi")
+    days = _daily(
+        prices,
+        rows=F.count("*"),
+        priced=F.count("nok_per_kwh"),
+        total=F.sum("nok_per_kwh"),
+        closing=F.max_by("nok_per_kwh", "time_start"),
     )
     figures = (
-        _DateRanges(prices)
-        .in_zone(selected, days)
+        in_zone(clamped(selected, days), days)
         .groupBy("request_id", "zone")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -212,43 +172,35 @@ def answer_dashboards(requests: DataFrame, prices: DataFrame, zones: DataFrame)
     return answered.fillna(0, ["row_count"])
 
 
-def _backtest_errors(grids: DataFrame, prices: DataFrame, ranges: _DateRanges) -> DataFrame:
+def _backtest_errors(grids: DataFrame, prices: DataFrame) -> DataFrame:
     """``mae`` and ``rmse`` of each request's ``hours`` after the first week from ``first_start``.
 
     An hour's error does not depend on who asks, so errors are summed once per day and offset
-    within the hour. Only a request's first and last day need the single errors, 24 at most.
+    within the hour. Only a request's first and last day need the single errors.
     """
-    error = F.col("y") - F.col("yhat")
-    days = (
-        _with_date(with_earlier_prices(prices, {"yhat": WEEK_HOURS}).where(error.isNotNull()))
-        .groupBy(*_DAY, phase("time_start", 1).alias("offset"))
-        .agg(
-            F.collect_list(F.struct("time_start", error.alias("error"))).alias("errors"),
-            F.count("*").alias("scored"),
-            F.sum(F.abs(error)).alias("absolute"),
-            F.sum(error * error).alias("squared"),
-        )
-    )
     opens = plus_hours("first_start", WEEK_HOURS)
     closes = plus_hours(opens, F.col("hours") - 1)
-    evaluated = grids.where(F.col("hours") > 0).withColumns(
-        {"start_date": utc_date(opens), "end_date": utc_date(closes)}
-    )
-    at_edge = F.col("price_date").isin(utc_date(opens), utc_date(closes))
-    inside = F.filter("errors", lambda hour: hour["time_start"].between(opens, closes))["error"]
+    evaluated = grids.where(F.col("hours") > 0).withColumn("offset", phase("first_start", 1))
+    asked = join_lookup(prices, evaluated.select("zone").distinct(), ["zone"], "time_start", "semi")
 
-    def total(whole_day: str, term: Callable[[Column], Column]) -> Column:
-        part_of_day = F.aggregate(inside, F.lit(0.0), lambda so_far, e: so_far + term(e))
-        return F.sum(F.when(at_edge, part_of_day).otherwise(F.col(whole_day)))
-
-    scored = total("scored", lambda _: F.lit(1))
+    error = F.col("y") - F.col("yhat")
+    terms = {"scored": F.lit(1), "absolute": F.abs(error), "squared": error * error}
+    pairs = _with_date(staged(with_earlier_prices(asked, {"yhat": WEEK_HOURS}).dropna()))
+    hours = pairs.withColumns({"offset": phase("time_start", 1), **terms})
+    days = hours.groupBy(*_DAY, "offset").agg(*(F.sum(name).alias(name) for name in terms))
+
+    inner_dates = {"start_date": utc_date(opens) + 1, "end_date": utc_date(closes) - 1}
+    inner = in_zone(evaluated.withColumns(inner_dates), days, "offset")
+    edge_dates = F.array_distinct(F.array(utc_date(opens), utc_date(closes)))
+    edge_days = evaluated.withColumn("price_date", F.explode(edge_dates))
+    edges = join_on_demand(edge_days, hours, [*_DAY, "offset"], "request_id")
     return (
-        ranges.in_zone(evaluated, days)
-        .where(F.col("offset") == phase("first_start", 1))
+        edges.where(F.col("time_start").between(opens, closes))
+        .unionByName(inner, allowMissingColumns=True)
         .groupBy("request_id")
         .agg(
-            F.try_divide(total("absolute", F.abs), scored).alias("mae"),
-            F.sqrt(F.try_divide(total("squared", lambda e: e * e), scored)).alias("rmse"),
+            (F.sum("absolute") / F.sum("scored")).alias("mae"),
+            F.sqrt(F.sum("squared") / F.sum("scored")).alias("rmse"),
         )
     )
 
@@ -258,15 +210,10 @@ def answer_backtests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     zone = F.coalesce(F.upper("zones_arg"), F.lit(DEFAULT_ZONE)).alias("zone")
     backtests = _parsed(requests).where(F.col("kind") == "backtest")
     accepted = backtests.where(F.col("verdict") == "ok").select("request_id", zone, *_DATES)
-    days = (
-        _with_date(prices)
-        .groupBy(*_DAY)
-        .agg(F.min("time_start").alias("first"), F.max("time_start").alias("last"))
-    )
-    ranges = _DateRanges(prices)
+    days = _daily(prices, first=F.min("time_start"), last=F.max("time_start"))
     hours = fold_count(hours_between(F.min("first"), F.max("last")) + 1) * FOLD_HOURS
     grids = checkpointed(
-        ranges.in_zone(accepted, days)
+        in_zone(clamped(accepted, days), days)
         .groupBy("request_id", "zone")
         .agg(F.min("first").alias("first_start"), hours.alias("hours"))
     )
@@ -279,29 +226,31 @@ def answer_backtests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     hours_evaluated = F.nullif("hours", F.lit(0)).alias("hours_evaluated")
     return (
         backtests.join(grids, "request_id", "left")
-        .join(_backtest_errors(grids, prices, ranges), "request_id", "left")
+        .join(_backtest_errors(grids, prices), "request_id", "left")
         .select("request_id", status.alias("status"), hours_evaluated, "mae", "rmse")
     )
 
 
 def answer_exports(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every valid export request that matches a price, with its name, format and ``row_count``."""
+    """Every valid export request that matches a price: its name, format, size and actual dates."""
     exports = _accepted(requests, "export", DEFAULT_ZONES)
-    days = _with_date(prices).groupBy(*_DAY).count()
-    counts = (
-        _DateRanges(prices)
-        .in_listed_zones(exports.select("request_id", "zones", *_DATES), days)
+    days = _daily(prices, count=F.count("*"))
+    contents = (
+        in_listed_zones(clamped(exports.select("request_id", "zones", *_DATES), days), days)
         .groupBy("request_id")
-        .agg(F.sum("count").alias("row_count"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.min("price_date").alias("start_date"),
+            F.max("price_date").alias("end_date"),
+        )
     )
     name = export_name(*map(F.col, ["zones", *_DATES, "format"])).alias("export_name")
-    return exports.join(counts, "request_id").select(
-        "request_id", "requested_at", name, "format", "zones", *_DATES, "row_count"
-    )
+    named = exports.select("request_id", "requested_at", name, "format", "zones")
+    return named.join(contents, "request_id")
 
 
 def exported_prices(exports: DataFrame, prices: DataFrame) -> DataFrame:
     """The rows of each answered export. Of requests that share a name, the latest counts."""
     latest = keep_greatest(exports, ["export_name"], [F.col("requested_at"), F.col("request_id")])
-    rows = _DateRanges(prices).in_listed_zones(latest, _with_date(prices.select(PRICE_COLUMNS)))
+    rows = in_listed_zones(latest, _with_date(prices.select(PRICE_COLUMNS)))
     return rows.select("export_name", *PRICE_COLUMNS)

@@ -1,8 +1,8 @@
-"""Rolling statistics over each zone's latest rows, computed month by month.
+"""Rolling statistics over each zone's latest rows, computed block by block.
 
-The window counts rows, not hours, so after a gap it can reach back arbitrarily far. Each month of
+The window counts rows, not hours, so after a gap it can reach back arbitrarily far. Each block of
 a zone therefore borrows exactly the earlier rows that its first windows need, and is then
-independent of all other months.
+independent of all other blocks.
 """
 
 from collections.abc import Sequence
@@ -12,51 +12,53 @@ from pyspark.sql import functions as F
 
 from wattlake.errors import ArgumentError
 from wattlake.functions.numbers import nan_to_null
-from wattlake.functions.times import quotient, utc_month
+from wattlake.functions.times import quotient
+from wattlake.operators.blocks import in_blocks
 
 # Seven days of hourly rows, of which one day must have prices.
 WINDOW_ROWS = 168
 MIN_VALUES = 24
 
 
-def month_reach(
-    month_sizes: DataFrame, window_rows: int = WINDOW_ROWS, keys: Sequence[str] = ("zone",)
+def block_reach(
+    block_sizes: DataFrame, window_rows: int = WINDOW_ROWS, keys: Sequence[str] = ("zone",)
 ) -> DataFrame:
-    """Which later months have windows that reach into each month, and by how many rows.
+    """Which later blocks have windows that reach into each block, and by how many rows.
 
-    From the ``count`` of rows per zone and ``month``, gives one row per month and ``borrower``:
-    a later month that needs up to the last ``lent_rows`` of it.
+    From the ``count`` of rows per zone and ``block``, gives one row per block and ``borrower``:
+    a later block that needs up to the last ``lent_rows`` of it.
     """
-    months = Window.partitionBy(*keys).orderBy("month")
-    ends = month_sizes.withColumns(
-        {"end": F.sum("count").over(months), "next_month": F.lead("month").over(months)}
+    blocks = Window.partitionBy(*keys).orderBy("block")
+    ends = block_sizes.withColumns(
+        {"end": F.sum("count").over(blocks), "next_block": F.lead("block").over(blocks)}
     )
     within_reach = Window.partitionBy(*keys).orderBy("end").rangeBetween(0, window_rows - 2)
     return (
-        ends.withColumn("seams", F.collect_list(F.struct("end", "next_month")).over(within_reach))
+        ends.withColumn("seams", F.collect_list(F.struct("end", "next_block")).over(within_reach))
         .withColumn("seam", F.explode("seams"))
-        .where(F.col("seam.next_month").isNotNull())
+        .where(F.col("seam.next_block").isNotNull())
         .select(
             *keys,
-            "month",
-            F.col("seam.next_month").alias("borrower"),
+            "block",
+            F.col("seam.next_block").alias("borrower"),
             (window_rows - 1 - (F.col("seam.end") - F.col("end"))).alias("lent_rows"),
         )
     )
 
 
-def _borrowed_rows(rows: DataFrame, keys: Sequence[str], window_rows: int) -> DataFrame:
-    """Copies of the rows that precede each month, labelled with the month that needs them."""
-    series = rows.select(*keys, "time_start", "_value", F.col("_month").alias("month"))
-    reach = month_reach(series.groupBy(*keys, "month").count(), window_rows, keys)
-    newest_first = Window.partitionBy(*keys, "month").orderBy(F.desc("time_start"))
-    return (
-        series.withColumn("age", F.row_number().over(newest_first))
+def _with_borrowed_rows(rows: DataFrame, keys: Sequence[str], window_rows: int) -> DataFrame:
+    """Each block's ``_own`` rows, and under the same block copies of the rows that precede it."""
+    own, sizes = in_blocks(rows, keys)
+    newest_first = Window.partitionBy(*keys, "block").orderBy(F.desc("time_start"))
+    borrowed = (
+        own.select(*keys, "block", "time_start", "_value")
+        .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") < window_rows)
-        .join(reach, [*keys, "month"])
+        .join(block_reach(sizes, window_rows, keys), [*keys, "block"])
         .where(F.col("age") <= F.col("lent_rows"))
-        .select(*keys, "time_start", "_value", F.col("borrower").alias("_month"))
+        .select(*keys, F.col("borrower").alias("block"), "time_start", "_value")
     )
+    return own.withColumn("_own", F.lit(True)).unionByName(borrowed, allowMissingColumns=True)
 
 
 def _running_moments(order: WindowSpec, name: str) -> dict[str, Column]:
@@ -80,7 +82,8 @@ def with_rolling_stats(
     """Add ``value_count``, ``rolling_mean`` and ``rolling_std`` over the latest rows of the zone.
 
     Mean and sample deviation are null with fewer than ``min_values`` prices. ``previous_start``
-    is the start of the zone's row before. Input without a zone column is one series.
+    is the start of the zone's row before, and ``block`` the row's block. Input without a zone
+    column is one series.
 
     A sliding frame would aggregate the whole window anew for every row, and differences of running
     sums lose their precision after a spike. Instead the rows are cut into segments as long as the
@@ -91,19 +94,16 @@ def with_rolling_stats(
         raise ArgumentError("min_values must be at least 2 and at most window_rows")
     keys = ["zone"] if "zone" in map(str.lower, prices.columns) else []
     value = nan_to_null(F.col(price_column).cast("double"))
-    own = prices.withColumns({"_month": utc_month("time_start"), "_value": value})
-    rows = own.withColumn("_own", F.lit(True)).unionByName(
-        _borrowed_rows(own, keys, window_rows), allowMissingColumns=True
-    )
+    rows = _with_borrowed_rows(prices.withColumn("_value", value), keys, window_rows)
 
-    month = Window.partitionBy(*keys, "_month")
-    in_order = month.orderBy("time_start")
-    forwards = Window.partitionBy(*keys, "_month", "_segment").orderBy("_place")
-    backwards = Window.partitionBy(*keys, "_month", "_countdown").orderBy(F.desc("_place"))
+    block = Window.partitionBy(*keys, "block")
+    in_order = block.orderBy("time_start")
+    forwards = Window.partitionBy(*keys, "block", "_segment").orderBy("_place")
+    backwards = Window.partitionBy(*keys, "block", "_countdown").orderBy(F.desc("_place"))
     head, tail = _running_moments(forwards, "_head"), _running_moments(backwards, "_tail")
 
     def at_window_start(name: str) -> Column:
-        newest_first = month.orderBy("_countdown", F.desc("_place"))
+        newest_first = block.orderBy("_countdown", F.desc("_place"))
         is_whole_segment = F.col("_place") % window_rows == window_rows - 1
         oldest = F.lead(name, window_rows - 1, 0).over(newest_first)
         return F.when(is_whole_segment, 0).otherwise(oldest)
@@ -136,4 +136,4 @@ def with_rolling_stats(
             "rolling_mean": F.when(enough, tail_mean + step * head_share),
             "rolling_std": F.when(enough, F.sqrt(F.try_divide(squares, count - 1))),
         }
-    ).drop("_month", "_value", "_own", "_place", "_segment", "_countdown", *tail, *head)
+    ).drop("_value", "_own", "_place", "_segment", "_countdown", *tail, *head)

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.json_arrays import json_array_size
 from wattlake.functions.names import SERVICE_URL, request_url, zone_items
 from wattlake.functions.times import hour_start, parse_day
-from wattlake.operators.payloads import has_failed, judge_fetches, kept_record_count
+from wattlake.operators.payloads import (
+    has_failed,
+    judge_fetches,
+    kept_record_count,
+    with_array_size,
+)
 from wattlake.operators.skew import join_lookup, join_on_demand
-from wattlake.operators.stages import evaluated_once
 from wattlake.selection import DEFAULT_ZONES
 
 DAYS_PER_TASK = 32
@@ -21,7 +24,7 @@ def _fetch_order() -> Column:
 
 
 def check_runs(runs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per run, its ``zones``, ``first_day`` and number of ``days``, and why it is refused, if so."""
+    """Per run, its ``zones``, ``first_day`` and number of ``days``, and any reason for refusal."""
     parsed = runs.select(
         "run_id",
         zone_items(F.col("zones_arg"), DEFAULT_ZONES).alias("zones"),
@@ -92,15 +95,13 @@ def retry_plan(checked_runs: DataFrame, fetches: DataFrame) -> DataFrame:
     """The zones and days that some run asked for and no fetch answered with a non-empty array."""
     once_per_run = checked_runs.withColumn("zones", F.array_distinct("zones"))
     asked = planned_requests(once_per_run).groupBy(*_DELIVERY).agg(F.count("*").alias("runs"))
-    delivers = F.when(~has_failed() & (json_array_size("body") > 0), True).otherwise(False)
     tried = (
-        fetches.select(*_DELIVERY, "fetched_at", "fetch_id", "http_status", "body")
-        .transform(evaluated_once, delivers=delivers)
+        with_array_size(fetches)
         .groupBy(*_DELIVERY)
         .agg(
             F.count("*").alias("attempts"),
             F.max_by("http_status", _fetch_order()).alias("last_status"),
-            F.bool_or("delivers").alias("delivered"),
+            F.bool_or(F.col("elements") > 0).alias("delivered"),
         )
     )
     return (

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from wattlake.operators.stages import SMALLEST_SPLIT_BYTES, estimated_bytes
 from wattlake.session import checkpointed, size_limit
 
-SALTS = 32
 LISTED_HOT_KEYS = 1_000
 
 
-def _salt(spread_by: Column | str) -> Column:
-    """Derived from the row, not drawn at random, so a retried task routes its rows alike."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
+def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    """The salt comes from the row, not from chance, so a retried task routes its rows alike."""
+    salts = size_limit(rows.sparkSession, "salts")
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
 
 
-def _is_trivial(rows: DataFrame) -> bool:
-    """Whether the rows are so few that one task reads them all, and no join can go wrong."""
+def is_trivial(rows: DataFrame) -> bool:
+    """Whether the rows are so few that one task reads them all, so that skew cannot matter."""
     limit = min(SMALLEST_SPLIT_BYTES, size_limit(rows.sparkSession, "broadcastBytes"))
     return estimated_bytes(rows) < limit
 
@@ -39,16 +39,16 @@ def join_lookup(
     """Join many rows to a much smaller lookup that may itself grow with the data.
 
     The lookup is computed and measured now. If it is small, it is broadcast and the rows stay
-    where they are. If not, each key is spread over ``SALTS`` tasks, each with a copy of its entry.
+    where they are. If not, each key is spread over many tasks, each with a copy of its entry.
     """
-    if _is_trivial(rows):
+    if is_trivial(rows):
         return rows.join(lookup, list(keys), how)
     lookup = checkpointed(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", _salt(spread_by))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    every_salt = F.sequence(F.lit(0), F.lit(size_limit(rows.sparkSession, "salts") - 1))
+    copies = lookup.withColumn("_salt", F.explode(every_salt)).hint("merge")
+    return _salted(rows, spread_by).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_on_demand(
@@ -61,11 +61,11 @@ def join_on_demand(
     """Join requests that crowd on a few keys to a table too large to copy whole.
 
     The requests are salted, and the rows of a key are copied only to the salts that ask for it:
-    not at all if nobody does, once for a rare key and ``SALTS`` times for a popular one.
+    not at all if nobody does, once for a rare key and to every salt for a popular one.
     """
-    if _is_trivial(rows) and _is_trivial(requests):
+    if is_trivial(rows) and is_trivial(requests):
         return requests.join(rows, list(keys), how)
-    salted = requests.withColumn("_salt", _salt(spread_by))
+    salted = _salted(requests, spread_by)
     demand = checkpointed(salted.select(*keys, "_salt").distinct())
     demand = F.broadcast(demand) if _fits_broadcast(demand) else demand.hint("merge")
     demanded = rows.join(demand, list(keys))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.numbers import bit_for, denoised, varies
-from wattlake.functions.times import epoch_hour, phase, utc_month
+from wattlake.functions.numbers import bit_for, denoised, varies, word_for
+from wattlake.functions.times import epoch_hour, phase, utc_date, utc_month
 from wattlake.operators.components import component_roots
-from wattlake.operators.grid import priced_hours
+from wattlake.operators.grid import day_vectors
 from wattlake.operators.profiles import daily_means
 from wattlake.operators.skew import join_lookup, join_on_demand
 from wattlake.session import checkpointed
@@ -49,17 +49,19 @@ def area_spread(prices: DataFrame, zones: DataFrame) -> DataFrame:
 def pair_spreads(prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Spread and correlation of each two zones of an area, over the hours that both have priced.
 
-    An area is spread over tasks by instant. Its hourly differences are folded into one partial
-    aggregate per pair as the join finds them, so they are neither stored nor shuffled.
+    Zones are paired day by day, not hour by hour, which also spreads a large area over tasks. The
+    hours of a paired day fold into a partial aggregate on the spot and are never shuffled.
     """
     areas = zones.where(F.col("area").isNotNull()).select("zone", "area")
-    hours = join_lookup(priced_hours(prices), areas, ["zone"], "time_start").hint("merge")
-    left, right = (hours.withColumnsRenamed({"zone": f"zone_{s}", "y": s}) for s in "ab")
+    days = join_lookup(day_vectors(prices), areas, ["zone"], "price_date").hint("merge")
+    left, right = (days.withColumnsRenamed({"zone": f"zone_{s}", "prices": s}) for s in "ab")
     a, b = F.col("a"), F.col("b")
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        left.join(right, ["area", "time_start"])
+        left.join(right, ["area", "price_date", "offset"])
         .where(F.col("zone_a") < F.col("zone_b"))
+        .select("zone_a", "zone_b", "area", F.inline(F.arrays_zip("a", "b")))
+        .where(a.isNotNull() & b.isNotNull())
         .groupBy("zone_a", "zone_b", "area")
         .agg(
             F.count("*").alias("shared_hours"),
@@ -92,10 +94,12 @@ def _companies(hours: DataFrame) -> DataFrame:
     The same sets recur hour after hour, so each is kept once per month with a ``count``. A set is
     known by its least zone, the ``leader``, and a 128-bit ``signature`` of all its members.
     """
-    at_one_price = Window.partitionBy("time_start", "area", "eur_per_kwh")
+    at_one_price = Window.partitionBy("time_start", "area", "eur_per_kwh", "price_date")
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "zone")).over(at_one_price) for seed in (0, 1)]
     company = {"leader": F.min("zone").over(at_one_price), "signature": F.struct(*hashes)}
-    return hours.withColumns(company).groupBy(*_COMPANY, "zone").count()
+    # With a whole day in one task, its recurring sets are combined before the next shuffle.
+    days = hours.withColumn("price_date", utc_date("time_start")).repartition("area", "price_date")
+    return days.withColumns(company).groupBy(*_COMPANY, "zone").count()
 
 
 def _equal_hours(meetings: DataFrame, a: str, b: str) -> DataFrame:
@@ -122,18 +126,16 @@ def coupled_groups(prices: DataFrame, zones: DataFrame) -> DataFrame:
 
     Zones that share a price are not all paired up. Each is first compared only with the least
     zone at its price, which already links most of a group by one edge per zone. Only zones that
-    share a price and still follow different leaders are then compared directly, so no link is missed.
+    share a price and still follow different leaders are then compared, so no link is missed.
     """
     priced = prices.where(F.col("eur_per_kwh").isNotNull())
     hours = join_lookup(priced, zones.select("zone", "area"), ["zone"], "time_start").select(
         utc_month("time_start").alias("month_start"), "zone", "area", "time_start", "eur_per_kwh"
     )
     hour = epoch_hour("time_start")
-    presence = checkpointed(
-        hours.groupBy(
-            *_ZONE_MONTH, phase("time_start", 1).alias("offset"), F.shiftright(hour, 6).alias("word")
-        ).agg(F.bit_or(bit_for(hour)).alias("hours"))
-    )
+    word = [phase("time_start", 1).alias("offset"), word_for(hour).alias("word")]
+    bitmap = F.bit_or(bit_for(hour)).alias("hours")
+    presence = checkpointed(hours.groupBy(*_ZONE_MONTH, *word).agg(bitmap))
     companies = checkpointed(_companies(hours.where(F.col("area").isNotNull())))
     to_leaders = checkpointed(_coupled(_equal_hours(companies, "leader", "zone"), presence))
     meetings = _meetings_across(companies, to_leaders)

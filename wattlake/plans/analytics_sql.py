@@ -178,7 +178,8 @@ COUPLED_ZONE_GROUPS = statement(
     reachable AS (
         SELECT DISTINCT month_start, zone, zone AS other FROM priced
         UNION
-        SELECT month_start, zone, neighbour FROM reachable JOIN links USING (month_start, other))""",
+        SELECT month_start, zone, neighbour
+        FROM reachable JOIN links USING (month_start, other))""",
 )
 
 DESCRIBE_PRICES = statement(

@@ -9,7 +9,7 @@ from wattlake.sources.lake import Lake
 
 
 def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every zone's walk-forward errors when each hour is forecast by the same hour a week before."""
+    """Every zone's walk-forward errors when each hour is forecast by that of a week before."""
     return reports.backtest(read_table(spark, data_dir, "spot_prices")).rows
 
 

@@ -53,7 +53,8 @@ LAND_BRONZE = f"""
            fetch_id, len({json_array("body")}) AS elements
     FROM price_fetches LEFT JOIN ingest_runs USING (run_id)
     WHERE http_status = 200 AND elements IS NOT NULL AND coalesce(save_bronze, true)
-    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY file_name ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
 
 REPLAY_BRONZE = statement(f"SELECT {PRICE_COLUMNS} FROM incoming", LANDED_PAYLOADS, PAYLOAD_RECORDS)
 
@@ -80,7 +81,9 @@ CHECK_BRONZE_FILES = statement(
 )
 
 CLEAN_PRICES = statement(
-    "SELECT payload_id, zone, time_start, time_end, seq, nok_per_kwh, eur_per_kwh, exr FROM cleaned",
+    """
+    SELECT payload_id, zone, time_start, time_end, seq, nok_per_kwh, eur_per_kwh, exr
+    FROM cleaned""",
     RAW_RECORDS,
 )
 

@@ -33,7 +33,8 @@ _REQUESTS = f"""
 requests AS (
     SELECT *, {day("start_arg")} AS start_date, {day("end_arg")} AS end_date,
            CASE WHEN kind NOT IN ('query', 'backtest', 'export', 'dashboard') THEN 'bad_kind'
-                WHEN (start_arg <> '' AND start_date IS NULL) OR (end_arg <> '' AND end_date IS NULL)
+                WHEN (start_arg <> '' AND start_date IS NULL)
+                  OR (end_arg <> '' AND end_date IS NULL)
                   OR (kind IN ('query', 'dashboard') AND (start_date IS NULL OR end_date IS NULL))
                 THEN 'bad_date'
                 WHEN end_date < start_date THEN 'reversed'

@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from wattlake.errors import ArgumentError
 from wattlake.functions.times import DATE_PATTERN, date_literal, day_start, plus_hours
 
-# The five Norwegian bidding zones: the default of ingests, exports and the dashboard.
-DEFAULT_ZONES = ("NO1", "NO2", "NO3", "NO4", "NO5")
+# The five Norwegian bidding zones and their display labels.
+DEFAULT_ZONE_LABELS = {
+    "NO1": "NO1 · Oslo",
+    "NO2": "NO2 · Kristiansand",
+    "NO3": "NO3 · Molde",
+    "NO4": "NO4 · Tromsø",
+    "NO5": "NO5 · Bergen",
+}
+# The default of ingests, exports and the dashboard.
+DEFAULT_ZONES = tuple(DEFAULT_ZONE_LABELS)
 # The default of queries and backtests.
 DEFAULT_ZONE = "NO1"
 DEFAULT_QUERY_LIMIT = 48

@@ -26,8 +26,14 @@ RECOMMENDED_SETTINGS = {
 SIZE_LIMITS = {
     # A lookup that measures less than this, uncompressed, is broadcast.
     "broadcastBytes": 32 << 20,
+    # A larger lookup is copied this many times, to spread each key over as many tasks.
+    "salts": 32,
     # A zone with more rows than this is never handed to a single task.
     "hotKeyRows": 250_000,
+    # A block of one zone's history with more rows than this is split before it is put in order.
+    "blockRows": 20_000,
+    # A table's files below this size are combined whenever their partition is written.
+    "smallFileBytes": 8 << 20,
 }
 
 
@@ -68,6 +74,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, as a Parquet table: slower to set up, but far faster for many rows."""
+    folder = scratch_folder(frame.sparkSession, "staged")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for several actions. Its lineage stays, so lost blocks are recomputed."""

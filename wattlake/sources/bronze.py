@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.selection import Selection
+from wattlake.sources.inputs import NO_FILE_IS_TOO_OLD
 from wattlake.sources.tables import KeyedTable
 
 ARCHIVE_SCHEMA = (
@@ -62,9 +63,9 @@ def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.unionByName(empty, allowMissingColumns=True)
 
 
-def stream_json_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+def stream_json_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = 100_000
+) -> DataFrame:
     """The files of such a folder as they land. Each path is picked up once."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    # By default Spark ignores files that are a week older than the newest it has seen.
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_bronze_files(reader.load(str(folder)))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_TOO_OLD)
+    return _as_bronze_files(reader.load(str(folder), "binaryFile", FILE_SCHEMA))

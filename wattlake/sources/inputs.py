@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.schemas import TABLE_SCHEMAS
+from wattlake.selection import DEFAULT_ZONE_LABELS
+
+# By default a file stream ignores files that are a week older than the newest it has seen.
+NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,12 +19,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def default_zones(spark: SparkSession) -> DataFrame:
+    """A ``bidding_zones`` table of the five Norwegian zones, for users who keep none."""
+    rows = [(zone, label, "NO") for zone, label in DEFAULT_ZONE_LABELS.items()]
+    return spark.createDataFrame(rows, TABLE_SCHEMAS["bidding_zones"])
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """An input table as a stream of its files, a bounded volume at a time."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, **NO_FILE_IS_TOO_OLD)
     # A file stream accepts a single file only through a pattern, which the braces make of the name.
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(
-        f"{data_dir}/{{{name}}}.parquet"
-    )
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

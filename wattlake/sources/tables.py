@@ -1,12 +1,12 @@
-"""Keyed Parquet tables that are updated by rewriting only the partitions a change touches."""
+"""Keyed Parquet tables that are updated by rewriting only the files that a change touches."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattlake.session import cached
+from wattlake.session import cached, size_limit
 from wattlake.sources.versions import Version, VersionedFolder, new_files
 
 
@@ -17,10 +17,15 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
-def _names(partitions: DataFrame) -> set[str]:
-    """The distinct values of a one-column frame; no more than a table has partitions."""
-    distinct = partitions.toDF("part").distinct()
-    return {row.part for row in distinct.select(F.col("part").cast("string")).collect()}
+def _names(values: DataFrame) -> set[str]:
+    """The distinct partitions or files that a one-column frame names: a listing, not rows."""
+    distinct = values.toDF("name").distinct()
+    return {row.name for row in distinct.select(F.col("name").cast("string")).collect()}
+
+
+def _in_partitions(paths: Iterable[str], wanted: Callable[[str], bool]) -> set[str]:
+    """Of paths like ``<version>/part=<name>`` or files in them, those with a wanted name."""
+    return {path for path in paths if wanted(path.split("/")[1].removeprefix("part="))}
 
 
 class KeyedTable:
@@ -49,14 +54,14 @@ class KeyedTable:
     def create(self) -> None:
         """Create the empty table unless it exists."""
         if not self.exists():
-            self._folder.commit(Version(), {})
+            self._folder.commit(Version(), [])
 
     def read(self, wanted: Callable[[str], bool] = bool) -> DataFrame:
         """The rows of the partitions whose names are wanted. An absent table has no rows.
 
         The frame keeps showing this state of the table while later writes go on.
         """
-        return self._read(self._folder.current(), wanted)
+        return self._scan(_in_partitions(self._folder.current().paths, wanted))
 
     def read_partitions(self, values: DataFrame) -> DataFrame:
         """The rows of the partitions that a one-column frame names."""
@@ -64,8 +69,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make these rows, whose keys must be unique, the whole contents of the table."""
-        base = self._folder.current()
-        self._write(base, self._laid_out(self._conformed(rows)), replaced=base.parts)
+        self._write(self._folder.current(), self._laid_out(self._conformed(rows)), kept=())
 
     def merge(self, changes: DataFrame, precedence: Sequence[Column] = ()) -> None:
         """Add or replace rows by key, creating the table if it is absent.
@@ -74,16 +78,17 @@ class KeyedTable:
         decide, the change wins. Changes must have unique keys.
         """
         base, changes = self._folder.current(), self._conformed(changes)
-        if not base.parts:
-            self._write(base, self._laid_out(changes), replaced=())
+        if not base.paths:
+            self._write(base, self._laid_out(changes), kept=())
             return
         rivals = Window.partitionBy("part", *self.keys).orderBy(*precedence, "is_stored")
         with cached(changes):
-            if touched := _names(changes.select(self._partition)):
-                stored = self._read(base, touched.__contains__).withColumn("is_stored", F.lit(True))
+            if partitions := _names(changes.select(self._partition)):
+                rewritten, kept = self._split_files(base, partitions, changes)
+                stored = self._scan(rewritten).withColumn("is_stored", F.lit(True))
                 rows = self._laid_out(stored.union(changes.withColumn("is_stored", F.lit(False))))
                 winners = rows.withColumn("rank", F.row_number().over(rivals)).where("rank = 1")
-                self._write(base, winners.drop("rank", "is_stored"), replaced=touched)
+                self._write(base, winners.drop("rank", "is_stored"), kept)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in place of all stored rows in a scope, withdrawing those not among them.
@@ -91,24 +96,46 @@ class KeyedTable:
         ``scope`` lists values of ``part``, the partition, and of leading key columns.
         """
         base = self._folder.current()
-        names = _names(scope.select("part"))
-        stored = self._read(base, names.__contains__).withColumn("part", self._partition)
-        kept = stored.join(scope, scope.columns, "left_anti")
-        contents = self._conformed(rows).union(self._conformed(kept))
-        self._write(base, self._laid_out(contents), replaced=names)
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders of replaced partitions and stopped writes, for a retention policy to expire."""
+        rewritten = _in_partitions(base.paths, _names(scope.select("part")).__contains__)
+        stored = self._scan(rewritten).withColumn("part", self._partition)
+        others = stored.join(scope, scope.columns, "left_anti")
+        contents = self._conformed(rows).union(self._conformed(others))
+        self._write(base, self._laid_out(contents), kept=set(base.paths) - rewritten)
+
+    def obsolete_files(self) -> list[str]:
+        """Files that were replaced or left by stopped writes, for a retention policy to expire."""
         current = self._folder.current()
+        unused = self._folder.entries("v*/part=*/*.parquet").keys() - self._files(current.paths)
         being_written = f"v{current.number + 1:08d}"
-        unused = set(self._folder.entries("v*/*")) - set(current.parts.values())
-        return [f"{self.path}/{n}" for n in sorted(unused) if "part=" in n and n < being_written]
+        return [f"{self.path}/{file}" for file in sorted(unused) if file < being_written]
 
-    def _read(self, version: Version, wanted: Callable[[str], bool]) -> DataFrame:
-        folders = [f"{self.path}/{at}" for name, at in version.parts.items() if wanted(name)]
-        if not folders:
+    def _scan(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*(f"{self.path}/{path}" for path in sorted(paths)))
+
+    def _files(self, paths: Iterable[str]) -> dict[str, int]:
+        patterns = (path if path.endswith(".parquet") else f"{path}/*.parquet" for path in paths)
+        return dict(file for pattern in patterns for file in self._folder.entries(pattern).items())
+
+    def _split_files(
+        self, base: Version, partitions: set[str], changes: DataFrame
+    ) -> tuple[set[str], set[str]]:
+        """What a merge must rewrite, and what it can keep.
+
+        In the touched partitions it rewrites the files that hold a changed key, so new keys cost
+        no rewrite, and also the small files, so that frequent small merges do not pile them up.
+        """
+        touched = _in_partitions(base.paths, partitions.__contains__)
+        sizes, small = self._files(touched), size_limit(self.spark, "smallFileBytes")
+        spared = {file for file, size in sizes.items() if size >= small}
+        if spared:
+            file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+            keys = self._scan(spared).select(*self.keys, file)
+            spared -= _names(keys.join(changes, self.keys, "left_semi").select("file"))
+        rewritten = sizes.keys() - spared if spared else touched
+        return rewritten, (set(base.paths) - touched) | spared
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order and types; those that the rows lack are null."""
@@ -124,10 +151,8 @@ class KeyedTable:
         """The only shuffle of a write: it brings the rivals for a key together and sizes files."""
         return rows.withColumn("part", self._partition).repartitionByRange("part", *self.keys)
 
-    def _write(self, base: Version, rows: DataFrame, replaced: Collection[str]) -> None:
+    def _write(self, base: Version, rows: DataFrame, kept: Collection[str]) -> None:
         subfolder = base.next_subfolder()
         writer = new_files(rows.sortWithinPartitions("part", *self.keys))
         writer.partitionBy("part").parquet(f"{self.path}/{subfolder}")
-        parts = {name: at for name, at in base.parts.items() if name not in replaced}
-        parts |= {at.partition("=")[2]: at for at in self._folder.entries(f"{subfolder}/part=*")}
-        self._folder.commit(base, parts)
+        self._folder.commit(base, sorted([*kept, *self._folder.entries(f"{subfolder}/part=*")]))

@@ -33,10 +33,10 @@ def new_files(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Version:
-    """A committed state: the subfolder that holds each named part. Number 0 precedes all commits."""
+    """A committed state: the subfolders or files that make it up. Number 0 precedes all commits."""
 
     number: int = 0
-    parts: dict[str, str] = field(default_factory=dict)
+    paths: list[str] = field(default_factory=list)
 
     def next_subfolder(self) -> str:
         """A name for the files of the next version that no other attempt will use."""
@@ -63,12 +63,12 @@ class VersionedFolder:
         with closing(self._files.open(commits[len(commits) - 1].getPath())) as stream:
             return Version(**json.loads(bytes(stream.readAllBytes())))
 
-    def commit(self, base: Version, parts: dict[str, str]) -> None:
-        """Make ``parts`` the version after ``base``, unless another writer has done so first."""
+    def commit(self, base: Version, paths: list[str]) -> None:
+        """Make ``paths`` the version after ``base``, unless another writer has done so first."""
         number = base.number + 1
         draft = self._at(f"_commits/{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(json.dumps({"number": number, "parts": parts}, indent=1).encode())
+            stream.write(json.dumps({"number": number, "paths": paths}, indent=1).encode())
         final = self._at(f"_commits/{number:08d}.json")
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWriteError(f"{self.path} already has a version {number}")
@@ -79,20 +79,21 @@ class VersionedFolder:
         base = self.current()
         subfolder = base.next_subfolder()
         yield f"{self.path}/{subfolder}"
-        self.commit(base, {"contents": subfolder})
+        self.commit(base, [subfolder])
 
     def contents(self) -> str:
         """The path that the last successful ``replacing`` wrote to."""
-        parts = self.current().parts
-        if "contents" not in parts:
+        if not (paths := self.current().paths):
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return f"{self.path}/{parts['contents']}"
+        return f"{self.path}/{paths[0]}"
 
-    def entries(self, pattern: str) -> list[str]:
-        """The entries that match a glob pattern, relative to the folder."""
+    def entries(self, pattern: str) -> dict[str, int]:
+        """The entries that match a glob pattern, relative to the folder, with their sizes."""
         depth = pattern.count("/") + 1
-        entries = self._files.globStatus(self._at(pattern)) or []
-        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
+        return {
+            "/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen()
+            for entry in self._files.globStatus(self._at(pattern)) or []
+        }
 
     def _at(self, relative: str):
         return self._hadoop_path(self.path, relative)

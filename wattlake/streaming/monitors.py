@@ -9,7 +9,8 @@ from wattlake.jobs.gold import days_of, prices_on
 from wattlake.operators.anomalies import anomaly_alerts
 from wattlake.operators.backtest import forecast_errors
 from wattlake.operators.grid import with_earlier_prices
-from wattlake.operators.rolling import month_reach
+from wattlake.operators.rolling import block_reach
+from wattlake.operators.skew import join_lookup
 from wattlake.schemas import PRICE_KEY
 from wattlake.session import cached, checkpointed
 from wattlake.sources.lake import Lake
@@ -65,7 +66,8 @@ def alerts_table(lake: Lake) -> KeyedTable:
 
 
 def _in_months(prices: DataFrame, months: DataFrame) -> DataFrame:
-    return prices.withColumn("month", utc_month("time_start")).join(months, _ZONE_MONTH, "semi")
+    dated = prices.withColumn("month", utc_month("time_start"))
+    return join_lookup(dated, months, _ZONE_MONTH, "time_start", "left_semi")
 
 
 def _with_linked(months: DataFrame, reach: DataFrame, side: str, other_side: str) -> DataFrame:
@@ -97,9 +99,10 @@ def raise_alerts(prices: DataFrame, lake: Lake, every: str | None = None) -> Str
         arrived = checkpointed(months.distinct())
         sizes.merge(seen_in(arrived).groupBy(*_ZONE_MONTH).count())
 
-        reach = month_reach(sizes.read().join(arrived, "zone", "left_semi"))
-        stale = _with_linked(arrived, reach, "month", "borrower")
-        needed = _with_linked(stale, reach, "borrower", "month")
+        their_zones = sizes.read().join(arrived, "zone", "left_semi")
+        reach = block_reach(their_zones.withColumnRenamed("month", "block"))
+        stale = _with_linked(arrived, reach, "block", "borrower")
+        needed = _with_linked(stale, reach, "borrower", "block")
         with cached(_in_months(anomaly_alerts(seen_in(needed)), stale)) as alerts:
             alerts_table(lake).replace(stale.withColumnRenamed("month", "part"), alerts)
 
