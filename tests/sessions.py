@@ -5,8 +5,7 @@ from contextlib import contextmanager
 # Nothing counts as small, so tiny tables take the paths that huge ones would.
 AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.wattlake.broadcastBytes": "0",
-    "spark.wattlake.hotKeyRows": "300",
+    "spark.wattlake.hotKeyRows": "100",
     "spark.wattlake.blockRows": "500",
     "spark.wattlake.smallFileBytes": "0",
 }

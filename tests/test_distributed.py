@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.building import at, frame, raw
+from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.sessions import AS_AT_SCALE, configured
 from wattlake.operators import ordering, skew
 from wattlake.operators.blocks import in_blocks
 from wattlake.operators.components import component_roots
+from wattlake.operators.feed import revision_history
 from wattlake.operators.quantiles import exact_quantiles
 
 
@@ -43,13 +45,34 @@ def test_salted_joins_spread_the_hot_key(skewed, join):
     assert max(sizes)[0] < 300
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("100", False), ("5000", True)])
+def test_a_lookup_is_broadcast_only_if_it_measures_under_the_limit(
+    spark, skewed, limit, is_broadcast
+):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = skew.join_lookup(skewed, skewed.groupBy("key").count(), ["key"], "id")
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+        assert joined.count() == 1_000
+
+
 def test_hot_keys_are_split_off_and_no_row_is_lost(skewed, monkeypatch):
     assert [part.count() for part in skew.split_hot_keys(skewed, "key")] == [400, 600]
     assert skew.split_hot_keys(skewed, "id")[1] is None
+    assert skew.split_hot_keys(skewed, "key", F.col("id") % 10)[1] is None
     monkeypatch.setattr(skew, "LISTED_HOT_KEYS", 0)
     assert [part.count() for part in skew.split_hot_keys(skewed, "key")] == [0, 1_000]
 
 
+def test_the_revisions_of_one_much_refetched_hour_are_numbered_across_tasks(spark):
+    rows = [raw(n, 0, 0, float(n // 3 % 2), received=n // 10) for n in range(300)]
+    history = revision_history(frame(spark, "raw_prices", rows))
+    opened = [at(n // 10) for n in range(0, 300, 3)]
+    assert_same_rows(
+        history.select("version_no", "payload_id", "known_from", "known_to"),
+        [(n + 1, 3 * n, *period) for n, period in enumerate(pairwise([*opened, None]))],
+    )
+
+
 def test_a_burst_of_rows_is_cut_into_small_consecutive_blocks(skewed):
     # Key 0 has a row each hour, except that most of them crowd into one second.
     micros = F.when(F.col("id") < 550, F.col("id")).otherwise(F.col("id") * 3_600_000_000)

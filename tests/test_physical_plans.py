@@ -4,16 +4,12 @@ import re
 
 import pytest
 
-from tests.comparing import PLANS
+from tests.comparing import PLANS, physical_plan
 from tests.sessions import AS_AT_SCALE, configured
 from wattlake import Selection
 from wattlake.sources.inputs import read_table
 
 
-def physical_plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def window_partitions(plan: str) -> set[tuple[str, ...]]:
     """The partitioning columns of each window: those listed before its first sort order."""
     definitions = re.findall(r"windowspecdefinition\(((?:\w+#\d+L?, )*)", plan)

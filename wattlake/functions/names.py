@@ -19,11 +19,16 @@ OPEN_BOUND = "all"
 _PADDING = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
+def upper_case(text: Column | str) -> Column:
+    """Upper case in any locale; on a Turkish JVM, ``upper`` alone can put a dot on the I."""
+    return F.upper(F.translate(text, "i", "I"))
+
+
 def zone_items(typed: Column, default: Sequence[str] | None = None) -> Column:
     """The codes of a comma-separated zone list: trimmed, upper-cased, in order, repeats kept."""
     text = F.coalesce(typed, F.lit(",".join(default))) if default else typed
-    items = F.transform(F.split(F.upper(text), ","), lambda z: F.regexp_replace(z, _PADDING, ""))
-    return F.array_remove(items, "")
+    items = F.split(upper_case(text), ",")
+    return F.array_remove(F.transform(items, lambda item: F.regexp_replace(item, _PADDING, "")), "")
 
 
 def _year_and_day(day: Column) -> tuple[Column, Column]:
@@ -38,7 +43,7 @@ def request_url(day: Column, zone: Column, service_url: str = SERVICE_URL) -> Co
 
 def bronze_name(day: Column, zone: Column) -> Column:
     """The name under which the payload of a delivery day and zone lands."""
-    return F.format_string(BRONZE_NAME_FORMAT, *_year_and_day(day), F.upper(zone))
+    return F.format_string(BRONZE_NAME_FORMAT, *_year_and_day(day), upper_case(zone))
 
 
 def bronze_day(file_name: Column | str) -> Column:

@@ -119,7 +119,8 @@ def _versions_by_range(raw: DataFrame) -> DataFrame:
 
 def revision_history(raw: DataFrame) -> DataFrame:
     """One row per version of each hour's NOK price, with the period in which it was the latest."""
-    ordinary, hot = split_hot_keys(raw, "zone")
+    # An hour is written with at most three different dates, so small dates mean small hours.
+    ordinary, hot = split_hot_keys(raw, "zone", F.substring("time_start", 1, 10))
     versions = _versions_by_hour(ordinary)
     if hot is not None:
         versions = versions.unionByName(_versions_by_range(hot), allowMissingColumns=True)

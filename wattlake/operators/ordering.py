@@ -34,6 +34,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     for slice_no, size, first_id in sorted(sizes):
         shifts += [0] * (slice_no - len(shifts)) + [numbered - first_id]
         numbered += size
+    # As text, the shifts of any number of partitions enter the plan as a single constant.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
     return ordered.withColumn(name, F.col("_id") + shift).drop("_slice", "_id")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.json_arrays import json_array, json_array_size, json_number
-from wattlake.functions.names import bronze_day, bronze_name, bronze_zone
+from wattlake.functions.names import bronze_day, bronze_name, bronze_zone, upper_case
 from wattlake.functions.times import parse_instant
 from wattlake.operators.cleaning import is_valid
 from wattlake.operators.ordering import keep_greatest
@@ -152,7 +152,7 @@ def files_to_land(fetches: DataFrame) -> DataFrame:
     arrays = with_array_size(fetches).where(F.col("elements").isNotNull())
     files = arrays.select(
         bronze_name(F.col("delivery_date"), F.col("zone")).alias("file_name"),
-        F.upper("zone").alias("zone"),
+        upper_case("zone").alias("zone"),
         "delivery_date",
         F.col("fetched_at").alias("modified_at"),
         "fetch_id",

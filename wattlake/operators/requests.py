@@ -7,7 +7,7 @@ meet these summaries in salted equi-joins, and single prices are fetched only to
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.names import export_name, zone_items
+from wattlake.functions.names import export_name, upper_case, zone_items
 from wattlake.functions.times import (
     WEEK_HOURS,
     hours_between,
@@ -76,7 +76,7 @@ def _accepted(requests: DataFrame, kind: str, default_zones: tuple[str, ...]) ->
 def check_requests(requests: DataFrame) -> DataFrame:
     """Each request's normalised zones and dates, and the first thing wrong with it, or ``ok``."""
     typed = F.col("zones_arg")
-    zone_list = F.when(F.col("kind") == "backtest", F.upper(typed)).otherwise(
+    zone_list = F.when(F.col("kind") == "backtest", upper_case(typed)).otherwise(
         F.array_join(zone_items(typed), ",")
     )
     return _parsed(requests).select("request_id", zone_list.alias("zone_list"), *_DATES, "verdict")
@@ -207,7 +207,7 @@ def _backtest_errors(grids: DataFrame, prices: DataFrame) -> DataFrame:
 
 def answer_backtests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """The status of every backtest request and, where it can run, its hours and errors."""
-    zone = F.coalesce(F.upper("zones_arg"), F.lit(DEFAULT_ZONE)).alias("zone")
+    zone = F.coalesce(upper_case("zones_arg"), F.lit(DEFAULT_ZONE)).alias("zone")
     backtests = _parsed(requests).where(F.col("kind") == "backtest")
     accepted = backtests.where(F.col("verdict") == "ok").select("request_id", zone, *_DATES)
     days = _daily(prices, first=F.min("time_start"), last=F.max("time_start"))

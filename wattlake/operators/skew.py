@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.stages import SMALLEST_SPLIT_BYTES, estimated_bytes
-from wattlake.session import checkpointed, size_limit
+from wattlake.session import broadcast_limit, checkpointed, size_limit
 
 LISTED_HOT_KEYS = 1_000
 
@@ -17,16 +17,15 @@ def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
 
 
-def is_trivial(rows: DataFrame) -> bool:
-    """Whether the rows are so few that one task reads them all, so that skew cannot matter."""
-    limit = min(SMALLEST_SPLIT_BYTES, size_limit(rows.sparkSession, "broadcastBytes"))
-    return estimated_bytes(rows) < limit
+def _is_trivial(rows: DataFrame) -> bool:
+    """Whether the rows fit one split and Spark's own broadcast, so a plain join cannot skew."""
+    return estimated_bytes(rows) < min(SMALLEST_SPLIT_BYTES, broadcast_limit(rows.sparkSession))
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     """Measure the uncompressed size; estimates from file sizes can be off many times over."""
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size < size_limit(lookup.sparkSession, "broadcastBytes")
+    return size < broadcast_limit(lookup.sparkSession)
 
 
 def join_lookup(
@@ -41,7 +40,7 @@ def join_lookup(
     The lookup is computed and measured now. If it is small, it is broadcast and the rows stay
     where they are. If not, each key is spread over many tasks, each with a copy of its entry.
     """
-    if is_trivial(rows):
+    if _is_trivial(rows):
         return rows.join(lookup, list(keys), how)
     lookup = checkpointed(lookup)
     if _fits_broadcast(lookup):
@@ -63,7 +62,7 @@ def join_on_demand(
     The requests are salted, and the rows of a key are copied only to the salts that ask for it:
     not at all if nobody does, once for a rare key and to every salt for a popular one.
     """
-    if is_trivial(rows) and is_trivial(requests):
+    if _is_trivial(rows) and _is_trivial(requests):
         return requests.join(rows, list(keys), how)
     salted = _salted(requests, spread_by)
     demand = checkpointed(salted.select(*keys, "_salt").distinct())
@@ -72,16 +71,18 @@ def join_on_demand(
     return salted.join(demanded.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of keys that are counted to be small from all the others.
+def split_hot_keys(
+    rows: DataFrame, key: str, *subgroup: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the keys that are counted to be small, or whose subgroups all are, from the rest.
 
-    A caller may give each key of the first part to one task, and needs a distributed method for
+    A caller may give each group of the first part to one task, and needs a distributed method for
     the second, which is None if it is empty. If there are too many hot keys to list in a filter,
     every row goes to the second part.
     """
     limit = size_limit(rows.sparkSession, "hotKeyRows")
-    counts = rows.groupBy(key).count().where(F.col("count") > limit)
-    hot_keys = [row[key] for row in counts.limit(LISTED_HOT_KEYS + 1).collect()]
+    hot = rows.groupBy(key, *subgroup).count().where(F.col("count") > limit).select(key).distinct()
+    hot_keys = [row[key] for row in hot.limit(LISTED_HOT_KEYS + 1).collect()]
     if not hot_keys:
         return rows, None
     if len(hot_keys) > LISTED_HOT_KEYS:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,11 +24,9 @@ RECOMMENDED_SETTINGS = {
 
 # Limits that choose between methods with equal results. Set them as ``spark.wattlake.<name>``.
 SIZE_LIMITS = {
-    # A lookup that measures less than this, uncompressed, is broadcast.
-    "broadcastBytes": 32 << 20,
-    # A larger lookup is copied this many times, to spread each key over as many tasks.
+    # A lookup too large to broadcast is copied this many times, to spread each key.
     "salts": 32,
-    # A zone with more rows than this is never handed to a single task.
+    # A group with more rows than this is never handed to a single task.
     "hotKeyRows": 250_000,
     # A block of one zone's history with more rows than this is split before it is put in order.
     "blockRows": 20_000,
@@ -47,6 +45,11 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.wattlake.{name}", str(SIZE_LIMITS[name])))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -74,10 +77,20 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def new_files(rows: DataFrame) -> DataFrameWriter:
+    """A writer that never touches existing files.
+
+    It switches the session to standard Parquet timestamps: Spark's default, INT96, has no
+    statistics, so time filters could not skip row groups.
+    """
+    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    return rows.write.mode("errorifexists")
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Like ``checkpointed``, as a Parquet table: slower to set up, but far faster for many rows."""
     folder = scratch_folder(frame.sparkSession, "staged")
-    frame.write.parquet(folder)
+    new_files(frame).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.sources.versions import new_files
+from wattlake.session import new_files
 
 # RFC 4180 quoting, padding kept, null as an empty field, and UTC times to the microsecond.
 CSV_OPTIONS = {

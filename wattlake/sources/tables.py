@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattlake.session import cached, size_limit
-from wattlake.sources.versions import Version, VersionedFolder, new_files
+from wattlake.session import cached, new_files, size_limit
+from wattlake.sources.versions import Version, VersionedFolder
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
