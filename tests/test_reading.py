@@ -159,6 +159,8 @@ def test_the_commands_take_a_lake_from_nothing_to_an_export(lake, tmp_path, caps
     assert "NO1\t192\t2025-01-01\t2025-01-08\t1.0\t0.1" in run("summary")
     assert "2\tNO1\t2025-01-01 01:00\t1.0000\t0.1000\t192" in run(f"query {dates} --limit 2")
     assert "NO1\t1\t24\t0.0\t0.0" in run("backtest --zone no1")
-    assert "too_short" in run("backtest --end 2025-01-07")
+    assert "too_short" in run("backtest --end 2025-01-07", 1)
     assert "192 rows exported" in run("export --fmt parquet")
+    assert "0 rows written" in run(f"upsert --inputs {inputs}")
+    assert "panels published" in run(f"dashboard --inputs {inputs}")
     assert "xlsx" in run("export --fmt xlsx", 2)

@@ -18,11 +18,14 @@ from wattlake.sources.lake import Lake
 EXIT_OK, EXIT_NO_DATA, EXIT_REFUSED = 0, 1, 2
 
 
-def _print_rows(rows: DataFrame) -> None:
-    """Print tab-separated rows, holding one partition in memory at a time."""
-    print(*rows.columns, sep="\t")
-    for row in rows.toLocalIterator():
+def _print_rows(rows: DataFrame) -> int:
+    """Print and count tab-separated rows, holding one partition in memory at a time."""
+    count = 0
+    for count, row in enumerate(rows.toLocalIterator(), start=1):
+        if count == 1:
+            print(*rows.columns, sep="\t")
         print(*("" if value is None else value for value in row), sep="\t")
+    return count
 
 
 def _finish(has_data: bool) -> int:
@@ -32,8 +35,7 @@ def _finish(has_data: bool) -> int:
 
 
 def _finish_load(report: ingest.LoadReport) -> int:
-    if report.problem_count:
-        _print_rows(report.problems.select("message"))
+    _print_rows(report.problems.select("message"))
     print(f"{report.rows_written} rows written, {report.problem_count} inputs skipped")
     return EXIT_OK
 
@@ -82,10 +84,9 @@ def _summary(lake: Lake, _: argparse.Namespace) -> int:
 def _backtest(lake: Lake, args: argparse.Namespace) -> int:
     """Show the walk-forward errors of the week-earlier forecast."""
     report = reports.backtest(lake.store, args.zone, args.start, args.end)
-    _print_rows(report.rows)
-    if not report.skipped.isEmpty():
-        _print_rows(report.skipped)
-    return _finish(report.has_data)
+    evaluated = _print_rows(report.rows)
+    _print_rows(report.skipped)
+    return _finish(evaluated > 0)
 
 
 def _export(lake: Lake, args: argparse.Namespace) -> int:
@@ -101,7 +102,9 @@ def _export(lake: Lake, args: argparse.Namespace) -> int:
 def _dashboard(lake: Lake, args: argparse.Namespace) -> int:
     """Publish the dashboard's panels for every market area."""
     zones = read_table(lake.spark, args.inputs, "bidding_zones")
-    return _finish(dashboard.refresh(lake.store, zones, lake.gold_dir).has_data)
+    report = dashboard.refresh(lake.store, zones, lake.gold_dir)
+    print(f"panels published under {lake.gold_dir}/{dashboard.DASHBOARD}")
+    return _finish(report.has_data)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -10,6 +10,8 @@ from wattlake.operators.skew import join_lookup
 from wattlake.schemas import BATCH_COLUMNS, NUMBER_COLUMNS, PRICE_KEY
 
 APPLIED = "applied"
+# The writes to one hour are compared in stretches of this many batch ids.
+BATCHES_PER_TASK = 4_096
 
 
 def typed_batches(batches: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def change_report(prices: DataFrame, batches: DataFrame) -> DataFrame:
         writes.select("batch_id", *PRICE_KEY, state),
         PRICE_KEY,
         order=[F.asc_nulls_first("batch_id")],
-        block=F.shiftright("batch_id", 14),
+        block=F.floor(F.col("batch_id") / BATCHES_PER_TASK),
         value="state",
     )
     effects = compared.groupBy("batch_id").agg(

@@ -11,7 +11,7 @@ from wattlake.functions.numbers import bit_for, nan_to_null, word_for
 from wattlake.functions.times import epoch_hour, parse_instant, phase
 from wattlake.operators.ordering import keep_greatest
 from wattlake.operators.skew import join_lookup
-from wattlake.operators.stages import evaluated_once, on_all_cores
+from wattlake.operators.stages import evaluated_once
 from wattlake.schemas import NUMBER_COLUMNS, PRICE_KEY
 
 TIME_COLUMNS = ["time_start", "time_end"]
@@ -35,8 +35,7 @@ def typed_records(raw: DataFrame) -> DataFrame:
     require_columns(raw, [*NUMBER_COLUMNS, *TIME_COLUMNS])
     numbers = {name: nan_to_null(F.col(name).try_cast("double")) for name in NUMBER_COLUMNS}
     instants = {name: _instant(raw, name) for name in TIME_COLUMNS}
-    spread = on_all_cores(raw, "payload_id") if "payload_id" in raw.columns else raw
-    return evaluated_once(spread, **instants).withColumns(numbers)
+    return evaluated_once(raw, **instants).withColumns(numbers)
 
 
 def _has_prices(field: Callable[[str], Column] = F.col) -> Column:
@@ -117,8 +116,10 @@ def rejected_records(raw: DataFrame) -> DataFrame:
         .when(~_has_prices(), "no_price")
         .when(~is_valid(), "bad_interval")
     )
+    # Identical rows differ only in where they were read, so that must spread them.
+    position = F.struct("seq", F.spark_partition_id())
     suspects = (
-        join_lookup(records, _payloads_with_repeats(raw), ["payload_id"], "seq", "left")
+        join_lookup(records, _payloads_with_repeats(raw), ["payload_id"], position, "left")
         .where(F.col("has_repeats") | ~is_valid())
         .select("sent", "payload_id", *PRICE_KEY, "seq", fault.alias("fault"))
         .distinct()

@@ -132,7 +132,7 @@ def _clip_in_passes(prices: DataFrame, max_clips: int) -> DataFrame:
             .groupBy("zone", "price_count")
             .agg(*level(clips))
         )
-        levels = checkpointed(levels.where(~can_clip).unionByName(clipped))
+        levels = checkpointed(levels.where(~can_clip).unionByName(clipped).repartition("zone"))
     return levels.drop("low", "high")
 
 

@@ -108,6 +108,7 @@ def _spike_days(prices: DataFrame) -> DataFrame:
         .where(F.col("prices") >= MIN_DAY_PRICES)
     )
     features = [(F.weekday("price_date") >= 5).cast("double")]
+    # The window sees one row per calendar day, however many prices a zone has.
     history = Window.partitionBy("zone").orderBy("day_no")
     for length in LOOKBACK_DAYS:
         past = history.rangeBetween(-length, -1)

@@ -1,6 +1,6 @@
 """Mean prices by the calendar: per day, hour of the day, weekday and month, all in UTC.
 
-Prices are aggregated before they meet the zone list, so that join never sees single prices.
+Means are taken first and labelled afterwards, so their joins never see single prices.
 """
 
 from collections.abc import Sequence
@@ -49,7 +49,7 @@ def daily_means(prices: DataFrame) -> DataFrame:
 
 def daily_average(prices: DataFrame, zones: DataFrame) -> DataFrame:
     """The daily means of the known zones, labelled."""
-    means = daily_means(prices).join(zones, "zone")
+    means = join_lookup(daily_means(prices), zones, ["zone"], "price_date")
     return means.select("zone", "price_date", "zone_label", "avg_nok_per_kwh")
 
 
@@ -92,6 +92,7 @@ def weekly_heatmap(prices: DataFrame, zones: DataFrame) -> DataFrame:
 def monthly_report(prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Monthly statistics per known zone, beside its previous month and its area's mean."""
     price = F.col("nok_per_kwh")
+    # The window sees twelve rows for each year of a zone, however many prices it has.
     history = Window.partitionBy("zone").orderBy("month_start")
     follows = F.lag("month_start").over(history) == F.add_months("month_start", -1)
     months = (

@@ -68,6 +68,7 @@ def delivery_day_completeness(prices: DataFrame) -> DataFrame:
     days = prices.groupBy("zone", delivery_date("time_start").alias("day")).agg(
         F.bit_count(F.bit_or(priced_hour.otherwise(0))).alias("hours")
     )
+    # The window sees one row per calendar day, however many prices a zone has.
     next_day = F.lead("day").over(Window.partitionBy("zone").orderBy("day"))
     priced = F.when(F.col("delivery_date") == F.col("day"), F.col("hours")).otherwise(0)
     status = (

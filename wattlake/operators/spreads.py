@@ -28,8 +28,7 @@ def daily_spread(prices: DataFrame, zones: DataFrame, within: Sequence[str] = ()
     """
     low, high = F.min("avg_nok_per_kwh"), F.max("avg_nok_per_kwh")
     return (
-        daily_means(prices)
-        .join(zones, "zone")
+        join_lookup(daily_means(prices), zones.select("zone", *within), ["zone"], "price_date")
         .groupBy(*within, "price_date")
         .agg(
             F.count("avg_nok_per_kwh").alias("zone_count"),

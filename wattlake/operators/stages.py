@@ -24,7 +24,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """Spread an input that is too small on disk for Spark to give even half the cores a split.
 
     Payloads compress so well that one split can hold seconds of parsing. Larger inputs, and
@@ -34,4 +34,4 @@ def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_narrow = estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES // 2
-    return rows.repartition(cores, spread_by) if is_narrow else rows
+    return rows.repartition(cores, unique_key) if is_narrow else rows
