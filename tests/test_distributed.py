@@ -100,7 +100,10 @@ def test_running_totals_and_previous_values_carry_over_slices(skewed):
 
     summed = ordering.with_running_total(skewed, ["key"], ["id"], F.col("id"))
     assert_same_rows(summed.select("id", "before", "total"), totals)
-    lagged = ordering.with_previous(skewed, ["key"], ["id"], F.floor(F.col("id") / 70), "id")
+    block, values = F.floor(F.col("id") / 70), skewed.withColumn("sum", F.col("id"))
+    sums = ordering.aggregated_before(values, ["key"], "id", block, {"sum": F.sum}).fillna(0)
+    assert_same_rows(sums.select("id", "sum"), [row[:2] for row in totals])
+    lagged = ordering.with_previous(skewed, ["key"], ["id"], block, "id")
     assert sorted(rows_of(lagged, "previous", "id"), key=str) == sorted(previous, key=str)
 
 

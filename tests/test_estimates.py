@@ -114,6 +114,13 @@ def test_no_model_sees_the_day_that_it_predicts(spark):
         assert_same_rows(model(before).select(columns), model(after).select(columns), 1e-6)
 
 
+def test_spike_risk_does_not_depend_on_how_a_zone_is_cut(spark, monkeypatch):
+    prices = prices_frame(spark, series("A", spiky_history(100)))
+    whole = rows_of(learning.spike_risk(prices))
+    monkeypatch.setattr(learning, "PERIOD_DAYS", 20)
+    assert_same_rows(learning.spike_risk(prices), whole, 1e-6)
+
+
 def test_with_nothing_to_train_on_the_models_fall_back(spark):
     prices = prices_frame(spark, series("A", spiky_history(10)))
     forecasts = rows_of(learning.day_ahead_forecast(prices), "baseline", "yhat")

@@ -20,7 +20,7 @@ from tests.comparing import assert_same_rows, rows_of
 from wattlake import cli
 from wattlake.errors import ArgumentError
 from wattlake.jobs import dashboard, export, reports
-from wattlake.operators import distribution, summaries
+from wattlake.operators import distribution, requests, summaries
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,18 @@ def test_a_query_needs_dates_and_reports_no_data(prices):
         reports.query(prices, "NO1", "2025-01-01", None)
 
 
+def test_logged_queries_of_all_zones_count_the_zones_they_do_not_show(spark):
+    names = [f"Z{number:03d}" for number in range(3 * requests.SHORT_LIMIT)]
+    prices = prices_frame(spark, *(series(z, {24 * (n % 2): 1.0}) for n, z in enumerate(names)))
+    limits = [requests.SHORT_LIMIT, len(names) - 1]
+    log = [(limit, at(0), "query", "", "2025-01-01", "2025-01-02", limit) for limit in limits]
+    answers = requests.answer_queries(frame(spark, "price_requests", log), prices)
+    assert_same_rows(
+        answers.select("request_id", "row_no", "zone", "total_rows"),
+        [(limit, n + 1, names[n], len(names)) for limit in limits for n in range(limit)],
+    )
+
+
 def test_statistics_can_be_rounded_for_display(prices):
     rounded = summaries.for_display(distribution.describe(prices)).where("zone = 'NO1'")
     assert rows_of(rounded, "mean_nok", "std_nok", "p25") == [(0.3333, 0.0, 0.3333)]

@@ -65,9 +65,8 @@ def _stored_hours(prices: DataFrame, season_lag: int) -> DataFrame:
     Lane headers stay, so a zone whose folds hold no residual still has rows.
     """
     _check_lag(season_lag)
-    lanes = grid_lanes(prices.select(_SERIES), season_lag)
     forecast = earlier("nok_per_kwh", season_lag, season_lag)
-    return _with_folds(lanes.withColumn("yhat", forecast), season_lag)
+    return _with_folds(grid_lanes(prices.select(_SERIES), season_lag, yhat=forecast), season_lag)
 
 
 def _evaluated_hours(prices: DataFrame, season_lag: int) -> DataFrame:
@@ -196,11 +195,8 @@ def _sweep_in_shared_lanes(prices: DataFrame, season_lags: Sequence[int]) -> Dat
         F.struct(F.lit(lag).alias("season_lag"), earlier("nok_per_kwh", lag, period).alias("yhat"))
         for lag in season_lags
     ]
-    hours = (
-        grid_lanes(prices.select(_SERIES), period)
-        .withColumn("forecasts", F.array(*forecasts))
-        .select("zone", "grid_hours", "hour_no", "nok_per_kwh", F.inline("forecasts"))
-    )
+    lanes = grid_lanes(prices.select(_SERIES), period, forecasts=F.array(*forecasts))
+    hours = lanes.select("zone", "grid_hours", "hour_no", "nok_per_kwh", F.inline("forecasts"))
     return (
         _with_folds(hours, F.col("season_lag"))
         .groupBy("zone", "season_lag", (F.col("folds") * FOLD_HOURS).alias("hours_evaluated"))
@@ -223,11 +219,11 @@ def lag_sweep(prices: DataFrame, season_lags: Sequence[int] = (48, 168, 336)) ->
 def without_anomalies(prices: DataFrame, season_lag: int = WEEK_HOURS) -> DataFrame:
     """Each zone's error, beside that of the hours where neither actual nor forecast is flagged."""
     _check_lag(season_lag)
-    hours = grid_lanes(flag_anomalies(prices.select(_SERIES)), season_lag).withColumns(
-        {
-            "yhat": earlier("nok_per_kwh", season_lag, season_lag),
-            "calm": ~F.col("is_anomaly") & ~earlier("is_anomaly", season_lag, season_lag),
-        }
+    hours = grid_lanes(
+        flag_anomalies(prices.select(_SERIES)),
+        season_lag,
+        yhat=earlier("nok_per_kwh", season_lag, season_lag),
+        calm=~F.col("is_anomaly") & ~earlier("is_anomaly", season_lag, season_lag),
     )
     calm_residual = F.when(F.col("calm"), F.col("residual"))
     return (

@@ -1,4 +1,4 @@
-"""Matching many selections of zones and dates to the rows that they cover.
+"""Expanding date ranges, and matching many selections to the rows that they cover.
 
 A selection has a ``request_id``, a ``start_date`` and an ``end_date``; a row has a ``zone`` and a
 ``price_date``. Selections are expanded to their months, which turns the range join into an
@@ -10,6 +10,24 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.skew import join_lookup, join_on_demand
 
+DAYS_PER_TASK = 64
+
+
+def each_day(ranges: DataFrame, key: str, name: str) -> DataFrame:
+    """One row for each date from a row's ``first_day`` to its ``last_day``.
+
+    Ranges are cut into short stretches first, so that a long one is expanded by many tasks.
+    """
+    stretches = F.sequence(F.lit(0), F.datediff("last_day", "first_day"), F.lit(DAYS_PER_TASK))
+    begins = F.date_add("first_day", "_stretch")
+    dates = F.sequence(begins, F.least(F.date_add(begins, DAYS_PER_TASK - 1), "last_day"))
+    return (
+        ranges.withColumn("_stretch", F.explode(stretches))
+        .repartition(key, "_stretch")
+        .withColumn(name, F.explode(dates))
+        .drop("_stretch")
+    )
+
 
 def clamped(selections: DataFrame, rows: DataFrame) -> DataFrame:
     """The selections with open or extravagant bounds narrowed to the dates that the rows span."""

@@ -1,12 +1,13 @@
 """Forecasts fitted zone by zone: the baseline itself, its error band and its challengers."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import denoised, mean_absolute, root_mean_square, varies
 from wattlake.functions.times import DAY_HOURS, WEEK_HOURS, phase, plus_hours
 from wattlake.operators.backtest import scored_predictions
 from wattlake.operators.grid import grid_bounds, priced_hours, with_earlier_prices
+from wattlake.operators.ordering import aggregated_before
 from wattlake.operators.quantiles import exact_quantiles
 from wattlake.operators.skew import join_lookup
 from wattlake.session import checkpointed, staged
@@ -19,6 +20,7 @@ SMOOTHING = 0.3
 MAX_COLLINEARITY = 0.9999
 # Below this unexplained share of variance, moments no longer give the error to enough digits.
 NEAR_PERFECT_FIT = 1e-4
+FOLDS_PER_TASK = 128
 
 
 def next_day(prices: DataFrame, season_lag: int = WEEK_HOURS) -> DataFrame:
@@ -161,47 +163,34 @@ def lag_regression(prices: DataFrame) -> DataFrame:
 
 
 def _fits_before_each_fold(pairs: DataFrame) -> DataFrame:
-    """Per zone and fold, the line through all earlier pairs; null where none can be fitted.
-
-    Each fold is reduced to its moments, one row per day, and these are accumulated around the
-    zone's first fold means so that the sums stay small.
-    """
-    folds = pairs.groupBy("zone", "fold").agg(
-        F.count("*").alias("n"),
-        F.avg("x").alias("mean_x"),
-        F.avg("y").alias("mean_y"),
-        F.var_pop("x").alias("xx"),
-        F.covar_pop("x", "y").alias("xy"),
-        F.min("x").alias("low"),
-        F.max("x").alias("high"),
-    )
-    history = Window.partitionBy("zone").orderBy("fold")
-    before = history.rowsBetween(Window.unboundedPreceding, -1)
-    origin = {"x0": F.first("mean_x").over(history), "y0": F.first("mean_y").over(history)}
-    dx, dy = F.col("mean_x") - F.col("x0"), F.col("mean_y") - F.col("y0")
-    count = F.sum("n").over(before)
-
-    def pooled(value: Column) -> Column:
-        return F.sum(F.col("n") * value).over(before) / count
-
-    variance = pooled(F.col("xx") + dx * dx) - pooled(dx) * pooled(dx)
-    covariance = pooled(F.col("xy") + dx * dy) - pooled(dx) * pooled(dy)
-    can_fit = (count >= MIN_SAMPLES) & (F.min("low").over(before) < F.max("high").over(before))
-    return folds.withColumns(origin).select(
-        "zone",
+    """Per zone and fold, the line through all earlier pairs; null where none can be fitted."""
+    x, y = F.col("x"), F.col("y")
+    terms = {"n": F.lit(1), "sx": x, "sy": y, "sxx": x * x, "sxy": x * y}
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    folds = pairs.groupBy("zone", "fold").agg(*sums, F.min(x).alias("low"), F.max(x).alias("high"))
+    earlier_folds = aggregated_before(
+        checkpointed(folds),
+        ["zone"],
         "fold",
-        F.when(can_fit, F.try_divide(covariance, variance)).alias("slope"),
-        (F.col("x0") + pooled(dx)).alias("centre_x"),
-        (F.col("y0") + pooled(dy)).alias("centre_y"),
+        block=F.floor(F.col("fold") / FOLDS_PER_TASK),
+        aggregates=dict.fromkeys(terms, F.sum) | {"low": F.min, "high": F.max},
     )
+    n, sx, sy, sxx, sxy = map(F.col, terms)
+    can_fit = (n >= MIN_SAMPLES) & (F.col("low") < F.col("high"))
+    slope = F.when(can_fit, F.try_divide(sxy - sx * sy / n, sxx - sx * sx / n))
+    intercept = (sy - slope * sx) / n
+    return earlier_folds.select("zone", "fold", slope.alias("slope"), intercept.alias("intercept"))
 
 
 def walk_forward_refit(prices: DataFrame) -> DataFrame:
     """Per zone, the errors of a line on last week's price, refitted before every fold."""
-    scored = scored_predictions(prices).select("zone", "fold", "y", F.col("yhat").alias("x"))
-    # The fits and the scoring both read this one shuffle.
-    pairs = staged(scored).repartition("zone", "fold")
-    fitted = F.col("centre_y") + F.col("slope") * (F.col("x") - F.col("centre_x"))
+    scored = staged(scored_predictions(prices).drop("residual"))
+    # Measuring prices from the zone's first forecast changes no error, and keeps the sums precise.
+    origins = scored.groupBy("zone").agg(F.min_by("yhat", "time_start").alias("origin"))
+    pairs = join_lookup(scored, origins, ["zone"], "fold").withColumns(
+        {"x": F.col("yhat") - F.col("origin"), "y": F.col("y") - F.col("origin")}
+    )
+    fitted = F.col("intercept") + F.col("slope") * F.col("x")
     error = F.col("y") - F.coalesce(fitted, "x")
     return (
         pairs.join(_fits_before_each_fold(pairs), ["zone", "fold"])

@@ -81,12 +81,13 @@ def grid_bounds(prices: DataFrame) -> DataFrame:
     )
 
 
-def grid_lanes(prices: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
+def grid_lanes(prices: DataFrame, period: int, **along_lane: Column) -> DataFrame:
     """The rows that lie on their zone's grid, with its bounds and their ``hour_no`` from 0.
 
     Each lane of a grid is opened by a header row, one period before its first hour, so with a
     negative ``hour_no`` and no values. Headers travel in the same shuffle as the prices and hand
     the bounds down their lane, which saves a join on the zone. Off-grid lanes get no header.
+    ``along_lane`` names expressions over ``lane_window`` to compute in the same pass.
     """
     slots = F.sequence(F.lit(0), F.least(F.col("grid_hours"), F.lit(period)) - 1)
     headers = (
@@ -99,7 +100,7 @@ def grid_lanes(prices: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
     bounds = {name: F.nth_value(name, 1).over(so_far) for name in ("first_start", "grid_hours")}
     return (
         in_lanes(prices.unionByName(headers, allowMissingColumns=True), period)
-        .withColumns(bounds)
+        .withColumns(bounds | along_lane)
         .where(F.col("first_start").isNotNull())
         .withColumn("hour_no", hours_between("first_start", "time_start"))
     )
@@ -110,13 +111,13 @@ def dense_lanes(prices: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
 
     Each row stands in for the missing hours up to the next row of its lane.
     """
-    lanes = grid_lanes(prices.select("zone", "time_start", "nok_per_kwh"), period)
-    until = F.coalesce(F.lead("hour_no").over(lane_window()), F.col("grid_hours")) - 1
+    series = prices.select("zone", "time_start", "nok_per_kwh")
+    lanes = grid_lanes(series, period, next_start=F.lead("time_start").over(lane_window()))
+    until = F.coalesce(hours_between("first_start", "next_start"), "grid_hours") - 1
     is_stored = F.col("hour") == F.col("hour_no")
     time_start = plus_hours("first_start", F.col("hour"))
     return (
-        lanes.withColumn("until", until)
-        .withColumn("hour", F.explode(F.sequence("hour_no", "until", F.lit(period))))
+        lanes.withColumn("hour", F.explode(F.sequence("hour_no", until, F.lit(period))))
         .where(F.col("hour") >= 0)
         .select(
             "zone",

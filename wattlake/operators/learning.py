@@ -33,6 +33,7 @@ MIN_DAY_PRICES = 20
 SPIKE_RATIO = 2.0
 TEST_DAYS = 28
 LOOKBACK_DAYS = (1, 7, 56)
+PERIOD_DAYS = 512
 
 SHAPE_CLUSTERS = 4
 
@@ -108,14 +109,19 @@ def _spike_days(prices: DataFrame) -> DataFrame:
         .where(F.col("prices") >= MIN_DAY_PRICES)
     )
     features = [(F.weekday("price_date") >= 5).cast("double")]
-    # The window sees one row per calendar day, however many prices a zone has.
-    history = Window.partitionBy("zone").orderBy("day_no")
+    history = Window.partitionBy("zone", "period").orderBy("day_no")
     for length in LOOKBACK_DAYS:
         past = history.rangeBetween(-length, -1)
         features.append(F.count_if("is_spike").over(past) / (F.count("*").over(past) + 1))
         features.append(F.coalesce(F.avg("peakiness").over(past), F.lit(1.0)))
-    return days.withColumn("day_no", F.unix_date("price_date")).select(
-        "zone", "price_date", "is_spike", F.array(*features).alias("values")
+    # A zone is cut into periods. A day near the end of one is also copied into the next.
+    own, later = (F.floor((F.col("day_no") + n) / PERIOD_DAYS) for n in (0, max(LOOKBACK_DAYS)))
+    return (
+        days.withColumn("day_no", F.unix_date("price_date"))
+        .withColumn("period", F.explode(F.sequence(own, later)))
+        .withColumn("values", F.array(*features))
+        .where(F.col("period") == own)
+        .select("zone", "price_date", "is_spike", "values")
     )
 
 

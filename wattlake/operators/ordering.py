@@ -1,8 +1,8 @@
 """Order-dependent calculations over groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattlake.session import checkpointed
@@ -66,6 +66,38 @@ def with_running_total(
     )
 
 
+def aggregated_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    aggregates: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Replace each named column by its sum, minimum or maximum over the key's earlier rows.
+
+    ``block`` cuts the order into consecutive stretches, which are handled apart. Each is opened by
+    an extra row that carries the aggregates of all stretches before it.
+    """
+
+    def over_earlier_rows(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
+
+    blocks = rows.withColumn("_block", block)
+    carries = (
+        blocks.groupBy(*keys, "_block")
+        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
+        .withColumns(over_earlier_rows(Window.partitionBy(*keys).orderBy("_block")))
+    )
+    inside = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(order))
+    return (
+        blocks.unionByName(carries, allowMissingColumns=True)
+        .withColumns(over_earlier_rows(inside))
+        .where(F.col(order).isNotNull())
+        .drop("_block")
+    )
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

@@ -13,7 +13,11 @@ from wattlake.functions.times import (
     plus_hours,
 )
 from wattlake.operators.blocks import in_blocks
+from wattlake.operators.date_ranges import each_day
+from wattlake.operators.ordering import with_previous
+from wattlake.operators.skew import join_lookup
 from wattlake.schemas import PRICE_KEY
+from wattlake.session import checkpointed
 
 # NOK per kWh by which a price may miss its EUR price times the rate.
 RATE_TOLERANCE = 0.001
@@ -24,24 +28,24 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
 
     Stored hours are first reduced to bitmaps of 64, so the prices themselves are never shuffled.
     """
-    words = prices.groupBy(
-        "zone",
-        phase("time_start", 1).alias("offset"),
-        word_for(epoch_hour("time_start")).alias("word"),
-    ).agg(
-        F.bit_or(bit_for(epoch_hour("time_start"))).alias("stored"),
-        F.min("time_start").alias("first"),
-        F.max("time_start").alias("last"),
+    hour_no = epoch_hour("time_start")
+    word = [phase("time_start", 1).alias("offset"), word_for(hour_no).alias("word")]
+    words = checkpointed(
+        prices.groupBy("zone", *word).agg(
+            F.bit_or(bit_for(hour_no)).alias("stored"),
+            F.min("time_start").alias("first"),
+            F.max("time_start").alias("last"),
+        )
     )
     first, last = F.min("first"), F.max("last")
     grids = words.groupBy("zone").agg(
         phase(first, 1).alias("offset"),
         plus_hours(first, hours_between(first, last) + 1).alias("grid_end"),
     )
-    resumes = F.lead("first").over(Window.partitionBy("zone", "offset").orderBy("word"))
+    on_grid = join_lookup(words, grids, ["zone", "offset"], "word")
     with_gaps = (
-        words.join(grids, ["zone", "offset"])
-        .withColumn("resumes", F.coalesce(resumes, "grid_end"))
+        with_previous(on_grid, ["zone"], [F.desc("word")], word_for("word"), "first")
+        .withColumn("resumes", F.coalesce("previous", "grid_end"))
         .where(F.bit_count("stored") < hours_between("first", "resumes"))
     )
 
@@ -65,25 +69,27 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
 def delivery_day_completeness(prices: DataFrame) -> DataFrame:
     """Per zone and delivery day of its history, the hours expected and those with a price."""
     priced_hour = F.when(F.col("nok_per_kwh").isNotNull(), bit_for(epoch_hour("time_start")))
-    days = prices.groupBy("zone", delivery_date("time_start").alias("day")).agg(
-        F.bit_count(F.bit_or(priced_hour.otherwise(0))).alias("hours")
+    days = checkpointed(
+        prices.groupBy("zone", delivery_date("time_start").alias("delivery_date")).agg(
+            F.bit_count(F.bit_or(priced_hour)).alias("priced_hours")
+        )
+    )
+    histories = days.groupBy("zone").agg(
+        F.min("delivery_date").alias("first_day"), F.max("delivery_date").alias("last_day")
     )
-    # The window sees one row per calendar day, however many prices a zone has.
-    next_day = F.lead("day").over(Window.partitionBy("zone").orderBy("day"))
-    priced = F.when(F.col("delivery_date") == F.col("day"), F.col("hours")).otherwise(0)
     status = (
         F.when(F.col("priced_hours") == F.col("expected_hours"), "complete")
         .when(F.col("priced_hours") == 0, "missing")
         .otherwise("partial")
     )
     return (
-        days.withColumn("until", F.coalesce(F.date_sub(next_day, 1), "day"))
-        .withColumn("delivery_date", F.explode(F.sequence("day", "until")))
+        each_day(histories, "zone", "delivery_date")
+        .join(days, ["zone", "delivery_date"], "left")
         .select(
             "zone",
             "delivery_date",
             delivery_day_hours("delivery_date").alias("expected_hours"),
-            priced.alias("priced_hours"),
+            F.coalesce("priced_hours", F.lit(0)).alias("priced_hours"),
         )
         .withColumn("status", status)
     )

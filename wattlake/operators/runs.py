@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.names import SERVICE_URL, request_url, zone_items
 from wattlake.functions.times import hour_start, parse_day
+from wattlake.operators.date_ranges import each_day
 from wattlake.operators.payloads import (
     has_failed,
     judge_fetches,
@@ -14,8 +15,6 @@ from wattlake.operators.payloads import (
 from wattlake.operators.skew import join_lookup, join_on_demand
 from wattlake.selection import DEFAULT_ZONES
 
-DAYS_PER_TASK = 32
-
 _DELIVERY = ["zone", "delivery_date"]
 
 
@@ -24,7 +23,7 @@ def _fetch_order() -> Column:
 
 
 def check_runs(runs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per run, its ``zones``, ``first_day`` and number of ``days``, and any reason for refusal."""
+    """Per run, its ``zones``, its dates and number of ``days``, and any reason for refusal."""
     parsed = runs.select(
         "run_id",
         zone_items(F.col("zones_arg"), DEFAULT_ZONES).alias("zones"),
@@ -44,31 +43,22 @@ def check_runs(runs: DataFrame, zones: DataFrame) -> DataFrame:
         .when(F.col("unknown_zones") > 0, "unknown_zone")
     )
     return parsed.join(unknown, "run_id", "left").select(
-        "run_id", "zones", "first_day", days.alias("days"), refusal.alias("refusal")
+        "run_id", "zones", "first_day", "last_day", days.alias("days"), refusal.alias("refusal")
     )
 
 
 def planned_requests(checked_runs: DataFrame, service_url: str = SERVICE_URL) -> DataFrame:
-    """One numbered request per accepted run, day and listed zone, with its address.
-
-    Runs are cut into short stretches of days first, so a long backfill is expanded by many tasks.
-    """
-    last_day_no = F.col("days") - 1
-    stretches = F.sequence(F.lit(0), last_day_no, F.lit(DAYS_PER_TASK))
-    stretch_days = F.sequence("stretch", F.least(F.col("stretch") + DAYS_PER_TASK - 1, last_day_no))
-    day = F.date_add("first_day", F.col("day_no").cast("int"))
+    """One numbered request per accepted run, day and listed zone, with its address."""
+    day_no = F.datediff("delivery_date", "first_day").cast("long")
     return (
-        checked_runs.where(F.col("refusal").isNull())
-        .withColumn("stretch", F.explode(stretches))
-        .repartition("run_id", "stretch")
-        .withColumn("day_no", F.explode(stretch_days))
+        each_day(checked_runs.where(F.col("refusal").isNull()), "run_id", "delivery_date")
         .select("*", F.posexplode("zones").alias("place", "zone"))
         .select(
             "run_id",
-            (F.col("day_no") * F.size("zones") + F.col("place") + 1).alias("request_no"),
-            day.alias("delivery_date"),
+            (day_no * F.size("zones") + F.col("place") + 1).alias("request_no"),
+            "delivery_date",
             "zone",
-            request_url(day, F.col("zone"), service_url).alias("url"),
+            request_url(F.col("delivery_date"), F.col("zone"), service_url).alias("url"),
         )
     )
 
