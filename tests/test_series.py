@@ -53,6 +53,12 @@ def test_the_flagged_column_is_a_parameter_and_the_zone_optional(spark):
         assert anomalies.flag_anomalies(prices, column).where("is_anomaly").count() == count
 
 
+def test_flagging_leaves_other_columns_alone_whatever_their_names(spark):
+    prices = prices_frame(spark, series("A", [1.0, 2.0]))
+    renamed = prices.withColumnsRenamed({"source": "block", "exr": "z_score", "time_end": "a.b"})
+    assert_same_rows(anomalies.flag_anomalies(renamed).drop("is_anomaly"), renamed)
+
+
 def test_an_episode_runs_across_blocks_and_ends_at_a_gap(spark):
     calm = dict.fromkeys(range(SEAM - 200, SEAM - 1), 1.0)
     spikes = {SEAM - 1: 8.0, SEAM: 9.0, SEAM + 2: 9.5}

@@ -40,9 +40,13 @@ def flag_anomalies(
     """
     if price_column.lower() not in map(str.lower, prices.columns):
         return prices.withColumn("is_anomaly", F.lit(False))
-    unflagged = prices.drop("is_anomaly")
-    scored = score_prices(unflagged, price_column, sigmas, window_rows, min_values)
-    return scored.select(*unflagged.columns, "is_anomaly")
+    # Other columns travel under aliases, in case one of them is named like a statistic.
+    used = ("zone", "time_start", price_column.lower())
+    names = prices.drop("is_anomaly").columns
+    aliases = [name if name.lower() in used else f"_other_{n}" for n, name in enumerate(names)]
+    rows = prices.drop("is_anomaly").toDF(*aliases)
+    scored = score_prices(rows, price_column, sigmas, window_rows, min_values)
+    return scored.select(*aliases, "is_anomaly").toDF(*names, "is_anomaly")
 
 
 def anomaly_alerts(prices: DataFrame) -> DataFrame:

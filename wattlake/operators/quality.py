@@ -43,6 +43,7 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
         plus_hours(first, hours_between(first, last) + 1).alias("grid_end"),
     )
     on_grid = join_lookup(words, grids, ["zone", "offset"], "word")
+    # Going back in time, the previous word is the one in which the series resumes.
     with_gaps = (
         with_previous(on_grid, ["zone"], [F.desc("word")], word_for("word"), "first")
         .withColumn("resumes", F.coalesce("previous", "grid_end"))

@@ -88,7 +88,7 @@ def new_files(rows: DataFrame) -> DataFrameWriter:
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, as a Parquet table: slower to set up, but far faster for many rows."""
+    """Like ``checkpointed``, as a Parquet table: for many rows, it is faster to read again."""
     folder = scratch_folder(frame.sparkSession, "staged")
     new_files(frame).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -1,4 +1,7 @@
-"""Monitors over a stream of prices that may arrive in any order: forecast errors and alerts."""
+"""Monitors over a stream of stored prices: forecast errors and alerts.
+
+The stream holds each zone and start once, as the price table does, but in any order.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +85,7 @@ def raise_alerts(prices: DataFrame, lake: Lake, every: str | None = None) -> Str
 
     A new row changes the windows of its own month and of the months that reach back into it. A
     table of month sizes tells which those are, and which earlier months they need in turn. No
-    other history is read, however long the gaps between them.
+    other months are read, however long the gaps between them.
     """
     folder = lake.stream_dir("anomaly_alerts")
     seen = _monthly_prices(lake, f"{folder}/prices")
