@@ -1,31 +1,72 @@
-"""Joins and splits that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators.stages import SMALLEST_SPLIT_BYTES, estimated_bytes
-from wattlake.session import broadcast_limit, checkpointed, size_limit
+from wattlake.operators.stages import estimated_bytes
+from wattlake.session import broadcast_limit, checkpointed, shuffle_partitions, size_limit, staged
 
 LISTED_HOT_KEYS = 1_000
 
 
-def _salted(rows: DataFrame, spread_by: Column | str) -> DataFrame:
+def _salt(spread_by: Column | str, salts: Column) -> Column:
     """The salt comes from the row, not from chance, so a retried task routes its rows alike."""
-    salts = size_limit(rows.sparkSession, "salts")
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    return F.pmod(F.xxhash64(spread_by), salts).cast("int")
 
 
-def _is_trivial(rows: DataFrame) -> bool:
-    """Whether the rows fit one split and Spark's own broadcast, so a plain join cannot skew."""
-    return estimated_bytes(rows) < min(SMALLEST_SPLIT_BYTES, broadcast_limit(rows.sparkSession))
+def _measures_small(lookup: DataFrame) -> bool:
+    """Measure the uncompressed size; estimates from file sizes can be off many times over."""
+    if (limit := broadcast_limit(lookup.sparkSession)) <= 0:
+        return False
+    return (lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) < limit
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure the uncompressed size; estimates from file sizes can be off many times over."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size < broadcast_limit(lookup.sparkSession)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is under the session's broadcast limit, on disk and unpacked."""
+    return estimated_bytes(table) < broadcast_limit(table.sparkSession) and _measures_small(table)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast only if it is measured to fit."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with over half a task's fair share of rows, and how many salts even them out.
+
+    There are fewer of them than twice the number of tasks, whatever the data.
+    """
+    shares = 2 * shuffle_partitions(counts.sparkSession)
+    salts = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar()).cast("int")
+    hot = counts.select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
+    return checkpointed(hot.where(F.col("_salts") > 1).repartition(1))
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads the keys counted as hot, and copies only their lookup entries.
+
+    ``counts`` has the keys and their ``count`` of rows, where the caller knows them already.
+    """
+    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    if hot.isEmpty():
+        return rows.join(lookup.hint("merge"), list(keys), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted(rows, _salt(spread_by, salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
@@ -38,16 +79,41 @@ def join_lookup(
     """Join many rows to a much smaller lookup that may itself grow with the data.
 
     The lookup is computed and measured now. If it is small, it is broadcast and the rows stay
-    where they are. If not, each key is spread over many tasks, each with a copy of its entry.
+    where they are. If not, both are shuffled, with the hot keys salted.
     """
-    if _is_trivial(rows):
-        return rows.join(lookup, list(keys), how)
     lookup = checkpointed(lookup)
-    if _fits_broadcast(lookup):
+    if _measures_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    every_salt = F.sequence(F.lit(0), F.lit(size_limit(rows.sparkSession, "salts") - 1))
-    copies = lookup.withColumn("_salt", F.explode(every_salt)).hint("merge")
-    return _salted(rows, spread_by).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_salted(rows, lookup, keys, spread_by, how)
+
+
+def join_table(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``join_lookup``, for a lookup that is stored already."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_salted(rows, table, keys, spread_by, how, counts)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    *aggregates: Column,
+    having: Column,
+) -> DataFrame:
+    """The rows of the groups that meet ``having``, each beside its group's count and aggregates.
+
+    A window would hand a whole group to one task. Here groups are aggregated before the shuffle.
+    """
+    totals = staged(rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates).where(having))
+    return join_table(rows, totals, keys, spread_by, counts=totals)
 
 
 def join_on_demand(
@@ -62,11 +128,10 @@ def join_on_demand(
     The requests are salted, and the rows of a key are copied only to the salts that ask for it:
     not at all if nobody does, once for a rare key and to every salt for a popular one.
     """
-    if _is_trivial(rows) and _is_trivial(requests):
-        return requests.join(rows, list(keys), how)
-    salted = _salted(requests, spread_by)
+    salts = F.lit(size_limit(requests.sparkSession, "salts"))
+    salted = requests.withColumn("_salt", _salt(spread_by, salts))
     demand = checkpointed(salted.select(*keys, "_salt").distinct())
-    demand = F.broadcast(demand) if _fits_broadcast(demand) else demand.hint("merge")
+    demand = F.broadcast(demand) if _measures_small(demand) else demand.hint("merge")
     demanded = rows.join(demand, list(keys))
     return salted.join(demanded.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -1,12 +1,11 @@
 """Session settings, shared scratch space and the reuse of intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -24,7 +25,7 @@ RECOMMENDED_SETTINGS = {
 
 # Limits that choose between methods with equal results. Set them as ``spark.wattlake.<name>``.
 SIZE_LIMITS = {
-    # A lookup too large to broadcast is copied this many times, to spread each key.
+    # The requests for one key are spread over this many tasks.
     "salts": 32,
     # A group with more rows than this is never handed to a single task.
     "hotKeyRows": 250_000,
@@ -50,17 +51,23 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Only a local session, whose one executor is the calling process, may do without the setting.
+    It uses the session's own file area, which Spark clears when the session stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="wattlake-")
+        folder = f"file:{SparkFiles.getRootDirectory()}/checkpoints"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -78,12 +85,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def new_files(rows: DataFrame) -> DataFrameWriter:
-    """A writer that never touches existing files.
-
-    It switches the session to standard Parquet timestamps: Spark's default, INT96, has no
-    statistics, so time filters could not skip row groups.
-    """
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    """A writer that never touches existing files."""
     return rows.write.mode("errorifexists")
 
 
