@@ -1,0 +1,26 @@
+"""Global row numbers without a window over all rows."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wattlake.session import staged
+
+# ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
+_PLACE_BITS = 33
+
+
+def number_rows(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
+    """Add ``row_number``, gapless from 0 in the given order. Also returns the number of rows.
+
+    Rows are sorted in ranges and stored with their place in the range, so a retried task cannot
+    number them differently. Only one count per range is summed and broadcast.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = staged(ranges.withColumn("row_number", F.monotonically_increasing_id()))
+    range_start = F.shiftleft(F.shiftright("row_number", _PLACE_BITS), _PLACE_BITS)
+    sizes = placed.groupBy(range_start.alias("start")).count()
+    before = F.sum("count").over(Window.orderBy("start")) - F.col("count")
+    shifts = sizes.select("start", (before - F.col("start")).alias("shift"))
+    joined = placed.join(F.broadcast(shifts), range_start == shifts["start"])
+    numbered = joined.withColumn("row_number", F.col("row_number") + shifts["shift"])
+    return numbered.drop(shifts["start"], shifts["shift"]), placed.count()
