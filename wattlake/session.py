@@ -1,9 +1,12 @@
 """Session settings, shared scratch space and the reuse of intermediate results."""
 
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -35,6 +38,8 @@ SIZE_LIMITS = {
     "smallFileBytes": 8 << 20,
 }
 
+_SHIPPING = Lock()
+
 
 def session_builder(app_name: str = "wattlake") -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing are left to the deployment."""
@@ -78,6 +83,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wattlake/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, as ``--py-files`` would."""
+    package = Path(__file__).resolve().parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-library.zip")
+    with _SHIPPING:
+        if package.is_dir() and not archive.exists():
+            archive.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(archive, "w", strict_timestamps=False) as zipped:
+                for module in package.rglob("*.py"):
+                    zipped.write(module, module.relative_to(package.parent))
+            spark.sparkContext.addPyFile(archive.as_uri())
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage, in a way that survives lost executors."""
     shared_folder(frame.sparkSession)
