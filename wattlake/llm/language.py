@@ -78,6 +78,10 @@ def count_ngrams(texts: pa.StringArray) -> SparseRows:
     points = _folding().take(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
     firsts = np.arange(len(padded), dtype=np.uint32) << FEATURE_BITS
     owners = np.repeat(firsts, list(map(len, padded)))
+    is_needed = points != _SPACE
+    is_needed[1:] |= is_needed[:-1] | (owners[1:] != owners[:-1])
+    is_needed[0] = True
+    points, owners = points[is_needed], owners[is_needed]
     is_letter = points != _SPACE
     keys, hashes, usable = [], np.zeros_like(points), np.ones_like(is_letter)
     for last in range(LONGEST_NGRAM):
@@ -94,9 +98,12 @@ def count_ngrams(texts: pa.StringArray) -> SparseRows:
 
 
 def tf_idf(texts: pa.StringArray, idf: np.ndarray) -> SparseRows:
-    """Unit vectors of logarithmic term frequency times inverse document frequency."""
+    """Unit vectors of damped term frequency times inverse document frequency.
+
+    The damping is a square root, under which a text's direction does not drift with its length.
+    """
     rows = count_ngrams(texts)
-    weights = (1 + np.log(rows.values, dtype=np.float32)) * idf.take(rows.features)
+    weights = np.sqrt(rows.values, dtype=np.float32) * idf.take(rows.features)
     lengths = np.sqrt(rows.sums(weights * weights)).astype(np.float32)
     return rows._replace(values=weights / rows.spread(lengths))
 
