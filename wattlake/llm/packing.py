@@ -16,8 +16,7 @@ from wattlake.errors import ArgumentError
 from wattlake.llm.arrays import offsets_of
 from wattlake.llm.configurations import Plan, plan_sequences
 from wattlake.llm.numbering import number_rows
-from wattlake.llm.tasks import ship_library
-from wattlake.session import staged
+from wattlake.session import ship_library, staged
 
 
 class _Runs(NamedTuple):

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import as_matrix
-from wattlake.llm.tasks import ship_library, sum_arrays
+from wattlake.llm.tasks import sum_arrays
 from wattlake.llm.text_statistics import features, text_statistics
-from wattlake.session import checkpointed, staged
+from wattlake.session import checkpointed, ship_library, staged
 
 FOLDS = 4
 # Ridge scores of labels 0 and 1 are counted at the nearest of these values.

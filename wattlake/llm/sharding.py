@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from wattlake.errors import ArgumentError
 from wattlake.llm.arrays import GOLDEN, mix
 from wattlake.llm.numbering import number_rows
-from wattlake.llm.tasks import ship_library
-from wattlake.session import new_files
+from wattlake.session import new_files, ship_library
 
 
 @dataclass(frozen=True)

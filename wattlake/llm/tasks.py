@@ -1,18 +1,17 @@
 """Running NumPy and Arrow code inside Spark tasks, in bounded memory."""
 
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattlake.session import ship_library
+
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's cache.
 SLICE_BYTES = 1 << 20
 
@@ -20,19 +19,6 @@ Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, as ``--py-files`` would."""
-    package = Path(__file__).resolve().parents[1]
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-library.zip")
-    if archive.exists() or not package.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for module in package.rglob("*.py"):
-            zipped.write(module, module.relative_to(package.parent))
-    spark.sparkContext.addPyFile(archive.as_uri())
-
-
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:

@@ -25,6 +25,7 @@ from wattlake.llm.tasks import Batches, Columns, map_partitions, slices
 from wattlake.operators.skew import broadcast_if_small, with_group_totals
 from wattlake.operators.stages import evaluated_once
 from wattlake.session import new_files, shuffle_partitions, staged
+from wattlake.sources.paths import arrow_uri
 
 INDEX_SCHEMA = "record_id string, bundle string, frame int, offset bigint, length bigint"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -129,13 +130,6 @@ def to_records(pages: DataFrame, fetched_at: str | None = None) -> DataFrame:
     return blocks.select("record_id", record.cast("binary").alias("record"))
 
 
-def _bundle_folder(spark: SparkSession, folder: str) -> str:
-    """The URI of an archive's bundles, on the file system where Spark puts its index."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/bundles")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-
-
 def _frames(batches: Batches, frame_bytes: int) -> Iterator[list[dict]]:
     frame, size = [], 0
     for part in chain.from_iterable(slices(batch, "record") for batch in batches):
@@ -168,7 +162,7 @@ def write_archive(
     A frame is closed once its records reach ``frame_bytes``, and a bundle once its compressed
     frames reach ``bundle_bytes``. No record is split, however long.
     """
-    location = _bundle_folder(records.sparkSession, folder)
+    location = arrow_uri(records.sparkSession, f"{folder}/bundles")
 
     def write(batches: Batches) -> Iterator[Columns]:
         files, path = pyarrow.fs.FileSystem.from_uri(location)
@@ -204,7 +198,7 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
 
     Frames are dealt out to tasks one by one, and only those with a wanted record are read.
     """
-    location = _bundle_folder(spark, folder)
+    location = arrow_uri(spark, f"{folder}/bundles")
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
     if wanted is not None:
         index = index.join(wanted.select("record_id"), "record_id", "left_semi")
