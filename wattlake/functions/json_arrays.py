@@ -3,31 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_array(text: Column | str, element_type: str) -> Column:
     """The elements of a text that is exactly one JSON array of the given type; else null.
 
     On its own, ``from_json`` takes a lone object for an array of one and ignores whatever follows
-    the first value. Inside an envelope that must be read to its end, both are errors.
+    the first value. Inside an enclosing array, both are errors, unless the text itself closes that
+    array. Then an element added after the text would not be counted, which gives it away.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<array<{element_type}>>, closed boolean, corrupt string",
-        _STRICT,
-    )
-
-    def contents(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, F.get(parsed["values"], 0))
-
-    # As the argument of a lambda, the envelope is parsed once however many fields are read.
-    return F.transform(F.array(envelope), contents)[0]
+    enclosed = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(enclosed, f"array<array<{element_type}>>", _STRICT)
+    is_read_to_the_end = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    # As the argument of a lambda, the text is parsed once however often it is used.
+    only = F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 1, values[0]))[0]
+    return F.when(is_read_to_the_end, only)
 
 
 def json_array_size(text: Column | str) -> Column:
