@@ -117,3 +117,9 @@ def test_the_matrix_has_a_column_for_every_selected_zone(spark):
     prices = prices_frame(spark, series("SE1", [1.0, 2.0]))
     matrix = profiles.daily_zone_matrix(prices, ["SE1", "FI"])
     assert rows_of(matrix, "se1", "fi") == [(1.5, None)]
+
+
+def test_a_constant_error_never_gives_an_rmse_below_the_mae(spark):
+    zones = (series(f"Z{n}", [0.0] * 168 + [n * 0.017] * 96) for n in range(1, 41))
+    errors = rows_of(backtest.report(prices_frame(spark, *zones)), "mae", "rmse")
+    assert len(errors) == 40 and all(mae <= rmse for mae, rmse in errors)

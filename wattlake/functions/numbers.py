@@ -33,8 +33,11 @@ def mean_absolute(error: Column) -> Column:
 
 
 def root_mean_square(error: Column) -> Column:
-    """Aggregate: the root of the mean squared error, skipping nulls."""
-    return F.sqrt(F.avg(error * error))
+    """Aggregate: the root of the mean squared error, skipping nulls.
+
+    It is never below the mean absolute error, as rounding could make it when all errors are equal.
+    """
+    return F.greatest(F.sqrt(F.avg(error * error)), mean_absolute(error))
 
 
 def word_for(number: Column | str) -> Column:

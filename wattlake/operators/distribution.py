@@ -2,35 +2,58 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import NOISE, sample_std
 from wattlake.functions.times import utc_month
 from wattlake.operators.anomalies import SIGMAS
 from wattlake.operators.grid import priced_hours
-from wattlake.operators.quantiles import approximate_quantiles, exact_quantiles
-from wattlake.operators.skew import join_lookup, split_hot_keys
+from wattlake.operators.quantiles import approximate_quantiles, band_of, exact_quantiles
+from wattlake.operators.skew import join_lookup
 from wattlake.session import checkpointed
 
 # Tukey's fences lie this many interquartile ranges outside the box.
 FENCE_RANGES = 1.5
 MAX_CLIPS = 10
+# A price must pass the limit by this share of its size, so that rounding never decides a clip.
+CLIP_MARGIN = 1e-12
 
 
 def describe(prices: DataFrame) -> DataFrame:
-    """Per zone: count, mean, sample deviation, extremes and exact quartiles of its NOK prices."""
-    moments = prices.groupBy("zone").agg(
-        F.count("nok_per_kwh").alias("price_count"),
-        F.avg("nok_per_kwh").alias("mean_nok"),
-        sample_std("nok_per_kwh").alias("std_nok"),
-        F.min("nok_per_kwh").alias("min_nok"),
-        F.max("nok_per_kwh").alias("max_nok"),
+    """Per zone: count, mean, sample deviation, extremes and exact quartiles of its NOK prices.
+
+    The moments are merged from those of the bands that locate the quartiles, which saves a scan.
+    """
+    price, count = F.col("nok_per_kwh"), F.col("count")
+    bands = checkpointed(
+        prices.groupBy("zone", band_of(price).alias("band")).agg(
+            F.count(price).alias("count"),
+            F.sum(price).alias("total"),
+            F.var_pop(price).alias("variance"),
+            F.min(price).alias("low"),
+            F.max(price).alias("high"),
+        )
+    )
+    zone = Window.partitionBy("zone")
+    zone_mean = F.try_divide(F.sum("total").over(zone), F.sum(count).over(zone))
+    squares = count * (F.col("variance") + (F.try_divide("total", count) - zone_mean) ** 2)
+    deviation = F.sqrt(F.try_divide(F.sum("squares"), F.sum(count) - 1))
+    std = F.when(F.min("low") < F.max("high"), deviation).when(F.sum(count) > 1, 0.0)
+    moments = (
+        bands.withColumn("squares", squares)
+        .groupBy("zone")
+        .agg(
+            F.sum(count).alias("price_count"),
+            F.try_divide(F.sum("total"), F.sum(count)).alias("mean_nok"),
+            std.alias("std_nok"),
+            F.min("low").alias("min_nok"),
+            F.max("high").alias("max_nok"),
+        )
     )
     wanted = {"p25": 0.25, "median_nok": 0.5, "p75": 0.75}
-    quartiles = exact_quantiles(prices, ["zone"], "nok_per_kwh", wanted)
+    filled = bands.where(count > 0)
+    quartiles = exact_quantiles(prices, ["zone"], "nok_per_kwh", wanted, bands=filled)
     return moments.join(quartiles, "zone", "left").select(
         "zone", "price_count", "mean_nok", "std_nok", "min_nok", *wanted, "max_nok"
     )
@@ -77,35 +100,13 @@ def box_outliers(prices: DataFrame, zones: DataFrame) -> DataFrame:
     return outliers.select("zone", "time_start", "nok_per_kwh", "side")
 
 
-def _clip_in_one_task(prices: DataFrame, max_clips: int) -> DataFrame:
-    """All clips of a zone on one array of its prices; only for zones of a checked size."""
-
-    @F.arrow_udf("price_count bigint, kept bigint, rounds int, mean_nok double, std_nok double")
-    def clipped(zones: pa.Array) -> pa.Array:
-        levels = []
-        for zone in zones:
-            kept = zone.values.to_numpy()
-            for clips in range(max_clips + 1):
-                mean, std = kept.mean(), kept.std(ddof=1) if kept.min() < kept.max() else 0.0
-                far = np.abs(kept - mean) > SIGMAS * std
-                if clips == max_clips or std == 0 or not far.any():
-                    break
-                kept = kept[~far]
-            level = {"price_count": len(zone), "kept": len(kept), "rounds": np.int32(clips)}
-            levels.append(level | {"mean_nok": mean, "std_nok": std})
-        return pa.array(levels)
-
-    return (
-        prices.groupBy("zone")
-        .agg(F.collect_list("y").alias("prices"))
-        .select("zone", clipped("prices").alias("level"))
-        .select("zone", "level.*")
-        .withColumn("std_nok", F.when(F.col("kept") > 1, F.col("std_nok")))
-    )
-
+def sigma_clip(prices: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
+    """Per zone, the level left after removing three-sigma prices until none remain.
 
-def _clip_in_passes(prices: DataFrame, max_clips: int) -> DataFrame:
-    """One distributed pass per clip. What is left of a zone is always a range of prices."""
+    ``rounds`` counts the clips that removed something; there are at most ``max_clips``. What is
+    left of a zone is always a range of prices, so each clip is one aggregation over the zones whose
+    least or greatest price is still too far out.
+    """
 
     def level(clips: int) -> list[Column]:
         return [
@@ -118,9 +119,11 @@ def _clip_in_passes(prices: DataFrame, max_clips: int) -> DataFrame:
         ]
 
     def is_far(price: str) -> Column:
-        beyond = F.abs(F.col(price) - F.col("mean_nok")) > SIGMAS * F.col("std_nok")
+        margin = CLIP_MARGIN * (F.abs(price) + F.abs("mean_nok"))
+        beyond = F.abs(F.col(price) - F.col("mean_nok")) > SIGMAS * F.col("std_nok") + margin
         return (F.col("low") < F.col("high")) & beyond
 
+    prices = priced_hours(prices)
     levels = checkpointed(prices.groupBy("zone").agg(F.count("*").alias("price_count"), *level(0)))
     can_clip = is_far("low") | is_far("high")
     for clips in range(1, max_clips + 1):
@@ -134,13 +137,3 @@ def _clip_in_passes(prices: DataFrame, max_clips: int) -> DataFrame:
         )
         levels = checkpointed(levels.where(~can_clip).unionByName(clipped).repartition("zone"))
     return levels.drop("low", "high")
-
-
-def sigma_clip(prices: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
-    """Per zone, the level left after removing three-sigma prices until none remain.
-
-    ``rounds`` counts the clips that removed something; there are at most ``max_clips``.
-    """
-    ordinary, hot = split_hot_keys(priced_hours(prices), "zone")
-    levels = _clip_in_one_task(ordinary, max_clips)
-    return levels if hot is None else levels.unionByName(_clip_in_passes(hot, max_clips))

@@ -16,7 +16,7 @@ BAND_SCALE = 1e-3
 SKETCH_ACCURACY = 2_500
 
 
-def _band(value: Column) -> Column:
+def band_of(value: Column) -> Column:
     """An order-preserving bucket number. All doubles fall into fewer than 50,000 bands."""
     limit = F.lit(1e300)
     magnitude = F.log1p(F.least(F.abs(value), limit) / BAND_SCALE)
@@ -29,15 +29,17 @@ def exact_quantiles(
     value: str,
     probabilities: Mapping[str, float],
     spread_by: str = "time_start",
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """Per key with values, their ``value_count`` and the named, linearly interpolated quantiles.
 
     Spark's ``percentile`` gathers all the values of a key in one task's memory. Here a first pass
     counts them in bands, which shows the few bands that hold the wanted ranks. A second pass
-    orders only the distinct values inside those bands.
+    orders only the distinct values inside those bands. A caller that aggregates the values anyway
+    can hand in the first pass as ``bands``: the ``count`` per key and ``band``.
     """
     values = rows.where(F.col(value).isNotNull()).select(
-        *keys, spread_by, F.col(value).alias("value"), _band(F.col(value)).alias("band")
+        *keys, spread_by, F.col(value).alias("value"), band_of(F.col(value)).alias("band")
     )
     positions = {name: (F.col("value_count") - 1) * p for name, p in probabilities.items()}
 
@@ -46,9 +48,9 @@ def exact_quantiles(
 
     key = Window.partitionBy(*keys).orderBy("band")
     whole_key = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = values.groupBy(*keys, "band").count() if bands is None else bands
     wanted_bands = (
-        values.groupBy(*keys, "band")
-        .count()
+        counted.select(*keys, "band", "count")
         .withColumns(
             {
                 "before": F.sum("count").over(key) - F.col("count"),
