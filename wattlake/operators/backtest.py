@@ -27,7 +27,7 @@ from wattlake.operators.anomalies import flag_anomalies
 from wattlake.operators.grid import dense_lanes, earlier, grid_bounds, grid_lanes, lane_window
 from wattlake.operators.quantiles import approximate_quantiles
 from wattlake.operators.skew import join_lookup
-from wattlake.session import staged
+from wattlake.session import checkpointed, staged
 
 FOLD_HOURS = 24
 HISTOGRAM_BINS = 60
@@ -69,11 +69,13 @@ def _stored_hours(prices: DataFrame, season_lag: int) -> DataFrame:
     return _with_folds(grid_lanes(prices.select(_SERIES), season_lag, yhat=forecast), season_lag)
 
 
-def _evaluated_hours(prices: DataFrame, season_lag: int) -> DataFrame:
+def _evaluated_hours(
+    prices: DataFrame, season_lag: int, grids: DataFrame | None = None
+) -> DataFrame:
     """Forecasts for every evaluated hour, gaps included."""
     _check_lag(season_lag)
     forecast = F.lag("nok_per_kwh").over(lane_window())
-    hours = dense_lanes(prices, season_lag).withColumn("yhat", forecast)
+    hours = dense_lanes(prices, season_lag, grids).withColumn("yhat", forecast)
     return _with_folds(hours, season_lag).where(F.col("fold").isNotNull())
 
 
@@ -144,11 +146,25 @@ def fold_errors(prices: DataFrame, season_lag: int = WEEK_HOURS) -> DataFrame:
 def latest_folds(
     prices: DataFrame, folds: int = CHART_FOLDS, season_lag: int = WEEK_HOURS
 ) -> DataFrame:
-    """Actual against forecast for the hours of each zone's last folds."""
-    return (
-        _evaluated_hours(prices, season_lag)
-        .where(F.col("fold") >= F.col("folds") - folds)
-        .select("zone", "time_start", F.col("y").alias("actual"), F.col("yhat").alias("forecast"))
+    """Actual against forecast for the hours of each zone's last folds.
+
+    Each grid is first cut down to those folds and the season before them, so earlier history is
+    neither shuffled nor filled in.
+    """
+    available = fold_count(F.col("grid_hours"), season_lag)
+    shown = F.least(available, F.lit(folds))
+    grids = grid_bounds(prices).where(shown > 0)
+    tails = grids.select(
+        "zone",
+        plus_hours("first_start", (available - shown) * FOLD_HOURS).alias("first_start"),
+        (season_lag + shown * FOLD_HOURS).alias("grid_hours"),
+    )
+    tails, start = checkpointed(tails), F.col("time_start")
+    recent = join_lookup(prices.select(_SERIES), tails, ["zone"], "time_start").where(
+        (start >= F.col("first_start")) & (start < plus_hours("first_start", F.col("grid_hours")))
+    )
+    return _evaluated_hours(recent, season_lag, tails).select(
+        "zone", "time_start", F.col("y").alias("actual"), F.col("yhat").alias("forecast")
     )
 
 

@@ -81,17 +81,20 @@ def grid_bounds(prices: DataFrame) -> DataFrame:
     )
 
 
-def grid_lanes(prices: DataFrame, period: int, **along_lane: Column) -> DataFrame:
+def grid_lanes(
+    prices: DataFrame, period: int, grids: DataFrame | None = None, **along_lane: Column
+) -> DataFrame:
     """The rows that lie on their zone's grid, with its bounds and their ``hour_no`` from 0.
 
     Each lane of a grid is opened by a header row, one period before its first hour, so with a
     negative ``hour_no`` and no values. Headers travel in the same shuffle as the prices and hand
     the bounds down their lane, which saves a join on the zone. Off-grid lanes get no header.
-    ``along_lane`` names expressions over ``lane_window`` to compute in the same pass.
+    ``along_lane`` names expressions over ``lane_window`` to compute in the same pass. ``grids``
+    replaces the ``grid_bounds`` of the prices, which must then lie within them.
     """
     slots = F.sequence(F.lit(0), F.least(F.col("grid_hours"), F.lit(period)) - 1)
     headers = (
-        grid_bounds(prices)
+        (grid_bounds(prices) if grids is None else grids)
         .withColumn("slot", F.explode(slots))
         .withColumn("time_start", plus_hours("first_start", F.col("slot") - period))
         .drop("slot")
@@ -106,13 +109,15 @@ def grid_lanes(prices: DataFrame, period: int, **along_lane: Column) -> DataFram
     )
 
 
-def dense_lanes(prices: DataFrame, period: int = WEEK_HOURS) -> DataFrame:
+def dense_lanes(
+    prices: DataFrame, period: int = WEEK_HOURS, grids: DataFrame | None = None
+) -> DataFrame:
     """Every grid hour, stored or not, still partitioned by lane.
 
     Each row stands in for the missing hours up to the next row of its lane.
     """
     series = prices.select("zone", "time_start", "nok_per_kwh")
-    lanes = grid_lanes(series, period, next_start=F.lead("time_start").over(lane_window()))
+    lanes = grid_lanes(series, period, grids, next_start=F.lead("time_start").over(lane_window()))
     until = F.coalesce(hours_between("first_start", "next_start"), "grid_hours") - 1
     is_stored = F.col("hour") == F.col("hour_no")
     time_start = plus_hours("first_start", F.col("hour"))
