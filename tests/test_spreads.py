@@ -1,5 +1,7 @@
 """Differences between zones and groups of coupled zones, on cases worked out by hand."""
 
+import pytest
+
 from tests.building import frame, prices_frame, series
 from tests.comparing import assert_same_rows
 from wattlake.operators import spreads
@@ -36,6 +38,24 @@ def test_zones_are_coupled_from_two_thirds_of_at_least_24_shared_hours(spark):
     )
 
 
+@pytest.mark.parametrize(("zones", "hours", "shared"), [(800, 24, 1), (60, 744, 100)])
+def test_a_price_that_all_zones_share_for_a_while_pairs_none(
+    spark, monkeypatch, zones, hours, shared
+):
+    pairs, possible_links = [], spreads.possible_links
+
+    def watched(*arguments):
+        pairs.append(possible_links(*arguments))
+        return pairs[0]
+
+    monkeypatch.setattr(spreads, "possible_links", watched)
+    prices = {f"Z{n}": [0.0] * shared + [n + 1.0] * (hours - shared) for n in range(zones)}
+    groups = spreads.coupled_groups(
+        prices_frame(spark, *map(series, prices, prices.values())), zones_of(spark, north=prices)
+    )
+    assert groups.where("group_size = 1").count() == zones and pairs[0].isEmpty()
+
+
 def test_pairs_compare_only_the_instants_that_both_zones_have_priced(spark):
     prices = prices_frame(
         spark,

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import bit_for, denoised, varies, word_for
-from wattlake.functions.times import epoch_hour, phase, utc_date, utc_month
+from wattlake.functions.times import epoch_hour, phase, utc_month
 from wattlake.operators.components import component_roots
-from wattlake.operators.grid import day_vectors
+from wattlake.operators.grid import day_vectors, priced_hours
 from wattlake.operators.profiles import daily_means
-from wattlake.operators.skew import join_lookup, join_on_demand
+from wattlake.operators.skew import join_lookup, join_on_demand, join_salted
 from wattlake.session import checkpointed
 
 # Two zones are coupled in a month if they share this many hours and agree in two thirds of them.
 MIN_SHARED_HOURS = 24
+# Two zones that each have this many of a month's clock hours share all but what both lack.
+MONTH_HOURS, NEARLY_COMPLETE_HOURS = 744, 560
 
 _ZONE_MONTH = ["month_start", "zone"]
 _PAIR = ["month_start", "a", "b"]
@@ -72,14 +74,38 @@ def pair_spreads(prices: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def area_deviations(prices: DataFrame, zones: DataFrame) -> DataFrame:
+    """How each zone's prices differ from its area's mean price at the same instants.
+
+    This is the view of ``pair_spreads`` in work that grows only with the number of zones.
+    ``mean_premium`` is signed; the spreads are absolute. The mean includes the zone itself.
+    """
+    areas = zones.where(F.col("area").isNotNull()).select("zone", "area")
+    hours = join_lookup(priced_hours(prices), areas, ["zone"], "time_start")
+    instant = ["area", "time_start"]
+    means = hours.groupBy(*instant).agg(F.avg("y").alias("mean"))
+    premium = denoised(F.col("y") - F.col("mean"))
+    return (
+        hours.join(means.hint("merge"), instant)
+        .groupBy("zone", "area")
+        .agg(
+            F.count("*").alias("priced_hours"),
+            F.count_if(premium == 0).alias("level_hours"),
+            F.avg(premium).alias("mean_premium"),
+            F.avg(F.abs(premium)).alias("mean_spread"),
+            F.max(F.abs(premium)).alias("max_spread"),
+        )
+    )
+
+
 def _coupled(agreements: DataFrame, presence: DataFrame) -> DataFrame:
     """The pairs whose ``count`` of equal prices is enough for the hours that they share."""
     candidates = agreements.where(3 * F.col("count") >= 2 * MIN_SHARED_HOURS)
     of_a, of_b = (presence.withColumnsRenamed({"zone": s, "hours": f"hours_{s}"}) for s in "ab")
     shared = F.sum(F.bit_count(F.col("hours_a").bitwiseAND(F.col("hours_b"))))
+    with_b = checkpointed(candidates.join(of_b, ["month_start", "b"]))
     return (
-        candidates.join(of_b, ["month_start", "b"])
-        .join(of_a, ["month_start", "a", "offset", "word"])
+        join_salted(with_b, of_a, ["month_start", "a", "offset", "word"], "b")
         .groupBy(*_PAIR, "count")
         .agg(shared.alias("shared"))
         .where((F.col("shared") >= MIN_SHARED_HOURS) & (3 * F.col("count") >= 2 * F.col("shared")))
@@ -93,12 +119,14 @@ def _companies(hours: DataFrame) -> DataFrame:
     The same sets recur hour after hour, so each is kept once per month with a ``count``. A set is
     known by its least zone, the ``leader``, and a 128-bit ``signature`` of all its members.
     """
-    at_one_price = Window.partitionBy("time_start", "area", "eur_per_kwh", "price_date")
+    at_one_price = Window.partitionBy("time_start", "area", "eur_per_kwh")
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "zone")).over(at_one_price) for seed in (0, 1)]
-    company = {"leader": F.min("zone").over(at_one_price), "signature": F.struct(*hashes)}
-    # With a whole day in one task, its recurring sets are combined before the next shuffle.
-    days = hours.withColumn("price_date", utc_date("time_start")).repartition("area", "price_date")
-    return days.withColumns(company).groupBy(*_COMPANY, "zone").count()
+    company = {
+        "leader": F.min("zone").over(at_one_price),
+        "signature": F.struct(*hashes),
+        "size": F.count("*").over(at_one_price),
+    }
+    return hours.withColumns(company).where("size > 1").groupBy(*_COMPANY, "size", "zone").count()
 
 
 def _equal_hours(meetings: DataFrame, a: str, b: str) -> DataFrame:
@@ -106,26 +134,48 @@ def _equal_hours(meetings: DataFrame, a: str, b: str) -> DataFrame:
     return meetings.where(F.col(a) != F.col(b)).groupBy(*pair).agg(F.sum("count").alias("count"))
 
 
-def _meetings_across(companies: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``zone`` beside every ``other`` of its company that ``links`` tie to another leader."""
+def possible_links(companies: DataFrame, links: DataFrame, presence: DataFrame) -> DataFrame:
+    """The pairs that ``links`` tie to different leaders and that may have enough equal hours.
+
+    If a company is the smallest that two zones share, they agree at most in its hours and in those
+    of their larger companies: their ``reach``. So a price that everybody has for a few hours, or
+    for a few days of nearly complete months, brings up no pair at all.
+    """
     ties = links.groupBy("month_start", F.col("b").alias("zone")).agg(F.min("a").alias("team"))
+    clock_hours = F.sum(F.when(F.col("offset") == 0, F.bit_count("hours")).otherwise(0))
+    filled = presence.groupBy(*_ZONE_MONTH).agg(clock_hours.alias("filled"))
+    largest_first = Window.partitionBy(*_ZONE_MONTH).orderBy(F.desc("size"), "leader", "signature")
     members = checkpointed(
-        companies.join(ties, _ZONE_MONTH, "left").withColumn("team", F.coalesce("team", "zone"))
+        companies.withColumn("reach", F.sum("count").over(largest_first))
+        .where(3 * F.col("reach") >= 2 * MIN_SHARED_HOURS)
+        .join(filled, _ZONE_MONTH)
+        .join(ties, _ZONE_MONTH, "left")
+        .withColumn("team", F.coalesce("team", "zone"))
     )
+    reaches_far = 3 * F.col("reach") >= 2 * (2 * NEARLY_COMPLETE_HOURS - MONTH_HOURS)
+    seekers = members.where(reaches_far | (F.col("filled") < NEARLY_COMPLETE_HOURS))
     others = members.select(*_COMPANY, F.col("team").alias("rival"), F.col("zone").alias("other"))
     return (
-        members.join(others.drop("other").distinct(), _COMPANY)
-        .where(F.col("team") < F.col("rival"))
+        seekers.join(others.drop("other").distinct(), _COMPANY)
+        .where(F.col("team") != F.col("rival"))
         .join(others, [*_COMPANY, "rival"])
+        .selectExpr("month_start", "least(zone, other) AS a", "greatest(zone, other) AS b")
+        .distinct()
     )
 
 
+def _meetings(pairs: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each pair beside every company that both of its zones are in."""
+    with_b = pairs.join(companies.withColumnRenamed("zone", "b"), ["month_start", "b"])
+    return with_b.join(companies.withColumnRenamed("zone", "a"), [*_COMPANY, "a"], "left_semi")
+
+
 def coupled_groups(prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Per month, the groups of an area's zones that a chain of couplings joins.
 
     Zones that share a price are not all paired up. Each is first compared only with the least
-    zone at its price, which already links most of a group by one edge per zone. Only zones that
-    share a price and still follow different leaders are then compared, so no link is missed.
+    zone at its price, which already links most of a group by one edge per zone. Of the zones that
+    follow different leaders, all that could still be coupled are then compared exactly.
     """
     priced = prices.where(F.col("eur_per_kwh").isNotNull())
     hours = join_lookup(priced, zones.select("zone", "area"), ["zone"], "time_start").select(
@@ -137,8 +187,8 @@ def coupled_groups(prices: DataFrame, zones: DataFrame) -> DataFrame:
     presence = checkpointed(hours.groupBy(*_ZONE_MONTH, *word).agg(bitmap))
     companies = checkpointed(_companies(hours.where(F.col("area").isNotNull())))
     to_leaders = checkpointed(_coupled(_equal_hours(companies, "leader", "zone"), presence))
-    meetings = _meetings_across(companies, to_leaders)
-    across = _coupled(_equal_hours(meetings, "zone", "other"), presence)
+    meetings = _meetings(possible_links(companies, to_leaders, presence), companies)
+    across = _coupled(_equal_hours(meetings, "a", "b"), presence)
     roots = component_roots(to_leaders.unionByName(across), ["month_start"])
 
     members = checkpointed(
