@@ -1,6 +1,9 @@
-"""Running tests under other session settings."""
+"""Running tests under other session settings, and with files that must not be opened."""
 
 from contextlib import contextmanager
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 # Nothing counts as small, so tiny tables take the paths that huge ones would.
 AS_AT_SCALE = {
@@ -9,6 +12,11 @@ AS_AT_SCALE = {
     "spark.wattlake.blockRows": "500",
     "spark.wattlake.smallFileBytes": "0",
 }
+# Every write makes one file per shuffle partition, and each counts as full-sized.
+MANY_FULL_FILES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.wattlake.smallFileBytes": "0",
+}
 
 
 @contextmanager
@@ -24,3 +32,18 @@ def configured(spark, settings: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def unreadable_but_for(table, zone: str):
+    """For a while, fill the table's files that lack the zone with zeros. Yields their URIs."""
+    files = {uri: Path(uri.removeprefix("file://")) for uri in table.read().inputFiles()}
+    zones = {uri: pq.ParquetFile(path).read()["zone"].to_pylist() for uri, path in files.items()}
+    contents = {uri: path.read_bytes() for uri, path in files.items() if zone not in zones[uri]}
+    for uri, content in contents.items():
+        files[uri].write_bytes(bytes(len(content)))
+    try:
+        yield set(contents)
+    finally:
+        for uri, content in contents.items():
+            files[uri].write_bytes(content)

@@ -8,7 +8,7 @@ from tests.comparing import assert_same_rows, rows_of
 from wattlake.errors import MissingColumnsError
 from wattlake.jobs.ingest import quarantine_rejects
 from wattlake.operators import payloads
-from wattlake.operators.cleaning import clean_prices, current_prices, valid_records
+from wattlake.operators.cleaning import clean_prices, current_prices, first_prices, valid_records
 
 
 def test_the_first_valid_record_of_an_hour_stays_and_payloads_come_out_in_time_order(spark):
@@ -30,6 +30,15 @@ def test_records_as_the_service_sends_them_count_as_one_zone_and_payload(spark):
     assert_same_rows(clean_prices(cleaned).select(cleaned.columns), cleaned)
 
 
+@pytest.mark.parametrize("clean", [clean_prices, first_prices])
+def test_the_first_in_a_named_order_wins_whatever_its_price(spark, clean):
+    sent = [record(0, 9.0, line=3), record(0, 5.0, line=1), record(0, 1.0, line=2)]
+    cleaned = clean(spark.createDataFrame([record(1, 7.0, line=0), *sent]), ["line"])
+    assert rows_of(cleaned, "time_start", "nok_per_kwh") == [(at(0), 5.0), (at(1), 7.0)]
+    with pytest.raises(MissingColumnsError, match="page"):
+        clean(spark.createDataFrame(sent), ["page"])
+
+
 def test_missing_columns_are_named(spark):
     with pytest.raises(MissingColumnsError, match="exr, time_end"):
         clean_prices(frame(spark, "raw_prices", []).drop("time_end", "exr"))
@@ -50,12 +59,13 @@ def test_quarantine_holds_the_dropped_records_unchanged(spark, lake):
     rows = [raw(1, 0, 0, 1.0), duplicate, duplicate, unpriced, unreadable, backwards]
     quarantine_rejects(lake, frame(spark, "raw_prices", [*rows, raw(2, 0, 0, 1.0)]))
     assert_same_rows(
-        spark.read.parquet(lake.quarantine.contents()),
+        quarantine_rejects(lake, frame(spark, "raw_prices", [raw(3, 0, 0, None), unpriced])),
         [
             (*duplicate, "duplicate"),
             (*unpriced, "no_price"),
             (*unreadable, "bad_time"),
             (*backwards, "bad_interval"),
+            (*raw(3, 0, 0, None), "no_price"),
         ],
     )
 
@@ -79,3 +89,13 @@ def test_each_kind_of_broken_file_gets_its_verdict(spark):
     files = [(f"hks_2025_01-01_Z{n}.json", at(0), text) for n, text in enumerate(expected)]
     verdicts = payloads.file_verdicts(payloads.judge_files(frame(spark, "bronze_files", files)))
     assert rows_of(verdicts.orderBy(F.col("file_name")).drop("file_name")) == [*expected.values()]
+
+
+def test_nothing_may_follow_the_array_of_a_payload(spark):
+    # These endings are made up for the test.
+    good = payload(record(0))
+    endings = ['],"next":[', '],"closed":true} junk', "]", "] junk", ",0]", f",{good}", ",", " x"]
+    texts = [good + ending for ending in endings] + [good[:-1] + tail for tail in (",1]", ',"a"]')]
+    files = [(f"hks_2025_01-01_Z{n}.json", at(0), text) for n, text in enumerate(texts)]
+    judged = payloads.judge_files(frame(spark, "bronze_files", files))
+    assert rows_of(judged, "verdict") == [("bad_shape",)] * len(texts)

@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, rows_of
 from wattlake import Lake, Selection
 from wattlake.errors import ArgumentError
 from wattlake.jobs import gold, ingest
-from wattlake.sources.bronze import read_json_folder
+from wattlake.sources.landing import read_json_folder
 from wattlake.sources.versions import VersionedFolder
 
 # The failures and the cut-off body are made up for the test.
@@ -45,6 +45,12 @@ def test_an_ingest_lands_stores_and_lists_what_it_skipped(lake, fetches):
         ("2025-01-01 NO1: bad_shape",),
         ("2025-01-01 NO1: timed out",),
     ]
+    assert sorted(rows_of(lake.store.problems.read(), "input", "seq", "reason")) == [
+        ("fetch 2", 1, "duplicate"),
+        ("fetch 4", -1, "failed"),
+        ("fetch 5", -1, "failed"),
+        ("fetch 6", -1, "bad_shape"),
+    ]
     assert sorted(rows_of(lake.bronze.files(), "fetch_id")) == [(2,), (3,), (7,)]
     found = lake.bronze.files(Selection.parse("no2", "2025-01-02", "2025-01-02"))
     assert rows_of(found, "file_name", "content") == [("hks_2025_01-02_NO2.json", FETCHES[2][-1])]
@@ -104,6 +110,8 @@ def test_a_folder_of_files_is_replayed_and_its_strays_are_named(spark, lake, tmp
         "hks_2025_01-01_NO1 (køpi+5%).json": payload(record(1, 9.0)),
         "hks_2025_01-03_NO1.json": "[{",
         "hks_2025_01-04_NO1.json": "",
+        ".hks_2025_01-01_NO1.json.tmp": payload(record(1, 9.0)),
+        "_notes": "",
     }
     folder = tmp_path / "landing"
     folder.mkdir()
@@ -113,6 +121,8 @@ def test_a_folder_of_files_is_replayed_and_its_strays_are_named(spark, lake, tmp
     report = ingest.replay(lake.store, read_json_folder(spark, folder))
     assert stored(lake) == INGESTED[:2]
     assert sorted(rows_of(report.problems, "file_name", "verdict")) == [
+        (".hks_2025_01-01_NO1.json.tmp", "bad_name"),
+        ("_notes", "bad_name"),
         ("hks_2025_01-01_NO1 (køpi+5%).json", "bad_name"),
         ("hks_2025_01-03_NO1.json", "bad_shape"),
         ("hks_2025_01-04_NO1.json", "bad_shape"),
@@ -142,3 +152,4 @@ def test_batches_refresh_only_their_days_and_refused_ones_are_reported(spark, la
         )
     assert report.rows_written == 2
     assert rows_of(report.problems, "message") == [("batch 3: duplicate_key",)]
+    assert rows_of(lake.store.problems.read(), "input", "reason") == [("batch 3", "duplicate_key")]

@@ -55,3 +55,14 @@ def test_a_selection_reaches_the_files_of_the_store(spark, data_dir, lake):
         plan = physical_plan(selected.select("nok_per_kwh"))
     assert "EqualTo(zone,NO1)" in plan and "GreaterThanOrEqual(time_start" in plan
     assert "ReadSchema: struct<zone:string,time_start:timestamp,nok_per_kwh:double>" in plan
+
+
+def test_cleaning_shuffles_and_sorts_the_records_once(spark, data_dir):
+    plan = physical_plan(PLANS["clean_prices"](spark, data_dir))
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+
+
+def test_the_last_two_weeks_are_cut_out_before_the_lanes_are_shuffled(spark, data_dir):
+    plan = physical_plan(PLANS["backtest_last_two_weeks"](spark, data_dir))
+    shuffle = re.search(r"Exchange hashpartitioning\([^)]*lane", plan)
+    assert re.search(r"time_start#\d+ >= first_start", plan[shuffle.end() :])

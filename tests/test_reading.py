@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests.building import (
@@ -21,6 +22,7 @@ from wattlake import cli
 from wattlake.errors import ArgumentError
 from wattlake.jobs import dashboard, export, reports
 from wattlake.operators import distribution, requests, summaries
+from wattlake.sources.published import NamedFolders
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +108,35 @@ def test_an_export_is_named_ordered_and_replaced_by_the_next(spark, prices, tmp_
     assert export.read_export(spark, path, "csv").count() == 24
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_other_tools_find_only_the_latest_export_at_its_path(spark, prices, tmp_path, file_format):
+    path = tmp_path / "out"
+    for zone in ("NO1", "NO2"):
+        export.export(prices, tmp_path, zone, file_format=file_format, path=path)
+    plain = spark.read.load(str(path), file_format, header=True, recursiveFileLookup=True)
+    assert rows_of(plain.groupBy("zone").count()) == [("NO2", 48)]
+    assert file_format == "csv" or len(pd.read_parquet(path)) == 48
+    assert len(list(tmp_path.glob("_history/*/replaced"))) == 1
+
+
+@pytest.mark.parametrize("path", ["", "notes.txt"])
+def test_an_export_refuses_a_path_that_holds_anything_else(prices, tmp_path, path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ArgumentError, match="earlier export"):
+        export.export(prices, tmp_path, path=tmp_path / path)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_only_a_name_that_no_folder_can_have_is_changed_and_indexed(spark, prices, tmp_path):
+    folders = NamedFolders(spark, tmp_path)
+    fitting, *others = "n" * 240 + ".csv", "n" * 300 + ".csv", "../up.csv"
+    assert folders.publish(prices, fitting, "csv") == str(tmp_path / fitting)
+    for name in others:
+        folder = folders.publish(prices, name, "csv")
+        assert Path(folder).parent == tmp_path and folders.folder_of(name) == folder
+    assert {name for name, _ in rows_of(folders.index.read())} == set(others)
+
+
 def test_an_empty_or_refused_export_writes_nothing(prices, tmp_path):
     assert export.export(prices, tmp_path, "NO5").folder is None
     with pytest.raises(ArgumentError):
@@ -121,28 +152,62 @@ def test_the_download_has_display_headings_and_the_newest_first(prices, zones, t
     assert times == sorted(times, reverse=True) and len(times) == result.row_count == 240
 
 
+def test_downloads_of_different_zones_get_different_names(prices, zones, tmp_path):
+    dates = "2025-01-01", "2025-01-02"
+    results = [export.download(prices, zones, tmp_path, *dates, z) for z in ("no2,XX,no1", "NO2")]
+    assert [(Path(result.folder).name, len(csv_lines(result.folder)[1])) for result in results] == [
+        ("prices_NO2_NO1_2025-01-01_2025-01-02.csv", 96),
+        ("prices_NO2_2025-01-01_2025-01-02.csv", 48),
+    ]
+
+
+def test_a_logged_download_replaces_its_namesake_and_no_other(spark, prices, zones, tmp_path):
+    def write(rows, *typed):
+        log = [(n, at(0), "dashboard", z, "2025-01-01", "2025-01-01") for n, z in enumerate(typed)]
+        export.download_requests(frame(spark, "price_requests", log), rows, zones, tmp_path)
+
+    write(prices, "NO1", "NO2")
+    write(prices_frame(spark, series("NO1", [7.0, 8.0])), "NO1")
+    names = [f"prices_{zone}_2025-01-01_2025-01-01.csv" for zone in ("NO1", "NO2")]
+    new, old = (csv_lines(export.requested_download_folder(spark, tmp_path, n)) for n in names)
+    assert new[0] == {"Zone,Time (UTC),NOK/kWh,EUR/kWh,EXR,Source"}
+    assert [line[2] for line in new[1]] == ["8.0", "7.0"] and len(old[1]) == 24
+
+
 def test_each_logged_export_is_found_by_its_name(spark, prices, tmp_path):
     calls = [("NO2", "csv"), ("NO2", None), ("", "Parquet"), (",".join(["NO2", "../Ø"] * 60), None)]
     calls += [("NO5", None), ("NO1", "xlsx")]
     log = [(n, at(0), "export", z, None, None, None, fmt) for n, (z, fmt) in enumerate(calls)]
     answers = export.export_requests(frame(spark, "price_requests", log), prices, tmp_path)
     assert_same_rows(answers.drop("export_name"), [(0, 48), (1, 48), (2, 288), (3, 48)])
+    later_log = frame(spark, "price_requests", [(9, at(1), "export", "NO1")])
+    export.export_requests(later_log, prices, tmp_path)
     for request_id, name, _ in rows_of(answers):
         expected = reports.filter_prices(prices, calls[request_id][0])
         assert_same_rows(export.read_requested_export(spark, tmp_path, name), expected)
-    assert len(list(tmp_path.rglob("export_name=*"))) == 3
+    assert len(list(tmp_path.rglob("folder=*"))) == 4
 
 
-def test_a_refresh_publishes_all_panels_for_the_shared_window(spark, prices, zones, tmp_path):
+def test_a_refresh_publishes_all_panels_for_the_shared_window(spark, zones, tmp_path):
+    # Both zones have the first eight days. NO1's ninth is outside their shared window.
+    first = series("NO1", [1.0] * 168 + [3.0] * 24 + [99.0] * 24)
+    prices = prices_frame(spark, first, series("NO2", [5.0] * 192))
     report = dashboard.refresh(prices, zones, tmp_path)
     assert report.has_data
-    sizes = report.rows.select("zone", "row_count")
-    assert_same_rows(sizes, [("NO1", 48), ("NO2", 48), ("NO3", 0)])
-    in_window = reports.filter_prices(prices, end="2025-01-02")
-    for name, panel in dashboard.PANELS.items():
-        expected = panel(in_window, zones)
+    headlines = [("NO1", 192, 3.0, 1.25), ("NO2", 192, 5.0, 5.0), ("NO3", 0, None, None)]
+    assert_same_rows(report.rows.select("zone", "row_count", "latest_nok", "avg_nok"), headlines)
+    expected = {
+        ("daily_means", "avg_nok_per_kwh"): [1.0] * 7 + [3.0] + [5.0] * 8,
+        ("daily_spread", "spread"): [2.0] + [4.0] * 7,
+        ("hour_profile", "avg_nok_per_kwh"): [1.25] * 24 + [5.0] * 24,
+        ("weekday_hour_means", "avg_nok_per_kwh"): [1.0] * 144 + [2.0] * 24 + [5.0] * 168,
+        ("box_statistics", "outliers"): [0, 24],
+        ("descriptive_statistics", "max_nok"): [3.0, 5.0],
+        ("backtest_errors", "mae"): [0.0, 2.0],
+    }
+    for (name, column), values in expected.items():
         published = dashboard.read_panel(spark, tmp_path, name)
-        assert_same_rows(published.select(expected.columns), expected)
+        assert_same_rows(published.select(column), [(value,) for value in values])
     assert not dashboard.refresh(prices.limit(0), zones, tmp_path).has_data
 
 
@@ -151,8 +216,25 @@ def test_a_view_compares_the_selected_zones(prices, zones):
     assert_same_rows(view.panel("daily_spread").select("zone_count", "spread"), [(2, 2 - 1 / 3)])
     alone = dashboard.view(prices, zones, "NO1")
     assert [alone.panel(n).count() for n in dashboard.DETAIL_PANELS] == [240, 7, 0, 72, 1, 240]
-    with pytest.raises(ArgumentError):
-        dashboard.view(prices, zones, "")
+    assert view.has_data and not dashboard.view(prices, zones, "NO3,XX").has_data
+    for refused in ([""], ["NO1", "2025-01-02", "2025-01-01"]):
+        with pytest.raises(ArgumentError):
+            dashboard.view(prices, zones, *refused)
+
+
+def test_the_detail_panels_of_a_view_show_only_its_zone_and_dates(spark, zones):
+    first = series("NO1", [50.0] * 24 + [1.0] * 191 + [4.0])
+    prices = prices_frame(spark, first, series("NO2", [9.0]))
+    panel = dashboard.view(prices, zones, "NO1", start="2025-01-02").panel
+    assert rows_of(panel("headline_figures"), "row_count", "latest_nok") == [(192, 4.0)]
+    assert rows_of(panel("box_outliers")) == [("NO1", at(215), 4.0, "high")]
+    assert rows_of(panel("backtest_errors"), "forecast_days", "mae") == [(1, 3 / 24)]
+    assert max(rows_of(panel("latest_forecasts"))) == ("NO1", at(215), 4.0, 1.0)
+    assert dict(rows_of(panel("residual_histogram"), "bin_no", "hour_count")) == {0: 23, 59: 1}
+    assert dict(rows_of(panel("weekly_heatmap"), "day_of_week", "h23"))["Thursday"] == 2.5
+    assert min(rows_of(panel("hourly_prices"), "time_start", "zone_label")) == (at(24), "no1")
+    assert rows_of(panel("raw_data"), "row_no", "nok_per_kwh")[0] == (0, 4.0)
+    assert rows_of(panel("store_summary"), "zone", "row_count") == [("NO1", 216), ("NO2", 1)]
 
 
 def test_the_commands_take_a_lake_from_nothing_to_an_export(lake, tmp_path, capsys):
@@ -175,4 +257,7 @@ def test_the_commands_take_a_lake_from_nothing_to_an_export(lake, tmp_path, caps
     assert "192 rows exported" in run("export --fmt parquet")
     assert "0 rows written" in run(f"upsert --inputs {inputs}")
     assert "panels published" in run(f"dashboard --inputs {inputs}")
+    assert "NO1\tEast" in run(f"view --inputs {inputs}")
+    assert "prices_NO1_all_all.csv" in run(f"download --inputs {inputs}")
+    assert "0 problems" in run("problems")
     assert "xlsx" in run("export --fmt xlsx", 2)

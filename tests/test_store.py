@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame, prices_frame, raw, series
+from tests.building import at, fetch, frame, payload, prices_frame, raw, record, series
 from tests.comparing import assert_same_rows, rows_of
-from tests.sessions import configured
+from tests.sessions import MANY_FULL_FILES, configured, unreadable_but_for
 from wattlake import PriceStore, Selection
 from wattlake.errors import ConcurrentWriteError, MissingColumnsError, RefusedBatchError
 from wattlake.jobs import ingest, reports
@@ -52,7 +52,8 @@ def test_only_written_rows_are_stamped_and_only_their_months_rewritten(spark, tm
     assert_same_rows(stamps, expected)
     assert store.prices(january).inputFiles() == files_before and len(files_before) == 1
     assert sorted(rows_of(snapshot, "nok_per_kwh")) == [(1.0,), (2.0,), (3.0,)]
-    assert [Path(file).parent.name for file in store.obsolete_files()] == ["part=2025-02-01"]
+    obsolete = rows_of(store.obsolete_files())
+    assert [Path(file).parent.name for (file,) in obsolete] == ["part=2025-02-01"]
 
 
 def test_a_full_sized_file_is_rewritten_only_if_it_holds_a_changed_key(spark, lake):
@@ -66,12 +67,45 @@ def test_a_full_sized_file_is_rewritten_only_if_it_holds_a_changed_key(spark, la
         assert files_kept_by(series("NO2", [3.0])) == 1
         assert files_kept_by(series("NO3", [4.0])) == 2
         assert files_kept_by(series("NO1", [5.0])) == 2
-    assert len(lake.store.obsolete_files()) == 1
+    assert lake.store.obsolete_files().count() == 1
     # By default these files count as small, and are combined on the next occasion.
     assert files_kept_by(series("NO4", [6.0])) == 0
     assert [row[2] for row in stored(lake.store)] == [5.0, 2.0, 3.0, 4.0, 6.0]
 
 
+def test_a_correction_opens_and_rewrites_only_the_files_of_its_zone(spark, lake):
+    zones = [f"Z{number}" for number in range(8)]
+    with configured(spark, MANY_FULL_FILES):
+        lake.store.load(prices_frame(spark, *(series(zone, [1.0] * 48) for zone in zones)))
+        with unreadable_but_for(lake.store, "Z3") as others:
+            lake.store.upsert(prices_frame(spark, series("Z3", {7: 5.0})))
+            corrected = lake.store.prices(Selection.parse("Z3"))
+            assert corrected.agg(F.sum("nok_per_kwh")).first()[0] == 52.0
+    assert len(others) >= 6 and others < set(lake.store.read().inputFiles())
+    assert lake.store.read().count() == 8 * 48
+
+
+def test_starts_in_the_years_0_and_10000_are_stored_and_spoil_no_read(spark, lake):
+    first = record(0, time_start="0001-01-01T00:00:00+01:00")
+    last = record(0, time_start="9999-12-31T23:00:00-02:00", time_end="9999-12-31T23:30:00-02:00")
+    fetches = frame(spark, "price_fetches", [fetch(1, payload(first, record(0), last))])
+    for _ in range(2):
+        assert ingest.ingest(lake, fetches).rows_written == 3
+        years = lake.store.prices().select(F.year("time_start"))
+        assert sorted(rows_of(years)) == [(0,), (2025,), (10_000,)]
+    assert lake.store.prices(Selection.parse(end="2025-01-01")).count() == 2
+    assert lake.store.prices(Selection.parse(start="2025-01-02")).count() == 1
+    assert reports.summary(lake.store).rows.count() == 1
+    assert reports.backtest(lake.store).rows.count() == 1
+
+
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    folder = VersionedFolder(spark, tmp_path)
+    for number in range(1, 20):
+        folder.commit(folder.current(), f"state-{number}")
+        assert folder.current().number == number
+
+
 @pytest.mark.parametrize(
     ("extra_row", "reason"),
     [(series("NO1", [7.0])[0], "duplicate_key"), (("NO1", at(5), None), "null_key")],
@@ -104,9 +138,9 @@ def test_a_write_that_stops_before_its_commit_leaves_the_table_as_it_was(spark,
 def test_the_second_of_two_writers_is_told_to_start_again(spark, tmp_path):
     folder = VersionedFolder(spark, tmp_path)
     base = folder.current()
-    folder.commit(base, ["first"])
+    folder.commit(base, "first")
     with pytest.raises(ConcurrentWriteError):
-        folder.commit(base, ["second"])
+        folder.commit(base, "second")
     assert folder.contents().endswith("/first")
 
 

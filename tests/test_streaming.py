@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.building import arrow_table, at, payload, record, series, write_tables
+from tests.building import arrow_table, at, payload, raw, record, series, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.sessions import MANY_FULL_FILES, configured, unreadable_but_for
 from wattlake import Lake
 from wattlake.plans import live_sql
 from wattlake.schemas import BATCH_COLUMNS
-from wattlake.sources.bronze import stream_json_folder
 from wattlake.sources.inputs import read_table, stream_table
+from wattlake.sources.landing import stream_json_folder
 from wattlake.sources.versions import VersionedFolder
 from wattlake.streaming import boards, ingest, monitors
 
@@ -109,6 +110,41 @@ def test_files_are_ingested_as_they_land_in_a_folder(spark, lake, tmp_path):
     assert rows_of(lake.store.prices(), "time_start", "nok_per_kwh") == [(at(0), 2.0)]
 
 
+def test_a_stream_names_every_bad_file_and_picks_up_a_rewritten_one(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = [f"hks_2025_01-{day:02d}_NO1.json" for day in range(1, 27)]
+
+    def after_landing(files: dict[str, str]):
+        for name, content in files.items():
+            (landing / name).write_text(content)
+        ingest.ingest_files(stream_json_folder(spark, landing), lake).awaitTermination()
+        rejected = sorted(name for (name,) in rows_of(lake.store.problems.read(), "input"))
+        return rejected, sorted(rows_of(lake.store.prices(), "nok_per_kwh"))
+
+    # The cut-off files are made up for the test.
+    first = dict.fromkeys(names, "[{") | {names[0]: payload(record(0, 1.0))}
+    assert after_landing(first) == (names[1:], [(1.0,)])
+    fetched_again = {names[0]: payload(record(0, 2.0)), names[1]: payload(record(24, 3.0))}
+    assert after_landing(fetched_again) == (names[2:], [(2.0,), (3.0,)])
+
+
+def test_a_streamed_correction_opens_only_the_files_of_its_zone(spark, lake, tmp_path):
+    def stream(rows):
+        deliver(tmp_path, "raw_prices", rows)
+        feed = stream_table(spark, tmp_path, "raw_prices")
+        ingest.maintain_daily_means(feed, lake).awaitTermination()
+
+    with configured(spark, MANY_FULL_FILES):
+        stream([raw(n, hour, hour, 1.0, zone=f"Z{n}") for n in range(8) for hour in range(24)])
+        with unreadable_but_for(lake.store, "Z3") as others:
+            with unreadable_but_for(lake.daily_means, "Z3"):
+                stream([raw(9, 0, 7, 25.0, received=1, zone="Z3")])
+    assert len(others) >= 6 and others < set(lake.store.read().inputFiles())
+    means = dict(rows_of(lake.daily_means.read(), "zone", "avg_nok_per_kwh"))
+    assert means == {f"Z{n}": 2.0 if n == 3 else 1.0 for n in range(8)}
+
+
 @pytest.mark.parametrize("start", STREAMS)
 def test_order_cuts_and_a_crash_do_not_change_the_result(interrupted_runs, start):
     interrupted_runs[start].result()

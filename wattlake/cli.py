@@ -11,9 +11,9 @@ from wattlake.errors import ArgumentError, MissingColumnsError
 from wattlake.jobs import dashboard, export, ingest, reports
 from wattlake.selection import DEFAULT_QUERY_LIMIT, DEFAULT_ZONE, DEFAULT_ZONES
 from wattlake.session import session_builder
-from wattlake.sources.bronze import read_json_folder
 from wattlake.sources.inputs import read_table, read_tables
 from wattlake.sources.lake import Lake
+from wattlake.sources.landing import read_json_folder
 
 EXIT_OK, EXIT_NO_DATA, EXIT_REFUSED = 0, 1, 2
 
@@ -40,6 +40,12 @@ def _finish_load(report: ingest.LoadReport) -> int:
     return EXIT_OK
 
 
+def _finish_export(result: export.Export) -> int:
+    if result.folder:
+        print(f"{result.row_count} rows exported to {result.folder}")
+    return _finish(result.row_count > 0)
+
+
 def _init(lake: Lake, _: argparse.Namespace) -> int:
     """Create the lake's folders and its empty price table."""
     lake.initialise()
@@ -91,12 +97,8 @@ def _backtest(lake: Lake, args: argparse.Namespace) -> int:
 
 def _export(lake: Lake, args: argparse.Namespace) -> int:
     """Write stored prices as CSV or Parquet."""
-    result = export.export(
-        lake.store, lake.gold_dir, args.zones, args.start, args.end, args.fmt, args.out
-    )
-    if result.folder:
-        print(f"{result.row_count} rows exported to {result.folder}")
-    return _finish(result.row_count > 0)
+    selection = args.zones, args.start, args.end
+    return _finish_export(export.export(lake.store, lake.gold_dir, *selection, args.fmt, args.out))
 
 
 def _dashboard(lake: Lake, args: argparse.Namespace) -> int:
@@ -107,6 +109,28 @@ def _dashboard(lake: Lake, args: argparse.Namespace) -> int:
     return _finish(report.has_data)
 
 
+def _view(lake: Lake, args: argparse.Namespace) -> int:
+    """Show one panel of the dashboard for some zones and dates."""
+    zones = read_table(lake.spark, args.inputs, "bidding_zones")
+    view = dashboard.view(lake.store, zones, args.zones, args.start, args.end)
+    _print_rows(view.panel(args.panel))
+    return _finish(view.has_data)
+
+
+def _download(lake: Lake, args: argparse.Namespace) -> int:
+    """Write the dashboard's CSV download of some zones and dates."""
+    zones = read_table(lake.spark, args.inputs, "bidding_zones")
+    return _finish_export(
+        export.download(lake.store, zones, lake.gold_dir, args.start, args.end, args.zones)
+    )
+
+
+def _problems(lake: Lake, _: argparse.Namespace) -> int:
+    """List every input and record that loads have left out."""
+    print(f"{_print_rows(lake.store.problems.read().orderBy('input', 'seq'))} problems")
+    return EXIT_OK
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattlake", description="Hourly spot prices on Spark.")
     parser.add_argument("--version", action="version", version=__version__)
@@ -138,6 +162,11 @@ def _parser() -> argparse.ArgumentParser:
     exporting.add_argument("--fmt", default="csv", help="csv or parquet")
     exporting.add_argument("--out", help="named after the zones and dates if omitted")
     command(_dashboard, inputs=True)
+    panels = [*dashboard.PANELS, *dashboard.DETAIL_PANELS, dashboard.STORE_SUMMARY]
+    viewing = command(_view, inputs=True, zones=DEFAULT_ZONES, dates="optional")
+    viewing.add_argument("--panel", choices=panels, default="headline_figures")
+    command(_download, inputs=True, zones=DEFAULT_ZONES, dates="optional")
+    command(_problems)
     return parser
 
 

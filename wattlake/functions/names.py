@@ -13,6 +13,7 @@ REQUEST_URL_FORMAT = "%s/%s/%s_%s.json"
 BRONZE_NAME_FORMAT = "hks_%s_%s_%s.json"
 BRONZE_NAME_PATTERN = r"^hks_([0-9]{4}_[0-9]{2}-[0-9]{2})_([A-Z0-9]+)\.json\z"
 EXPORT_NAME_FORMAT = "spot_prices_%s_%s_%s.%s"
+DOWNLOAD_NAME_FORMAT = "prices_%s_%s_%s.csv"
 OPEN_BOUND = "all"
 
 # Everything that ``str.strip`` removes, so logged and directly typed lists are read alike.
@@ -60,3 +61,9 @@ def export_name(zones: Column, start: Column, end: Column, file_format: Column)
     """The name of an export of an array of zones between two optional dates."""
     bounds = [F.coalesce(day.cast("string"), F.lit(OPEN_BOUND)) for day in (start, end)]
     return F.format_string(EXPORT_NAME_FORMAT, F.array_join(zones, "-"), *bounds, file_format)
+
+
+def download_name(zones: Column, start: Column, end: Column) -> Column:
+    """The name of the dashboard's download of an array of zones between two dates."""
+    bounds = [day.cast("string") for day in (start, end)]
+    return F.format_string(DOWNLOAD_NAME_FORMAT, F.array_join(zones, "_"), *bounds)

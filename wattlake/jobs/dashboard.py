@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattlake.errors import ArgumentError
 from wattlake.functions.times import utc_date
-from wattlake.jobs.reports import Report
+from wattlake.jobs.reports import Report, summary
 from wattlake.operators import backtest, distribution, profiles, spreads, summaries
 from wattlake.operators.skew import join_lookup
 from wattlake.selection import DEFAULT_ZONES, DateArg, Selection, ZonesArg
@@ -18,6 +18,7 @@ from wattlake.sources.store import Prices, select_prices
 from wattlake.sources.versions import VersionedFolder
 
 DASHBOARD = "dashboard"
+STORE_SUMMARY = "store_summary"
 
 # The panels of the opening view. Each is computed from the shown prices and the shown zones.
 PANELS = {
@@ -43,13 +44,21 @@ DETAIL_PANELS = {
 
 @dataclass(frozen=True)
 class View:
-    """The prices and zones that one selection shows."""
+    """The prices and zones that one selection shows, and all that are ``stored``."""
 
     prices: DataFrame
     zones: DataFrame
+    stored: Prices
+
+    @property
+    def has_data(self) -> bool:
+        """Whether the selection holds any price."""
+        return not self.prices.isEmpty()
 
     def panel(self, name: str) -> DataFrame:
-        """The table behind one of the ``PANELS`` or ``DETAIL_PANELS``."""
+        """The table behind one of the ``PANELS`` or ``DETAIL_PANELS``, or the ``STORE_SUMMARY``."""
+        if name == STORE_SUMMARY:
+            return summary(self.stored).rows
         return (PANELS | DETAIL_PANELS)[name](self.prices, self.zones)
 
 
@@ -60,16 +69,21 @@ def view(
     start: DateArg = None,
     end: DateArg = None,
 ) -> View:
-    """The view of one selection of zones, compared as one area. Dates default to its window."""
+    """The view of the known ones among some zones, compared as one area.
+
+    Absent dates come from those zones' default window. Reversed dates and no zones are refused.
+    """
     typed = Selection.parse(zones, start, end)
     if not typed.zones:
         raise ArgumentError("a dashboard view needs at least one zone")
+    known = typed.known_among(known_zones)
     if not (typed.start and typed.end):
-        window = summaries.default_window(select_prices(prices, Selection()), typed.zones).first()
+        window = summaries.default_window(select_prices(prices, Selection()), known).first()
         start, end = typed.start or window.window_start, typed.end or window.window_end
-    shown_zones = known_zones.where(F.col("zone").isin(*typed.zones))
-    shown_prices = select_prices(prices, Selection.parse(typed.zones, start, end))
-    return View(shown_prices, shown_zones.withColumn("area", F.lit(",".join(typed.zones))))
+    is_shown = F.col("zone").isin(list(known))
+    shown_zones = known_zones.where(is_shown).withColumn("area", F.lit(",".join(known)))
+    shown_prices = select_prices(prices, Selection.parse(typed.zones, start, end)).where(is_shown)
+    return View(shown_prices, shown_zones, prices)
 
 
 def refresh(prices: Prices, known_zones: DataFrame, gold_dir: str) -> Report:
@@ -89,7 +103,7 @@ def refresh(prices: Prices, known_zones: DataFrame, gold_dir: str) -> Report:
     )
 
     def write(folder: str, name: str) -> None:
-        write_files(View(shown, windows).panel(name), f"{folder}/{name}", "parquet")
+        write_files(PANELS[name](shown, windows), f"{folder}/{name}", "parquet")
 
     with cached(shown), VersionedFolder(spark, f"{gold_dir}/{DASHBOARD}").replacing() as folder:
         run_together(spark, [partial(write, folder, name) for name in PANELS])

@@ -1,28 +1,29 @@
-"""Exports of stored prices to the gold layer, one at a time or a whole request log at once."""
+"""Exports and downloads of stored prices, one at a time or a whole request log at once."""
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.names import EXPORT_NAME_FORMAT, OPEN_BOUND
-from wattlake.operators.requests import answer_exports, exported_prices
+from wattlake.functions.names import DOWNLOAD_NAME_FORMAT, EXPORT_NAME_FORMAT, OPEN_BOUND
+from wattlake.functions.numbers import denoised
+from wattlake.operators import requests as logged
+from wattlake.operators import selections
 from wattlake.operators.skew import join_lookup
-from wattlake.operators.summaries import DOWNLOAD_HEADINGS, newest_first
-from wattlake.schemas import PRICE_KEY, PRICE_SCHEMA
+from wattlake.operators.summaries import DOWNLOAD_HEADINGS, newest_first, raw_view
+from wattlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
 from wattlake.selection import EXPORT_FORMATS, DateArg, Selection, ZonesArg, parse_format
-from wattlake.session import checkpointed, run_together
-from wattlake.sources.formats import read_files, write_files
+from wattlake.session import cached, checkpointed
+from wattlake.sources.formats import read_files
+from wattlake.sources.published import NamedFolders, publish
 from wattlake.sources.store import Prices, select_prices
-from wattlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+DOWNLOADS = "downloads"
 REQUESTED_EXPORTS = "requested_exports"
-# File systems allow 255 bytes in a name, which a list of many zones exceeds.
-MAX_FOLDER_NAME = 160
+REQUESTED_DOWNLOADS = "requested_downloads"
 
 
 @dataclass(frozen=True)
@@ -37,20 +38,8 @@ class Export:
         log.info("exported %d rows to %s", self.row_count, self.folder or "nowhere: no data")
 
 
-def _folder_name(name: Column) -> Column:
-    """An export's name if that makes a safe folder name; else its safe start and its digest."""
-    safe = F.substring(F.regexp_replace(name, r"[^A-Za-z0-9._-]", "_"), 1, MAX_FOLDER_NAME)
-    return F.when(safe == name, name).otherwise(F.concat_ws("-", safe, F.sha2(name, 256)))
-
-
-def _folder_name_of(spark: SparkSession, name: str) -> str:
-    return spark.sql("VALUES (1)").select(_folder_name(F.lit(name))).first()[0]
-
-
-def _default_path(spark: SparkSession, folder: str, selection: Selection, file_format: str) -> str:
-    bounds = [day or OPEN_BOUND for day in (selection.start, selection.end)]
-    name = EXPORT_NAME_FORMAT % ("-".join(selection.zones), *bounds, file_format)
-    return f"{folder}/{_folder_name_of(spark, name)}"
+def _bounds(selection: Selection) -> list:
+    return [day or OPEN_BOUND for day in (selection.start, selection.end)]
 
 
 def export(
@@ -72,53 +61,101 @@ def export(
     spark, row_count = rows.sparkSession, rows.count()
     if not row_count:
         return Export(rows, 0, None)
-    path = path or _default_path(spark, gold_dir, selection, file_format)
-    with VersionedFolder(spark, path).replacing() as folder:
-        write_files(rows.orderBy(PRICE_KEY), folder, file_format)
-    return Export(read_files(spark, folder, file_format, PRICE_SCHEMA), row_count, folder)
+    if path:
+        publish(rows.orderBy(PRICE_KEY), path, file_format)
+    else:
+        name = EXPORT_NAME_FORMAT % ("-".join(selection.zones), *_bounds(selection), file_format)
+        path = NamedFolders(spark, gold_dir).publish(rows.orderBy(PRICE_KEY), name, file_format)
+    return Export(read_export(spark, path, file_format), row_count, str(path))
 
 
 def read_export(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """The typed rows of the latest export to a path."""
-    folder = VersionedFolder(spark, path).contents()
-    return read_files(spark, folder, parse_format(file_format), PRICE_SCHEMA)
+    """The typed rows of the export at a path."""
+    return read_files(spark, str(path), parse_format(file_format), PRICE_SCHEMA)
 
 
 def download(
-    prices: Prices, zones: DataFrame, gold_dir: str, start: DateArg = None, end: DateArg = None
+    prices: Prices,
+    known_zones: DataFrame,
+    gold_dir: str,
+    start: DateArg = None,
+    end: DateArg = None,
+    zones: ZonesArg = None,
 ) -> Export:
-    """The numbered raw-data view of the given zones, also written as CSV under display headings."""
-    selection = Selection.parse(None, start, end)
-    dated = select_prices(prices, selection)
-    rows = join_lookup(dated, zones.select("zone"), ["zone"], "time_start", "left_semi")
+    """The numbered raw-data view of some or all known zones, also written as CSV.
+
+    The file has display headings and is named after the known ones of ``zones`` and the dates.
+    """
+    selection = Selection.parse(zones, start, end)
+    selected = select_prices(prices, selection)
+    rows = join_lookup(selected, known_zones.select("zone"), ["zone"], "time_start", "left_semi")
     spark, row_count, view = rows.sparkSession, rows.count(), newest_first(rows)
     if not row_count:
         return Export(view, 0, None)
-    path = _default_path(spark, f"{gold_dir}/downloads", selection, "csv")
-    with VersionedFolder(spark, path).replacing() as folder:
-        write_files(view.drop("row_no").withColumnsRenamed(DOWNLOAD_HEADINGS), folder, "csv")
+    shown = "_".join(selection.known_among(known_zones)) or OPEN_BOUND
+    folder = NamedFolders(spark, f"{gold_dir}/{DOWNLOADS}").publish(
+        view.drop("row_no").withColumnsRenamed(DOWNLOAD_HEADINGS),
+        DOWNLOAD_NAME_FORMAT % (shown, *_bounds(selection)),
+        "csv",
+    )
     return Export(view, row_count, folder)
 
 
 def export_requests(requests: DataFrame, prices: DataFrame, gold_dir: str) -> DataFrame:
-    """Write every export in a request log, one job per format; return their names and sizes."""
-    exports = checkpointed(answer_exports(requests, prices))
-    by_folder = exports.withColumn("export_name", _folder_name(F.col("export_name")))
-
-    def write(folder: str, file_format: str) -> None:
-        rows = exported_prices(by_folder.where(F.col("format") == file_format), prices)
-        ordered = rows.orderBy("export_name", *PRICE_KEY)
-        write_files(ordered, f"{folder}/{file_format}", file_format, "export_name")
+    """Write every export in a request log, and return their names and sizes.
 
-    spark = prices.sparkSession
-    with VersionedFolder(spark, f"{gold_dir}/{REQUESTED_EXPORTS}").replacing() as folder:
-        run_together(spark, [partial(write, folder, name) for name in EXPORT_FORMATS])
-    return exports.select("request_id", "export_name", "row_count")
+    Each replaces an earlier export of its name and leaves all others. One scan of the prices counts
+    the rows, and one more feeds both formats.
+    """
+    folders = NamedFolders(prices.sparkSession, f"{gold_dir}/{REQUESTED_EXPORTS}")
+    days = logged.daily_counts(prices)
+    answers = checkpointed(logged.answer_exports(requests, days))
+    exports = logged.latest_per_name(answers)
+    exports = exports.withColumn("folder", folders.folder_name(F.col("name")))
+    rows = logged.exported_prices(exports.drop("name"), prices, days)
+    with cached(rows.select("format", "folder", *PRICE_COLUMNS)) as rows:
+        folders.publish_all(exports, rows, PRICE_KEY, EXPORT_FORMATS)
+    return answers.select("request_id", F.col("name").alias("export_name"), "row_count")
 
 
 def read_requested_export(spark: SparkSession, gold_dir: str, export_name: str) -> DataFrame:
     """The typed rows of one export that ``export_requests`` wrote, found by its name."""
-    file_format = parse_format(export_name.rpartition(".")[2])
-    exports = VersionedFolder(spark, f"{gold_dir}/{REQUESTED_EXPORTS}").contents()
-    folder = f"{exports}/{file_format}/export_name={_folder_name_of(spark, export_name)}"
-    return read_files(spark, folder, file_format, PRICE_SCHEMA)
+    folder = NamedFolders(spark, f"{gold_dir}/{REQUESTED_EXPORTS}").folder_of(export_name)
+    return read_export(spark, folder, export_name.rpartition(".")[2])
+
+
+def download_requests(
+    requests: DataFrame, prices: DataFrame, known_zones: DataFrame, gold_dir: str
+) -> DataFrame:
+    """Write the CSV download of every logged dashboard selection that has prices.
+
+    Returns each request's ``download_name``, with figures of that download as it is read back.
+    """
+    spark = prices.sparkSession
+    folders = NamedFolders(spark, f"{gold_dir}/{REQUESTED_DOWNLOADS}")
+    named = selections.download_names(requests, known_zones)
+    named = checkpointed(named.withColumn("folder", folders.folder_name(F.col("name"))))
+    downloads = logged.latest_per_name(named).withColumn("format", F.lit("csv"))
+    view = raw_view(selections.selected_prices(downloads.drop("name"), prices), "format", "folder")
+    with cached(view.withColumnsRenamed(DOWNLOAD_HEADINGS)) as rows:
+        filled = downloads.join(rows.select("folder").distinct(), "folder", "left_semi")
+        batch = folders.publish_all(filled, rows, [F.desc(DOWNLOAD_HEADINGS["time_utc"])], ["csv"])
+
+    written = read_files(spark, f"{batch}/csv", "csv", rows.drop("format").schema)
+    figures = (
+        written.toDF(*view.drop("format").columns)
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("time_utc").alias("oldest_time"),
+            F.max("time_utc").alias("newest_time"),
+            denoised(F.avg("nok_per_kwh")).alias("avg_nok"),
+        )
+    )
+    asked = named.select("request_id", F.col("name").alias("download_name"), "folder")
+    return join_lookup(asked, figures, ["folder"], "request_id").drop("folder")
+
+
+def requested_download_folder(spark: SparkSession, gold_dir: str, download_name: str) -> str:
+    """Where the CSV files of one download that ``download_requests`` wrote lie."""
+    return NamedFolders(spark, f"{gold_dir}/{REQUESTED_DOWNLOADS}").folder_of(download_name)

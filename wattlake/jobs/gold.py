@@ -18,8 +18,8 @@ def days_of(prices: DataFrame) -> DataFrame:
 
 
 def prices_on(table: KeyedTable, days: DataFrame) -> DataFrame:
-    """The rows of a monthly price table on the given zones' dates, reading no other month."""
-    rows = table.read_partitions(days.select(F.trunc("price_date", "month")))
+    """The rows of a monthly price table on the given zones' dates, from their files alone."""
+    rows = table.read_around(days.select("zone", F.trunc("price_date", "month").alias("part")))
     dated = rows.withColumn("price_date", utc_date("time_start"))
     return dated.join(days, ["zone", "price_date"], "left_semi")
 

@@ -12,16 +12,12 @@ from wattlake.operators import batches as batch_rules
 from wattlake.operators import cleaning, payloads, runs
 from wattlake.selection import DateArg, Selection, ZonesArg
 from wattlake.session import cached, checkpointed
-from wattlake.sources.formats import write_files
 from wattlake.sources.inputs import default_zones
 from wattlake.sources.lake import Lake
 from wattlake.sources.store import PriceStore
 
 log = logging.getLogger(__name__)
 
-# The log shows this many of a load's problems; its report holds them all.
-LOGGED_PROBLEMS = 10
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -37,14 +33,11 @@ class LoadReport:
 
     @classmethod
     def of(cls, outcomes: DataFrame) -> "LoadReport":
-        """Keep, total and log a load's outcomes, which have ``rows_written`` and a ``message``."""
+        """Keep and total a load's outcomes, which have ``rows_written`` and a ``message``."""
         outcomes = checkpointed(outcomes)
         written, skipped = outcomes.agg(F.sum("rows_written"), F.count("message")).first()
         report = cls(written or 0, skipped, outcomes)
         log.info("wrote %d rows and skipped %d inputs", report.rows_written, skipped)
-        if skipped and log.isEnabledFor(logging.INFO):
-            for problem in report.problems.take(LOGGED_PROBLEMS):
-                log.info("skipped %s", problem.message)
         return report
 
     @property
@@ -70,9 +63,25 @@ def plan(
     return IngestPlan(runs.planned_requests(checked, service_url), refused)
 
 
-def _check_zones(zones: tuple[str, ...], known_zones: DataFrame) -> None:
-    found = known_zones.where(F.col("zone").isin(*zones)).select("zone").distinct().collect()
-    if unknown := set(zones) - {row.zone for row in found}:
+def _record_problems(store: PriceStore, inputs: DataFrame, problems: DataFrame) -> None:
+    """Put every problem of these inputs in the store's table, in place of their earlier ones."""
+    with cached(problems):
+        store.problems.replace(inputs.select("input"), problems)
+        if count := problems.count():
+            log.warning("%d problems are listed in %s", count, store.problems.path)
+
+
+def _load_payloads(store: PriceStore, judged: DataFrame, *identity: str) -> LoadReport:
+    """Upsert judged payloads that have an ``input`` name and, if rejected, a ``message``."""
+    with cached(judged):
+        store.upsert_records(payloads.accepted_records(judged))
+        _record_problems(store, judged, payloads.left_out(judged, "input", "message"))
+        rows_written = payloads.kept_record_count().alias("rows_written")
+        return LoadReport.of(judged.select(*identity, "verdict", rows_written, "message"))
+
+
+def _check_zones(selection: Selection, known_zones: DataFrame) -> None:
+    if unknown := set(selection.zones) - set(selection.known_among(known_zones)):
         raise ArgumentError(f"not a known bidding zone: {', '.join(sorted(unknown))}")
 
 
@@ -88,11 +97,11 @@ def ingest(
     """Land, clean and upsert the fetched answers for some delivery days and zones, or for all.
 
     Named zones must be among ``known_zones``, by default the five Norwegian ones. Failed fetches
-    and rejected bodies change nothing and are listed in the report.
+    and rejected bodies change nothing and are listed in the report and in ``store.problems``.
     """
     selection = Selection.parse(zones, start, end)
     if selection.zones:
-        _check_zones(selection.zones, known_zones or default_zones(lake.spark))
+        _check_zones(selection, known_zones or default_zones(lake.spark))
     lake.initialise()
     # A reading command takes a blank zone list for all zones, but an ingest then asks for none.
     asks_for_any = zones is None or bool(selection.zones)
@@ -102,16 +111,12 @@ def ingest(
 
     verdict = F.col("verdict")
     problem = F.when(verdict == "failed", runs.failure_text()).otherwise(verdict)
-    with cached(payloads.judge_fetches(selected)) as judged:
-        lake.store.upsert_records(payloads.accepted_records(judged))
-        outcomes = judged.select(
-            "fetch_id",
-            "fetched_at",
-            "verdict",
-            payloads.kept_record_count().alias("rows_written"),
-            F.when(~verdict.isin("ok", "empty"), runs.problem_message(problem)).alias("message"),
-        )
-        return LoadReport.of(outcomes)
+    described = {
+        "input": F.format_string("fetch %d", "fetch_id"),
+        "message": F.when(payloads.is_rejected(), runs.problem_message(problem)),
+    }
+    judged = payloads.judge_fetches(selected).withColumns(described)
+    return _load_payloads(lake.store, judged, "fetch_id", "fetched_at")
 
 
 def resume_ingest(lake: Lake, fetches: DataFrame, save_bronze: bool = True) -> LoadReport:
@@ -133,14 +138,9 @@ def land_bronze(lake: Lake, fetches: DataFrame, ingest_runs: DataFrame) -> None:
 
 def replay(store: PriceStore, files: DataFrame) -> LoadReport:
     """Clean and upsert landed files, from the bronze archive or from a folder of JSON files."""
-    verdict = F.col("verdict")
-    message = F.when(~verdict.isin("ok", "empty"), F.concat_ws(": ", "file_name", verdict))
-    with cached(payloads.judge_files(files)) as judged:
-        store.upsert_records(payloads.accepted_records(judged))
-        rows_written = payloads.kept_record_count().alias("rows_written")
-        return LoadReport.of(
-            judged.select("file_name", "verdict", rows_written, message.alias("message"))
-        )
+    message = F.when(payloads.is_rejected(), F.concat_ws(": ", "file_name", "verdict"))
+    described = {"input": F.col("file_name"), "message": message}
+    return _load_payloads(store, payloads.judge_files(files).withColumns(described), "file_name")
 
 
 def load_raw_records(store: PriceStore, raw: DataFrame) -> None:
@@ -149,11 +149,9 @@ def load_raw_records(store: PriceStore, raw: DataFrame) -> None:
 
 
 def quarantine_rejects(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Publish the raw records that cleaning drops, with reasons, and return them as written."""
-    rejected = cleaning.rejected_records(raw)
-    with lake.quarantine.replacing() as folder:
-        write_files(rejected.hint("rebalance"), folder, "parquet")
-    return lake.spark.read.schema(rejected.schema).parquet(folder)
+    """Add the raw records that cleaning drops to the quarantine, and return all that it holds."""
+    lake.quarantine.merge(cleaning.rejected_records(raw))
+    return lake.quarantine.read()
 
 
 def upsert_batches(store: PriceStore, batches: DataFrame) -> LoadReport:
@@ -167,4 +165,8 @@ def upsert_batches(store: PriceStore, batches: DataFrame) -> LoadReport:
         "rows_written": F.when(applied, F.col("row_count")).otherwise(0),
         "message": F.when(~applied, refusal),
     }
-    return LoadReport.of(verdicts.withColumns(outcome))
+    outcomes = verdicts.withColumns(outcome)
+    named = outcomes.withColumn("input", F.format_string("batch %d", "batch_id"))
+    whole = {"seq": F.lit(payloads.WHOLE_INPUT), "reason": F.col("verdict")}
+    _record_problems(store, named, named.where(~applied).withColumns(whole))
+    return LoadReport.of(outcomes)

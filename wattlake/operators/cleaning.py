@@ -1,6 +1,6 @@
 """The silver step: which raw records are valid, which are current, and why others drop out."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,13 +38,14 @@ def typed_records(raw: DataFrame) -> DataFrame:
     return evaluated_once(raw, **instants).withColumns(numbers)
 
 
-def _has_prices(field: Callable[[str], Column] = F.col) -> Column:
+def has_prices(field: Callable[[str], Column] = F.col) -> Column:
+    """Whether a typed record has both prices."""
     return field("nok_per_kwh").isNotNull() & field("eur_per_kwh").isNotNull()
 
 
 def is_valid(field: Callable[[str], Column] = F.col) -> Column:
     """Whether a typed record has both prices and starts before it ends. It needs no rate."""
-    return _has_prices(field) & F.coalesce(field("time_start") < field("time_end"), F.lit(False))
+    return has_prices(field) & F.coalesce(field("time_start") < field("time_end"), F.lit(False))
 
 
 def valid_records(raw: DataFrame) -> DataFrame:
@@ -53,24 +54,41 @@ def valid_records(raw: DataFrame) -> DataFrame:
 
 
 def first_per_start(records: DataFrame) -> DataFrame:
-    """Of a payload's records for one zone and start, the one with the least ``seq``.
+    """Of a payload's records for one zone and start, the one with the least ``seq``, unsorted."""
+    return keep_greatest(records, ["payload_id", *PRICE_KEY], [F.bitwise_not("seq")])
 
-    Without ``payload_id`` the input is one payload, and without ``zone`` one zone. Rows have no
-    order of their own, so without ``seq`` the choice is made by the values, to be repeatable.
-    """
-    keys = [name for name in ("payload_id", *PRICE_KEY) if name in records.columns]
-    by_value = [F.col(name) for name in (*NUMBER_COLUMNS, "time_end")]
-    ranking = [F.bitwise_not("seq")] if "seq" in records.columns else by_value
-    return keep_greatest(records, keys, ranking)
+
+def _precedence(raw: DataFrame, order: Sequence[str] | None) -> list[str]:
+    """The given columns, by default ``seq``, then the values, which leave no tie to chance."""
+    if order is None:
+        order = ["seq"] if "seq" in raw.columns else []
+    require_columns(raw, order)
+    return [*order, *NUMBER_COLUMNS, "time_end"]
 
 
-def clean_prices(raw: DataFrame) -> DataFrame:
+def clean_prices(raw: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
     """Valid records in UTC, one per payload, zone and start, each payload in time order.
 
-    Invalid records go first, so one never hides a valid record of the same hour.
+    Of rival records the first in ``order`` stays. Rows have no order of their own, so a frame
+    without ``seq`` should name one. Invalid records go first, so one never hides a valid record of
+    the same hour. Without ``payload_id`` the input is one payload, and without ``zone`` one zone.
+    A single shuffle by range both brings rivals together and sorts the result.
+    """
+    keys = [name for name in ("payload_id", "time_start", "zone") if name in raw.columns]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_precedence(raw, order)))
+    ranked = valid_records(raw).repartitionByRange(*keys).withColumn("_place", place)
+    return ranked.where("_place = 1").drop("_place").orderBy(*keys)
+
+
+def first_prices(raw: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per zone and start, the first valid record in ``order`` across all payloads, by time.
+
+    An hour may be sent any number of times, so rivals are reduced before they are shuffled.
     """
-    cleaned = first_per_start(valid_records(raw))
-    return cleaned.orderBy([n for n in ("payload_id", "time_start", "zone") if n in raw.columns])
+    keys = [name for name in ("time_start", "zone") if name in raw.columns]
+    records, ranking = valid_records(raw), F.struct(*_precedence(raw, order))
+    first = F.min_by(F.struct(*records.drop(*keys).columns), ranking).alias("first")
+    return records.groupBy(*keys).agg(first).select(*keys, "first.*").orderBy(*keys)
 
 
 def recency(columns: Collection[str]) -> list[Column]:
@@ -113,7 +131,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     )
     fault = (
         F.when(bad_start | bad_end, "bad_time")
-        .when(~_has_prices(), "no_price")
+        .when(~has_prices(), "no_price")
         .when(~is_valid(), "bad_interval")
     )
     # Identical rows differ only in where they were read, so that must spread them.

@@ -73,9 +73,3 @@ def in_any_zone(selections: DataFrame, rows: DataFrame) -> DataFrame:
     """Each selection beside the rows of all zones on its dates."""
     day = F.struct("zone", "price_date")
     return _within_dates(join_lookup(_with_month(rows), _by_month(selections), ["month"], day))
-
-
-def in_listed_zones(selections: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each selection beside the rows of its ``zones``, an empty list meaning all."""
-    named = in_zone(per_zone(selections), rows)
-    return named.unionByName(in_any_zone(of_every_zone(selections), rows))

@@ -26,17 +26,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     ordered = checkpointed(
         rows.orderBy(*order).withColumns(
-            {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+            {"_slice": F.spark_partition_id(), "_slice_row": F.monotonically_increasing_id()}
         )
     )
-    sizes = ordered.groupBy("_slice").agg(F.count("*"), F.min("_id")).collect()
+    sizes = ordered.groupBy("_slice").agg(F.count("*"), F.min("_slice_row")).collect()
     shifts, numbered = [], 0
     for slice_no, size, first_id in sorted(sizes):
         shifts += [0] * (slice_no - len(shifts)) + [numbered - first_id]
         numbered += size
     # As text, the shifts of any number of partitions enter the plan as a single constant.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
-    return ordered.withColumn(name, F.col("_id") + shift).drop("_slice", "_id")
+    return ordered.withColumn(name, F.col("_slice_row") + shift).drop("_slice", "_slice_row")
 
 
 def with_running_total(

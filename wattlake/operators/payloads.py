@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from wattlake.functions.json_arrays import json_array, json_array_size, json_number
 from wattlake.functions.names import bronze_day, bronze_name, bronze_zone, upper_case
 from wattlake.functions.times import parse_instant
-from wattlake.operators.cleaning import is_valid
+from wattlake.operators.cleaning import has_prices, is_valid
 from wattlake.operators.ordering import keep_greatest
 from wattlake.operators.skew import join_lookup
 from wattlake.operators.stages import evaluated_once, on_all_cores
 
 HTTP_OK = 200
+# The position under which a problem of a whole payload is listed.
+WHOLE_INPUT = -1
 
 # The keys of a record as the price service spells them, and the columns they become.
 NUMBER_KEYS = {"NOK_per_kWh": "nok_per_kwh", "EUR_per_kWh": "eur_per_kwh", "EXR": "exr"}
@@ -113,6 +115,36 @@ def kept_record_count() -> Column:
     return F.when(F.col("verdict") == "ok", kept).otherwise(0).cast("long")
 
 
+def is_rejected() -> Column:
+    """Whether a judged payload is left out whole."""
+    return ~F.col("verdict").isin("ok", "empty")
+
+
+def left_out(judged: DataFrame, *carried: str) -> DataFrame:
+    """The ``seq`` and ``reason`` of each rejected payload and of each record that others drop."""
+
+    def problem(seq: Column, reason: Column) -> Column:
+        return F.struct(seq.alias("seq"), reason.alias("reason"))
+
+    def fault(record: Column) -> Column:
+        unpriced, invalid = ~has_prices(record.getField), ~is_valid(record.getField)
+        return problem(record["seq"], F.when(unpriced, "no_price").when(invalid, "bad_interval"))
+
+    def repeat(start: Column, place: Column) -> Column:
+        is_taken = F.get("starts", place - 1)["time_start"] == start["time_start"]
+        return problem(start["seq"], F.when(is_taken, "duplicate"))
+
+    valid = F.filter("records", lambda record: is_valid(record.getField))
+    starts = F.transform(valid, lambda r: F.struct(*(r[n].alias(n) for n in ("time_start", "seq"))))
+    ordered = evaluated_once(
+        judged.select(*carried, "verdict", "records"), starts=F.sort_array(starts)
+    )
+    rejection = F.array(problem(F.lit(WHOLE_INPUT), F.col("verdict")))
+    dropped = F.concat(F.transform("records", fault), F.transform("starts", repeat))
+    problems = F.inline(F.when(is_rejected(), rejection).otherwise(dropped))
+    return ordered.select(*carried, problems).where(F.col("reason").isNotNull())
+
+
 def file_verdicts(judged_files: DataFrame) -> DataFrame:
     """Per landed file: its verdict, the keys it lacks and the number of its records."""
     return judged_files.select(

@@ -21,7 +21,6 @@ from wattlake.operators.backtest import FOLD_HOURS, fold_count
 from wattlake.operators.date_ranges import (
     clamped,
     in_any_zone,
-    in_listed_zones,
     in_zone,
     of_every_zone,
     per_zone,
@@ -68,7 +67,8 @@ def _parsed(requests: DataFrame) -> DataFrame:
     ).withColumn("verdict", verdict)
 
 
-def _accepted(requests: DataFrame, kind: str, default_zones: tuple[str, ...]) -> DataFrame:
+def accepted_requests(requests: DataFrame, kind: str, default_zones: tuple[str, ...]) -> DataFrame:
+    """The valid requests of one kind, with their parsed dates and ``zones``."""
     valid = _parsed(requests).where((F.col("kind") == kind) & (F.col("verdict") == "ok"))
     return valid.withColumn("zones", zone_items(F.col("zones_arg"), default_zones))
 
@@ -92,6 +92,11 @@ def _daily(prices: DataFrame, **figures: Column) -> DataFrame:
     return checkpointed(_with_date(prices).groupBy(*_DAY).agg(*named))
 
 
+def daily_counts(prices: DataFrame) -> DataFrame:
+    """The ``count`` of rows per zone and date, computed once."""
+    return _daily(prices, count=F.count("*"))
+
+
 def _leading_zones(days: DataFrame, count: int) -> DataFrame:
     """Each date's first ``count`` zones, and one row with a null zone for the rows of all others.
 
@@ -109,7 +114,7 @@ def _leading_zones(days: DataFrame, count: int) -> DataFrame:
 
 def _matched_days(queries: DataFrame, prices: DataFrame) -> DataFrame:
     """Each query's zones and dates, with their ``count`` of rows and its running total."""
-    days = _daily(prices, count=F.count("*"))
+    days = daily_counts(prices)
     queries = clamped(queries, days)
     everywhere = of_every_zone(queries)
     is_short = F.coalesce(F.col("limit") <= SHORT_LIMIT, F.lit(False))
@@ -127,7 +132,7 @@ def answer_queries(requests: DataFrame, prices: DataFrame) -> DataFrame:
     that reach into its limit are joined to prices.
     """
     limit = F.coalesce("limit_arg", F.lit(DEFAULT_QUERY_LIMIT))
-    queries = _accepted(requests, "query", (DEFAULT_ZONE,)).select(
+    queries = accepted_requests(requests, "query", (DEFAULT_ZONE,)).select(
         "request_id", "zones", *_DATES, F.when(limit > 0, limit).alias("limit")
     )
     shown = F.least("count", F.col("limit") - F.col("before"))
@@ -150,8 +155,9 @@ def answer_queries(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 def answer_dashboards(requests: DataFrame, prices: DataFrame, zones: DataFrame) -> DataFrame:
     """Row count, latest price and mean of each known zone in every valid dashboard selection."""
-    views = _accepted(requests, "dashboard", DEFAULT_ZONES).select("request_id", "zones", *_DATES)
-    selected = join_lookup(per_zone(views), zones.select("zone"), ["zone"], "request_id", "semi")
+    views = accepted_requests(requests, "dashboard", DEFAULT_ZONES)
+    items = per_zone(views.select("request_id", "zones", *_DATES))
+    selected = join_lookup(items, zones.select("zone"), ["zone"], "request_id", "semi")
     days = _daily(
         prices,
         rows=F.count("*"),
@@ -194,14 +200,12 @@ def _backtest_errors(grids: DataFrame, prices: DataFrame) -> DataFrame:
     edge_dates = F.array_distinct(F.array(utc_date(opens), utc_date(closes)))
     edge_days = evaluated.withColumn("price_date", F.explode(edge_dates))
     edges = join_on_demand(edge_days, hours, [*_DAY, "offset"], "request_id")
+    mae, rmse = F.sum("absolute") / F.sum("scored"), F.sqrt(F.sum("squared") / F.sum("scored"))
     return (
         edges.where(F.col("time_start").between(opens, closes))
         .unionByName(inner, allowMissingColumns=True)
         .groupBy("request_id")
-        .agg(
-            (F.sum("absolute") / F.sum("scored")).alias("mae"),
-            F.sqrt(F.sum("squared") / F.sum("scored")).alias("rmse"),
-        )
+        .agg(mae.alias("mae"), F.greatest(rmse, mae).alias("rmse"))
     )
 
 
@@ -231,12 +235,18 @@ def answer_backtests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def answer_exports(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every valid export request that matches a price: its name, format, size and actual dates."""
-    exports = _accepted(requests, "export", DEFAULT_ZONES)
-    days = _daily(prices, count=F.count("*"))
+def answer_exports(requests: DataFrame, days: DataFrame) -> DataFrame:
+    """Every valid export request that matches a price: its name, format, size and actual dates.
+
+    ``days`` are the ``daily_counts``. Requests for all zones meet only one total per date.
+    """
+    exports = accepted_requests(requests, "export", DEFAULT_ZONES)
+    bounded = clamped(exports.select("request_id", "zones", *_DATES), days)
+    totals = days.groupBy("price_date").agg(F.sum("count").alias("count"))
     contents = (
-        in_listed_zones(clamped(exports.select("request_id", "zones", *_DATES), days), days)
+        in_zone(per_zone(bounded), days)
+        .drop("zone")
+        .unionByName(in_any_zone(of_every_zone(bounded), totals))
         .groupBy("request_id")
         .agg(
             F.sum("count").alias("row_count"),
@@ -244,13 +254,22 @@ def answer_exports(requests: DataFrame, prices: DataFrame) -> DataFrame:
             F.max("price_date").alias("end_date"),
         )
     )
-    name = export_name(*map(F.col, ["zones", *_DATES, "format"])).alias("export_name")
+    name = export_name(*map(F.col, ["zones", *_DATES, "format"])).alias("name")
     named = exports.select("request_id", "requested_at", name, "format", "zones")
     return named.join(contents, "request_id")
 
 
-def exported_prices(exports: DataFrame, prices: DataFrame) -> DataFrame:
-    """The rows of each answered export. Of requests that share a name, the latest counts."""
-    latest = keep_greatest(exports, ["export_name"], [F.col("requested_at"), F.col("request_id")])
-    rows = in_listed_zones(latest, _with_date(prices.select(PRICE_COLUMNS)))
-    return rows.select("export_name", *PRICE_COLUMNS)
+def latest_per_name(requests: DataFrame) -> DataFrame:
+    """Of the requests that share a ``name``, the one that was made last."""
+    return keep_greatest(requests, ["name"], [F.col("requested_at"), F.col("request_id")])
+
+
+def exported_prices(exports: DataFrame, prices: DataFrame, days: DataFrame) -> DataFrame:
+    """Each answered export beside its rows, from one scan of the prices.
+
+    An export of all zones first lists the zones that have rows on its dates.
+    """
+    everywhere = of_every_zone(exports)
+    zones = in_any_zone(everywhere.select("request_id", *_DATES), days).select("request_id", "zone")
+    listed = join_lookup(zones.distinct(), everywhere, ["request_id"], "zone")
+    return in_zone(per_zone(exports).unionByName(listed), _with_date(prices.select(PRICE_COLUMNS)))

@@ -117,8 +117,13 @@ def price_listing(prices: DataFrame, limit: int = 0) -> DataFrame:
     )
 
 
+def raw_view(prices: DataFrame, *carried: str) -> DataFrame:
+    """The columns of the raw-data view, followed by any that are ``carried`` along."""
+    time_utc = F.col("time_start").alias("time_utc")
+    return prices.select("zone", time_utc, *NUMBER_COLUMNS, "source", *carried)
+
+
 def newest_first(prices: DataFrame) -> DataFrame:
     """The raw-data view: all prices from the newest to the oldest, numbered from 0."""
-    rows = prices.select("zone", F.col("time_start").alias("time_utc"), *NUMBER_COLUMNS, "source")
-    numbered = number_rows(rows, [F.desc("time_utc"), "zone"], "row_no")
+    numbered = number_rows(raw_view(prices), [F.desc("time_utc"), "zone"], "row_no")
     return numbered.select("zone", "time_utc", "row_no", *NUMBER_COLUMNS, "source")

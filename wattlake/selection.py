@@ -6,7 +6,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.errors import ArgumentError
@@ -94,10 +94,26 @@ class Selection:
             condition &= F.col("delivery_date") <= date_literal(self.end)
         return condition
 
-    def touches_month(self, month_start: str) -> bool:
-        """Whether any selected date lies in the month that begins on this date, YYYY-MM-DD."""
-        first_month = (self.start or date.min).replace(day=1)
-        return first_month <= date.fromisoformat(month_start) <= (self.end or date.max)
+    def matches_month(self, month_start: str) -> Column:
+        """Whether any selected date lies in the month whose first date a column holds."""
+        month, condition = F.col(month_start).cast("date"), F.lit(True)
+        if self.start:
+            condition &= month >= date_literal(self.start.replace(day=1))
+        if self.end:
+            condition &= month <= date_literal(self.end)
+        return condition
+
+    def matches_zone_range(self, low: str, high: str) -> Column:
+        """Whether any selected zone lies between two columns' values, both included."""
+        if not self.zones:
+            return F.lit(True)
+        return F.exists(F.lit(list(self.zones)), lambda zone: zone.between(F.col(low), F.col(high)))
+
+    def known_among(self, known_zones: DataFrame) -> tuple[str, ...]:
+        """The named zones that a table of zones has, once each and in their order."""
+        found = known_zones.where(F.col("zone").isin(list(self.zones))).select("zone").distinct()
+        known = {row.zone for row in found.collect()}
+        return tuple(zone for zone in dict.fromkeys(self.zones) if zone in known)
 
     def _matches_zone(self) -> Column:
         return F.col("zone").isin(*self.zones) if self.zones else F.lit(True)

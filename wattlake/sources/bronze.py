@@ -1,18 +1,15 @@
 """The bronze layer: raw payloads, kept untouched for audit and replay."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.selection import Selection
-from wattlake.sources.inputs import NO_FILE_IS_TOO_OLD
 from wattlake.sources.tables import KeyedTable
 
 ARCHIVE_SCHEMA = (
     "file_name string, zone string, delivery_date date, modified_at timestamp, "
     "fetch_id bigint, content string"
 )
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class BronzeArchive(KeyedTable):
@@ -33,39 +30,4 @@ class BronzeArchive(KeyedTable):
     def files(self, selection: Selection | None = None) -> DataFrame:
         """The payloads of the selected zones and delivery days."""
         selection = selection or Selection()
-        return self.read(selection.touches_month).where(selection.matches_delivery())
-
-
-def _file_name(url: Column) -> Column:
-    name = F.substring_index(url, "/", -1)
-    # In the path of a URL, a plus sign stands for itself.
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def _as_bronze_files(files: DataFrame) -> DataFrame:
-    return files.select(
-        _file_name(F.col("_metadata.file_path")),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
-
-
-def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of loose payload files, one row per file.
-
-    A scan skips files of zero bytes, so their names are taken from the listing that Spark has
-    already made. They have empty content and no time.
-    """
-    scan = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(str(folder))
-    urls = spark.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), pa.string())}))
-    files, listed = _as_bronze_files(scan), urls.select(_file_name(F.col("url")))
-    empty = listed.join(files, "file_name", "left_anti").withColumn("content", F.lit(""))
-    return files.unionByName(empty, allowMissingColumns=True)
-
-
-def stream_json_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 100_000
-) -> DataFrame:
-    """The files of such a folder as they land. Each path is picked up once."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **NO_FILE_IS_TOO_OLD)
-    return _as_bronze_files(reader.load(str(folder), "binaryFile", FILE_SCHEMA))
+        return self.read(selection.matches_month("part")).where(selection.matches_delivery())

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.times import utc_month
+from wattlake.schemas import TABLE_SCHEMAS
 from wattlake.session import scratch_folder
 from wattlake.sources.bronze import BronzeArchive
 from wattlake.sources.store import PriceStore
@@ -13,6 +14,7 @@ from wattlake.sources.versions import VersionedFolder
 LEDGER_SCHEMA = (
     "fetch_id bigint, fetched_at timestamp, verdict string, rows_written bigint, message string"
 )
+QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['raw_prices']}, reason string"
 DAILY_MEANS_SCHEMA = (
     "zone string, price_date date, row_count bigint, avg_nok_per_kwh double, refreshed boolean"
 )
@@ -55,9 +57,10 @@ class Lake:
         return KeyedTable(self.spark, path, LEDGER_SCHEMA, ["fetch_id"], utc_month("fetched_at"))
 
     @property
-    def quarantine(self) -> VersionedFolder:
-        """The raw records that cleaning dropped."""
-        return VersionedFolder(self.spark, f"{self.silver_dir}/quarantine")
+    def quarantine(self) -> KeyedTable:
+        """The raw records that cleaning dropped, with the reasons."""
+        path = f"{self.silver_dir}/quarantine"
+        return KeyedTable(self.spark, path, QUARANTINE_SCHEMA, ["payload_id", "seq"])
 
     @property
     def daily_means(self) -> KeyedTable:

@@ -21,6 +21,7 @@ ORIGIN_COLUMNS = {
     "seq": "int",
 }
 STORE_SCHEMA = ", ".join([TABLE_SCHEMAS["spot_prices"], *map(" ".join, ORIGIN_COLUMNS.items())])
+PROBLEMS_SCHEMA = "input string, seq int, reason string, message string"
 
 
 class PriceStore(KeyedTable):
@@ -31,9 +32,18 @@ class PriceStore(KeyedTable):
         self.source = source
 
     def prices(self, selection: Selection | None = None) -> DataFrame:
-        """The selected prices, in no order. Only the months in range are even listed."""
+        """The selected prices, in no order. No file of other months or zones is opened."""
         selection = selection or Selection()
-        return select_prices(self.read(selection.touches_month), selection)
+        zones = selection.matches_zone_range("low.zone", "high.zone")
+        return select_prices(self.read(selection.matches_month("part") & zones), selection)
+
+    @property
+    def problems(self) -> KeyedTable:
+        """What loads left out: each rejected ``input``, at ``seq`` -1, and each dropped record.
+
+        An input is a file name, ``fetch <id>`` or ``batch <id>``. A new load replaces its rows.
+        """
+        return KeyedTable(self.spark, f"{self.path}/problems", PROBLEMS_SCHEMA, ["input", "seq"])
 
     def create_view(self, name: str = "spot_prices") -> None:
         """Expose the table's present state to Spark SQL."""

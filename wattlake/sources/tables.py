@@ -1,11 +1,17 @@
-"""Keyed Parquet tables that are updated by rewriting only the files that a change touches."""
+"""Keyed Parquet tables that are updated by rewriting only the files that a change touches.
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+Beside its rows, each version of a table keeps a listing of its files with their first and last
+key. The listing is a Parquet table too, so Spark finds the files that can hold some keys without
+opening any other, and only the names of those reach the calling process.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattlake.operators.ordering import with_running_total
 from wattlake.session import cached, new_files, size_limit
 from wattlake.sources.versions import Version, VersionedFolder
 
@@ -17,29 +23,49 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
-def _names(values: DataFrame) -> set[str]:
-    """The distinct partitions or files that a one-column frame names: a listing, not rows."""
-    distinct = values.toDF("name").distinct()
-    return {row.name for row in distinct.select(F.col("name").cast("string")).collect()}
+def _file() -> Column:
+    """The file of a scanned row, as ``<version>/rows/part=<partition>/<name>``."""
+    return F.substring_index("_metadata.file_path", "/", -4).alias("file")
+
 
+def _names(files: DataFrame) -> set[str]:
+    return {row.file for row in files.select("file").collect()}
 
-def _in_partitions(paths: Iterable[str], wanted: Callable[[str], bool]) -> set[str]:
-    """Of paths like ``<version>/part=<name>`` or files in them, those with a wanted name."""
-    return {path for path in paths if wanted(path.split("/")[1].removeprefix("part="))}
+
+def _covering(files: DataFrame, scope: DataFrame) -> DataFrame:
+    """The listed files whose range of keys holds a row of the scope.
+
+    The scope and the files' ends are put in one order. A file covers a row of the scope if more of
+    them come before its last key than before its first.
+    """
+    keys = [name for name in scope.columns if name != "part"]
+    marks = scope.select("part", *keys, F.lit(0).alias("side"), F.lit(None).alias("file"))
+    for end, side in (("low", -1), ("high", 1)):
+        bound = [f"{end}.{key}" for key in keys]
+        marks = marks.union(files.select("part", *bound, F.lit(side), "file"))
+    counted = with_running_total(marks, ["part"], [*keys, "side"], 1 - F.abs("side"))
+    inside = counted.groupBy("file").agg(F.sum(F.col("side") * F.col("before")).alias("inside"))
+    return files.join(inside.where("inside > 0"), "file", "left_semi")
 
 
 class KeyedTable:
-    """A table with one row per key, partitioned by an expression over the key.
+    """A table with one row per key, partitioned by an expression over the key if one is given.
 
     Every write is all or nothing. Files cover ranges of keys, so they are of even size however
-    skewed the keys are, and a filter on the leading key skips most of them.
+    skewed the keys are. A *scope* is a frame of values for the table's leading key columns and,
+    if the table is partitioned, for its partition ``part``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: Column | None = None,
     ):
         self.spark, self.schema, self.keys = spark, schema, list(keys)
-        self._partition = partition
+        self._partition = F.lit("all") if partition is None else partition
         self._folder = VersionedFolder(spark, path)
 
     @property
@@ -54,22 +80,26 @@ class KeyedTable:
     def create(self) -> None:
         """Create the empty table unless it exists."""
         if not self.exists():
-            self._folder.commit(Version(), [])
+            self._folder.commit(Version(), None)
 
-    def read(self, wanted: Callable[[str], bool] = bool) -> DataFrame:
-        """The rows of the partitions whose names are wanted. An absent table has no rows.
+    def read(self, wanted_files: Column | None = None) -> DataFrame:
+        """All rows, or those of the files whose ``part``, ``low`` and ``high`` keys are wanted.
 
-        The frame keeps showing this state of the table while later writes go on.
+        An absent table has no rows. The frame keeps showing this state of the table while later
+        writes go on.
         """
-        return self._scan(_in_partitions(self._folder.current().paths, wanted))
+        listing = self._listing(self._folder.current())
+        return self._scan(_names(listing if wanted_files is None else listing.where(wanted_files)))
 
-    def read_partitions(self, values: DataFrame) -> DataFrame:
-        """The rows of the partitions that a one-column frame names."""
-        return self.read(_names(values).__contains__)
+    def read_around(self, scope: DataFrame) -> DataFrame:
+        """The rows in a scope, among the others of the files that may hold them."""
+        listing = self._listing(self._folder.current())
+        return self._scan(_names(self._candidates(listing, self._as_scope(scope))))
 
     def load(self, rows: DataFrame) -> None:
         """Make these rows, whose keys must be unique, the whole contents of the table."""
-        self._write(self._folder.current(), self._laid_out(self._conformed(rows)), kept=())
+        base = self._folder.current()
+        self._write(Version(base.number), self._laid_out(self._conformed(rows)), replaced=())
 
     def merge(self, changes: DataFrame, precedence: Sequence[Column] = ()) -> None:
         """Add or replace rows by key, creating the table if it is absent.
@@ -78,64 +108,81 @@ class KeyedTable:
         decide, the change wins. Changes must have unique keys.
         """
         base, changes = self._folder.current(), self._conformed(changes)
-        if not base.paths:
-            self._write(base, self._laid_out(changes), kept=())
+        if not base.subfolder:
+            self._write(base, self._laid_out(changes), replaced=())
             return
         rivals = Window.partitionBy("part", *self.keys).orderBy(*precedence, "is_stored")
         with cached(changes):
-            if partitions := _names(changes.select(self._partition)):
-                rewritten, kept = self._split_files(base, partitions, changes)
+            if changes.count():
+                scope = changes.select(*self.keys, self._partition.alias("part"))
+                rewritten = self._files_to_rewrite(base, self._as_scope(scope))
                 stored = self._scan(rewritten).withColumn("is_stored", F.lit(True))
                 rows = self._laid_out(stored.union(changes.withColumn("is_stored", F.lit(False))))
                 winners = rows.withColumn("rank", F.row_number().over(rivals)).where("rank = 1")
-                self._write(base, winners.drop("rank", "is_stored"), kept)
+                self._write(base, winners.drop("rank", "is_stored"), rewritten)
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows in a scope, withdrawing those not among them.
-
-        ``scope`` lists values of ``part``, the partition, and of leading key columns.
-        """
-        base = self._folder.current()
-        rewritten = _in_partitions(base.paths, _names(scope.select("part")).__contains__)
-        stored = self._scan(rewritten).withColumn("part", self._partition)
-        others = stored.join(scope, scope.columns, "left_anti")
+        """Put ``rows`` in place of all stored rows in a scope, withdrawing those not among them."""
+        base, scope = self._folder.current(), self._as_scope(scope)
+        rewritten = self._files_to_rewrite(base, scope) if base.subfolder else set()
+        others = self._with_part(self._scan(rewritten)).join(scope, scope.columns, "left_anti")
         contents = self._conformed(rows).union(self._conformed(others))
-        self._write(base, self._laid_out(contents), kept=set(base.paths) - rewritten)
+        self._write(base, self._laid_out(contents), rewritten)
 
-    def obsolete_files(self) -> list[str]:
-        """Files that were replaced or left by stopped writes, for a retention policy to expire."""
+    def obsolete_files(self) -> DataFrame:
+        """The ``path`` of each file that was replaced or left by a stopped write, to be expired."""
         current = self._folder.current()
-        unused = self._folder.entries("v*/part=*/*.parquet").keys() - self._files(current.paths)
-        being_written = f"v{current.number + 1:08d}"
-        return [f"{self.path}/{file}" for file in sorted(unused) if file < being_written]
+        if not current.subfolder:
+            return empty_frame(self.spark, "path string")
+        found = self.spark.read.load(f"{self.path}/v*/rows", "binaryFile", recursiveFileLookup=True)
+        settled = found.select(_file()).where(F.col("file") < f"v{current.number + 1:08d}")
+        unused = settled.join(self._listing(current), "file", "left_anti")
+        return unused.select(F.concat(F.lit(f"{self.path}/"), "file").alias("path"))
+
+    def _listing(self, version: Version) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        key = StructType([fields[name] for name in self.keys]).simpleString()
+        schema = f"file string, part string, bytes bigint, low {key}, high {key}"
+        if not version.subfolder:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{version.subfolder}/files")
 
     def _scan(self, paths: Collection[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{path}" for path in sorted(paths)))
 
-    def _files(self, paths: Iterable[str]) -> dict[str, int]:
-        patterns = (path if path.endswith(".parquet") else f"{path}/*.parquet" for path in paths)
-        return dict(file for pattern in patterns for file in self._folder.entries(pattern).items())
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        part = F.col("part") if "part" in rows.columns else self._partition
+        return rows.withColumn("part", part.cast("string"))
+
+    def _as_scope(self, scope: DataFrame) -> DataFrame:
+        return self._with_part(scope).select("part", *(k for k in self.keys if k in scope.columns))
+
+    def _is_small(self) -> Column:
+        return F.col("bytes") < size_limit(self.spark, "smallFileBytes")
 
-    def _split_files(
-        self, base: Version, partitions: set[str], changes: DataFrame
-    ) -> tuple[set[str], set[str]]:
-        """What a merge must rewrite, and what it can keep.
+    def _candidates(self, listing: DataFrame, scope: DataFrame) -> DataFrame:
+        """In the scope's partitions: the few small files, and the others whose keys cover it."""
+        near = listing.join(scope.select("part").distinct(), "part", "left_semi")
+        if listing.where(~self._is_small()).isEmpty():
+            return near
+        covering = _covering(near.where(~self._is_small()), scope)
+        return covering.unionByName(near.where(self._is_small()))
 
-        In the touched partitions it rewrites the files that hold a changed key, so new keys cost
-        no rewrite, and also the small files, so that frequent small merges do not pile them up.
+    def _files_to_rewrite(self, base: Version, scope: DataFrame) -> set[str]:
+        """The files that hold a row of the scope, so that new keys cost no rewrite.
+
+        The small files of its partitions are added, so that frequent small writes pile up none.
         """
-        touched = _in_partitions(base.paths, partitions.__contains__)
-        sizes, small = self._files(touched), size_limit(self.spark, "smallFileBytes")
-        spared = {file for file, size in sizes.items() if size >= small}
-        if spared:
-            file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
-            keys = self._scan(spared).select(*self.keys, file)
-            spared -= _names(keys.join(changes, self.keys, "left_semi").select("file"))
-        rewritten = sizes.keys() - spared if spared else touched
-        return rewritten, (set(base.paths) - touched) | spared
+        candidates = self._candidates(self._listing(base), scope)
+        is_small = dict(candidates.select("file", self._is_small()).collect())
+        rewritten = set(filter(is_small.get, is_small))
+        if large := is_small.keys() - rewritten:
+            keys = self._with_part(self._scan(large).select("*", _file()))
+            rewritten |= _names(keys.join(scope, scope.columns, "semi").select("file").distinct())
+        return rewritten
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in its order and types; those that the rows lack are null."""
@@ -151,8 +198,18 @@ class KeyedTable:
         """The only shuffle of a write: it brings the rivals for a key together and sizes files."""
         return rows.withColumn("part", self._partition).repartitionByRange("part", *self.keys)
 
-    def _write(self, base: Version, rows: DataFrame, kept: Collection[str]) -> None:
+    def _write(self, base: Version, rows: DataFrame, replaced: Collection[str]) -> None:
         subfolder = base.next_subfolder()
         writer = new_files(rows.sortWithinPartitions("part", *self.keys))
-        writer.partitionBy("part").parquet(f"{self.path}/{subfolder}")
-        self._folder.commit(base, sorted([*kept, *self._folder.entries(f"{subfolder}/part=*")]))
+        writer.partitionBy("part").parquet(f"{self.path}/{subfolder}/rows")
+
+        key, size = F.struct(*self.keys), F.col("_metadata.file_size").alias("bytes")
+        written = self._scan([f"{subfolder}/rows"]).select("*", _file(), size)
+        added = written.groupBy("file", self._partition.alias("part"), "bytes").agg(
+            F.min(key).alias("low"), F.max(key).alias("high")
+        )
+        gone = F.explode(F.split(F.lit("\n".join(replaced)), "\n")).alias("file")
+        kept = self._listing(base).join(self.spark.sql("SELECT 1").select(gone), "file", "anti")
+        listing = kept.unionByName(self._with_part(added)).hint("rebalance")
+        new_files(listing).parquet(f"{self.path}/{subfolder}/files")
+        self._folder.commit(base, subfolder)

@@ -10,23 +10,25 @@ file names it::
 Readers follow the newest commit. A write that stopped leaves a subfolder that nobody reads.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from wattlake.errors import ConcurrentWriteError
+from wattlake.sources.paths import hadoop_path
 
 
 @dataclass(frozen=True)
 class Version:
-    """A committed state: the subfolders or files that make it up. Number 0 precedes all commits."""
+    """A committed state and its subfolder, unless it is empty. Number 0 precedes all commits."""
 
     number: int = 0
-    paths: list[str] = field(default_factory=list)
+    subfolder: str | None = None
 
     def next_subfolder(self) -> str:
         """A name for the files of the next version that no other attempt will use."""
@@ -38,28 +40,34 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._at(".").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._root = hadoop_path(spark, self.path)
 
     def create(self) -> None:
         """Make the folder if it is absent."""
-        self._files.mkdirs(self._at("."))
+        self._files.mkdirs(self._root)
 
     def current(self) -> Version:
-        """The newest committed version."""
-        commits = self._files.globStatus(self._at("_commits/*.json"))
-        if not commits:
+        """The newest committed version. Numbers have no gaps, so a few probes find it."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._commit_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
             return Version()
-        with closing(self._files.open(commits[len(commits) - 1].getPath())) as stream:
+        newest = bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        with closing(self._files.open(self._commit_file(newest))) as stream:
             return Version(**json.loads(bytes(stream.readAllBytes())))
 
-    def commit(self, base: Version, paths: list[str]) -> None:
-        """Make ``paths`` the version after ``base``, unless another writer has done so first."""
+    def commit(self, base: Version, subfolder: str | None) -> None:
+        """Make a subfolder the version after ``base``, unless another writer was first."""
         number = base.number + 1
         draft = self._at(f"_commits/{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(json.dumps({"number": number, "paths": paths}, indent=1).encode())
-        final = self._at(f"_commits/{number:08d}.json")
+            stream.write(json.dumps({"number": number, "subfolder": subfolder}).encode())
+        final = self._commit_file(number)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWriteError(f"{self.path} already has a version {number}")
 
@@ -69,21 +77,16 @@ class VersionedFolder:
         base = self.current()
         subfolder = base.next_subfolder()
         yield f"{self.path}/{subfolder}"
-        self.commit(base, [subfolder])
+        self.commit(base, subfolder)
 
     def contents(self) -> str:
         """The path that the last successful ``replacing`` wrote to."""
-        if not (paths := self.current().paths):
+        if not (subfolder := self.current().subfolder):
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return f"{self.path}/{paths[0]}"
+        return f"{self.path}/{subfolder}"
 
-    def entries(self, pattern: str) -> dict[str, int]:
-        """The entries that match a glob pattern, relative to the folder, with their sizes."""
-        depth = pattern.count("/") + 1
-        return {
-            "/".join(entry.getPath().toString().split("/")[-depth:]): entry.getLen()
-            for entry in self._files.globStatus(self._at(pattern)) or []
-        }
+    def _commit_file(self, number: int):
+        return self._at(f"_commits/{number:08d}.json")
 
     def _at(self, relative: str):
-        return self._hadoop_path(self.path, relative)
+        return self._root.suffix(f"/{relative}")

@@ -12,7 +12,6 @@ from wattlake.sources.lake import Lake
 from wattlake.sources.tables import KeyedTable
 from wattlake.streaming.runner import start_stream
 
-BOARD_PARTITIONS = 8
 LATEST_PRICES_SCHEMA = (
     "zone string, time_start timestamp, nok_per_kwh double, eur_per_kwh double, "
     "received_at timestamp"
@@ -25,8 +24,7 @@ FETCH_HEALTH_SCHEMA = (
 
 def latest_prices_table(lake: Lake) -> KeyedTable:
     """The board of each zone's newest price."""
-    path, bucket = f"{lake.gold_dir}/latest_prices", F.pmod(F.hash("zone"), F.lit(BOARD_PARTITIONS))
-    return KeyedTable(lake.spark, path, LATEST_PRICES_SCHEMA, ["zone"], bucket)
+    return KeyedTable(lake.spark, f"{lake.gold_dir}/latest_prices", LATEST_PRICES_SCHEMA, ["zone"])
 
 
 def track_latest_prices(raw: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

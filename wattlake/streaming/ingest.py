@@ -11,7 +11,7 @@ from wattlake.streaming.runner import start_stream
 
 
 def ingest_files(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Clean and upsert bronze files as they land. Unusable files are counted and skipped."""
+    """Clean and upsert bronze files as they land. What is left out goes to ``store.problems``."""
     folder = lake.stream_dir("ingest_files")
     return start_stream(files, folder, lambda batch: replay(lake.store, batch), every)
 

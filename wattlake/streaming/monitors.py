@@ -85,16 +85,14 @@ def raise_alerts(prices: DataFrame, lake: Lake, every: str | None = None) -> Str
 
     A new row changes the windows of its own month and of the months that reach back into it. A
     table of month sizes tells which those are, and which earlier months they need in turn. No
-    other months are read, however long the gaps between them.
+    files of other months or zones are read, however long the gaps between them.
     """
     folder = lake.stream_dir("anomaly_alerts")
     seen = _monthly_prices(lake, f"{folder}/prices")
-    sizes = KeyedTable(
-        lake.spark, f"{folder}/month_sizes", MONTH_SIZES_SCHEMA, _ZONE_MONTH, F.year("month")
-    )
+    sizes = KeyedTable(lake.spark, f"{folder}/month_sizes", MONTH_SIZES_SCHEMA, _ZONE_MONTH)
 
     def seen_in(months: DataFrame) -> DataFrame:
-        return _in_months(seen.read_partitions(months.select("month")), months)
+        return _in_months(seen.read_around(months.withColumnRenamed("month", "part")), months)
 
     def apply_batch(batch: DataFrame) -> None:
         seen.merge(batch)
@@ -102,7 +100,7 @@ def raise_alerts(prices: DataFrame, lake: Lake, every: str | None = None) -> Str
         arrived = checkpointed(months.distinct())
         sizes.merge(seen_in(arrived).groupBy(*_ZONE_MONTH).count())
 
-        their_zones = sizes.read().join(arrived, "zone", "left_semi")
+        their_zones = sizes.read_around(arrived.select("zone")).join(arrived, "zone", "left_semi")
         reach = block_reach(their_zones.withColumnRenamed("month", "block"))
         stale = _with_linked(arrived, reach, "block", "borrower")
         needed = _with_linked(stale, reach, "borrower", "block")
