@@ -75,6 +75,11 @@ def zone_pair_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spreads.pair_spreads(*read_tables(spark, data_dir, "spot_prices", "bidding_zones"))
 
 
+def zone_area_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each zone's hourly prices lie from the mean of its market area."""
+    return spreads.area_deviations(*read_tables(spark, data_dir, "spot_prices", "bidding_zones"))
+
+
 def coupled_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the groups of zones that trade at one price."""
     return spreads.coupled_groups(*read_tables(spark, data_dir, "spot_prices", "bidding_zones"))

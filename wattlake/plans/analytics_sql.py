@@ -160,6 +160,17 @@ ZONE_PAIR_SPREADS = statement(
     KNOWN,
 )
 
+ZONE_AREA_SPREADS = statement(
+    """
+    SELECT zone, area, count(*) AS priced_hours, count(*) FILTER (abs(gap) < 1e-9) AS level_hours,
+           avg(gap) AS mean_premium, avg(abs(gap)) AS mean_spread, max(abs(gap)) AS max_spread
+    FROM (SELECT *, nok_per_kwh - avg(nok_per_kwh) OVER (PARTITION BY area, time_start) AS gap
+          FROM known WHERE area IS NOT NULL AND nok_per_kwh IS NOT NULL)
+    GROUP BY zone, area""",
+    PRICES,
+    KNOWN,
+)
+
 COUPLED_ZONE_GROUPS = statement(
     """
     SELECT month_start, zone, min(other) AS group_zone, count(*) AS group_size

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.jobs import ingest, reports
-from wattlake.operators import backtest, feed, forecasts, learning
+from wattlake.operators import backtest, feed, forecasts, learning, seasonality
 from wattlake.sources.inputs import read_table, read_tables
 from wattlake.sources.lake import Lake
 
@@ -103,3 +103,8 @@ def learned_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_spike_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned chance of a price spike on each zone's days of the last four weeks."""
     return learning.spike_risk(read_table(spark, data_dir, "spot_prices"))
+
+
+def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each zone's prices repeat at every lag up to two weeks."""
+    return seasonality.autocorrelation(read_table(spark, data_dir, "spot_prices"))

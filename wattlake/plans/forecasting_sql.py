@@ -206,3 +206,20 @@ WALK_FORWARD_REFIT = statement(
         WINDOW w AS (PARTITION BY zone ORDER BY fold
                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))""",
 )
+
+PRICE_AUTOCORRELATION = statement(
+    """
+    SELECT zone, lag_hours::INT AS lag_hours, count(*) AS pair_count,
+           sum(earlier * deviation) / any_value(squares) AS autocorrelation
+    FROM (SELECT zone, time_start + to_hours(lag_hours) AS time_start, lag_hours, earlier
+          FROM (SELECT *, deviation AS earlier, unnest(range(1, 337)) AS lag_hours FROM centred))
+    JOIN centred USING (zone, time_start) JOIN spreads USING (zone) GROUP BY zone, lag_hours""",
+    PRICES,
+    """
+    centred AS (
+        SELECT zone, time_start, nok_per_kwh - avg(nok_per_kwh) OVER w AS deviation
+        FROM prices WHERE nok_per_kwh IS NOT NULL WINDOW w AS (PARTITION BY zone)),
+    spreads AS (
+        SELECT zone, if(min(deviation) < max(deviation), sum(deviation ** 2), NULL) AS squares
+        FROM centred GROUP BY zone)""",
+)

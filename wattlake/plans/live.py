@@ -17,6 +17,13 @@ def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.store.prices()
 
 
+def stream_load_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file and record that is left out when the landed files stream into a new table."""
+    lake = Lake.scratch(spark, "stream-problems")
+    ingest.ingest_files(stream_table(spark, data_dir, "bronze_files"), lake).awaitTermination()
+    return lake.store.problems.read().select(F.col("input").alias("file_name"), "seq", "reason")
+
+
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price of every hour in the raw feed, with the payload that it came in."""
     lake = Lake.scratch(spark, "stream-records")

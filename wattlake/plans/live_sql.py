@@ -18,6 +18,23 @@ STREAM_INGEST_BRONZE = statement(
     f"SELECT {PRICE_COLUMNS} FROM merged", PRICES, LANDED_PAYLOADS, PAYLOAD_RECORDS, MERGED
 )
 
+STREAM_LOAD_PROBLEMS = statement(
+    """
+    SELECT file_name, -1 AS seq,
+           CASE WHEN payloads.id IS NULL THEN 'bad_name' ELSE coalesce(verdict, 'bad_shape') END
+               AS reason
+    FROM bronze_files
+    LEFT JOIN payloads ON payloads.id = file_name LEFT JOIN judged ON judged.id = file_name
+    WHERE reason NOT IN ('ok', 'empty')
+    UNION ALL
+    SELECT id, seq,
+           CASE WHEN nok_per_kwh IS NULL OR eur_per_kwh IS NULL THEN 'no_price'
+                WHEN time_start < time_end THEN 'duplicate' ELSE 'bad_interval' END
+    FROM records JOIN judged USING (id) ANTI JOIN kept USING (id, seq) WHERE verdict = 'ok'""",
+    LANDED_PAYLOADS,
+    PAYLOAD_RECORDS,
+)
+
 STREAM_CLEAN_UPSERT = statement(
     """
     SELECT zone, time_start, time_end, nok_per_kwh, eur_per_kwh, exr, payload_id, received_at

@@ -1,5 +1,6 @@
 """Loading prices: ingest, landing, replay, cleaning and upserts."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.json_arrays import json_array_size
 from wattlake.jobs import gold, ingest
 from wattlake.operators import batches, cleaning, payloads, summaries
-from wattlake.schemas import NUMBER_COLUMNS, PRICE_KEY
+from wattlake.schemas import BATCH_COLUMNS, NUMBER_COLUMNS, PRICE_KEY
 from wattlake.sources.inputs import read_table, read_tables
 from wattlake.sources.lake import Lake
 
@@ -80,6 +81,14 @@ def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("payload_id", *PRICE_KEY, "time_end", "seq", *NUMBER_COLUMNS)
 
 
+def first_published_prices(
+    spark: SparkSession, data_dir: str, order: Sequence[str] = ("received_at", "payload_id", "seq")
+) -> DataFrame:
+    """Each hour's price as the raw feed first delivered it, whatever came later."""
+    first = cleaning.first_prices(read_table(spark, data_dir, "raw_prices"), order)
+    return first.select(*BATCH_COLUMNS, "received_at")
+
+
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw records that cleaning drops, and list them with their reasons."""
     lake = Lake.scratch(spark, "quarantine")

@@ -87,6 +87,14 @@ CLEAN_PRICES = statement(
     RAW_RECORDS,
 )
 
+FIRST_PUBLISHED_PRICES = statement(
+    """
+    SELECT zone, time_start, time_end, nok_per_kwh, eur_per_kwh, exr, received_at FROM valid
+    QUALIFY row_number() OVER (
+        PARTITION BY zone, time_start ORDER BY received_at, payload_id, seq) = 1""",
+    RAW_RECORDS,
+)
+
 REJECTED_RECORDS = statement(
     """
     SELECT payload_id, seq, zone, start_text,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.jobs import export, ingest
-from wattlake.operators import requests, runs
+from wattlake.operators import requests, runs, selections
 from wattlake.sources.inputs import read_table, read_tables
 from wattlake.sources.lake import Lake
 
@@ -64,3 +64,15 @@ def answer_export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all logged exports, and list their names and sizes."""
     logged, prices = read_tables(spark, data_dir, "price_requests", "spot_prices")
     return export.export_requests(logged, prices, Lake.scratch(spark, "exports").gold_dir)
+
+
+def dashboard_selection_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind the dashboard's panels, for every logged selection of zones and dates."""
+    tables = read_tables(spark, data_dir, "price_requests", "spot_prices", "bidding_zones")
+    return selections.panel_figures(*tables)
+
+
+def selection_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the CSV download of every logged selection, and describe each as it is read back."""
+    tables = read_tables(spark, data_dir, "price_requests", "spot_prices", "bidding_zones")
+    return export.download_requests(*tables, Lake.scratch(spark, "downloads").gold_dir)

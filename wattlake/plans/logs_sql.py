@@ -188,3 +188,61 @@ ANSWER_EXPORT_REQUESTS = statement(
     JOIN (SELECT request_id, count(*) AS row_count FROM matches GROUP BY ALL) USING (request_id)""",
     _accepted("export", DEFAULT_ITEMS),
 )
+
+_SHOWN = """
+chosen AS (
+    SELECT request_id, list(zone ORDER BY list_position(zones, zone)) AS known
+    FROM accepted JOIN bidding_zones ON list_contains(zones, zone) GROUP BY request_id),
+shown AS (
+    SELECT request_id, zone, time_start, nok_per_kwh AS y
+    FROM matches SEMI JOIN bidding_zones USING (zone) SEMI JOIN chosen USING (request_id))"""
+
+DASHBOARD_SELECTION_PANELS = statement(
+    """
+    SELECT request_id, panel, zone, item, if(abs(value) < 1e-9, 0, value) AS figure
+    FROM figures WHERE value IS NOT NULL""",
+    _accepted("dashboard", DEFAULT_ITEMS),
+    _SHOWN,
+    f"""
+    means AS (
+        SELECT request_id, panel, zone, item, avg(y) AS value
+        FROM (SELECT *, unnest(['daily', 'hour', 'heatmap']) AS panel,
+                     unnest([time_start::DATE::TEXT, strftime(time_start, '%H'),
+                             strftime(time_start, '%A %H')]) AS item FROM shown)
+        GROUP BY ALL),
+    described AS (
+        SELECT request_id, zone, count(y)::DOUBLE AS count, avg(y) AS mean, stddev_samp(y) AS std,
+               min(y) AS min, quantile_cont(y, 0.25) AS p25, quantile_cont(y, 0.5) AS median,
+               quantile_cont(y, 0.75) AS p75, max(y) AS max
+        FROM shown WHERE y IS NOT NULL GROUP BY ALL),
+    placed AS (
+        SELECT *, epoch(time_start - min(time_start) OVER w) / 3600 AS hour_no,
+               floor(epoch(max(time_start) OVER w - min(time_start) OVER w) / 3600) + 1 AS hours
+        FROM shown WINDOW w AS (PARTITION BY request_id, zone) QUALIFY hour_no = floor(hour_no)),
+    errors AS (
+        SELECT request_id, zone, {ERRORS}
+        FROM placed JOIN (SELECT request_id, zone, hour_no + 168 AS hour_no, y AS yhat FROM placed)
+            USING (request_id, zone, hour_no)
+        WHERE floor((hour_no - 168) / 24) < floor((hours - 168) / 24) GROUP BY ALL),
+    figures AS (
+        FROM means
+        UNION ALL SELECT request_id, 'spread', '', item, max(value) - min(value)
+        FROM means JOIN chosen USING (request_id)
+        WHERE panel = 'daily' AND len(known) > 1 GROUP BY request_id, item
+        UNION ALL SELECT request_id, 'stats', zone, name, value
+        FROM (UNPIVOT described ON COLUMNS(* EXCLUDE (request_id, zone)))
+        UNION ALL SELECT request_id, 'backtest', zone, name, value
+        FROM (UNPIVOT errors ON mae, rmse))""",
+)
+
+SELECTION_DOWNLOADS = statement(
+    """
+    SELECT request_id,
+           concat('prices_', array_to_string(known, '_'), '_', start_date, '_', end_date, '.csv')
+               AS download_name,
+           count(*) AS row_count, min(time_start) AS oldest_time, max(time_start) AS newest_time,
+           avg(y) AS avg_nok
+    FROM shown JOIN chosen USING (request_id) JOIN accepted USING (request_id) GROUP BY ALL""",
+    _accepted("dashboard", DEFAULT_ITEMS),
+    _SHOWN,
+)

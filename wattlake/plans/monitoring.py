@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.operators import anomalies, cleaning, feed, grid, payloads, quality, rolling
+from wattlake.operators import (
+    anomalies,
+    cleaning,
+    feed,
+    grid,
+    payloads,
+    quality,
+    resampling,
+    rolling,
+)
 from wattlake.schemas import PRICE_KEY
 from wattlake.sources.inputs import read_table, read_tables
 
@@ -79,3 +88,8 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each hour's price, with the period in which it held."""
     return feed.revision_history(read_table(spark, data_dir, "raw_prices"))
+
+
+def resample_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-weighted prices per clock hour, from quarter-hour, shifted and overlapping intervals."""
+    return resampling.hourly_prices(read_table(spark, data_dir, "spot_prices"))

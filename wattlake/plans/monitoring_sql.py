@@ -160,3 +160,22 @@ PRICE_REVISION_HISTORY = statement(
         QUALIFY nok_per_kwh IS DISTINCT FROM lag(nok_per_kwh) OVER (
             PARTITION BY zone, time_start ORDER BY received_at, payload_id))""",
 )
+
+RESAMPLE_TO_HOURS = statement(
+    """
+    SELECT zone, hour_start, count(*) AS row_count, sum(held) / 3600 AS covered_share,
+           sum(price * held) / sum(held) AS nok_per_kwh
+    FROM (SELECT *, epoch(least(ends, hour_start + INTERVAL 1 HOUR) - greatest(begins, hour_start))
+                    AS held FROM touched)
+    GROUP BY zone, hour_start""",
+    PRICES,
+    """
+    holding AS (
+        SELECT zone, nok_per_kwh AS price, time_start AS begins,
+               least(time_end, lead(time_start) OVER w) AS ends
+        FROM prices WHERE nok_per_kwh IS NOT NULL AND time_start < time_end
+        WINDOW w AS (PARTITION BY zone ORDER BY time_start)),
+    touched AS (
+        SELECT *, unnest(range(date_trunc('hour', begins), ends, INTERVAL 1 HOUR)) AS hour_start
+        FROM holding)""",
+)
