@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.skew import broadcast_if_small
-from wattlake.session import staged
+from wattlake.session import checkpointed
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -36,5 +36,5 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not in ``rejected.document``."""
-    keys = broadcast_if_small(staged(rejected.select("document")))
+    keys = broadcast_if_small(checkpointed(rejected.select("document")))
     return documents.join(keys, document_key(documents) == keys["document"], "left_anti")

@@ -20,7 +20,7 @@ from wattlake.llm.superminhash import band_keys, band_width, shingle_sets, signa
 from wattlake.llm.tasks import Columns, map_texts
 from wattlake.llm.union_find import find_roots
 from wattlake.operators.skew import broadcast_if_small, with_group_totals
-from wattlake.session import staged
+from wattlake.session import checkpointed, staged
 
 
 def _signed(texts: DataFrame, shingle_words: int, slots: int, width: int) -> DataFrame:
@@ -36,7 +36,7 @@ def _signed(texts: DataFrame, shingle_words: int, slots: int, width: int) -> Dat
 
 
 def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(staged(members.select("doc_id").distinct()))
+    ids = broadcast_if_small(checkpointed(members.select("doc_id").distinct()))
     return rows.join(ids, "doc_id", "left_semi")
 
 
@@ -79,20 +79,21 @@ def group_near_duplicates(
     signed = staged(_signed(texts, shingle_words, slots, width))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = _beside_least(linkable.select("doc_id", "digest"), "digest").where("doc_id != least")
-    copies = staged(copies.select("doc_id", "digest", "least"))
+    copies = checkpointed(copies.select("doc_id", "digest", "least"))
 
     distinct = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
-    buckets = staged(distinct.select("doc_id", F.explode("buckets").alias("bucket")))
-    sharing = staged(_beside_least(buckets, "bucket").select("bucket", "doc_id", "least"))
+    representatives = checkpointed(distinct.select("doc_id", "buckets"))
+    buckets = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
+    sharing = checkpointed(_beside_least(buckets, "bucket").select("bucket", "doc_id", "least"))
     sets = staged(_full_sets(_among(texts, sharing), shingle_words))
     followers = sharing.where("doc_id != least")
     links = confirmed(followers.select("doc_id", "least"), sets, percent)
     roots = find_roots(links.union(copies.select("doc_id", "least")))
 
-    undecided = in_mixed_groups(staged(with_component(followers.drop("least"), roots)), "bucket")
-    undecided_sets = staged(_among(sets, undecided))
-    if not undecided_sets.isEmpty():
-        roots = join_components(undecided_sets, roots, percent)
+    placed = checkpointed(with_component(followers.drop("least"), roots))
+    undecided = checkpointed(_among(sets, in_mixed_groups(placed, "bucket")))
+    if not undecided.isEmpty():
+        roots = join_components(undecided, roots, percent)
     grouped = with_component(signed.select("doc_id", "n_shingles"), roots)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -103,7 +104,7 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     Where rows repeat both that id, or a null one, and the text, one of them stays.
     """
     verdicts = group_near_duplicates(documents, **settings).groupBy("doc_id", "kept").count()
-    special = staged(verdicts.where("NOT kept OR count > 1"))
+    special = checkpointed(verdicts.where("NOT kept OR count > 1"))
 
     def by_id(ids: DataFrame, how: str) -> DataFrame:
         return documents.join(broadcast_if_small(ids), documents["doc_id"].eqNullSafe(ids[0]), how)

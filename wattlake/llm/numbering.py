@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.session import staged
+from wattlake.session import checkpointed
 
 # ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -16,7 +16,7 @@ def number_rows(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     number them differently. Only one count per range is summed and broadcast.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = staged(ranges.withColumn("row_number", F.monotonically_increasing_id()))
+    placed = checkpointed(ranges.withColumn("row_number", F.monotonically_increasing_id()))
     range_start = F.shiftleft(F.shiftright("row_number", _PLACE_BITS), _PLACE_BITS)
     sizes = placed.groupBy(range_start.alias("start")).count()
     before = F.sum("count").over(Window.orderBy("start")) - F.col("count")

@@ -16,7 +16,7 @@ from wattlake.errors import ArgumentError
 from wattlake.llm.arrays import offsets_of
 from wattlake.llm.configurations import Plan, plan_sequences
 from wattlake.llm.numbering import number_rows
-from wattlake.session import ship_library, staged
+from wattlake.session import checkpointed, ship_library
 
 
 class _Runs(NamedTuple):
@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     all their columns, so neighbours in the input do not become neighbours in training, and the
     result does not depend on partitioning. Repeated rows each get a place.
     """
-    rows = staged(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
+    rows = checkpointed(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
     length = F.col("piece.length")
     histogram = dict(rows.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:

@@ -7,7 +7,7 @@ from wattlake.llm.documents import document_key, without
 from wattlake.llm.robust_covariance import chi_square_quantile, fit_mcd, with_distances
 from wattlake.llm.text_statistics import COUNTS, features, text_statistics
 from wattlake.operators.skew import join_table
-from wattlake.session import staged
+from wattlake.session import checkpointed
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -63,7 +63,7 @@ def judge_quality(
     groups = [F.col(name).cast("string") for name in ("lang", "source")]
     counted = text_statistics(documents, document_key(documents), *groups)
     point = F.array([features()[name] for name in FEATURE_FLOORS])
-    rows = staged(
+    rows = checkpointed(
         counted.withColumns(
             {"base_failed": _base_failed(), "point": point, "point_id": F.xxhash64("document")}
         )
@@ -71,10 +71,10 @@ def judge_quality(
     points = rows.where("NOT base_failed").select(
         F.explode(F.array(_scopes())).alias("scope"), "point_id", "point"
     )
-    sizes = staged(points.groupBy("scope").count().where(F.col("count") >= min_group))
-    scoped = staged(_with_scope(rows, sizes))
-    in_use = staged(scoped.where("NOT base_failed").select("scope").distinct())
-    points = staged(join_table(points, in_use, ["scope"], "point_id", "left_semi", counts=sizes))
+    sizes = checkpointed(points.groupBy("scope").count().where(F.col("count") >= min_group))
+    scoped = checkpointed(_with_scope(rows, sizes))
+    in_use = checkpointed(scoped.where("NOT base_failed").select("scope").distinct())
+    points = checkpointed(join_table(points, in_use, ["scope"], "point_id", "left_semi", counts=sizes))
     models = fit_mcd(points, list(FEATURE_FLOORS.values()), support)
 
     size = len(FEATURE_FLOORS)

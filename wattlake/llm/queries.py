@@ -21,7 +21,7 @@ from wattlake.llm import (
 )
 from wattlake.llm.documents import document_key, fold_of, text_or_empty
 from wattlake.operators.stages import on_all_cores
-from wattlake.session import scratch_folder, staged
+from wattlake.session import checkpointed, scratch_folder
 
 SHARDS = 16
 QUALITY_THRESHOLD = 0.3
@@ -67,7 +67,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text_or_empty()).cast("bigint") + 1).alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
     )
-    placed = sharding.assign_shards(staged(sized), SHARDS, order=("doc_id", "text_crc32"))
+    placed = sharding.assign_shards(checkpointed(sized), SHARDS, order=("doc_id", "text_crc32"))
     return placed.select(
         *sized.columns,
         F.lit("rows").alias("law"),

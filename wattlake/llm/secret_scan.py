@@ -24,7 +24,7 @@ from wattlake.llm.trigram_queries import (
     required_trigrams,
 )
 from wattlake.operators.skew import broadcast_if_small
-from wattlake.session import staged
+from wattlake.session import checkpointed
 
 # Texts are indexed in pieces of this many bytes, so that no array grows with a text.
 _PIECE_BYTES = 8_192
@@ -169,7 +169,7 @@ def find_secrets(
     indexed = {number: rule.query for number, rule in enumerate(rules) if rule.query != ANY_TEXT}
     if index is None:
         index = trigram_index(documents, set().union(*(q.trigrams() for q in indexed.values())))
-    suspects = broadcast_if_small(staged(candidates(index, indexed)))
+    suspects = broadcast_if_small(checkpointed(candidates(index, indexed)))
     texts = documents.select(document_key(documents), "text").join(suspects, "document", "left")
 
     def verified(number: int, rule: Rule) -> Column:
@@ -209,7 +209,7 @@ def redact_secrets(
 
     If the documents have ``length_column``, a changed text puts its new length there.
     """
-    cuts = broadcast_if_small(staged(_kept_stretches(find_secrets(documents, rules))))
+    cuts = broadcast_if_small(checkpointed(_kept_stretches(find_secrets(documents, rules))))
     data = documents["text"].cast("binary")
 
     def between(source: Column, start: Column, end: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.union_find import find_roots
 from wattlake.operators.skew import broadcast_if_small, join_salted, join_table, with_group_totals
-from wattlake.session import staged
+from wattlake.session import checkpointed
 
 # With no more possible partners per posting, checking them costs less than another set of pivots.
 FEW_PARTNERS = 8
@@ -19,7 +19,7 @@ FEW_PARTNERS = 8
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs of ids, ``a`` and ``b``, whose full sets are similar enough."""
-    joined = distinct = staged(pairs.toDF("a", "b").distinct())
+    joined = distinct = checkpointed(pairs.toDF("a", "b").distinct())
     for side, other in ("ab", "ba"):
         lookup = sets.selectExpr(f"doc_id AS {side}", f"shingles AS set_{side}")
         joined = join_table(joined, lookup, [side], other, counts=distinct.groupBy(side).count())
@@ -66,9 +66,9 @@ def _prefix_postings(sets: DataFrame, roots: DataFrame, percent: int) -> DataFra
 def _open_postings(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """The postings whose token may still hold a partner for them in another component."""
     bounds = F.min("size").alias("least_size"), F.max("room").alias("most_room")
-    mixed = in_mixed_groups(staged(with_component(postings, roots)), "token", *bounds)
+    mixed = in_mixed_groups(checkpointed(with_component(postings, roots)), "token", *bounds)
     viable = mixed.where("least_size <= room AND size <= most_room")
-    return staged(viable.select(*postings.columns, "component_id"))
+    return checkpointed(viable.select(*postings.columns, "component_id"))
 
 
 def _partner() -> Column:
@@ -88,7 +88,7 @@ def _token_summaries(postings: DataFrame) -> DataFrame:
         F.sum("members").alias("members"),
         (F.sum("members") * (F.sum("members") - F.max("members"))).alias("count"),
     )
-    return staged(summaries.where("count > 0"))
+    return checkpointed(summaries.where("count > 0"))
 
 
 def join_components(
@@ -110,7 +110,7 @@ def join_components(
         paired = join_table(postings, tokens, ["token"], "doc_id", counts=tokens)
         if is_last := not few_partners * members < pairs <= earlier_pairs / 2:
             outsiders = paired.where("component_id != largest")
-            partners = staged(outsiders.select("token", _partner().alias("partner")))
+            partners = checkpointed(outsiders.select("token", _partner().alias("partner")))
             paired = join_salted(postings, partners, ["token"], "doc_id", counts=tokens)
         possible = paired.where(
             "component_id != partner.component_id AND size <= partner.room AND partner.size <= room"

@@ -24,7 +24,7 @@ from wattlake.llm.seekable import SeekableReader, SeekableWriter
 from wattlake.llm.tasks import Batches, Columns, map_partitions, slices
 from wattlake.operators.skew import broadcast_if_small, with_group_totals
 from wattlake.operators.stages import evaluated_once
-from wattlake.session import new_files, shuffle_partitions, staged
+from wattlake.session import checkpointed, new_files, shuffle_partitions
 from wattlake.sources.paths import arrow_uri
 
 INDEX_SCHEMA = "record_id string, bundle string, frame int, offset bigint, length bigint"
@@ -78,14 +78,14 @@ def _revisits(captures: DataFrame) -> DataFrame:
         F.col("page_id").isNull().alias("anonymous"), "page_id", "capture", "uri", "date"
     )
     copies = with_group_totals(
-        staged(captures.drop("html")),
+        checkpointed(captures.drop("html")),
         ["content"],
         "capture",
         F.min(identity).alias("original"),
         having=F.col("count") > 1,
     )
     later = copies.where(F.col("capture") != F.col("original.capture"))
-    return staged(later.select("capture", "original").distinct())
+    return checkpointed(later.select("capture", "original").distinct())
 
 
 def to_records(pages: DataFrame, fetched_at: str | None = None) -> DataFrame:
