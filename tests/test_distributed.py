@@ -55,6 +55,19 @@ def test_a_lookup_is_broadcast_only_if_it_measures_under_the_limit(
         assert joined.count() == 1_000
 
 
+def test_the_lookup_of_even_keys_is_not_copied(spark):
+    rows = spark.range(1_000).withColumn("key", F.col("id") % 100)
+    plan = physical_plan(skew.join_lookup(rows, rows.groupBy("key").count(), ["key"], "id"))
+    assert "Generate" not in plan and "salt" not in plan
+
+
+def test_group_totals_reach_the_rows_of_the_wanted_groups(skewed):
+    least = F.min("id").alias("least")
+    rows = skew.with_group_totals(skewed, ["key"], "id", least, having=F.col("least") <= 600)
+    totals = rows.groupBy("key", "count", "least").agg(F.count("*"))
+    assert_same_rows(totals, [(0, 600, 0, 600), (1, 8, 600, 8)])
+
+
 def test_hot_keys_are_split_off_and_no_row_is_lost(skewed, monkeypatch):
     assert [part.count() for part in skew.split_hot_keys(skewed, "key")] == [400, 600]
     assert skew.split_hot_keys(skewed, "id")[1] is None

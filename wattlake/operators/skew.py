@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.stages import estimated_bytes
-from wattlake.session import broadcast_limit, checkpointed, shuffle_partitions, size_limit, staged
+from wattlake.session import broadcast_limit, checkpointed, shuffle_partitions, size_limit
 
 LISTED_HOT_KEYS = 1_000
 
@@ -16,32 +16,30 @@ def _salt(spread_by: Column | str, salts: Column) -> Column:
     return F.pmod(F.xxhash64(spread_by), salts).cast("int")
 
 
-def _measures_small(lookup: DataFrame) -> bool:
-    """Measure the uncompressed size; estimates from file sizes can be off many times over."""
-    if (limit := broadcast_limit(lookup.sparkSession)) <= 0:
-        return False
-    return (lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) < limit
-
-
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is under the session's broadcast limit, on disk and unpacked."""
-    return estimated_bytes(table) < broadcast_limit(table.sparkSession) and _measures_small(table)
+    """Whether a written or checkpointed table is under the session's broadcast limit.
+
+    The uncompressed size is measured, since estimates from file sizes can be far too low.
+    """
+    limit = broadcast_limit(table.sparkSession)
+    if limit <= 0 or (len(table._jdf.inputFiles()) and estimated_bytes(table) >= limit):
+        return False
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) < limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast only if it is measured to fit."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """Mark such a table for broadcast if it is measured to fit, and else for a shuffle join."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with over half a task's fair share of rows, and how many salts even them out.
+def _hot_keys(counts: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes of keys with over half a task's share of rows, and the salts that even them out.
 
     There are fewer of them than twice the number of tasks, whatever the data.
     """
     shares = 2 * shuffle_partitions(counts.sparkSession)
-    salts = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar()).cast("int")
-    hot = counts.select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
-    return checkpointed(hot.where(F.col("_salts") > 1).repartition(1))
+    salts = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar())
+    return dict(counts.select(key_hash, salts.alias("salts")).where("salts > 1").collect())
 
 
 def join_salted(
@@ -56,15 +54,17 @@ def join_salted(
 
     ``counts`` has the keys and their ``count`` of rows, where the caller knows them already.
     """
-    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
-    if hot.isEmpty():
+    key_hash = F.xxhash64(*(F.col(f.name).try_cast(f.dataType) for f in rows.select(*keys).schema))
+    hot = _hot_keys(rows.groupBy(*keys).count() if counts is None else counts, key_hash)
+    if not hot:
         return rows.join(lookup.hint("merge"), list(keys), how)
+    hashes = ", ".join(f"{key}L" for key in hot)
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    salts = F.expr(f"if(_key IN ({hashes}), map({entries})[_key], 1)")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+        return side.withColumn("_key", key_hash).withColumn("_salt", salt).drop("_key")
 
-    salts = F.coalesce("_salts", F.lit(1))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
     return salted(rows, _salt(spread_by, salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -81,10 +81,7 @@ def join_lookup(
     The lookup is computed and measured now. If it is small, it is broadcast and the rows stay
     where they are. If not, both are shuffled, with the hot keys salted.
     """
-    lookup = checkpointed(lookup)
-    if _measures_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(rows, lookup, keys, spread_by, how)
+    return join_table(rows, checkpointed(lookup), keys, spread_by, how)
 
 
 def join_table(
@@ -95,7 +92,7 @@ def join_table(
     how: str = "inner",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``join_lookup``, for a lookup that is stored already."""
+    """Like ``join_lookup``, for a lookup that is written or checkpointed already."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return join_salted(rows, table, keys, spread_by, how, counts)
@@ -112,7 +109,8 @@ def with_group_totals(
 
     A window would hand a whole group to one task. Here groups are aggregated before the shuffle.
     """
-    totals = staged(rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates).where(having))
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates)
+    totals = checkpointed(groups.where(having))
     return join_table(rows, totals, keys, spread_by, counts=totals)
 
 
@@ -131,8 +129,7 @@ def join_on_demand(
     salts = F.lit(size_limit(requests.sparkSession, "salts"))
     salted = requests.withColumn("_salt", _salt(spread_by, salts))
     demand = checkpointed(salted.select(*keys, "_salt").distinct())
-    demand = F.broadcast(demand) if _measures_small(demand) else demand.hint("merge")
-    demanded = rows.join(demand, list(keys))
+    demanded = rows.join(broadcast_if_small(demand), list(keys))
     return salted.join(demanded.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
