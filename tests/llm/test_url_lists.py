@@ -64,7 +64,8 @@ def test_random_histories_are_judged_as_a_replay_judges_them(spark):
     pick = random.Random(1).choice
     hosts, paths = ["a.test", "www.a.test", "wa.test", "b.test"], ["", "/x", "/x/y", "/xy"]
     days = range(0, 400, 20)
-    changes = [(pick("pq"), pick(hosts) + pick(paths), pick(ACTIONS), pick(days)) for _ in range(90)]
+    entries = [pick(hosts) + pick(paths) for _ in range(90)]
+    changes = [(pick("pq"), entry, pick(ACTIONS), pick(days)) for entry in entries]
     captures = [(n, f"https://{pick(hosts)}{pick(paths)}?x=/y", pick(days)) for n in range(400)]
     with without_broadcasts(spark):
         assert_same_rows(

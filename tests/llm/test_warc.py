@@ -18,7 +18,8 @@ from wattlake.llm.seekable import CorruptArchiveError, SeekableReader, SeekableW
 
 
 def pages_frame(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return with_clashing_columns(pages)
 
 
 def digest(html: str) -> str:
@@ -48,9 +49,9 @@ def test_every_page_comes_back_and_equal_payloads_revisit_the_least_id(spark, tm
     assert_same_rows(
         records.select(*records.columns[:5], "html"),
         [
-            (n, len((html or "").encode()), digest(html or ""))
-            + (("revisit", originals[n], None) if n in originals else ("response", None, html or ""))
-            for n, _, html in pages
+            (n, len(html.encode()), digest(html))
+            + (("revisit", originals[n], None) if n in originals else ("response", None, html))
+            for n, html in ((page[0], page[2] or "") for page in pages)
         ],
     )
     by_id = {row.page_id: row for row in records.drop("html").collect()}

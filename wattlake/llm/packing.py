@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattlake.errors import ArgumentError
 from wattlake.llm.arrays import offsets_of
 from wattlake.llm.configurations import Plan, plan_sequences
-from wattlake.llm.numbering import number_rows
+from wattlake.operators.ordering import number_rows
 from wattlake.session import checkpointed, ship_library
 
 
@@ -67,8 +67,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
         return pa.StructArray.from_arrays(runs.place(ranks.to_numpy()), ["sequence_id", "offset"])
 
     ship_library(pieces.sparkSession)
-    ranked, _ = number_rows(rows, length, F.xxhash64("piece", F.lit(seed)))
-    return ranked.select("piece", place("row_number").alias("place")).select("piece.*", "place.*")
+    ranked = number_rows(rows, [length, F.xxhash64("piece", F.lit(seed))], "rank")
+    return ranked.select("piece", place("rank").alias("place")).select("piece.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

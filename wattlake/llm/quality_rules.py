@@ -74,8 +74,8 @@ def judge_quality(
     sizes = checkpointed(points.groupBy("scope").count().where(F.col("count") >= min_group))
     scoped = checkpointed(_with_scope(rows, sizes))
     in_use = checkpointed(scoped.where("NOT base_failed").select("scope").distinct())
-    points = checkpointed(join_table(points, in_use, ["scope"], "point_id", "left_semi", counts=sizes))
-    models = fit_mcd(points, list(FEATURE_FLOORS.values()), support)
+    needed = join_table(points, in_use, ["scope"], "point_id", "left_semi", counts=sizes)
+    models = fit_mcd(checkpointed(needed), list(FEATURE_FLOORS.values()), support)
 
     size = len(FEATURE_FLOORS)
     is_outlier = F.col("squared_distance") > chi_square_quantile(confidence, size)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattlake.errors import ArgumentError
 from wattlake.llm.arrays import GOLDEN, mix
-from wattlake.llm.numbering import number_rows
+from wattlake.operators.ordering import number_rows
 from wattlake.session import new_files, ship_library
 
 
@@ -71,8 +71,8 @@ def assign_shards(
     """
     if shards < 1:
         raise ArgumentError("there must be at least one shard")
-    numbered, count = number_rows(rows.drop("shard", "slot"), *order)
-    permutation = FeistelPermutation(count, seed)
+    numbered = number_rows(rows.drop("shard", "slot"), order, "row_number")
+    permutation = FeistelPermutation(numbered.count(), seed)
 
     @F.arrow_udf("bigint")
     def shuffled(numbers: pa.Array) -> pa.Array:
