@@ -40,25 +40,40 @@ def shingle_sets(texts: pa.StringArray, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
+def _draw(elements: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each element: the place that its shuffle swaps with ``rank``, and its value there."""
+    draws = mix(elements + np.uint64((rank + 1) * int(GOLDEN) % 2**64))
+    places = ((draws >> _HALF) * np.uint64(slots - rank)) >> _HALF
+    return rank + places.view(np.int64), (draws & _LOW_HALF) | np.uint64(rank << 32)
+
+
 def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
-    """One row per set. All elements take each step of their Fisher-Yates shuffles together."""
+    """One row per set. All elements take each step of their Fisher-Yates shuffles together.
+
+    Rank 0 fills every slot of a large set, so only the elements of small ones keep a shuffle.
+    """
     elements = np.concatenate(sets)
     owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     result = np.full((len(sets), slots), _UNSET)
-    shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots - 1)), len(elements))
-    starts = np.arange(len(elements)) * slots
-    for rank in range(slots):
-        elements = elements + GOLDEN
-        draws = mix(elements)
-        picks = ((draws >> _HALF) * np.uint64(slots - rank)) >> _HALF
-        picked = starts + rank + picks.view(np.int64)
-        values = (draws & _LOW_HALF) | np.uint64(rank << 32)
-        np.minimum.at(result.ravel(), owners * slots + shuffles[picked], values)
-        shuffles[picked] = shuffles[starts + rank]
-        goes_on = np.flatnonzero((result.max(axis=1) == _UNSET)[owners])
-        if not len(goes_on):
+
+    def offer(owners: np.ndarray, chosen: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Lower the chosen slots, and return the elements whose set still has an unset one."""
+        np.minimum.at(result.ravel(), owners * slots + chosen, values)
+        return np.flatnonzero((result.max(axis=1) == _UNSET)[owners])
+
+    places, values = _draw(elements, 0, slots)
+    going_on = offer(owners, places, values)
+    elements, owners = elements[going_on], owners[going_on]
+    shuffles = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots - 1)), len(going_on))
+    starts = np.arange(len(going_on)) * slots
+    shuffles[starts + places[going_on]] = 0
+    for rank in range(1, slots):
+        if not len(elements):
             break
-        elements, owners, starts = elements[goes_on], owners[goes_on], starts[goes_on]
+        places, values = _draw(elements, rank, slots)
+        going_on = offer(owners, shuffles[starts + places], values)
+        shuffles[starts + places] = shuffles[starts + rank]
+        elements, owners, starts = elements[going_on], owners[going_on], starts[going_on]
     return result
 
 
