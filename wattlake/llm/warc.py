@@ -196,7 +196,7 @@ def _cut_records(path: str, files: pyarrow.fs.FileSystem, entries: Iterable[dict
 def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """Each binary ``record`` of an archive, or those whose ``record_id`` is in ``wanted``.
 
-    Frames are dealt out to tasks one by one, and only those with a wanted record are read.
+    Each task takes a stretch of the index, and reads only the frames with a wanted record.
     """
     location = arrow_uri(spark, f"{folder}/bundles")
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
@@ -207,10 +207,10 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
         files, path = pyarrow.fs.FileSystem.from_uri(location)
         return _cut_records(path, files, (row for batch in batches for row in batch.to_pylist()))
 
+    place = "bundle", "frame", "offset"
     # Index rows are tiny beside their records, so Spark must not merge these tasks by their size.
-    entries = index.drop("record_id").repartition(shuffle_partitions(spark), "bundle", "frame")
-    ordered = entries.sortWithinPartitions("bundle", "frame", "offset")
-    return map_partitions(ordered, read, "record binary")
+    entries = index.drop("record_id").repartitionByRange(shuffle_partitions(spark), *place)
+    return map_partitions(entries.sortWithinPartitions(*place), read, "record binary")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
