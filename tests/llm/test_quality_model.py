@@ -6,6 +6,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from wattlake.llm import quality_model, queries
+from wattlake.llm.text_statistics import features
 
 
 def labels_frame(spark, rows):
@@ -35,12 +36,12 @@ def test_isotonic_rates_equal_the_max_min_formula():
 
 def test_a_noisy_rule_that_no_line_separates_is_learned_with_true_probabilities(spark):
     random = np.random.default_rng(0)
-    points = np.zeros((6_000, 9))
+    points = np.zeros((6_000, len(features())))
     points[:, :2] = random.normal(size=(6_000, 2))
     chances = np.where(points[:, 0] * points[:, 1] > 0, 0.9, 0.2)
     labels = enumerate(random.binomial(1, chances[:5_000]).tolist())
-    described = spark.createDataFrame(enumerate(points.tolist()), "doc_id long, point array<double>")
-    model = quality_model.fit_quality(described, labels_frame(spark, labels))
+    rows = spark.createDataFrame(enumerate(points.tolist()), "doc_id long, point array<double>")
+    model = quality_model.fit_quality(rows, labels_frame(spark, labels))
     assert np.median(np.abs(model.probability(points[5_000:]) - chances[5_000:])) < 0.05
 
 

@@ -17,7 +17,8 @@ CHARACTER_COUNTS = {
     "n_capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "n_stops": b".,!?;:",
 }
-COUNTS = ["n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", *CHARACTER_COUNTS]
+WORD_COUNTS = ["n_words", "word_chars", "n_repeat_words", "n_echoes"]
+COUNTS = [*WORD_COUNTS, "n_lines", "n_dup_lines", *CHARACTER_COUNTS]
 REPEAT_WINDOW = 3
 
 
@@ -69,10 +70,12 @@ def _line_counts(texts: pa.StringArray) -> Columns:
 def _count(texts: pa.StringArray) -> Columns:
     words, size = split_words(texts), len(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
+    is_echo = (np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)
     return {
         "n_words": np.bincount(words.owners, minlength=size),
         "word_chars": np.bincount(words.owners, lengths, size).astype(np.int64),
         "n_repeat_words": np.bincount(words.owners[_in_repeated_window(words)], minlength=size),
+        "n_echoes": np.bincount(words.owners[1:][is_echo], minlength=size),
         **_line_counts(texts),
         **_character_counts(texts),
     }
@@ -83,7 +86,8 @@ def text_statistics(documents: DataFrame, *carried: Column | str) -> DataFrame:
 
     Words are separated by spaces and the control characters 9 to 13, and ``word_chars`` counts
     their code points. ``n_repeat_words`` counts the words in 3-word windows that occur twice or
-    more. Only lines with a word count as lines, and ``n_dup_lines`` are equal to an earlier one.
+    more, and ``n_echoes`` those equal to the word before. Only lines with a word count as lines,
+    and ``n_dup_lines`` are equal to an earlier one.
     """
     schema = ", ".join(f"{name} bigint" for name in COUNTS)
     return map_texts(documents.select(*carried, text_or_empty()), _count, schema)
@@ -104,6 +108,7 @@ def features() -> dict[str, Column]:
         "word_length": F.log1p(rate("word_chars", "n_words")),
         "line_length": F.log1p(rate("n_words", "n_lines")),
         "repetition": F.sqrt(rate("n_repeat_words", "n_words")),
+        "echoes": F.sqrt(rate("n_echoes", "n_words")),
         "repeated_lines": F.sqrt(rate("n_dup_lines", "n_lines")),
         "symbols": F.sqrt(rate("n_symbols", "n_words")),
         "stops": F.sqrt(rate("n_stops", "n_words")),
