@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, without_broadcasts
 from wattlake.llm.queries import pack_documents
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -42,7 +42,8 @@ def test_a_filtering_stage_keeps_columns_and_has_an_answer_for_odd_rows(spark, f
     repeated, odd = good[::2], list(enumerate(ODD_TEXTS))
     expected = {"quality_rules": good + repeated, "near_dedup": good + odd}
     rows = documents(spark, good + repeated + odd)
-    kept = STAGES[name](spark, rows, folder)
+    with without_broadcasts(spark):
+        kept = STAGES[name](spark, rows, folder)
     assert kept.dtypes == rows.dtypes
     assert_same_rows(kept, documents(spark, expected.get(name, good + repeated + odd)))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.errors import ArgumentError
+from wattlake.llm.bloom import BloomFilter
 from wattlake.llm.documents import document_key, text_or_empty, without
 from wattlake.operators.skew import join_table
 from wattlake.operators.stages import evaluated_once
@@ -21,8 +22,6 @@ from wattlake.session import checkpointed, staged
 
 # All of ASCII but letters and digits. Any other character is part of a word.
 SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
-# The Bloom filter of the benchmark's shingles is broadcast, as at most this many 64-bit blocks.
-MAX_FILTER_BLOCKS = 1 << 22
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
@@ -60,42 +59,33 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return placed.withColumn("shingle", shingle)
 
 
-def _filter_bits() -> Column:
-    """The bits that ``shingle`` sets in its block of the Bloom filter."""
-    return F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {at} & 63))" for at in (40, 48, 56)))
-
-
 def _postings(documents: DataFrame, shingles: DataFrame) -> DataFrame:
     """Each place where a document may have a benchmark shingle, with the words in reach of it.
 
     Every input row also leaves one row marked ``is_first``, which carries its number of words.
     """
     summary = shingles.agg(F.count("*"), F.collect_set("size"), F.max(F.size("window"))).first()
-    blocks = min(4 * summary[0] + 1, MAX_FILTER_BLOCKS)
+    # Every word of the corpus asks the filter, so it must hardly ever be wrong.
+    known = BloomFilter(shingles, F.col("shingle"), summary[0], bits_per_key=256)
     sizes, reach = sorted(summary[1]) or [1], (summary[2] or 1) - 1
-    block = F.pmod("shingle", F.lit(blocks)).alias("block")
-    bloom = shingles.groupBy(block).agg(F.bit_or(_filter_bits()).alias("bits"))
 
     position, size = F.col("position"), F.col("size")
     context_start = F.greatest(position - reach, F.lit(0))
     is_first = (position == 0) & (size == sizes[0])
-    return (
+    places = (
         _with_words(documents.select(document_key(documents), "text"))
         .withColumn("size", F.explode(F.lit(sizes)))
         .withColumn("position", _places(F.size("words") - size))
         .withColumn("shingle", _shingle("words", position, size, sizes[-1]))
-        .withColumn("block", block)
-        .join(F.broadcast(bloom), "block", "left")
-        .where(is_first | (F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits()))
-        .select(
-            "document",
-            "shingle",
-            "position",
-            is_first.alias("is_first"),
-            F.size("words").cast("bigint").alias("n_words"),
-            context_start.alias("context_start"),
-            F.slice("words", context_start + 1, 2 * reach + 1).alias("context"),
-        )
+    )
+    return known.where(places, F.col("shingle"), lambda maybe: is_first | maybe).select(
+        "document",
+        "shingle",
+        "position",
+        is_first.alias("is_first"),
+        F.size("words").cast("bigint").alias("n_words"),
+        context_start.alias("context_start"),
+        F.slice("words", context_start + 1, 2 * reach + 1).alias("context"),
     )
 
 

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators.skew import broadcast_if_small
+from wattlake.llm.bloom import join_sparse
 from wattlake.session import checkpointed
 
 
@@ -29,6 +29,14 @@ def document_key(documents: DataFrame) -> Column:
     return F.struct(documents["doc_id"], fingerprint).alias("document")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, lengthened until none of the caller's columns has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def fold_of(doc_id: str, folds: int) -> Column:
     """A stable split of documents: the CRC-32 of the id as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string")) % folds
@@ -36,5 +44,6 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not in ``rejected.document``."""
-    keys = broadcast_if_small(checkpointed(rejected.select("document")))
-    return documents.join(keys, document_key(documents) == keys["document"], "left_anti")
+    keys = checkpointed(rejected.select("document"))
+    kept, spared = join_sparse(documents, document_key(documents), keys, "left_anti")
+    return kept.union(spared)

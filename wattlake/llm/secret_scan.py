@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.errors import ArgumentError
-from wattlake.llm.documents import ascii_lower, document_key
+from wattlake.llm.bloom import join_sparse
+from wattlake.llm.documents import ascii_lower, document_key, unused_name
 from wattlake.llm.trigram_queries import (
     ANY_TEXT,
     TrigramQuery,
     can_match_nothing,
     required_trigrams,
 )
-from wattlake.operators.skew import broadcast_if_small
 from wattlake.session import checkpointed
 
 # Texts are indexed in pieces of this many bytes, so that no array grows with a text.
@@ -133,6 +133,15 @@ def _matches(rule: Rule) -> Column:
     )
 
 
+def _verified(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per document and ``rule`` among its ``queries``, the ``matches`` if there are any."""
+    found = [
+        F.when(F.array_contains("queries", number) & F.col("text").rlike(r.pattern), _matches(r))
+        for number, r in enumerate(rules)
+    ]
+    return texts.select("document", F.posexplode(F.array(found)).alias("rule", "matches"))
+
+
 def _located(matches: DataFrame) -> DataFrame:
     """Turn each rule's gaps and matches into offsets. Only their lengths are shuffled."""
     parts = matches.select("document", "rule", F.posexplode("matches").alias("number", "part"))
@@ -169,15 +178,13 @@ def find_secrets(
     indexed = {number: rule.query for number, rule in enumerate(rules) if rule.query != ANY_TEXT}
     if index is None:
         index = trigram_index(documents, set().union(*(q.trigrams() for q in indexed.values())))
-    suspects = broadcast_if_small(checkpointed(candidates(index, indexed)))
-    texts = documents.select(document_key(documents), "text").join(suspects, "document", "left")
-
-    def verified(number: int, rule: Rule) -> Column:
-        is_candidate = F.array_contains("queries", number) if number in indexed else F.lit(True)
-        return F.when(is_candidate, F.when(F.col("text").rlike(rule.pattern), _matches(rule)))
-
-    by_rule = F.posexplode(F.array([verified(*numbered) for numbered in enumerate(rules)]))
-    spans = _located(texts.select("document", by_rule.alias("rule", "matches")))
+    texts = documents.select(document_key(documents), "text")
+    suspects = checkpointed(candidates(index, indexed).toDF("suspect", "queries"))
+    suspected, _ = join_sparse(texts, texts["document"], suspects, "inner")
+    matches = _verified(suspected, rules)
+    if unindexed := [number for number in range(len(rules)) if number not in indexed]:
+        matches = matches.union(_verified(texts.withColumn("queries", F.lit(unindexed)), rules))
+    spans = _located(matches)
     min_length = F.lit([rule.min_length for rule in rules])[F.col("rule")]
     kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
     return spans.where(F.col("end") - F.col("start") >= min_length).withColumn("kind", kind)
@@ -209,8 +216,10 @@ def redact_secrets(
 
     If the documents have ``length_column``, a changed text puts its new length there.
     """
-    cuts = broadcast_if_small(checkpointed(_kept_stretches(find_secrets(documents, rules))))
-    data = documents["text"].cast("binary")
+    key, found = unused_name(documents, "document"), unused_name(documents, "cuts")
+    stretches = _kept_stretches(find_secrets(documents, rules))
+    table = stretches.select("document", F.struct("stretches", "tail")).toDF(key, found)
+    cuts, data = F.col(found), F.col("text").cast("binary")
 
     def between(source: Column, start: Column, end: Column) -> Column:
         return source.substr((start + 1).cast("int"), (end - start).cast("int")).cast("string")
@@ -221,11 +230,11 @@ def redact_secrets(
 
     is_clean = cuts["tail"].isNull()
     # As a lambda's argument, the text is converted to bytes once and not once for each secret.
-    text = F.when(is_clean, documents["text"]).otherwise(F.transform(F.array(data), redacted)[0])
-    joined = documents.join(cuts, document_key(documents) == cuts["document"], "left")
+    text = F.when(is_clean, F.col("text")).otherwise(F.transform(F.array(data), redacted)[0])
+    joined, spared = join_sparse(documents, document_key(documents), checkpointed(table), "left")
     joined = joined.withColumn("text", text)
     if length_column in documents.columns:
         length = F.length("text").cast(documents.schema[length_column].dataType)
-        length = F.when(is_clean, documents[length_column]).otherwise(length)
+        length = F.when(is_clean, F.col(length_column)).otherwise(length)
         joined = joined.withColumn(length_column, length)
-    return joined.drop(*(cuts[name] for name in cuts.columns))
+    return joined.drop(key, found).union(spared)
