@@ -16,8 +16,10 @@ from wattlake.llm.tasks import Batches, Columns, map_partitions, slices
 
 # Ids travel as little-endian unsigned 32-bit numbers, end to end.
 ID_BYTES = 4
-# A worker forgets the words it knows at this count, which takes about 130 MB.
-REMEMBERED_WORDS = 1_000_000
+# A worker remembers this many words, in about 90 MB. The common ones come first.
+REMEMBERED_WORDS = 600_000
+# After this many unknown words it starts afresh, in case the corpus has moved on.
+_MISSES_PER_MEMORY = 10 * REMEMBERED_WORDS
 _LONGEST_REMEMBERED = 48
 _PIECE_SCHEMA = "piece int, start bigint, length bigint, ids binary"
 
@@ -38,6 +40,7 @@ class _Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._misses = 0
 
     def whole(self, text: bytes) -> bytes:
         return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
@@ -46,10 +49,11 @@ class _Encoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        self._misses += 1
+        if self._misses % _MISSES_PER_MEMORY == 0:
             self.clear()
         ids = self.whole(word)
-        if len(word) <= _LONGEST_REMEMBERED:
+        if len(word) <= _LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
