@@ -38,14 +38,14 @@ def _scopes() -> list[Column]:
 
 
 def _with_scope(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add the narrowest ``scope`` that is listed in ``sizes``, or null."""
-    chosen = []
-    for level, scope in enumerate(_scopes()):
+    """Add the narrowest ``scope`` that is listed in ``sizes``, or else that of the corpus."""
+    chosen, (*groups, corpus) = [], _scopes()
+    for level, scope in enumerate(groups):
         listed = sizes.select("scope", F.col("scope").alias(f"level_{level}"))
         rows = rows.withColumn("scope", scope)
         rows = join_table(rows, listed, ["scope"], "point_id", "left", counts=sizes)
         chosen.append(f"level_{level}")
-    return rows.withColumn("scope", F.coalesce(*chosen)).drop(*chosen)
+    return rows.withColumn("scope", F.coalesce(*chosen, corpus)).drop(*chosen)
 
 
 def judge_quality(
@@ -73,7 +73,8 @@ def judge_quality(
     )
     sizes = checkpointed(points.groupBy("scope").count().where(F.col("count") >= min_group))
     scoped = checkpointed(_with_scope(rows, sizes))
-    in_use = checkpointed(scoped.where("NOT base_failed").select("scope").distinct())
+    wanted = scoped.where("NOT base_failed").select("scope").distinct()
+    in_use = checkpointed(wanted.join(sizes.hint("merge"), "scope", "left_semi"))
     needed = join_table(points, in_use, ["scope"], "point_id", "left_semi", counts=sizes)
     models = fit_mcd(checkpointed(needed), list(FEATURE_FLOORS.values()), support)
 
