@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattlake.errors import ArgumentError
 from wattlake.llm.arrays import as_lists, offsets_of
+from wattlake.llm.bloom import join_sparse
 from wattlake.llm.documents import text_or_empty
 from wattlake.llm.set_links import confirmed, in_mixed_groups, join_components, with_component
 from wattlake.llm.superminhash import band_keys, band_width, shingle_sets, signatures
@@ -36,8 +37,8 @@ def _signed(texts: DataFrame, shingle_words: int, slots: int, width: int) -> Dat
 
 
 def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(checkpointed(members.select("doc_id").distinct()))
-    return rows.join(ids, "doc_id", "left_semi")
+    ids = checkpointed(members.select("doc_id").distinct().toDF("member"))
+    return join_sparse(rows, rows["doc_id"], ids, "left_semi").joined
 
 
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -105,11 +106,8 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     """
     verdicts = group_near_duplicates(documents, **settings).groupBy("doc_id", "kept").count()
     special = checkpointed(verdicts.where("NOT kept OR count > 1"))
-
-    def by_id(ids: DataFrame, how: str) -> DataFrame:
-        return documents.join(broadcast_if_small(ids), documents["doc_id"].eqNullSafe(ids[0]), how)
-
-    single, repeated = by_id(special, "left_anti"), special.where("kept")
-    if repeated.isEmpty():
-        return single
-    return single.union(by_id(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    single, spared = join_sparse(documents, documents["doc_id"], special, "left_anti")
+    if special.where("kept").isEmpty():
+        return single.union(spared)
+    repeated, _ = join_sparse(documents, documents["doc_id"], special.where("kept"), "left_semi")
+    return single.union(spared).union(repeated.dropDuplicates(["doc_id", "text"]))
