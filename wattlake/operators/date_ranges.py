@@ -71,5 +71,5 @@ def in_zone(selections: DataFrame, rows: DataFrame, *further_keys: str) -> DataF
 
 def in_any_zone(selections: DataFrame, rows: DataFrame) -> DataFrame:
     """Each selection beside the rows of all zones on its dates."""
-    day = F.struct("zone", "price_date")
+    day = F.struct(*rows.columns)
     return _within_dates(join_lookup(_with_month(rows), _by_month(selections), ["month"], day))
