@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from wattlake.functions.names import SERVICE_URL
 from wattlake.operators import batches as batch_rules
 from wattlake.operators import cleaning, payloads, runs
 from wattlake.selection import DateArg, Selection, ZonesArg
-from wattlake.session import cached, checkpointed
+from wattlake.session import cached, checkpointed, run_together
 from wattlake.sources.inputs import default_zones
 from wattlake.sources.lake import Lake
 from wattlake.sources.store import PriceStore
@@ -72,12 +73,16 @@ def _record_problems(store: PriceStore, inputs: DataFrame, problems: DataFrame)
 
 
 def _load_payloads(store: PriceStore, judged: DataFrame, *identity: str) -> LoadReport:
-    """Upsert judged payloads that have an ``input`` name and, if rejected, a ``message``."""
-    with cached(judged):
-        store.upsert_records(payloads.accepted_records(judged))
-        _record_problems(store, judged, payloads.left_out(judged, "input", "message"))
-        rows_written = payloads.kept_record_count().alias("rows_written")
-        return LoadReport.of(judged.select(*identity, "verdict", rows_written, "message"))
+    """Upsert judged payloads that have an ``input`` name and, if rejected, a ``message``.
+
+    They are checkpointed first, so prices, problems and report agree even if the input changes.
+    """
+    judged = checkpointed(judged)
+    problems = payloads.left_out(judged, "input", "message")
+    upsert = partial(store.upsert_records, payloads.accepted_records(judged))
+    run_together(store.spark, [upsert, partial(_record_problems, store, judged, problems)])
+    rows_written = payloads.kept_record_count().alias("rows_written")
+    return LoadReport.of(judged.select(*identity, "verdict", rows_written, "message"))
 
 
 def _check_zones(selection: Selection, known_zones: DataFrame) -> None:

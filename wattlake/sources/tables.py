@@ -208,8 +208,10 @@ class KeyedTable:
         added = written.groupBy("file", self._partition.alias("part"), "bytes").agg(
             F.min(key).alias("low"), F.max(key).alias("high")
         )
-        gone = F.explode(F.split(F.lit("\n".join(replaced)), "\n")).alias("file")
-        kept = self._listing(base).join(self.spark.sql("SELECT 1").select(gone), "file", "anti")
-        listing = kept.unionByName(self._with_part(added)).hint("rebalance")
+        kept = self._listing(base)
+        if replaced:
+            gone = F.explode(F.split(F.lit("\n".join(replaced)), "\n")).alias("file")
+            kept = kept.join(self.spark.sql("SELECT 1").select(gone), "file", "left_anti")
+        listing = kept.unionByName(self._with_part(added)).coalesce(1)
         new_files(listing).parquet(f"{self.path}/{subfolder}/files")
         self._folder.commit(base, subfolder)
