@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.stages import estimated_bytes
-from wattlake.session import broadcast_limit, checkpointed, shuffle_partitions, size_limit
+from wattlake.session import broadcast_limit, checkpointed, shuffle_partitions, size_limit, stored
 
 LISTED_HOT_KEYS = 1_000
 
@@ -110,7 +110,7 @@ def with_group_totals(
     A window would hand a whole group to one task. Here groups are aggregated before the shuffle.
     """
     groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), *aggregates)
-    totals = checkpointed(groups.where(having))
+    totals = stored(groups.where(having))
     return join_table(rows, totals, keys, spread_by, counts=totals)
 
 

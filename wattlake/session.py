@@ -11,6 +11,8 @@ from threading import Lock
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from wattlake.sources.paths import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # These only affect speed and housekeeping. Results are the same in any session.
@@ -102,6 +104,21 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for a result in no order that may be far smaller than its input.
+
+    A checkpoint keeps one partition per task that made it. Here they are packed by their size, as a
+    file scan packs small files, so that each further use does not start as many idle tasks.
+    """
+    spark, rows = frame.sparkSession, checkpointed(frame)
+    parts, cores = rows._jdf.queryExecution().logical().rdd(), spark.sparkContext.defaultParallelism
+    if parts.getNumPartitions() <= cores:
+        return rows
+    files, folder = hadoop_path(spark, parts.getCheckpointFile().get())
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.coalesce(max(cores, files.getContentSummary(folder).getLength() // split_bytes))
+
+
 def new_files(rows: DataFrame) -> DataFrameWriter:
     """A writer that never touches existing files."""
     return rows.write.mode("errorifexists")
