@@ -18,7 +18,7 @@ from wattlake.llm.bloom import BloomFilter
 from wattlake.llm.documents import document_key, text_or_empty, without
 from wattlake.operators.skew import join_table
 from wattlake.operators.stages import evaluated_once
-from wattlake.session import checkpointed, staged
+from wattlake.session import staged, stored
 
 # All of ASCII but letters and digits. Any other character is part of a word.
 SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -146,14 +146,14 @@ def find_overlaps(
     """
     if not 0 < containment <= 1:
         raise ArgumentError("containment must be above 0 and at most 1")
-    windows = checkpointed(_item_windows(benchmark, window_words))
-    shingles = checkpointed(_window_shingles(windows, shingle_words))
+    windows = stored(_item_windows(benchmark, window_words))
+    shingles = stored(_window_shingles(windows, shingle_words))
     postings = staged(_postings(documents, shingles))
-    frequencies = checkpointed(postings.groupBy("shingle").count())
-    prefixes = checkpointed(_prefixes(shingles, frequencies, containment))
+    frequencies = stored(postings.groupBy("shingle").count())
+    prefixes = stored(_prefixes(shingles, frequencies, containment))
     candidates = join_table(postings, prefixes, ["shingle"], "document", counts=frequencies)
     return Overlaps(
-        checkpointed(_verified(candidates)),
+        stored(_verified(candidates)),
         windows.select("window_id", "item_id"),
         postings.where("is_first").select("document", "n_words"),
     )

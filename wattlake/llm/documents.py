@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.bloom import join_sparse
-from wattlake.session import checkpointed
+from wattlake.session import stored
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -44,6 +44,6 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not in ``rejected.document``."""
-    keys = checkpointed(rejected.select("document"))
+    keys = stored(rejected.select("document"))
     kept, spared = join_sparse(documents, document_key(documents), keys, "left_anti")
     return kept.union(spared)

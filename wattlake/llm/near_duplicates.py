@@ -20,8 +20,8 @@ from wattlake.llm.set_links import confirmed, in_mixed_groups, join_components,
 from wattlake.llm.superminhash import band_keys, band_width, shingle_sets, signatures
 from wattlake.llm.tasks import Columns, map_texts
 from wattlake.llm.union_find import find_roots
-from wattlake.operators.skew import broadcast_if_small, with_group_totals
-from wattlake.session import checkpointed, staged
+from wattlake.operators.skew import join_table, with_group_totals
+from wattlake.session import staged, stored
 
 
 def _signed(texts: DataFrame, shingle_words: int, slots: int, width: int) -> DataFrame:
@@ -37,7 +37,7 @@ def _signed(texts: DataFrame, shingle_words: int, slots: int, width: int) -> Dat
 
 
 def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
-    ids = checkpointed(members.select("doc_id").distinct().toDF("member"))
+    ids = stored(members.select("doc_id").distinct().toDF("member"))
     return join_sparse(rows, rows["doc_id"], ids, "left_semi").joined
 
 
@@ -52,10 +52,21 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(variants, shingle, "shingles array<bigint>")
 
 
-def _beside_least(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share their key, each with the ``least`` id of those that do."""
-    least = F.min("doc_id").alias("least")
-    return with_group_totals(rows, [key], "doc_id", least, having=F.col("count") > 1)
+def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct set once, under its least id; and the edges from its other ids to that."""
+    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    totals = F.count("*").alias("count"), F.min("doc_id").alias("least")
+    sets = stored(linkable.groupBy("digest").agg(*totals, F.first("buckets").alias("buckets")))
+    repeated = sets.where("count > 1").drop("buckets")
+    copies = join_table(linkable, repeated, ["digest"], "doc_id", counts=repeated)
+    return sets.selectExpr("least AS doc_id", "buckets"), copies.select("doc_id", "least")
+
+
+def _shared_buckets(representatives: DataFrame) -> DataFrame:
+    """The members of each bucket that has several, beside the ``least`` of them."""
+    members = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
+    least, is_shared = F.min("doc_id").alias("least"), F.col("count") > 1
+    return with_group_totals(members, ["bucket"], "doc_id", least, having=is_shared).drop("count")
 
 
 def group_near_duplicates(
@@ -78,21 +89,15 @@ def group_near_duplicates(
     texts = documents.select("doc_id", text_or_empty())
     width = band_width(slots, percent / 100, miss_rate)
     signed = staged(_signed(texts, shingle_words, slots, width))
-    linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = _beside_least(linkable.select("doc_id", "digest"), "digest").where("doc_id != least")
-    copies = checkpointed(copies.select("doc_id", "digest", "least"))
-
-    distinct = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
-    representatives = checkpointed(distinct.select("doc_id", "buckets"))
-    buckets = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
-    sharing = checkpointed(_beside_least(buckets, "bucket").select("bucket", "doc_id", "least"))
+    representatives, copies = _collapse_copies(signed)
+    sharing = stored(_shared_buckets(representatives))
     sets = staged(_full_sets(_among(texts, sharing), shingle_words))
     followers = sharing.where("doc_id != least")
     links = confirmed(followers.select("doc_id", "least"), sets, percent)
-    roots = find_roots(links.union(copies.select("doc_id", "least")))
+    roots = find_roots(links.union(copies))
 
-    placed = checkpointed(with_component(followers.drop("least"), roots))
-    undecided = checkpointed(_among(sets, in_mixed_groups(placed, "bucket")))
+    placed = stored(with_component(followers.drop("least"), roots))
+    undecided = stored(_among(sets, in_mixed_groups(placed, "bucket")))
     if not undecided.isEmpty():
         roots = join_components(undecided, roots, percent)
     grouped = with_component(signed.select("doc_id", "n_shingles"), roots)
@@ -105,7 +110,7 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     Where rows repeat both that id, or a null one, and the text, one of them stays.
     """
     verdicts = group_near_duplicates(documents, **settings).groupBy("doc_id", "kept").count()
-    special = checkpointed(verdicts.where("NOT kept OR count > 1"))
+    special = stored(verdicts.where("NOT kept OR count > 1"))
     single, spared = join_sparse(documents, documents["doc_id"], special, "left_anti")
     if special.where("kept").isEmpty():
         return single.union(spared)

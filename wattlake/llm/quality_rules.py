@@ -7,7 +7,7 @@ from wattlake.llm.documents import document_key, without
 from wattlake.llm.robust_covariance import chi_square_quantile, fit_mcd, with_distances
 from wattlake.llm.text_statistics import COUNTS, features, text_statistics
 from wattlake.operators.skew import join_table
-from wattlake.session import checkpointed
+from wattlake.session import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -63,7 +63,7 @@ def judge_quality(
     groups = [F.col(name).cast("string") for name in ("lang", "source")]
     counted = text_statistics(documents, document_key(documents), *groups)
     point = F.array([features()[name] for name in FEATURE_FLOORS])
-    rows = checkpointed(
+    rows = stored(
         counted.withColumns(
             {"base_failed": _base_failed(), "point": point, "point_id": F.xxhash64("document")}
         )
@@ -71,12 +71,12 @@ def judge_quality(
     points = rows.where("NOT base_failed").select(
         F.explode(F.array(_scopes())).alias("scope"), "point_id", "point"
     )
-    sizes = checkpointed(points.groupBy("scope").count().where(F.col("count") >= min_group))
-    scoped = checkpointed(_with_scope(rows, sizes))
+    sizes = stored(points.groupBy("scope").count().where(F.col("count") >= min_group))
+    scoped = stored(_with_scope(rows, sizes))
     wanted = scoped.where("NOT base_failed").select("scope").distinct()
-    in_use = checkpointed(wanted.join(sizes.hint("merge"), "scope", "left_semi"))
+    in_use = stored(wanted.join(sizes.hint("merge"), "scope", "left_semi"))
     needed = join_table(points, in_use, ["scope"], "point_id", "left_semi", counts=sizes)
-    models = fit_mcd(checkpointed(needed), list(FEATURE_FLOORS.values()), support)
+    models = fit_mcd(stored(needed), list(FEATURE_FLOORS.values()), support)
 
     size = len(FEATURE_FLOORS)
     is_outlier = F.col("squared_distance") > chi_square_quantile(confidence, size)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattlake.llm.arrays import as_lists, as_matrix, offsets_of
 from wattlake.llm.tasks import Batches, Columns, map_partitions
 from wattlake.operators.skew import join_table
-from wattlake.session import checkpointed
+from wattlake.session import stored
 
 SHELLS_PER_DOUBLING = 16
 _STEP_SCHEMA = (
@@ -132,11 +132,11 @@ def fit_mcd(
     """
     size = len(floors)
     step = partial(_concentrate, floors=floors, support=support, tolerance=tolerance)
-    moving = checkpointed(_starting_models(points, floors))
+    moving = stored(_starting_models(points, floors))
     fitted = moving.limit(0)
     while not moving.isEmpty():
         shells = _shell_moments(with_distances(points, moving, size, "inner"), size)
         previous = moving.select("scope", "count", "log_det")
-        models = checkpointed(map_partitions(shells.join(previous, "scope"), step, _STEP_SCHEMA))
+        models = stored(map_partitions(shells.join(previous, "scope"), step, _STEP_SCHEMA))
         fitted, moving = fitted.union(models.where("settled")), models.where("NOT settled")
-    return checkpointed(fitted.drop("settled"))
+    return stored(fitted.drop("settled"))

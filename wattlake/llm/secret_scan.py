@@ -24,7 +24,7 @@ from wattlake.llm.trigram_queries import (
     can_match_nothing,
     required_trigrams,
 )
-from wattlake.session import checkpointed
+from wattlake.session import stored
 
 # Texts are indexed in pieces of this many bytes, so that no array grows with a text.
 _PIECE_BYTES = 8_192
@@ -179,7 +179,7 @@ def find_secrets(
     if index is None:
         index = trigram_index(documents, set().union(*(q.trigrams() for q in indexed.values())))
     texts = documents.select(document_key(documents), "text")
-    suspects = checkpointed(candidates(index, indexed).toDF("suspect", "queries"))
+    suspects = stored(candidates(index, indexed).toDF("suspect", "queries"))
     suspected, _ = join_sparse(texts, texts["document"], suspects, "inner")
     matches = _verified(suspected, rules)
     if unindexed := [number for number in range(len(rules)) if number not in indexed]:
@@ -231,7 +231,7 @@ def redact_secrets(
     is_clean = cuts["tail"].isNull()
     # As a lambda's argument, the text is converted to bytes once and not once for each secret.
     text = F.when(is_clean, F.col("text")).otherwise(F.transform(F.array(data), redacted)[0])
-    joined, spared = join_sparse(documents, document_key(documents), checkpointed(table), "left")
+    joined, spared = join_sparse(documents, document_key(documents), stored(table), "left")
     joined = joined.withColumn("text", text)
     if length_column in documents.columns:
         length = F.length("text").cast(documents.schema[length_column].dataType)

@@ -9,9 +9,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.llm.bloom import BloomFilter
 from wattlake.llm.union_find import find_roots
 from wattlake.operators.skew import broadcast_if_small, join_salted, join_table, with_group_totals
-from wattlake.session import checkpointed
+from wattlake.session import stored
 
 # With no more possible partners per posting, checking them costs less than another set of pivots.
 FEW_PARTNERS = 8
@@ -19,13 +20,16 @@ FEW_PARTNERS = 8
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs of ids, ``a`` and ``b``, whose full sets are similar enough."""
-    joined = distinct = checkpointed(pairs.toDF("a", "b").distinct())
+    joined = distinct = stored(pairs.toDF("a", "b").distinct())
+    count = distinct.count()
     for side, other in ("ab", "ba"):
-        lookup = sets.selectExpr(f"doc_id AS {side}", f"shingles AS set_{side}")
-        joined = join_table(joined, lookup, [side], other, counts=distinct.groupBy(side).count())
+        asked = BloomFilter(distinct, F.xxhash64(side), count)
+        needed = asked.where(sets, F.xxhash64("doc_id"), lambda maybe: maybe)
+        lookup = needed.selectExpr(f"doc_id AS {side}", f"shingles AS set_{side}")
+        joined = join_salted(joined, lookup, [side], other, counts=distinct.groupBy(side).count())
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
     both = F.size("set_a").cast("bigint") + F.size("set_b")
-    return joined.where((100 + percent) * shared >= percent * both).select("a", "b")
+    return stored(joined.where((100 + percent) * shared >= percent * both).select("a", "b"))
 
 
 def with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -66,9 +70,9 @@ def _prefix_postings(sets: DataFrame, roots: DataFrame, percent: int) -> DataFra
 def _open_postings(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """The postings whose token may still hold a partner for them in another component."""
     bounds = F.min("size").alias("least_size"), F.max("room").alias("most_room")
-    mixed = in_mixed_groups(checkpointed(with_component(postings, roots)), "token", *bounds)
+    mixed = in_mixed_groups(stored(with_component(postings, roots)), "token", *bounds)
     viable = mixed.where("least_size <= room AND size <= most_room")
-    return checkpointed(viable.select(*postings.columns, "component_id"))
+    return stored(viable.select(*postings.columns, "component_id"))
 
 
 def _partner() -> Column:
@@ -88,7 +92,7 @@ def _token_summaries(postings: DataFrame) -> DataFrame:
         F.sum("members").alias("members"),
         (F.sum("members") * (F.sum("members") - F.max("members"))).alias("count"),
     )
-    return checkpointed(summaries.where("count > 0"))
+    return stored(summaries.where("count > 0"))
 
 
 def join_components(
@@ -110,7 +114,7 @@ def join_components(
         paired = join_table(postings, tokens, ["token"], "doc_id", counts=tokens)
         if is_last := not few_partners * members < pairs <= earlier_pairs / 2:
             outsiders = paired.where("component_id != largest")
-            partners = checkpointed(outsiders.select("token", _partner().alias("partner")))
+            partners = stored(outsiders.select("token", _partner().alias("partner")))
             paired = join_salted(postings, partners, ["token"], "doc_id", counts=tokens)
         possible = paired.where(
             "component_id != partner.component_id AND size <= partner.room AND partner.size <= room"

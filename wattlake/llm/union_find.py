@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.tasks import Batches, Columns, map_partitions
 from wattlake.operators.skew import join_table
-from wattlake.session import checkpointed
+from wattlake.session import stored
 
 # A task hands on its forest and starts a new one at this size, which bounds its memory.
 FOREST_NODES = 500_000
@@ -48,7 +48,7 @@ def _contracted(edges: DataFrame, forest_nodes: int) -> DataFrame:
                 previous = node
         yield forest.stars()
 
-    return checkpointed(map_partitions(edges, contract, edges.schema))
+    return stored(map_partitions(edges, contract, edges.schema))
 
 
 def find_roots(edges: DataFrame, forest_nodes: int = FOREST_NODES) -> DataFrame:
@@ -60,7 +60,7 @@ def find_roots(edges: DataFrame, forest_nodes: int = FOREST_NODES) -> DataFrame:
     stars = _contracted(edges.toDF("node", "root"), forest_nodes)
     while True:
         least, is_forked = F.min("root").alias("root"), F.min("root") != F.max("root")
-        parents = checkpointed(stars.groupBy("node").agg(least, is_forked.alias("forked")))
+        parents = stored(stars.groupBy("node").agg(least, is_forked.alias("forked")))
         above = parents.selectExpr("node AS root", "root AS above")
         jumps = join_table(stars, above, ["root"], "node", "left")
         if not (parents.where("forked").count() or jumps.where("above IS NOT NULL").count()):

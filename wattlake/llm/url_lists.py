@@ -13,7 +13,7 @@ from wattlake.functions.times import utc_month
 from wattlake.llm.documents import ascii_lower
 from wattlake.operators.skew import broadcast_if_small, join_table
 from wattlake.operators.stages import evaluated_once
-from wattlake.session import checkpointed
+from wattlake.session import stored
 
 # What a change can do. Of changes to one entry at one instant, the last in this order holds.
 ACTIONS = ("remove", "allow", "block")
@@ -89,12 +89,12 @@ def _probes(captures: DataFrame, host_depth: int, path_depth: int) -> DataFrame:
 
 def _active_entries(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join. An interval is copied only to the months in which its entry is asked for."""
-    demand = checkpointed(probes.groupBy("entry", "month").count())
+    demand = stored(probes.groupBy("entry", "month").count())
     last_month = F.coalesce(utc_month("valid_to"), "month")
     in_month = join_table(intervals, demand.drop("count"), ["entry"], "valid_from").where(
         F.col("month").between(utc_month("valid_from"), last_month)
     )
-    lookup = checkpointed(in_month)
+    lookup = stored(in_month)
     joined = join_table(probes, lookup, ["entry", "month"], "capture", counts=demand)
     fetched = F.col("capture.fetched_at")
     has_not_ended = F.col("valid_to").isNull() | (fetched < F.col("valid_to"))
@@ -112,7 +112,7 @@ def judge_captures(
     capture that no entry covers, or that has no host or no time, is not blocked. Null and repeated
     ids do no harm.
     """
-    intervals = checkpointed(validity_intervals(changes))
+    intervals = stored(validity_intervals(changes))
     host_depth, path_depth = intervals.agg(F.max("host_depth"), F.max("path_depth")).first()
     rows = captures.drop("blocked", *VERDICT_COLUMNS)
     fetched_at = rows["fetched_at"].cast("timestamp").alias("fetched_at")
@@ -120,7 +120,7 @@ def judge_captures(
     probes = _probes(rows.select(capture), host_depth or 1, path_depth or 0)
     precedence = F.struct("host_depth", "path_depth", F.col("action") == "block", *VERDICT_COLUMNS)
     active = _active_entries(probes, intervals).groupBy("capture")
-    verdicts = broadcast_if_small(checkpointed(active.agg(F.max(precedence).alias("by"))))
+    verdicts = broadcast_if_small(stored(active.agg(F.max(precedence).alias("by"))))
     return rows.join(verdicts, capture == verdicts["capture"], "left").select(
         rows["*"],
         verdicts["by"]["action"].eqNullSafe("block").alias("blocked"),
