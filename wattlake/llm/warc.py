@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import offsets_of
+from wattlake.llm.bloom import join_sparse
 from wattlake.llm.documents import text_or_empty
 from wattlake.llm.seekable import SeekableReader, SeekableWriter
 from wattlake.llm.tasks import Batches, Columns, map_partitions, slices
-from wattlake.operators.skew import broadcast_if_small, with_group_totals
+from wattlake.operators.skew import with_group_totals
 from wattlake.operators.stages import evaluated_once
 from wattlake.session import checkpointed, new_files, shuffle_partitions
 from wattlake.sources.paths import arrow_uri
@@ -73,7 +74,7 @@ def _captures(pages: DataFrame, fetched_at: str | None) -> DataFrame:
 
 
 def _revisits(captures: DataFrame) -> DataFrame:
-    """Each ``capture`` whose payload came earlier, with that ``original``. No payload moves."""
+    """Each capture that is a ``revisit``, with its ``original``. No payload is shuffled."""
     identity = F.struct(
         F.col("page_id").isNull().alias("anonymous"), "page_id", "capture", "uri", "date"
     )
@@ -85,7 +86,7 @@ def _revisits(captures: DataFrame) -> DataFrame:
         having=F.col("count") > 1,
     )
     later = copies.where(F.col("capture") != F.col("original.capture"))
-    return checkpointed(later.select("capture", "original").distinct())
+    return checkpointed(later.selectExpr("capture AS revisit", "original").distinct())
 
 
 def to_records(pages: DataFrame, fetched_at: str | None = None) -> DataFrame:
@@ -97,7 +98,8 @@ def to_records(pages: DataFrame, fetched_at: str | None = None) -> DataFrame:
     A row that is repeated gives the same record again. Other columns are ignored.
     """
     captures = _captures(pages, fetched_at)
-    marked = captures.join(broadcast_if_small(_revisits(captures)), "capture", "left")
+    joined, spared = join_sparse(captures, F.col("capture"), _revisits(captures), "left")
+    marked = joined.unionByName(spared, allowMissingColumns=True)
     is_revisit = F.col("original").isNotNull()
     http_fields = {
         "Content-Type": F.lit("text/html; charset=utf-8"),
