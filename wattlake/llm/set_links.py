@@ -90,7 +90,7 @@ def _token_summaries(postings: DataFrame) -> DataFrame:
         F.max(F.struct("members", "component_id"))["component_id"].alias("largest"),
         F.max("partner").alias("partner"),
         F.sum("members").alias("members"),
-        (F.sum("members") * (F.sum("members") - F.max("members"))).alias("count"),
+        (F.sum("members").cast("double") * (F.sum("members") - F.max("members"))).alias("count"),
     )
     return stored(summaries.where("count > 0"))
 
