@@ -143,6 +143,8 @@ def find_overlaps(
     ``window_words`` is None. A stretch of the same length contains it if at least the share
     ``containment`` of its shingles stand in the same places; at 1, the words are equal. Null and
     empty texts have no words and so no windows. Columns beyond the ids and ``text`` are ignored.
+    Texts of any length are searched whole, null and repeated ids are told apart by their texts, and
+    if either table is empty nothing matches.
     """
     if not 0 < containment <= 1:
         raise ArgumentError("containment must be above 0 and at most 1")

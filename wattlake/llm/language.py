@@ -256,7 +256,9 @@ def identify_languages(documents: DataFrame, is_training: Column) -> DataFrame:
     """Learn from the documents that meet ``is_training``, then classify every row.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` and ``rejected``, once per input row, also for null
-    and repeated ids. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored.
+    and repeated ids. Columns other than ``doc_id``, ``text`` and ``lang`` are ignored. Texts of
+    any length count whole; null, empty and letterless ones are ``UNDETERMINED``. A null language
+    teaches nothing, ties go to the language that sorts first, and an empty table gives no rows.
     """
     known = F.when(is_training, F.col("lang").cast("string")).alias("lang")
     rows = documents.select("doc_id", "text", known)

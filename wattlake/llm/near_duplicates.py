@@ -82,7 +82,8 @@ def group_near_duplicates(
     component is named after its least id, which is the one kept. Bands are as wide as they can be
     while a pair right at the threshold shares none with probability ``miss_rate`` at most; no link
     is ever false. Texts without words, null ones too, and rows with a null id link to nothing and
-    are kept. Rows that share an id are one node. Further columns are ignored.
+    are kept. Rows that share an id are one node. Further columns are ignored, long texts count
+    whole, and an empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ArgumentError("the similarity must be a percentage above 0")

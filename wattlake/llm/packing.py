@@ -53,7 +53,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
     Columns of those names are replaced. Pieces of one length are dealt in the order of a hash of
     all their columns, so neighbours in the input do not become neighbours in training, and the
-    result does not depend on partitioning. Repeated rows each get a place.
+    result does not depend on partitioning. Repeated rows each get a place, no pieces make no
+    sequences, and a length that is null or does not fit is refused.
     """
     rows = checkpointed(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
     length = F.col("piece.length")

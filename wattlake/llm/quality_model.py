@@ -72,7 +72,11 @@ def isotonic(positives: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def describe(documents: DataFrame) -> DataFrame:
-    """A stored table of ``doc_id`` and ``point``, the features of each text. Null text is empty."""
+    """A stored table of ``doc_id`` and ``point``, the features of each whole text.
+
+    A null text is empty, every row is described whatever its id, further columns are ignored, and
+    an empty table gives no rows.
+    """
     point = F.array(*features().values()).alias("point")
     return staged(text_statistics(documents, "doc_id").select("doc_id", point))
 

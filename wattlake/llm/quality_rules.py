@@ -58,7 +58,8 @@ def judge_quality(
     and source, lies beyond the chi-square quantile ``confidence``. A group of under ``min_group``
     such texts is judged by its whole language, or else by the corpus; if even that is too small,
     the distance is null and the text is kept. Null is a language or source like any other. Repeated
-    rows count and are judged each time, and further columns are ignored.
+    rows count and are judged each time, and further columns are ignored. Long texts are counted
+    whole, and an empty table gives no verdicts.
     """
     groups = [F.col(name).cast("string") for name in ("lang", "source")]
     counted = text_statistics(documents, document_key(documents), *groups)

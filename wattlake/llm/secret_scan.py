@@ -173,7 +173,8 @@ def find_secrets(
 
     Offsets count code points, end excluded; ``byte_start`` and ``byte_end`` count UTF-8 bytes.
     ``index`` may be a stored ``trigram_index`` of these documents. Null and empty texts have no
-    secrets, repeated rows have theirs listed once, and further columns are ignored.
+    secrets, repeated rows have theirs listed once, and further columns are ignored. Texts of any
+    length are scanned whole, a null id is an id like any other, and an empty table gives no rows.
     """
     indexed = {number: rule.query for number, rule in enumerate(rules) if rule.query != ANY_TEXT}
     if index is None:

@@ -68,6 +68,7 @@ def assign_shards(
     Shards differ by at most one row, and slots run from 0 without gaps. Rows are numbered in
     ``order``, nulls first, so the result does not depend on how the input is partitioned. Rows
     that tie in it, repeated ones included, each get a place of their own among those of the tie.
+    All other columns pass through untouched, whatever they hold, and an empty table stays empty.
     """
     if shards < 1:
         raise ArgumentError("there must be at least one shard")

@@ -109,8 +109,8 @@ def judge_captures(
     ``captures`` has an id, ``url`` and ``fetched_at``; its other columns stay unless a result
     replaces them. An entry covers its subdomains and all below its path. Of the active entries the
     longest host wins, then the longest path, then block over allow, then the last list by name. A
-    capture that no entry covers, or that has no host or no time, is not blocked. Null and repeated
-    ids do no harm.
+    capture that no entry covers, or that has no host or no time, is not blocked. Rows with null or
+    repeated ids are each judged on their own. No captures give no rows, and no changes no blocks.
     """
     intervals = stored(validity_intervals(changes))
     host_depth, path_depth = intervals.agg(F.max("host_depth"), F.max("path_depth")).first()

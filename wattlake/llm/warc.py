@@ -95,7 +95,8 @@ def to_records(pages: DataFrame, fetched_at: str | None = None) -> DataFrame:
     Of pages with equal payloads, the one with the smallest id is a response and the others are
     revisits of it; null ids come last. Null html is an empty payload, a null or empty url is
     ``UNKNOWN_URI``, and without a time in the column ``fetched_at`` the date is ``UNKNOWN_DATE``.
-    A row that is repeated gives the same record again. Other columns are ignored.
+    A row that is repeated gives the same record again. Other columns are ignored, a page of any
+    length is one record, and no pages give no records, which make a valid empty archive.
     """
     captures = _captures(pages, fetched_at)
     joined, spared = join_sparse(captures, F.col("capture"), _revisits(captures), "left")
