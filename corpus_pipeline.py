@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, clean and pack.
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All but
-the last return rows with the columns that they were given, further ones included. A null or repeated
-id is by itself no reason to drop a row, long texts count whole, and no rows give no rows.
+the last return rows with the columns that they were given, further ones included. A null or
+repeated id is by itself no reason to drop a row, long texts count whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
