@@ -73,7 +73,7 @@ def test_lengths_without_small_fillers_come_close_to_the_volume_bound():
     ("name", "by_word"), [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)]
 )
 def test_the_sequences_hold_exactly_the_ids_of_the_documents(spark, name, by_word):
-    marks = ["it's", " 'S", "́", "ΟΔΟΣ ", " ", "<|endoftext|>", "!", "42", "\n", "\x1c"]
+    marks = ["it's", " 'S", "́", "ΟΔΟΣ ", " ", "<|endoftext|>", "~", "42", "\n", "\x1c"]
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(0, 30_000), "x" * 5_000]
     texts += ["".join(words(n, n, marks)) for n in range(30)]
     rows, path = [*enumerate(texts), (None, "twice"), (None, "twice")], tokens.tokenizer_file(name)

@@ -29,6 +29,8 @@ def map_partitions(
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # Workers are reused, and Arrow would keep its freed memory while they sit idle.
+        pa.default_memory_pool().release_unused()
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(run, fields)

@@ -2,8 +2,10 @@
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import batched, compress, islice
+from operator import not_
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,11 +18,13 @@ from wattlake.llm.tasks import Batches, Columns, map_partitions, slices
 
 # Ids travel as little-endian unsigned 32-bit numbers, end to end.
 ID_BYTES = 4
-# A worker remembers this many words, in about 90 MB. The common ones come first.
-REMEMBERED_WORDS = 600_000
+# A worker remembers this many words, in about 40 MB. The common ones come first.
+REMEMBERED_WORDS = 300_000
 # After this many unknown words it starts afresh, in case the corpus has moved on.
-_MISSES_PER_MEMORY = 10 * REMEMBERED_WORDS
+_MISSES_PER_MEMORY = 20 * REMEMBERED_WORDS
 _LONGEST_REMEMBERED = 48
+# Unknown words are encoded this many at a time, with a rare word between them.
+_WORDS_PER_CALL, _DIVIDER = 64, b" ~ "
 _PIECE_SCHEMA = "piece int, start bigint, length bigint, ids binary"
 
 
@@ -33,29 +37,41 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Encoder(dict):
-    """Encodes texts whole, or as a mapping from words that remembers what it has looked up."""
+class _Encoder:
+    """Encodes texts whole, or word by word with a memory of the words that it has met."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._misses = 0
+        self._known: dict[bytes, bytes] = {}
+        self._misses, self._divider_ids = 0, self.whole(_DIVIDER)
 
     def whole(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return _packed(encoded.ids)
 
     def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        self._misses += 1
-        if self._misses % _MISSES_PER_MEMORY == 0:
-            self.clear()
-        ids = self.whole(word)
-        if len(word) <= _LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+        words = text.split()
+        found = list(map(self._known.get, words))
+        unknown = dict.fromkeys(compress(words, map(not_, found)))
+        for some in batched(list(unknown), _WORDS_PER_CALL):
+            unknown.update(zip(some, self._each(some)))
+        self._remember(unknown)
+        return b"".join(map(unknown.get, words, found))
+
+    def _each(self, words: Sequence[bytes]) -> list[bytes]:
+        """The ids of each word from one call, unless the divider's ids turn up among them."""
+        parts = self.whole(_DIVIDER.join(words)).split(self._divider_ids)
+        is_clean = len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts)
+        return parts if is_clean else list(map(self.whole, words))
+
+    def _remember(self, words: dict[bytes, bytes]) -> None:
+        self._misses += len(words)
+        if self._misses > _MISSES_PER_MEMORY:
+            self._known, self._misses = {}, 0
+        short = (entry for entry in words.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
+        self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
 
 
 @lru_cache(maxsize=1)
