@@ -7,14 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, frame, raw
+from tests.building import at, frame, prices_frame, raw, series
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 from tests.sessions import AS_AT_SCALE, configured
 from wattlake.operators import ordering, skew
 from wattlake.operators.blocks import in_blocks
+from wattlake.operators.cleaning import rejected_records
 from wattlake.operators.components import component_roots
+from wattlake.operators.distribution import box_summary
 from wattlake.operators.feed import revision_history
 from wattlake.operators.quantiles import exact_quantiles
+from wattlake.operators.requests import answer_queries
 
 
 @pytest.fixture(autouse=True)
@@ -138,6 +141,56 @@ def test_exact_quantiles_equal_numpy_on_odd_distributions(spark):
     assert_same_rows(exact_quantiles(values, ["key"], "v", wanted, "n"), expected, tolerance=1e-15)
 
 
+def test_a_crowded_key_is_put_in_order_by_several_tasks(skewed):
+    counts = skewed.groupBy("key").count()
+    ranked = ordering.with_weight_before(skewed, ["key"], ["id"], F.lit(1), counts)
+    places = rows_of(ranked.withColumn("task", F.spark_partition_id()), "id", "before", "task")
+    crowded = [row for row in places if row[0] < 600]
+    assert sorted(row[:2] for row in crowded) == [(n, n) for n in range(600)]
+    assert len({task for _, _, task in crowded}) > 1
+
+
+def test_boxes_equal_numpy_where_fences_cut_through_bands(spark):
+    rng = np.random.default_rng(5)
+    groups = {
+        "one": [4.0],
+        "flat": [0.5] * 20 + [0.5 + 1e-10, 0.501, 0.499],
+        "on the fences": [-2.001, -2, 1, 1, 2, 3, 3, 6, 6.001],
+        "one band": 1 + rng.standard_t(3, 500) * 1e-5,
+        "few bands": 100 + rng.standard_t(3, 500) * 2,
+        "ties": np.round(rng.standard_t(2, 501), 1),
+        "wide": rng.standard_cauchy(2_000) - 3,
+    }
+    expected = []
+    for zone, values in groups.items():
+        q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75])
+        reach = 1.5 * (q3 - q1) + 1e-9
+        inside = [float(value) for value in values if q1 - reach <= value <= q3 + reach]
+        expected.append((zone, q1, median, q3, min(inside), max(inside), len(values) - len(inside)))
+    stored = [series(zone, [*map(float, values), None]) for zone, values in groups.items()]
+    prices = prices_frame(spark, *stored, series("unknown", [1.0]), series("unpriced", [None]))
+    zones = frame(spark, "bidding_zones", [(zone, "label") for zone in [*groups, "unpriced"]])
+    assert_same_rows(box_summary(prices, zones).drop("zone_label"), expected)
+
+
+def test_a_payload_may_repeat_one_hour_any_number_of_times(spark):
+    rows = [raw(1, 0, 0, None), *(raw(1, seq, 0, 1.0) for seq in range(1, 300)), raw(2, 7, 0, 1.0)]
+    rejected = rejected_records(frame(spark, "raw_prices", rows * 2))
+    assert "Window" not in physical_plan(rejected)
+    expected = [(1, 0, "no_price"), *((1, seq, "duplicate") for seq in range(2, 300))]
+    assert_same_rows(rejected.select("payload_id", "seq", "reason"), expected)
+
+
+def test_a_query_pages_through_a_crowded_day(spark):
+    prices = prices_frame(spark, series("NO1", {n / 16: float(n) for n in range(500)}))
+    log = [(limit, at(0), "query", "NO1", "2025-01-01", "2025-01-02", limit) for limit in (70, 450)]
+    answers = answer_queries(frame(spark, "price_requests", log), prices)
+    assert_same_rows(
+        answers.select("request_id", "row_no", "nok_per_kwh", "total_rows"),
+        [(limit, n + 1, float(n), 500) for limit in (70, 450) for n in range(limit)],
+    )
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(4).sample(range(120), 120)
     chains = [(0, nodes[:90]), (0, nodes[90:]), (1, nodes[85:95])]

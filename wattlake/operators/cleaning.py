@@ -10,9 +10,10 @@ from wattlake.errors import require_columns
 from wattlake.functions.numbers import bit_for, nan_to_null, word_for
 from wattlake.functions.times import epoch_hour, parse_instant, phase
 from wattlake.operators.ordering import keep_greatest
-from wattlake.operators.skew import join_lookup
+from wattlake.operators.skew import join_lookup, with_group_totals
 from wattlake.operators.stages import evaluated_once
 from wattlake.schemas import NUMBER_COLUMNS, PRICE_KEY
+from wattlake.session import stored
 
 TIME_COLUMNS = ["time_start", "time_end"]
 
@@ -123,7 +124,8 @@ def _payloads_with_repeats(raw: DataFrame) -> DataFrame:
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The distinct raw records that cleaning drops, unchanged, each with its ``reason``.
 
-    Only faulty records and the payloads that repeat an hour are shuffled.
+    Only faulty records and the payloads that repeat an hour are shuffled. An hour's first record is
+    found by an aggregate, so a payload may repeat it any number of times.
     """
     records = typed_records(raw.withColumn("sent", F.struct(*raw.columns)))
     bad_start, bad_end = (
@@ -136,14 +138,14 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     )
     # Identical rows differ only in where they were read, so that must spread them.
     position = F.struct("seq", F.spark_partition_id())
-    suspects = (
+    suspects = stored(
         join_lookup(records, _payloads_with_repeats(raw), ["payload_id"], position, "left")
         .where(F.col("has_repeats") | ~is_valid())
         .select("sent", "payload_id", *PRICE_KEY, "seq", fault.alias("fault"))
         .distinct()
     )
-    # A faulty record competes with nothing, so its own position keeps it out of every group.
-    apart = F.when(F.col("fault").isNotNull(), F.col("seq"))
-    place = F.row_number().over(Window.partitionBy("payload_id", *PRICE_KEY, apart).orderBy("seq"))
-    reason = F.coalesce("fault", F.when(place > 1, "duplicate")).alias("reason")
-    return suspects.select("sent.*", reason).where(F.col("reason").isNotNull())
+    valid, hour = suspects.where("fault IS NULL"), ["payload_id", *PRICE_KEY]
+    first_seq = F.min("seq").alias("first_seq")
+    rivals = with_group_totals(valid, hour, "seq", first_seq, having=F.col("count") > 1)
+    faulty = suspects.where("fault IS NOT NULL").select("sent.*", F.col("fault").alias("reason"))
+    return faulty.union(rivals.where("seq > first_seq").select("sent.*", F.lit("duplicate")))

@@ -9,10 +9,18 @@ from wattlake.functions.numbers import NOISE, sample_std
 from wattlake.functions.times import utc_month
 from wattlake.operators.anomalies import SIGMAS
 from wattlake.operators.grid import priced_hours
-from wattlake.operators.quantiles import approximate_quantiles, band_of, exact_quantiles
-from wattlake.operators.skew import join_lookup
+from wattlake.operators.quantiles import (
+    approximate_quantiles,
+    exact_quantiles,
+    holds_quantile,
+    interpolate,
+    ranked_bands,
+    ranked_values,
+)
+from wattlake.operators.skew import join_lookup, join_table
 from wattlake.session import checkpointed
 
+QUARTILES = {"q1": 0.25, "median_nok": 0.5, "q3": 0.75}
 # Tukey's fences lie this many interquartile ranges outside the box.
 FENCE_RANGES = 1.5
 MAX_CLIPS = 10
@@ -26,15 +34,8 @@ def describe(prices: DataFrame) -> DataFrame:
     The moments are merged from those of the bands that locate the quartiles, which saves a scan.
     """
     price, count = F.col("nok_per_kwh"), F.col("count")
-    bands = checkpointed(
-        prices.groupBy("zone", band_of(price).alias("band")).agg(
-            F.count(price).alias("count"),
-            F.sum(price).alias("total"),
-            F.var_pop(price).alias("variance"),
-            F.min(price).alias("low"),
-            F.max(price).alias("high"),
-        )
-    )
+    sums = F.sum(price).alias("total"), F.var_pop(price).alias("variance")
+    bands = checkpointed(ranked_bands(prices, ["zone"], "nok_per_kwh", *sums))
     zone = Window.partitionBy("zone")
     zone_mean = F.try_divide(F.sum("total").over(zone), F.sum(count).over(zone))
     squares = count * (F.col("variance") + (F.try_divide("total", count) - zone_mean) ** 2)
@@ -52,8 +53,7 @@ def describe(prices: DataFrame) -> DataFrame:
         )
     )
     wanted = {"p25": 0.25, "median_nok": 0.5, "p75": 0.75}
-    filled = bands.where(count > 0)
-    quartiles = exact_quantiles(prices, ["zone"], "nok_per_kwh", wanted, bands=filled)
+    quartiles = exact_quantiles(prices, ["zone"], "nok_per_kwh", wanted, bands=bands)
     return moments.join(quartiles, "zone", "left").select(
         "zone", "price_count", "mean_nok", "std_nok", "min_nok", *wanted, "max_nok"
     )
@@ -67,37 +67,66 @@ def monthly_quantiles(
     return approximate_quantiles(months, ["month_start"], "nok_per_kwh", percents, "price_count")
 
 
-def _against_fences(prices: DataFrame, zones: DataFrame) -> DataFrame:
-    """The known zones' prices with their quartiles and, for an outlier, its ``side``."""
-    wanted = {"q1": 0.25, "median_nok": 0.5, "q3": 0.75}
-    boxes = exact_quantiles(prices, ["zone"], "nok_per_kwh", wanted)
-    known_boxes = boxes.join(zones.select("zone"), "zone")
-    price, reach = F.col("nok_per_kwh"), FENCE_RANGES * (F.col("q3") - F.col("q1"))
-    below, above = F.col("q1") - reach - price, price - (F.col("q3") + reach)
-    side = F.when(below > NOISE, "low").when(above > NOISE, "high")
-    boxed = join_lookup(prices.where(price.isNotNull()), known_boxes, ["zone"], "time_start")
-    return boxed.withColumn("side", side)
+def _side(price: str, q1: str = "q1", q3: str = "q3") -> Column:
+    """For a price beyond the fences of these quartiles, ``low`` or ``high``."""
+    reach = FENCE_RANGES * (F.col(q3) - F.col(q1))
+    below, above = F.col(q1) - reach - F.col(price), F.col(price) - (F.col(q3) + reach)
+    return F.when(below > NOISE, "low").when(above > NOISE, "high")
+
+
+def _with_need_for_detail(bands: DataFrame) -> DataFrame:
+    """Add ``needs_detail``: whether a band holds a quartile, or a fence may run through it.
+
+    The quartiles' own bands give the widest and the narrowest box that is possible.
+    """
+    zone = Window.partitionBy("zone")
+    bounds = {
+        f"{name}_{end}": extreme(F.when(holds_quantile([QUARTILES[name]]), F.col(end))).over(zone)
+        for name in ("q1", "q3")
+        for end, extreme in (("low", F.min), ("high", F.max))
+    }
+    boxes = ("q1_low", "q3_high"), ("q1_high", "q3_low")
+    sides = F.array_distinct(F.array([_side(end, *b) for end in ("low", "high") for b in boxes]))
+    needs_detail = holds_quantile(QUARTILES.values()) | (F.size(sides) > 1)
+    return bands.withColumns(bounds).withColumn("needs_detail", needs_detail).drop(*bounds)
 
 
 def box_summary(prices: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per known zone with a price: quartiles, whiskers and the number of outliers."""
-    inside = F.when(F.col("side").isNull(), F.col("nok_per_kwh"))
-    boxes = (
-        _against_fences(prices, zones)
-        .groupBy("zone", "q1", "median_nok", "q3")
+    """Per known zone with a price: quartiles, whiskers and the number of outliers.
+
+    Prices are scanned twice: to count them in bands, and to resolve the bands at the quartiles and
+    fences into single values. Every other band lies on one side of a fence as a whole.
+    """
+    bands = checkpointed(_with_need_for_detail(ranked_bands(prices, ["zone"], "nok_per_kwh")))
+    detailed = F.col("needs_detail")
+    values = checkpointed(ranked_values(prices, ["zone"], "nok_per_kwh", bands, detailed))
+    whole_bands = bands.where(~detailed).select("zone", "low", "high", "count")
+    ranges = whole_bands.union(values.select("zone", "value", "value", "count"))
+    boxes = interpolate(values, ["zone"], QUARTILES).drop("value_count")
+    inside = _side("low").isNull()
+    summaries = (
+        join_lookup(ranges, boxes, ["zone"], "low")
+        .groupBy(*boxes.columns)
         .agg(
-            F.min(inside).alias("whisker_low"),
-            F.max(inside).alias("whisker_high"),
-            F.count("side").alias("outliers"),
+            F.min(F.when(inside, F.col("low"))).alias("whisker_low"),
+            F.max(F.when(inside, F.col("high"))).alias("whisker_high"),
+            F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias("outliers"),
         )
     )
-    return zones.select("zone", "zone_label").join(boxes, "zone")
+    return zones.select("zone", "zone_label").join(summaries, "zone")
 
 
 def box_outliers(prices: DataFrame, zones: DataFrame) -> DataFrame:
-    """The single prices beyond their zone's fences, each marked low or high."""
-    outliers = _against_fences(prices, zones).where(F.col("side").isNotNull())
-    return outliers.select("zone", "time_start", "nok_per_kwh", "side")
+    """The single prices beyond their known zone's fences, each marked low or high."""
+    boxes = checkpointed(exact_quantiles(prices, ["zone"], "nok_per_kwh", QUARTILES))
+    known_boxes = checkpointed(boxes.join(zones, "zone", "left_semi"))
+    counts = boxes.withColumnRenamed("value_count", "count")
+    priced = prices.where(F.col("nok_per_kwh").isNotNull())
+    return (
+        join_table(priced, known_boxes, ["zone"], "time_start", counts=counts)
+        .select("zone", "time_start", "nok_per_kwh", _side("nok_per_kwh").alias("side"))
+        .where(F.col("side").isNotNull())
+    )
 
 
 def sigma_clip(prices: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattlake.session import checkpointed
+from wattlake.session import checkpointed, size_limit
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], ranking: Sequence[Column]) -> DataFrame:
@@ -66,6 +66,19 @@ def with_running_total(
     )
 
 
+def with_weight_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, counts: DataFrame
+) -> DataFrame:
+    """Add ``before`` like ``with_running_total``, where each key's ``count`` of rows is known.
+
+    If ``counts`` shows that every key fits one task, a plain window saves the range shuffle.
+    """
+    if not counts.where(F.col("count") > size_limit(rows.sparkSession, "hotKeyRows")).isEmpty():
+        return with_running_total(rows, keys, order, weight).drop("total")
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("before", F.sum(weight).over(so_far) - weight)
+
+
 def aggregated_before(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,13 +1,15 @@
 """Quantiles of groups of any size: exact by locating ranks, or approximate by a sketch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.operators.skew import join_lookup
+from wattlake.operators.ordering import with_weight_before
+from wattlake.operators.skew import join_table
+from wattlake.session import checkpointed
 
 # Bands are about 3 percent wide, and of even width for values nearer to zero than the scale.
 BANDS_PER_E_FOLD = 32
@@ -23,60 +25,101 @@ def band_of(value: Column) -> Column:
     return F.floor(F.signum(value) * magnitude * BANDS_PER_E_FOLD)
 
 
-def exact_quantiles(
+def ranked_bands(
+    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column
+) -> DataFrame:
+    """Per key and ``band``: the ``count`` of values, from ``low`` to ``high``, and any aggregates.
+
+    ``before`` counts the values in the key's lower bands, and ``value_count`` those in all. A key's
+    nulls form a band whose count is 0.
+    """
+    extent = F.count(value).alias("count"), F.min(value).alias("low"), F.max(value).alias("high")
+    key = Window.partitionBy(*keys).orderBy("band")
+    whole_key = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = rows.groupBy(*keys, band_of(F.col(value)).alias("band")).agg(*extent, *aggregates)
+    return bands.withColumns(
+        {
+            "before": F.sum("count").over(key) - F.col("count"),
+            "value_count": F.sum("count").over(whole_key),
+        }
+    )
+
+
+def _position(probability: float) -> Column:
+    return (F.col("value_count") - 1) * probability
+
+
+def _holds(rank: Column) -> Column:
+    return (F.col("before") <= rank) & (rank < F.col("before") + F.col("count"))
+
+
+def holds_quantile(probabilities: Iterable[float]) -> Column:
+    """Whether a ranked band holds a value that one of these quantiles is interpolated from."""
+    positions = map(_position, probabilities)
+    return reduce(or_, (_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions))
+
+
+def ranked_values(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    probabilities: Mapping[str, float],
+    bands: DataFrame,
+    wanted: Column,
     spread_by: str = "time_start",
-    bands: DataFrame | None = None,
 ) -> DataFrame:
-    """Per key with values, their ``value_count`` and the named, linearly interpolated quantiles.
+    """Each distinct ``value`` in the wanted ones of some stored bands, ranked as the bands are.
 
-    Spark's ``percentile`` gathers all the values of a key in one task's memory. Here a first pass
-    counts them in bands, which shows the few bands that hold the wanted ranks. A second pass
-    orders only the distinct values inside those bands. A caller that aggregates the values anyway
-    can hand in the first pass as ``bands``: the ``count`` per key and ``band``.
+    Crowded bands are spread over tasks, both to be joined and to be put in order.
     """
+    band, opened = [*keys, "band"], bands.where(wanted)
     values = rows.where(F.col(value).isNotNull()).select(
         *keys, spread_by, F.col(value).alias("value"), band_of(F.col(value)).alias("band")
     )
-    positions = {name: (F.col("value_count") - 1) * p for name, p in probabilities.items()}
-
-    def holds(rank: Column) -> Column:
-        return (F.col("before") <= rank) & (rank < F.col("before") + F.col("count"))
-
-    key = Window.partitionBy(*keys).orderBy("band")
-    whole_key = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = values.groupBy(*keys, "band").count() if bands is None else bands
-    wanted_bands = (
-        counted.select(*keys, "band", "count")
-        .withColumns(
-            {
-                "before": F.sum("count").over(key) - F.col("count"),
-                "value_count": F.sum("count").over(whole_key),
-            }
-        )
-        .where(reduce(or_, (holds(F.floor(p)) | holds(F.ceil(p)) for p in positions.values())))
-        .drop("count")
-    )
-
-    band = Window.partitionBy(*keys, "band").orderBy("value")
-    ranked = (
-        join_lookup(values, wanted_bands, [*keys, "band"], spread_by)
-        .groupBy(*keys, "band", "before", "value_count", "value")
+    starts = opened.select(*band, "value_count", F.col("before").alias("band_start"))
+    distinct = (
+        join_table(values, starts, band, spread_by, counts=bands)
+        .groupBy(*starts.columns, "value")
         .count()
-        .withColumn("before", F.col("before") + F.sum("count").over(band) - F.col("count"))
     )
+    in_band = with_weight_before(distinct, band, ["value"], F.col("count"), opened)
+    return in_band.withColumn("before", F.col("band_start") + F.col("before")).drop("band_start")
+
+
+def interpolate(
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]
+) -> DataFrame:
+    """Per key, ``value_count`` and the named quantiles, from the ranked values around them."""
 
     def interpolated(position: Column) -> Column:
-        below = F.max(F.when(holds(F.floor(position)), F.col("value")))
-        above = F.max(F.when(holds(F.ceil(position)), F.col("value")))
+        below = F.max(F.when(_holds(F.floor(position)), F.col("value")))
+        above = F.max(F.when(_holds(F.ceil(position)), F.col("value")))
         between = below + (above - below) * (position - F.floor(position))
         return F.when(below == above, below).otherwise(between)
 
-    quantiles = [interpolated(position).alias(name) for name, position in positions.items()]
-    return ranked.groupBy(*keys, "value_count").agg(*quantiles)
+    quantiles = [interpolated(_position(p)).alias(name) for name, p in probabilities.items()]
+    return values.groupBy(*keys, "value_count").agg(*quantiles)
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probabilities: Mapping[str, float],
+    spread_by: str = "time_start",
+    bands: DataFrame | None = None,
+) -> DataFrame:
+    """Per key with values, their ``value_count`` and the named, linearly interpolated quantiles.
+
+    Spark's ``percentile`` gathers all the values of a key in one task's memory. Here a first pass
+    counts them in bands, which shows the few bands that hold the wanted ranks. A second pass
+    orders only the distinct values inside those bands. A caller that has stored the
+    ``ranked_bands`` anyway can hand them in.
+    """
+    if bands is None:
+        bands = checkpointed(ranked_bands(rows, keys, value))
+    wanted = holds_quantile(probabilities.values())
+    values = ranked_values(rows, keys, value, bands, wanted, spread_by)
+    return interpolate(values, keys, probabilities)
 
 
 def approximate_quantiles(

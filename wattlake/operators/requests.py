@@ -26,8 +26,8 @@ from wattlake.operators.date_ranges import (
     per_zone,
 )
 from wattlake.operators.grid import with_earlier_prices
-from wattlake.operators.ordering import keep_greatest, with_running_total
-from wattlake.operators.skew import join_lookup, join_on_demand
+from wattlake.operators.ordering import keep_greatest, with_running_total, with_weight_before
+from wattlake.operators.skew import join_lookup, join_on_demand, join_table
 from wattlake.schemas import PRICE_COLUMNS
 from wattlake.selection import DEFAULT_QUERY_LIMIT, DEFAULT_ZONE, DEFAULT_ZONES, EXPORT_FORMATS
 from wattlake.session import checkpointed, staged
@@ -112,9 +112,8 @@ def _leading_zones(days: DataFrame, count: int) -> DataFrame:
     return leading.unionByName(others, allowMissingColumns=True)
 
 
-def _matched_days(queries: DataFrame, prices: DataFrame) -> DataFrame:
+def _matched_days(queries: DataFrame, days: DataFrame) -> DataFrame:
     """Each query's zones and dates, with their ``count`` of rows and its running total."""
-    days = daily_counts(prices)
     queries = clamped(queries, days)
     everywhere = of_every_zone(queries)
     is_short = F.coalesce(F.col("limit") <= SHORT_LIMIT, F.lit(False))
@@ -136,12 +135,15 @@ def answer_queries(requests: DataFrame, prices: DataFrame) -> DataFrame:
         "request_id", "zones", *_DATES, F.when(limit > 0, limit).alias("limit")
     )
     shown = F.least("count", F.col("limit") - F.col("before"))
-    days = checkpointed(_matched_days(queries, prices).where(shown > 0)).dropna(subset="zone")
+    counts = daily_counts(prices)
+    days = checkpointed(_matched_days(queries, counts).where(shown > 0)).dropna(subset="zone")
     pages = days.withColumn("page", F.explode(F.sequence(F.lit(0), quotient(shown - 1, PAGE_ROWS))))
+    asked = checkpointed(days.select(*_DAY).distinct())
+    needed = join_table(_with_date(prices), asked, _DAY, "time_start", "semi", counts)
     rows = (
-        join_lookup(_with_date(prices), days.select(*_DAY).distinct(), _DAY, "time_start", "semi")
-        .withColumn("place", F.row_number().over(Window.partitionBy(*_DAY).orderBy("time_start")))
-        .withColumn("page", quotient(F.col("place") - 1, PAGE_ROWS))
+        with_weight_before(needed, _DAY, ["time_start"], F.lit(1), counts)
+        .withColumns({"place": F.col("before") + 1, "page": quotient(F.col("before"), PAGE_ROWS)})
+        .drop("before")
     )
     return (
         join_on_demand(pages, rows, [*_DAY, "page"], "request_id")
