@@ -18,7 +18,7 @@ from wattlake.llm.bloom import join_sparse
 from wattlake.llm.documents import text_or_empty
 from wattlake.llm.set_links import confirmed, in_mixed_groups, join_components, with_component
 from wattlake.llm.superminhash import band_keys, band_width, shingle_sets, signatures
-from wattlake.llm.tasks import Columns, map_texts
+from wattlake.llm.tasks import Columns, map_texts, small_batches
 from wattlake.llm.union_find import find_roots
 from wattlake.operators.skew import join_table, with_group_totals
 from wattlake.session import staged, stored
@@ -33,7 +33,9 @@ def _signed(texts: DataFrame, shingle_words: int, slots: int, width: int) -> Dat
             "buckets": as_lists(band_keys(signatures(sets, slots), width)),
         }
 
-    return map_texts(texts, sign, "n_shingles bigint, digest binary, buckets array<bigint>")
+    schema = "n_shingles bigint, digest binary, buckets array<bigint>"
+    with small_batches(texts.sparkSession):
+        return staged(map_texts(texts, sign, schema))
 
 
 def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     variant = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     variants = texts.distinct().withColumn("variant", variant)
-    return map_texts(variants, shingle, "shingles array<bigint>")
+    with small_batches(texts.sparkSession):
+        return staged(map_texts(variants, shingle, "shingles array<bigint>"))
 
 
 def _collapse_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,10 +92,10 @@ def group_near_duplicates(
         raise ArgumentError("the similarity must be a percentage above 0")
     texts = documents.select("doc_id", text_or_empty())
     width = band_width(slots, percent / 100, miss_rate)
-    signed = staged(_signed(texts, shingle_words, slots, width))
+    signed = _signed(texts, shingle_words, slots, width)
     representatives, copies = _collapse_copies(signed)
     sharing = stored(_shared_buckets(representatives))
-    sets = staged(_full_sets(_among(texts, sharing), shingle_words))
+    sets = _full_sets(_among(texts, sharing), shingle_words)
     followers = sharing.where("doc_id != least")
     links = confirmed(followers.select("doc_id", "least"), sets, percent)
     roots = find_roots(links.union(copies))

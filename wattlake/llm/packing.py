@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattlake.errors import ArgumentError
 from wattlake.llm.arrays import offsets_of
 from wattlake.llm.configurations import Plan, plan_sequences
+from wattlake.llm.tasks import small_batches
 from wattlake.operators.ordering import number_rows
 from wattlake.session import checkpointed, ship_library
 
@@ -56,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     result does not depend on partitioning. Repeated rows each get a place, no pieces make no
     sequences, and a length that is null or does not fit is refused.
     """
-    rows = checkpointed(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
+    with small_batches(pieces.sparkSession):
+        rows = checkpointed(pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS piece"))
     length = F.col("piece.length")
     histogram = dict(rows.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.documents import document_key, without
 from wattlake.llm.robust_covariance import chi_square_quantile, fit_mcd, with_distances
+from wattlake.llm.tasks import small_batches
 from wattlake.llm.text_statistics import COUNTS, features, text_statistics
 from wattlake.operators.skew import join_table
 from wattlake.session import stored
@@ -64,11 +65,9 @@ def judge_quality(
     groups = [F.col(name).cast("string") for name in ("lang", "source")]
     counted = text_statistics(documents, document_key(documents), *groups)
     point = F.array([features()[name] for name in FEATURE_FLOORS])
-    rows = stored(
-        counted.withColumns(
-            {"base_failed": _base_failed(), "point": point, "point_id": F.xxhash64("document")}
-        )
-    )
+    derived = {"base_failed": _base_failed(), "point": point, "point_id": F.xxhash64("document")}
+    with small_batches(documents.sparkSession):
+        rows = stored(counted.withColumns(derived))
     points = rows.where("NOT base_failed").select(
         F.explode(F.array(_scopes())).alias("scope"), "point_id", "point"
     )

@@ -1,11 +1,12 @@
 """Running NumPy and Arrow code inside Spark tasks, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,11 +15,31 @@ from wattlake.session import ship_library
 
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's cache.
 SLICE_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under a power of two, since Arrow's buffers grow by doubling.
+BATCH_BYTES = 2_000_000
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of a block send Python ``BATCH_BYTES`` at a time, unless the session sets a size.
+
+    A task holds several copies of its batch outside the JVM's heap, where Spark cannot spill them.
+    With texts, batches of the default size add up to hundreds of megabytes for each core.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:

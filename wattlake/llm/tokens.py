@@ -3,7 +3,7 @@
 import os
 import struct
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property
 from itertools import batched, compress, islice
 from operator import not_
 from pathlib import Path
@@ -38,14 +38,26 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _Encoder:
-    """Encodes texts whole, or word by word with a memory of the words that it has met."""
+    """Encodes texts whole, or word by word with a memory of the words that it has met.
+
+    It travels as a broadcast value, which a worker keeps between the tasks that use it and drops
+    at the first that does not. So its memory burdens no later job.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition, self._misses = definition, 0
         self._known: dict[bytes, bytes] = {}
-        self._misses, self._divider_ids = 0, self.whole(_DIVIDER)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _divider_ids(self) -> bytes:
+        return self.whole(_DIVIDER)
 
     def whole(self, text: bytes) -> bytes:
         (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
@@ -74,11 +86,6 @@ class _Encoder:
         self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    return _Encoder(definition)
-
-
 def tokenize_pieces(
     documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int, by_word: bool = False
 ) -> DataFrame:
@@ -92,12 +99,11 @@ def tokenize_pieces(
     word is then encoded once per worker, which gives the same ids several times faster.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast(_Encoder(definition))
     step, end = capacity * ID_BYTES, _packed([end_id])
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encoder = _encoder(shared.value)
-        encode = encoder.by_word if by_word else encoder.whole
+        encode = shared.value.by_word if by_word else shared.value.whole
         for part in (part for batch in batches for part in slices(batch, "text")):
             encoded = (encode(text) + end for text in part["text"].cast(pa.binary()).to_pylist())
             rows, numbers, pieces = zip(
