@@ -14,6 +14,13 @@ def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     assert folder in rows.getCheckpointFile().get()
 
 
+def test_a_checkpoint_is_written_once_but_what_derives_from_it_anew(spark):
+    rows = checkpointed(spark.range(3))
+    assert checkpointed(rows) is rows
+    for other in (rows.where("id > 0"), spark.createDataFrame([(1,), (2,)], "id long")):
+        assert checkpointed(other) is not other and checkpointed(other).count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

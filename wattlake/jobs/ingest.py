@@ -163,7 +163,6 @@ def upsert_batches(store: PriceStore, batches: DataFrame) -> LoadReport:
     """Apply many batches in ``batch_id`` order with a single write, skipping the refused ones."""
     rows = batch_rules.typed_batches(batches)
     verdicts = checkpointed(batch_rules.batch_verdicts(rows))
-    store.upsert_checked(batch_rules.net_changes(rows, verdicts))
     applied = F.col("verdict") == batch_rules.APPLIED
     refusal = F.format_string("batch %d: %s", "batch_id", "verdict")
     outcome = {
@@ -173,5 +172,7 @@ def upsert_batches(store: PriceStore, batches: DataFrame) -> LoadReport:
     outcomes = verdicts.withColumns(outcome)
     named = outcomes.withColumn("input", F.format_string("batch %d", "batch_id"))
     whole = {"seq": F.lit(payloads.WHOLE_INPUT), "reason": F.col("verdict")}
-    _record_problems(store, named, named.where(~applied).withColumns(whole))
+    record = partial(_record_problems, store, named, named.where(~applied).withColumns(whole))
+    upsert = partial(store.upsert_checked, batch_rules.net_changes(rows, verdicts))
+    run_together(store.spark, [upsert, record])
     return LoadReport.of(outcomes)

@@ -98,10 +98,18 @@ def ship_library(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(archive.as_uri())
 
 
+def _is_checkpoint(frame: DataFrame) -> bool:
+    plan = frame._jdf.queryExecution().logical()
+    return plan.nodeName() == "LogicalRDD" and plan.rdd().getCheckpointFile().isDefined()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and cut its lineage, in a way that survives lost executors."""
+    """Compute a frame now and cut its lineage, in a way that survives lost executors.
+
+    A frame that is such a checkpoint already is not written again.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return frame if _is_checkpoint(frame) else frame.checkpoint()
 
 
 def stored(frame: DataFrame) -> DataFrame:
