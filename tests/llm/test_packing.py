@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -91,6 +92,15 @@ def test_the_sequences_hold_exactly_the_ids_of_the_documents(spark, name, by_wor
     assert Counter(found) == Counter(expected)
 
 
+def test_words_get_the_same_ids_while_their_memory_fills_up_and_is_cleared(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 150)
+    monkeypatch.setattr(tokens, "_MISSES_PER_MEMORY", 500)
+    encoder = tokens._Encoder(Tokenizer.from_file(TOKENIZER).to_str())
+    for seed in range(20):
+        for texts in map(pa.array, ([prose(seed), "", prose(seed // 2)], [""], ["x" * 60])):
+            assert encoder.by_word(texts) == encoder.whole(texts)
+
+
 @pytest.mark.parametrize("length", [0, 9, None])
 def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
     with pytest.raises(ArgumentError):

@@ -4,27 +4,30 @@ import os
 import struct
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import batched, compress, islice
-from operator import not_
+from itertools import batched, chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from wattlake.llm.arrays import split_words
 from wattlake.llm.documents import text_or_empty
 from wattlake.llm.tasks import Batches, Columns, map_partitions, slices
 
 # Ids travel as little-endian unsigned 32-bit numbers, end to end.
 ID_BYTES = 4
-# A worker remembers this many words, in about 40 MB. The common ones come first.
+# A worker remembers this many words, in about 12 MB. The common ones come first.
 REMEMBERED_WORDS = 300_000
 # After this many unknown words it starts afresh, in case the corpus has moved on.
 _MISSES_PER_MEMORY = 20 * REMEMBERED_WORDS
 _LONGEST_REMEMBERED = 48
 # Unknown words are encoded this many at a time, with a rare word between them.
 _WORDS_PER_CALL, _DIVIDER = 64, b" ~ "
+_MEMORY_SCHEMA = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _PIECE_SCHEMA = "piece int, start bigint, length bigint, ids binary"
 
 
@@ -46,7 +49,7 @@ class _Encoder:
 
     def __init__(self, definition: str):
         self._definition, self._misses = definition, 0
-        self._known: dict[bytes, bytes] = {}
+        self._known = _MEMORY_SCHEMA.empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -57,33 +60,46 @@ class _Encoder:
 
     @cached_property
     def _divider_ids(self) -> bytes:
-        return self.whole(_DIVIDER)
+        return self._encode(_DIVIDER)
 
-    def whole(self, text: bytes) -> bytes:
+    def whole(self, texts: pa.StringArray) -> list[bytes]:
+        return list(map(self._encode, texts.cast(pa.binary()).to_pylist()))
+
+    def by_word(self, texts: pa.StringArray) -> list[bytes]:
+        """Only unknown words pass through Python. Arrow puts all ids in the texts' order."""
+        words = split_words(texts)
+        ids = self._looked_up(words.vocabulary.cast(pa.binary())).take(words.codes)
+        starts = np.searchsorted(words.owners, np.arange(len(texts) + 1))
+        return pc.binary_join(pa.ListArray.from_arrays(starts, ids), b"").to_pylist()
+
+    def _encode(self, text: bytes) -> bytes:
         (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return _packed(encoded.ids)
 
-    def by_word(self, text: bytes) -> bytes:
-        words = text.split()
-        found = list(map(self._known.get, words))
-        unknown = dict.fromkeys(compress(words, map(not_, found)))
-        for some in batched(list(unknown), _WORDS_PER_CALL):
-            unknown.update(zip(some, self._each(some)))
-        self._remember(unknown)
-        return b"".join(map(unknown.get, words, found))
+    def _looked_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        calls = batched(unknown.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.array(chain.from_iterable(map(self._each, calls)), pa.binary())
+        fresh = pa.table([unknown, ids], schema=_MEMORY_SCHEMA)
+        self._remember(fresh)
+        both = pa.concat_tables([known, fresh])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
 
     def _each(self, words: Sequence[bytes]) -> list[bytes]:
         """The ids of each word from one call, unless the divider's ids turn up among them."""
-        parts = self.whole(_DIVIDER.join(words)).split(self._divider_ids)
+        parts = self._encode(_DIVIDER.join(words)).split(self._divider_ids)
         is_clean = len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts)
-        return parts if is_clean else list(map(self.whole, words))
+        return parts if is_clean else list(map(self._encode, words))
 
-    def _remember(self, words: dict[bytes, bytes]) -> None:
-        self._misses += len(words)
+    def _remember(self, fresh: pa.Table) -> None:
+        self._misses += len(fresh)
         if self._misses > _MISSES_PER_MEMORY:
-            self._known, self._misses = {}, 0
-        short = (entry for entry in words.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
-        self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
+            self._known, self._misses = _MEMORY_SCHEMA.empty_table(), 0
+        if room := REMEMBERED_WORDS - len(self._known):
+            is_short = pc.less_equal(pc.binary_length(fresh["word"]), _LONGEST_REMEMBERED)
+            added = fresh.filter(is_short)[:room]
+            self._known = pa.concat_tables([self._known, added]).combine_chunks()
 
 
 def tokenize_pieces(
@@ -105,7 +121,7 @@ def tokenize_pieces(
     def cut(batches: Batches) -> Iterator[Columns]:
         encode = shared.value.by_word if by_word else shared.value.whole
         for part in (part for batch in batches for part in slices(batch, "text")):
-            encoded = (encode(text) + end for text in part["text"].cast(pa.binary()).to_pylist())
+            encoded = (ids + end for ids in encode(part["text"].cast(pa.string())))
             rows, numbers, pieces = zip(
                 *(
                     (row, number, ids[at : at + step])
