@@ -20,3 +20,11 @@ def test_every_match_is_found_and_most_other_rows_are_spared(
     assert_same_rows(matched, table)
     assert_same_rows(unmatched.joined.union(unmatched.spared), rows.exceptAll(table))
     assert unmatched.spared.count() >= spared
+
+
+def test_flags_miss_no_member_and_leave_columns_of_any_name_alone(spark):
+    rows, hashed = spark.range(10_000).withColumn("bits", F.lit("mine")), F.xxhash64("id")
+    flagged = bloom.BloomFilter(spark.range(100), hashed, 100).flag(rows, hashed, "maybe")
+    assert flagged.columns == ["id", "bits", "maybe"] and flagged.count() == 10_000
+    assert flagged.where("maybe AND id < 100").count() == 100
+    assert flagged.where("maybe").count() < 300

@@ -32,10 +32,18 @@ class BloomFilter:
 
     def where(self, rows: DataFrame, hashed: Column, keep: Callable[[Column], Column]) -> DataFrame:
         """Filter rows by a condition on whether their hash may be one of the table's."""
+        asked, maybe = self._ask(rows, hashed)
+        return asked.where(keep(maybe)).drop(self._blocks["block"], self._blocks["bits"])
+
+    def flag(self, rows: DataFrame, hashed: Column, name: str) -> DataFrame:
+        """Add a column that tells whether each row's hash may be one of the table's."""
+        asked, maybe = self._ask(rows, hashed)
+        return asked.withColumn(name, maybe).drop(self._blocks["block"], self._blocks["bits"])
+
+    def _ask(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, Column]:
         block = F.pmod(hashed, F.lit(self._size)) == self._blocks["block"]
         missing = F.bitwise_not(self._blocks["bits"]).bitwiseAND(_bits(hashed))
-        asked = rows.join(self._blocks, block, "left").where(keep(missing.eqNullSafe(0)))
-        return asked.drop(self._blocks["block"], self._blocks["bits"])
+        return rows.join(self._blocks, block, "left"), missing.eqNullSafe(0)
 
 
 class SparseJoin(NamedTuple):

@@ -63,6 +63,7 @@ def _postings(documents: DataFrame, shingles: DataFrame) -> DataFrame:
     """Each place where a document may have a benchmark shingle, with the words in reach of it.
 
     Every input row also leaves one row marked ``is_first``, which carries its number of words.
+    Unless that is such a place too, it has no shingle and no words.
     """
     summary = shingles.agg(F.count("*"), F.collect_set("size"), F.max(F.size("window"))).first()
     # Every word of the corpus asks the filter, so it must hardly ever be wrong.
@@ -78,14 +79,17 @@ def _postings(documents: DataFrame, shingles: DataFrame) -> DataFrame:
         .withColumn("position", _places(F.size("words") - size))
         .withColumn("shingle", _shingle("words", position, size, sizes[-1]))
     )
-    return known.where(places, F.col("shingle"), lambda maybe: is_first | maybe).select(
+    maybe = F.col("maybe")
+    context = F.slice("words", context_start + 1, 2 * reach + 1)
+    flagged = known.flag(places, F.col("shingle"), "maybe")
+    return flagged.where(is_first | maybe).select(
         "document",
-        "shingle",
+        F.when(maybe, F.col("shingle")).alias("shingle"),
         "position",
         is_first.alias("is_first"),
         F.size("words").cast("bigint").alias("n_words"),
         context_start.alias("context_start"),
-        F.slice("words", context_start + 1, 2 * reach + 1).alias("context"),
+        F.when(maybe, context).alias("context"),
     )
 
 
@@ -150,14 +154,17 @@ def find_overlaps(
         raise ArgumentError("containment must be above 0 and at most 1")
     windows = stored(_item_windows(benchmark, window_words))
     shingles = stored(_window_shingles(windows, shingle_words))
-    postings = staged(_postings(documents, shingles))
+    scanned = staged(_postings(documents, shingles))
+    postings = scanned.where("shingle IS NOT NULL")
     frequencies = stored(postings.groupBy("shingle").count())
     prefixes = stored(_prefixes(shingles, frequencies, containment))
-    candidates = join_table(postings, prefixes, ["shingle"], "document", counts=frequencies)
+    in_prefix = BloomFilter(prefixes, F.col("shingle"), prefixes.count())
+    probes = in_prefix.where(postings, F.col("shingle"), lambda maybe: maybe)
+    candidates = join_table(probes, prefixes, ["shingle"], "document", counts=frequencies)
     return Overlaps(
         stored(_verified(candidates)),
         windows.select("window_id", "item_id"),
-        postings.where("is_first").select("document", "n_words"),
+        scanned.where("is_first").select("document", "n_words"),
     )
 
 
