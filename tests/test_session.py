@@ -3,8 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from wattlake.session import checkpointed, shared_folder, staged
+from wattlake.session import checkpointed, shared_folder, staged, tallied
 
 
 def test_intermediate_results_are_kept_in_the_shared_folder(spark):
@@ -21,6 +22,25 @@ def test_a_checkpoint_is_written_once_but_what_derives_from_it_anew(spark):
         assert checkpointed(other) is not other and checkpointed(other).count() == 2
 
 
+def test_sums_come_from_the_job_that_writes_the_checkpoint(spark):
+    context, number = spark.sparkContext, F.col("id")
+    context.setLocalProperty("spark.jobGroup.id", "tally")
+    try:
+        rows, *sums = tallied(spark.range(100), number, number < 7, F.when(number < 0, 1))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sums == [4_950, 7, 0] and rows.count() == 100
+    assert len(context.statusTracker().getJobIdsForGroup("tally")) == 1
+
+
+def test_sums_over_sorted_written_and_empty_frames(spark):
+    rows = spark.range(100)
+    assert tallied(rows.orderBy(F.desc("id")), F.lit(1))[1] == 100
+    assert tallied(checkpointed(rows), F.lit(1))[1] == 100
+    for empty in (rows.limit(0), rows.where("id < 0").distinct().join(rows, "id")):
+        assert tallied(empty, F.lit(1))[1] == 0
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,7 +12,7 @@ from wattlake.functions.names import SERVICE_URL
 from wattlake.operators import batches as batch_rules
 from wattlake.operators import cleaning, payloads, runs
 from wattlake.selection import DateArg, Selection, ZonesArg
-from wattlake.session import cached, checkpointed, run_together
+from wattlake.session import cached, checkpointed, run_together, tallied
 from wattlake.sources.inputs import default_zones
 from wattlake.sources.lake import Lake
 from wattlake.sources.store import PriceStore
@@ -35,9 +35,9 @@ class LoadReport:
     @classmethod
     def of(cls, outcomes: DataFrame) -> "LoadReport":
         """Keep and total a load's outcomes, which have ``rows_written`` and a ``message``."""
-        outcomes = checkpointed(outcomes)
-        written, skipped = outcomes.agg(F.sum("rows_written"), F.count("message")).first()
-        report = cls(written or 0, skipped, outcomes)
+        has_problem = F.col("message").isNotNull()
+        outcomes, written, skipped = tallied(outcomes, F.col("rows_written"), has_problem)
+        report = cls(written, skipped, outcomes)
         log.info("wrote %d rows and skipped %d inputs", report.rows_written, skipped)
         return report
 

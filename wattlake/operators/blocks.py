@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.times import phase
 from wattlake.operators.skew import join_lookup
-from wattlake.session import checkpointed, size_limit
+from wattlake.session import size_limit, tallied
 
 BLOCK_HOURS = 2_400
 # A crowded block is cut this much finer than needed, since its rows may be unevenly spread.
@@ -26,12 +26,12 @@ def in_blocks(rows: DataFrame, keys: Sequence[str] = ("zone",)) -> tuple[DataFra
     pieces = HEADROOM * F.col("count") / limit
     width = F.ceil((F.col("_to") - F.col("_from")) / pieces).alias("_width")
     piece_start = tick - (tick - F.col("_from")) % F.col("_width")
+    is_crowded = (F.col("count") > limit) & (F.col("_from") < F.col("_to"))
     while True:
-        sizes = checkpointed(blocks.groupBy(*keys, "block").agg(*extent))
-        crowded = sizes.where((F.col("count") > limit) & (F.col("_from") < F.col("_to")))
-        if crowded.isEmpty():
+        sizes, crowded = tallied(blocks.groupBy(*keys, "block").agg(*extent), is_crowded)
+        if not crowded:
             return blocks, sizes.drop("_from", "_to")
-        cuts = crowded.select(*keys, "block", "_from", width)
+        cuts = sizes.where(is_crowded).select(*keys, "block", "_from", width)
         blocks = (
             join_lookup(blocks, cuts, [*keys, "block"], "time_start", "left")
             .withColumn("block", F.coalesce(piece_start, "block"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.session import checkpointed
+from wattlake.session import tallied
 
 
 def _follow(rows: DataFrame, column: str, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,11 +18,10 @@ def _follow(rows: DataFrame, column: str, parents: DataFrame, keys: Sequence[str
 def _flatten(parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Point every node of a forest at its root, halving the depth with each join."""
     while True:
-        jumped = checkpointed(
-            _follow(parents.withColumn("_before", F.col("root")), "root", parents, keys)
-        )
+        followed = _follow(parents.withColumn("_before", F.col("root")), "root", parents, keys)
+        jumped, moved = tallied(followed, F.col("root") != F.col("_before"))
         parents = jumped.drop("_before")
-        if jumped.where(F.col("root") != F.col("_before")).isEmpty():
+        if not moved:
             return parents
 
 
@@ -34,19 +33,19 @@ def component_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     on the edges left between trees. It takes logarithmically many steps even for long chains.
     """
 
-    def between_trees(links: DataFrame) -> DataFrame:
+    def between_trees(links: DataFrame) -> tuple[DataFrame, int]:
         ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-        return checkpointed(links.where(F.col("a") != F.col("b")).select(*keys, *ends).distinct())
+        return tallied(links.where("a != b").select(*keys, *ends).distinct(), F.lit(1))
 
     def hooked(links: DataFrame) -> DataFrame:
         parents = links.groupBy(*keys, F.col("b").alias("node")).agg(F.min("a").alias("root"))
         return _flatten(parents, keys)
 
-    edges = between_trees(edges)
+    edges, _ = between_trees(edges)
     roots = parents = hooked(edges)
     while True:
-        edges = between_trees(_follow(_follow(edges, "a", parents, keys), "b", parents, keys))
-        if edges.isEmpty():
+        edges, left = between_trees(_follow(_follow(edges, "a", parents, keys), "b", parents, keys))
+        if not left:
             return roots
         parents = hooked(edges)
         roots = _follow(roots, "root", parents, keys).unionByName(parents)

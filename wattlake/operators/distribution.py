@@ -18,7 +18,7 @@ from wattlake.operators.quantiles import (
     ranked_values,
 )
 from wattlake.operators.skew import join_lookup, join_table
-from wattlake.session import checkpointed
+from wattlake.session import checkpointed, tallied
 
 QUARTILES = {"q1": 0.25, "median_nok": 0.5, "q3": 0.75}
 # Tukey's fences lie this many interquartile ranges outside the box.
@@ -153,10 +153,11 @@ def sigma_clip(prices: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
         return (F.col("low") < F.col("high")) & beyond
 
     prices = priced_hours(prices)
-    levels = checkpointed(prices.groupBy("zone").agg(F.count("*").alias("price_count"), *level(0)))
     can_clip = is_far("low") | is_far("high")
+    unclipped = prices.groupBy("zone").agg(F.count("*").alias("price_count"), *level(0))
+    levels, unsettled = tallied(unclipped, can_clip)
     for clips in range(1, max_clips + 1):
-        if levels.where(can_clip).isEmpty():
+        if not unsettled:
             break
         clipped = (
             join_lookup(prices, levels.where(can_clip), ["zone"], "time_start")
@@ -164,5 +165,6 @@ def sigma_clip(prices: DataFrame, max_clips: int = MAX_CLIPS) -> DataFrame:
             .groupBy("zone", "price_count")
             .agg(*level(clips))
         )
-        levels = checkpointed(levels.where(~can_clip).unionByName(clipped).repartition("zone"))
+        updated = levels.where(~can_clip).unionByName(clipped).repartition("zone")
+        levels, unsettled = tallied(updated, can_clip)
     return levels.drop("low", "high")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.stages import estimated_bytes
-from wattlake.session import broadcast_limit, checkpointed, shuffle_partitions, size_limit, stored
+from wattlake.session import broadcast_limit, shuffle_partitions, size_limit, stored, tallied
 
 LISTED_HOT_KEYS = 1_000
 
@@ -16,6 +16,10 @@ def _salt(spread_by: Column | str, salts: Column) -> Column:
     return F.pmod(F.xxhash64(spread_by), salts).cast("int")
 
 
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a written or checkpointed table is under the session's broadcast limit.
 
@@ -24,7 +28,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = broadcast_limit(table.sparkSession)
     if limit <= 0 or (len(table._jdf.inputFiles()) and estimated_bytes(table) >= limit):
         return False
-    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) < limit
+    return (table.agg(F.sum(_row_bytes())).first()[0] or 0) < limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -32,6 +36,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """A checkpoint of the lookup, and whether it is under the broadcast limit, from one pass."""
+    table, size = tallied(lookup, _row_bytes())
+    return table, size < broadcast_limit(lookup.sparkSession)
+
+
 def _hot_keys(counts: DataFrame, key_hash: Column) -> dict[int, int]:
     """The hashes of keys with over half a task's share of rows, and the salts that even them out.
 
@@ -81,7 +91,10 @@ def join_lookup(
     The lookup is computed and measured now. If it is small, it is broadcast and the rows stay
     where they are. If not, both are shuffled, with the hot keys salted.
     """
-    return join_table(rows, checkpointed(lookup), keys, spread_by, how)
+    table, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_salted(rows, table, keys, spread_by, how)
 
 
 def join_table(
@@ -128,8 +141,8 @@ def join_on_demand(
     """
     salts = F.lit(size_limit(requests.sparkSession, "salts"))
     salted = requests.withColumn("_salt", _salt(spread_by, salts))
-    demand = checkpointed(salted.select(*keys, "_salt").distinct())
-    demanded = rows.join(broadcast_if_small(demand), list(keys))
+    demand, is_small = _measured(salted.select(*keys, "_salt").distinct())
+    demanded = rows.join(demand.hint("broadcast" if is_small else "merge"), list(keys))
     return salted.join(demanded.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

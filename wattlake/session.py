@@ -9,7 +9,8 @@ from pathlib import Path
 from threading import Lock
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake.sources.paths import hadoop_path
 
@@ -112,6 +113,19 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame if _is_checkpoint(frame) else frame.checkpoint()
 
 
+def tallied(frame: DataFrame, *terms: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """A checkpoint of the frame, then the sum of each whole-number or Boolean term over its rows.
+
+    The sums are observed while the checkpoint is written, so they cost no pass of their own.
+    """
+    name, sums = uuid.uuid4().hex, [F.sum(term.cast("bigint")) for term in terms]
+    observed = frame if _is_checkpoint(frame) else frame.observe(name, *sums)
+    rows = checkpointed(observed)
+    seen = observed._jdf.queryExecution().observedMetrics().get(name)
+    totals = map(seen.get().get, range(len(sums))) if seen.isDefined() else rows.agg(*sums).first()
+    return rows, *(total or 0 for total in totals)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Like ``checkpointed``, for a result in no order that may be far smaller than its input.
 
