@@ -9,7 +9,7 @@ prefix-filtered join, so no pair that shares a band is left undecided.
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.errors import ArgumentError
@@ -43,14 +43,19 @@ def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
     return join_sparse(rows, rows["doc_id"], ids, "left_semi").joined
 
 
+def _without_repeats(texts: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each row once. Texts are shuffled for this only if their digests show that any repeats."""
+    repeats = signed.groupBy("doc_id", "digest").count().where("count > 1 AND doc_id IS NOT NULL")
+    return texts if repeats.isEmpty() else texts.distinct()
+
+
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batch: pa.StringArray) -> Columns:
         sets = shingle_sets(batch, shingle_words)
         offsets, values = offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64)
         return {"shingles": pa.ListArray.from_arrays(offsets, values)}
 
-    variant = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    variants = texts.distinct().withColumn("variant", variant)
+    variants = texts.withColumn("variant", F.xxhash64("text"))
     with small_batches(texts.sparkSession):
         return staged(map_texts(variants, shingle, "shingles array<bigint>"))
 
@@ -95,7 +100,7 @@ def group_near_duplicates(
     signed = _signed(texts, shingle_words, slots, width)
     representatives, copies = _collapse_copies(signed)
     sharing = stored(_shared_buckets(representatives))
-    sets = _full_sets(_among(texts, sharing), shingle_words)
+    sets = _full_sets(_without_repeats(_among(texts, sharing), signed), shingle_words)
     followers = sharing.where("doc_id != least")
     links = confirmed(followers.select("doc_id", "least"), sets, percent)
     roots = find_roots(links.union(copies))
