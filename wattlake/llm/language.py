@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wattlake.errors import ArgumentError
 from wattlake.llm.arrays import as_lists, as_matrix, offsets_of
 from wattlake.llm.documents import text_or_empty
-from wattlake.llm.tasks import map_texts, slices, sum_arrays
+from wattlake.llm.tasks import map_texts, slices, small_batches, sum_arrays
 from wattlake.session import checkpointed
 
 UNDETERMINED = "und"
@@ -262,6 +262,7 @@ def identify_languages(documents: DataFrame, is_training: Column) -> DataFrame:
     """
     known = F.when(is_training, F.col("lang").cast("string")).alias("lang")
     rows = documents.select("doc_id", "text", known)
-    scored = checkpointed(nearest_centroids(rows, fit_languages(rows)))
+    with small_batches(documents.sparkSession):
+        scored = checkpointed(nearest_centroids(rows, fit_languages(rows)))
     judged = reject_distant(scored, F.col("lang") == F.col("lang_pred"))
     return judged.select("doc_id", "lang_pred", "score", "rejected")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import as_matrix
-from wattlake.llm.tasks import sum_arrays
+from wattlake.llm.tasks import small_batches, sum_arrays
 from wattlake.llm.text_statistics import features, text_statistics
 from wattlake.session import checkpointed, ship_library, staged
 
@@ -78,7 +78,8 @@ def describe(documents: DataFrame) -> DataFrame:
     an empty table gives no rows.
     """
     point = F.array(*features().values()).alias("point")
-    return staged(text_statistics(documents, "doc_id").select("doc_id", point))
+    with small_batches(documents.sparkSession):
+        return staged(text_statistics(documents, "doc_id").select("doc_id", point))
 
 
 def _ridge(equations: np.ndarray, penalty: float) -> np.ndarray:

@@ -25,7 +25,7 @@ Columns = dict[str, pa.Array | np.ndarray | list]
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Let the jobs of a block send Python ``BATCH_BYTES`` at a time, unless the session sets a size.
+    """Let a block's jobs send Python ``BATCH_BYTES`` at a time, unless the session sets a size.
 
     A task holds several copies of its batch outside the JVM's heap, where Spark cannot spill them.
     With texts, batches of the default size add up to hundreds of megabytes for each core.

@@ -22,7 +22,7 @@ from wattlake.llm.arrays import offsets_of
 from wattlake.llm.bloom import join_sparse
 from wattlake.llm.documents import text_or_empty
 from wattlake.llm.seekable import SeekableReader, SeekableWriter
-from wattlake.llm.tasks import Batches, Columns, map_partitions, slices
+from wattlake.llm.tasks import Batches, Columns, map_partitions, slices, small_batches
 from wattlake.operators.skew import with_group_totals
 from wattlake.operators.stages import evaluated_once
 from wattlake.session import checkpointed, new_files, shuffle_partitions
@@ -183,7 +183,8 @@ def write_archive(
                 writer.finish()
 
     index = map_partitions(records.select("record_id", "record"), write, INDEX_SCHEMA)
-    new_files(index).parquet(f"{folder}/index")
+    with small_batches(records.sparkSession):
+        new_files(index).parquet(f"{folder}/index")
 
 
 def _cut_records(path: str, files: pyarrow.fs.FileSystem, entries: Iterable[dict]):
