@@ -35,9 +35,9 @@ PLAIN_RULES = {
 }
 
 
-def base_spans(text) -> list[tuple]:
+def base_spans(text, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -129,8 +129,19 @@ def test_a_rule_must_match_something():
 def test_the_query_counts_and_digests_the_base_spans(spark, data_dir):
     expected = []
     for row in queries.read_text_table(spark, data_dir, "documents").collect():
-        spans = base_spans(row.text)
+        spans = base_spans(row.text, whole_matches=True)
         listing = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         expected.append((row.doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest()))
     assert_same_rows(queries.secret_findings(spark, data_dir).drop("spans"), expected)
+
+
+def test_the_query_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}" {MADE_UP["url_password"]}'), (2, "token=short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:2:43,hex:11:43"
+    expected = [(1, base, f"{base},url_password:58:64"), (2, "", "")]
+    assert_same_rows(
+        queries.secret_findings(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans"),
+        [(n, hashlib.sha256(listed.encode()).hexdigest(), spans) for n, listed, spans in expected],
+    )

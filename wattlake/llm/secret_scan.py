@@ -35,7 +35,7 @@ class Rule:
     """A ``secret`` pattern that follows a ``context``, in syntax that Java and Python share.
 
     Matches are taken leftmost without overlap, and then those whose secret is shorter than
-    ``min_length`` are dropped. A span covers the secret and not its context.
+    ``min_length`` are dropped. Redaction covers the secret and not its context.
     """
 
     kind: str
@@ -151,6 +151,7 @@ def _located(matches: DataFrame) -> DataFrame:
         "number",
         "length(part.gap) + length(part.match) AS step",
         "octet_length(part.gap) + octet_length(part.match) AS byte_step",
+        "length(part.match) AS match_length",
         "length(part.secret) AS length",
         "octet_length(part.secret) AS byte_length",
     )
@@ -163,6 +164,7 @@ def _located(matches: DataFrame) -> DataFrame:
         end.alias("end"),
         (byte_end - F.col("byte_length")).alias("byte_start"),
         byte_end.alias("byte_end"),
+        (end - F.col("match_length")).alias("match_start"),
     )
 
 
@@ -172,6 +174,7 @@ def find_secrets(
     """One row per secret: ``document``, ``rule`` (its number), ``kind``, ``start`` and ``end``.
 
     Offsets count code points, end excluded; ``byte_start`` and ``byte_end`` count UTF-8 bytes.
+    The whole match, which has the rule's context before the secret, begins at ``match_start``.
     ``index`` may be a stored ``trigram_index`` of these documents. Null and empty texts have no
     secrets, repeated rows have theirs listed once, and further columns are ignored. Texts of any
     length are scanned whole, a null id is an id like any other, and an empty table gives no rows.
