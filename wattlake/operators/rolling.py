@@ -14,10 +14,13 @@ from wattlake.errors import ArgumentError
 from wattlake.functions.numbers import nan_to_null
 from wattlake.functions.times import quotient
 from wattlake.operators.blocks import in_blocks
+from wattlake.session import sort_tasks
 
 # Seven days of hourly rows, of which one day must have prices.
 WINDOW_ROWS = 168
 MIN_VALUES = 24
+# The moments need each row in this many orders, whose sorts all run in the same task.
+SORTS = 4
 
 
 def block_reach(
@@ -47,8 +50,13 @@ def block_reach(
 
 
 def _with_borrowed_rows(rows: DataFrame, keys: Sequence[str], window_rows: int) -> DataFrame:
-    """Each block's ``_own`` rows, and under the same block copies of the rows that precede it."""
+    """Each block's ``_own`` rows, and under the same block copies of the rows that precede it.
+
+    Blocks are dealt out by their counted rows. Spark would size the tasks by compressed bytes,
+    which are a small part of what the sorts hold.
+    """
     own, sizes = in_blocks(rows, keys)
+    most_rows = sizes.agg(F.sum(F.col("count") + (window_rows - 1))).first()[0] or 0
     newest_first = Window.partitionBy(*keys, "block").orderBy(F.desc("time_start"))
     borrowed = (
         own.select(*keys, "block", "time_start", "_value")
@@ -58,7 +66,8 @@ def _with_borrowed_rows(rows: DataFrame, keys: Sequence[str], window_rows: int)
         .where(F.col("age") <= F.col("lent_rows"))
         .select(*keys, F.col("borrower").alias("block"), "time_start", "_value")
     )
-    return own.withColumn("_own", F.lit(True)).unionByName(borrowed, allowMissingColumns=True)
+    every = own.withColumn("_own", F.lit(True)).unionByName(borrowed, allowMissingColumns=True)
+    return every.repartition(sort_tasks(rows.sparkSession, SORTS * most_rows), *keys, "block")
 
 
 def _running_moments(order: WindowSpec, name: str) -> dict[str, Column]:

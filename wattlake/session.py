@@ -1,5 +1,6 @@
 """Session settings, shared scratch space and the reuse of intermediate results."""
 
+import math
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -37,6 +38,8 @@ SIZE_LIMITS = {
     "hotKeyRows": 250_000,
     # A block of one zone's history with more rows than this is split before it is put in order.
     "blockRows": 20_000,
+    # The sorts of one task hold about this many rows; larger inputs get more tasks.
+    "taskRows": 2_000_000,
     # A table's files below this size are combined whenever their partition is written.
     "smallFileBytes": 8 << 20,
 }
@@ -64,6 +67,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sort_tasks(spark: SparkSession, row_count: int) -> int:
+    """The tasks that sort so many rows in bounded memory, and at least one for each core."""
+    needed = math.ceil(row_count / size_limit(spark, "taskRows"))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
