@@ -10,6 +10,7 @@ from tests.sessions import configured
 
 ROLLING_PLANS = [
     "anomaly_summary",
+    "rolling_stats",
 ]
 
 
