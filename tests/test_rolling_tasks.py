@@ -11,6 +11,7 @@ from tests.sessions import configured
 ROLLING_PLANS = [
     "anomaly_summary",
     "rolling_stats",
+    "backtest_without_anomalies",
 ]
 
 
