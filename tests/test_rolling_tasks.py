@@ -12,6 +12,7 @@ ROLLING_PLANS = [
     "anomaly_summary",
     "rolling_stats",
     "backtest_without_anomalies",
+    "flag_anomalies",
 ]
 
 
