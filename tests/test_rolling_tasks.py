@@ -13,6 +13,7 @@ ROLLING_PLANS = [
     "rolling_stats",
     "backtest_without_anomalies",
     "flag_anomalies",
+    "anomaly_episodes",
 ]
 
 
