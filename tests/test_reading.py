@@ -18,6 +18,7 @@ from tests.building import (
     write_tables,
 )
 from tests.comparing import assert_same_rows, rows_of
+from tests.sessions import configured
 from wattlake import cli
 from wattlake.errors import ArgumentError
 from wattlake.jobs import dashboard, export, reports
@@ -261,3 +262,13 @@ def test_the_commands_take_a_lake_from_nothing_to_an_export(lake, tmp_path, caps
     assert "prices_NO1_all_all.csv" in run(f"download --inputs {inputs}")
     assert "0 problems" in run("problems")
     assert "xlsx" in run("export --fmt xlsx", 2)
+
+
+def test_a_long_csv_export_goes_on_in_order_in_further_files(spark, prices, tmp_path):
+    with configured(spark, {"spark.wattlake.csvFileRows": "25"}):
+        written = export.export(prices, tmp_path)
+    files = [path.read_text().splitlines() for path in sorted(Path(written.folder).glob("*.csv"))]
+    assert all(lines[0].startswith("zone,") and len(lines) <= 26 for lines in files)
+    body = [line for lines in files for line in lines[1:]]
+    assert len(body) == 288 and body == sorted(body)
+    assert_same_rows(written.rows, reports.filter_prices(prices))

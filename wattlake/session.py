@@ -42,6 +42,8 @@ SIZE_LIMITS = {
     "taskRows": 2_000_000,
     # A table's files below this size are combined whenever their partition is written.
     "smallFileBytes": 8 << 20,
+    # After this many rows, a CSV export goes on in a further file.
+    "csvFileRows": 500_000,
 }
 
 _SHIPPING = Lock()

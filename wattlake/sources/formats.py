@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.session import new_files
+from wattlake.session import new_files, size_limit
 
 # RFC 4180 quoting, padding kept, null as an empty field, and UTC times to the microsecond.
 CSV_OPTIONS = {
@@ -21,8 +21,12 @@ CSV_READ_OPTIONS = {"multiLine": "true", "positiveInf": "Infinity", "negativeInf
 
 
 def write_files(rows: DataFrame, folder: str, file_format: str, *partition_by: str) -> None:
-    """Write a new folder of CSV or Parquet files; sorted rows stay in order across file names."""
-    options = CSV_OPTIONS if file_format == "csv" else {}
+    """Write a new folder of CSV or Parquet files; sorted rows stay in order across file names.
+
+    CSV files are kept short: as fields may span lines, no reader can share one among its tasks.
+    """
+    short = {"maxRecordsPerFile": size_limit(rows.sparkSession, "csvFileRows")}
+    options = CSV_OPTIONS | short if file_format == "csv" else {}
     new_files(rows).options(**options).save(folder, file_format, partitionBy=list(partition_by))
 
 
