@@ -1,5 +1,6 @@
 """Running tests under other session settings, and with files that must not be opened."""
 
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -17,6 +18,27 @@ MANY_FULL_FILES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.wattlake.smallFileBytes": "0",
 }
+# Every shuffle starts many tasks, however few its rows are.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "50",
+}
+
+
+@contextmanager
+def finished_stages(spark):
+    """Yields a list that, after the block, holds the metrics of the stages that it ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    stages.extend(map(scheduler.statusStore().lastStageAttempt, numbers))
 
 
 @contextmanager

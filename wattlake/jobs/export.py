@@ -10,13 +10,14 @@ from wattlake.functions.names import DOWNLOAD_NAME_FORMAT, EXPORT_NAME_FORMAT, O
 from wattlake.functions.numbers import denoised
 from wattlake.operators import requests as logged
 from wattlake.operators import selections
+from wattlake.operators.downloads import dealt_prices
 from wattlake.operators.skew import join_lookup
 from wattlake.operators.summaries import DOWNLOAD_HEADINGS, newest_first, raw_view
 from wattlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
 from wattlake.selection import EXPORT_FORMATS, DateArg, Selection, ZonesArg, parse_format
 from wattlake.session import cached, checkpointed
-from wattlake.sources.formats import read_files
-from wattlake.sources.published import NamedFolders, publish
+from wattlake.sources.formats import as_csv_fields, csv_instant, read_files
+from wattlake.sources.published import SORT_KEY, NamedFolders, publish
 from wattlake.sources.store import Prices, select_prices
 
 log = logging.getLogger(__name__)
@@ -136,14 +137,24 @@ def download_requests(
     named = selections.download_names(requests, known_zones)
     named = checkpointed(named.withColumn("folder", folders.folder_name(F.col("name"))))
     downloads = logged.latest_per_name(named).withColumn("format", F.lit("csv"))
-    view = raw_view(selections.selected_prices(downloads.drop("name"), prices), "format", "folder")
-    with cached(view.withColumnsRenamed(DOWNLOAD_HEADINGS)) as rows:
-        filled = downloads.join(rows.select("folder").distinct(), "folder", "left_semi")
-        batch = folders.publish_all(filled, rows, [F.desc(DOWNLOAD_HEADINGS["time_utc"])], ["csv"])
+    dealt, with_prices = dealt_prices(downloads, prices)
+    view = raw_view(dealt, "folders").withColumn(SORT_KEY, F.unix_micros("time_utc"))
+    # A price is turned into text once, before it is copied to its downloads.
+    fields = as_csv_fields(view).withColumnsRenamed(DOWNLOAD_HEADINGS)
+    rows = fields.withColumn("folder", F.explode("folders")).drop("folders")
+    batch = folders.publish_all(
+        downloads.join(with_prices, "folder", "left_semi"),
+        rows.withColumn("format", F.lit("csv")),
+        [F.desc(SORT_KEY)],
+        ["csv"],
+        is_dealt_out=True,
+    )
 
-    written = read_files(spark, f"{batch}/csv", "csv", rows.drop("format").schema)
+    written = read_files(spark, f"{batch}/csv", "csv", rows.drop(SORT_KEY).schema)
     figures = (
-        written.toDF(*view.drop("format").columns)
+        written.toDF(*DOWNLOAD_HEADINGS, "folder")
+        .withColumn("time_utc", csv_instant("time_utc"))
+        .withColumn("nok_per_kwh", F.col("nok_per_kwh").cast("double"))
         .groupBy("folder")
         .agg(
             F.count("*").alias("row_count"),

@@ -1,6 +1,7 @@
 """The file formats of exports. Both give back exactly the values that were written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake.session import new_files, size_limit
 
@@ -20,6 +21,23 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {"multiLine": "true", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
+def as_csv_fields(rows: DataFrame) -> DataFrame:
+    """Times and fractional numbers as the text that the CSV writer would make of them."""
+    times = [name for name, data_type in rows.dtypes if data_type == "timestamp"]
+    fractions = [name for name, data_type in rows.dtypes if data_type == "double"]
+    return rows.withColumns(
+        {name: F.to_csv(F.struct(name), CSV_OPTIONS) for name in times}
+        | {name: F.col(name).cast("string") for name in fractions}
+    )
+
+
+def csv_instant(field: str) -> Column:
+    """The instant in a field that was written here, without the cost of matching a pattern."""
+    clock = F.substring_index(field, "+00:00", 1).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, clock))
+
+
 def write_files(rows: DataFrame, folder: str, file_format: str, *partition_by: str) -> None:
     """Write a new folder of CSV or Parquet files; sorted rows stay in order across file names.
 

@@ -18,6 +18,8 @@ EXPORT_MARKER = "_EXPORT"
 HISTORY = "_history"
 # File systems allow this many bytes in one name.
 NAME_BYTES = 255
+# A column of this name can order the rows of logged exports, and is not written.
+SORT_KEY = "_sort_key"
 
 # What separates paths, what Spark reads as a pattern, and what it escapes in a folder's name.
 _RESERVED = r"""\x00-\x1f\x7f"#%'*/:=?\\{}\[\]^"""
@@ -77,18 +79,21 @@ class NamedFolders:
         rows: DataFrame,
         order: Sequence[Column | str],
         formats: Sequence[str],
+        is_dealt_out: bool = False,
     ) -> str:
         """Publish any number of exports in one job per format, and return the folder above them.
 
         ``exports`` has each ``name``, with the ``format`` and ``folder`` that its ``rows`` carry.
         The index then leads from these names to the new files, and from all others where it did.
+        With ``is_dealt_out``, each export's partitions are in order already, so no row is moved.
         """
         batch = f"batch-{uuid.uuid4().hex}"
 
         def write(file_format: str) -> None:
             own = rows.where(F.col("format") == file_format).drop("format")
-            folder = f"{self.root}/{batch}/{file_format}"
-            write_files(own.orderBy(_PARTITION, *order), folder, file_format, _PARTITION)
+            sort = own.sortWithinPartitions if is_dealt_out else own.orderBy
+            ordered = sort(_PARTITION, *order).drop(SORT_KEY)
+            write_files(ordered, f"{self.root}/{batch}/{file_format}", file_format, _PARTITION)
 
         run_together(self.spark, [partial(write, file_format) for file_format in formats])
         path = F.format_string(f"{batch}/%s/{_PARTITION}=%s", "format", _PARTITION)
