@@ -11,6 +11,7 @@ from tests.sessions import MANY_FULL_FILES, configured, unreadable_but_for
 from wattlake import PriceStore, Selection
 from wattlake.errors import ConcurrentWriteError, MissingColumnsError, RefusedBatchError
 from wattlake.jobs import ingest, reports
+from wattlake.sources.tables import KeyedTable
 from wattlake.sources.versions import VersionedFolder
 
 FEBRUARY = 31 * 24
@@ -156,3 +157,23 @@ def test_the_table_can_be_queried_in_sql(spark, lake):
     lake.store.create_view("stored_prices")
     assert spark.sql("SELECT avg(nok_per_kwh) FROM stored_prices").first()[0] == 2.0
     assert spark.catalog.dropTempView("stored_prices")
+
+
+def test_large_writes_get_tasks_by_their_rows(spark, lake):
+    limits = {"spark.wattlake.taskRows": "20", "spark.wattlake.smallFileBytes": "0"}
+    hours = 40 * spark.sparkContext.defaultParallelism
+    with configured(spark, limits):
+        lake.store.load(prices_frame(spark, series("NO1", [1.0] * hours)))
+        changes = dict.fromkeys(range(0, hours, 2), 2.0)
+        lake.store.upsert(prices_frame(spark, series("NO1", changes)))
+    assert stored(lake.store) == [("NO1", at(n), changes.get(n, 1.0)) for n in range(hours)]
+    sizes = lake.store.read().groupBy(F.input_file_name()).count()
+    assert max(rows_of(sizes, "count")) <= (30,)
+
+
+def test_the_listing_has_each_files_first_and_last_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), "a string, b int", ["a", "b"])
+    rows = [("x", 5), ("x", None), ("y", 1), ("y", 2), ("y", None)]
+    table.load(spark.createDataFrame(rows, table.schema))
+    ends = F.expr("low.a = 'x' AND low.b IS NULL AND high.a = 'y' AND high.b = 2")
+    assert_same_rows(table.read(ends), rows)

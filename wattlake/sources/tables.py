@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattlake.operators.ordering import with_running_total
-from wattlake.session import cached, new_files, size_limit
+from wattlake.session import cached, new_files, size_limit, sort_tasks
 from wattlake.sources.versions import Version, VersionedFolder
 
 
@@ -99,7 +99,8 @@ class KeyedTable:
     def load(self, rows: DataFrame) -> None:
         """Make these rows, whose keys must be unique, the whole contents of the table."""
         base = self._folder.current()
-        self._write(Version(base.number), self._laid_out(self._conformed(rows)), replaced=())
+        contents = self._laid_out(self._conformed(rows), rows.count())
+        self._write(Version(base.number), contents, replaced=())
 
     def merge(self, changes: DataFrame, precedence: Sequence[Column] = ()) -> None:
         """Add or replace rows by key, creating the table if it is absent.
@@ -108,16 +109,17 @@ class KeyedTable:
         decide, the change wins. Changes must have unique keys.
         """
         base, changes = self._folder.current(), self._conformed(changes)
-        if not base.subfolder:
-            self._write(base, self._laid_out(changes), replaced=())
-            return
         rivals = Window.partitionBy("part", *self.keys).orderBy(*precedence, "is_stored")
         with cached(changes):
-            if changes.count():
+            change_count = changes.count()
+            if not base.subfolder:
+                self._write(base, self._laid_out(changes, change_count), replaced=())
+            elif change_count:
                 scope = changes.select(*self.keys, self._partition.alias("part"))
                 rewritten = self._files_to_rewrite(base, self._as_scope(scope))
                 stored = self._scan(rewritten).withColumn("is_stored", F.lit(True))
-                rows = self._laid_out(stored.union(changes.withColumn("is_stored", F.lit(False))))
+                both = stored.union(changes.withColumn("is_stored", F.lit(False)))
+                rows = self._laid_out(both, stored.count() + change_count)
                 winners = rows.withColumn("rank", F.row_number().over(rivals)).where("rank = 1")
                 self._write(base, winners.drop("rank", "is_stored"), rewritten)
 
@@ -125,9 +127,11 @@ class KeyedTable:
         """Put ``rows`` in place of all stored rows in a scope, withdrawing those not among them."""
         base, scope = self._folder.current(), self._as_scope(scope)
         rewritten = self._files_to_rewrite(base, scope) if base.subfolder else set()
-        others = self._with_part(self._scan(rewritten)).join(scope, scope.columns, "left_anti")
-        contents = self._conformed(rows).union(self._conformed(others))
-        self._write(base, self._laid_out(contents), rewritten)
+        stored = self._scan(rewritten)
+        others = self._with_part(stored).join(scope, scope.columns, "left_anti")
+        with cached(rows):
+            contents = self._conformed(rows).union(self._conformed(others))
+            self._write(base, self._laid_out(contents, stored.count() + rows.count()), rewritten)
 
     def obsolete_files(self) -> DataFrame:
         """The ``path`` of each file that was replaced or left by a stopped write, to be expired."""
@@ -177,11 +181,14 @@ class KeyedTable:
         The small files of its partitions are added, so that frequent small writes pile up none.
         """
         candidates = self._candidates(self._listing(base), scope)
-        is_small = dict(candidates.select("file", self._is_small()).collect())
-        rewritten = set(filter(is_small.get, is_small))
-        if large := is_small.keys() - rewritten:
-            keys = self._with_part(self._scan(large).select("*", _file()))
-            rewritten |= _names(keys.join(scope, scope.columns, "semi").select("file").distinct())
+        files = candidates.select("file", F.xxhash64("file"), self._is_small()).collect()
+        rewritten = {file for file, _, is_small in files if is_small}
+        if large := {file: tag for file, tag, is_small in files if not is_small}:
+            # A name is longer than a key, so its hash is shuffled. A collision costs one rewrite.
+            keys = self._with_part(self._scan(large).withColumn("_tag", F.xxhash64(_file())))
+            hits = keys.join(scope, scope.columns, "semi").select("_tag").distinct()
+            tags = {tag for (tag,) in hits.collect()}
+            rewritten |= {file for file, tag in large.items() if tag in tags}
         return rewritten
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -194,21 +201,39 @@ class KeyedTable:
             ]
         )
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """The only shuffle of a write: it brings the rivals for a key together and sizes files."""
-        return rows.withColumn("part", self._partition).repartitionByRange("part", *self.keys)
+    def _laid_out(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """The only shuffle of a write: it brings the rivals for a key together and sizes files.
+
+        A small write is left for Spark to coalesce, and a large one gets tasks by its rows.
+        """
+        rows, tasks = rows.withColumn("part", self._partition), sort_tasks(self.spark, row_count)
+        if tasks > self.spark.sparkContext.defaultParallelism:
+            return rows.repartitionByRange(tasks, "part", *self.keys)
+        return rows.repartitionByRange("part", *self.keys)
+
+    def _key_ranges(self, folder: str) -> DataFrame:
+        """The listing of a folder of written rows.
+
+        For the least of a struct Spark sorts its input, so the rows are first reduced by hashing
+        to the ends of the last key column. Nulls there stay apart, as ``min`` would skip them.
+        """
+        *leading, last = self.keys
+        size = F.col("_metadata.file_size").alias("bytes")
+        written = self._scan([folder]).select("*", _file(), size, self._partition.alias("part"))
+        ends = written.groupBy("file", "part", "bytes", *leading, F.isnull(last)).agg(
+            F.struct(*leading, F.min(last).alias(last)).alias("low"),
+            F.struct(*leading, F.max(last).alias(last)).alias("high"),
+        )
+        return ends.groupBy("file", "part", "bytes").agg(
+            F.min("low").alias("low"), F.max("high").alias("high")
+        )
 
     def _write(self, base: Version, rows: DataFrame, replaced: Collection[str]) -> None:
         subfolder = base.next_subfolder()
         writer = new_files(rows.sortWithinPartitions("part", *self.keys))
         writer.partitionBy("part").parquet(f"{self.path}/{subfolder}/rows")
 
-        key, size = F.struct(*self.keys), F.col("_metadata.file_size").alias("bytes")
-        written = self._scan([f"{subfolder}/rows"]).select("*", _file(), size)
-        added = written.groupBy("file", self._partition.alias("part"), "bytes").agg(
-            F.min(key).alias("low"), F.max(key).alias("high")
-        )
-        kept = self._listing(base)
+        kept, added = self._listing(base), self._key_ranges(f"{subfolder}/rows")
         if replaced:
             gone = F.explode(F.split(F.lit("\n".join(replaced)), "\n")).alias("file")
             kept = kept.join(self.spark.sql("SELECT 1").select(gone), "file", "left_anti")
