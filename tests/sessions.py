@@ -38,7 +38,9 @@ def finished_stages(spark):
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
     numbers = sorted({number for job in jobs for number in job.stageIds})
-    stages.extend(map(scheduler.statusStore().lastStageAttempt, numbers))
+    # In a long session, Spark soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, numbers)
+    stages.extend(map(scheduler.statusStore().lastStageAttempt, known))
 
 
 @contextmanager
