@@ -180,7 +180,18 @@ def answer_dashboards(requests: DataFrame, prices: DataFrame, zones: DataFrame)
     return answered.fillna(0, ["row_count"])
 
 
-def _backtest_errors(grids: DataFrame, prices: DataFrame) -> DataFrame:
+def backtest_grids(selections: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each selection of one zone that has rows: its ``first_start`` and evaluated ``hours``."""
+    days = _daily(prices, first=F.min("time_start"), last=F.max("time_start"))
+    hours = fold_count(hours_between(F.min("first"), F.max("last")) + 1) * FOLD_HOURS
+    return checkpointed(
+        in_zone(clamped(selections, days), days)
+        .groupBy("request_id", "zone")
+        .agg(F.min("first").alias("first_start"), hours.alias("hours"))
+    )
+
+
+def backtest_errors(grids: DataFrame, prices: DataFrame, skip_nan: bool = True) -> DataFrame:
     """``mae`` and ``rmse`` of each request's ``hours`` after the first week from ``first_start``.
 
     An hour's error does not depend on who asks, so errors are summed once per day and offset
@@ -193,7 +204,8 @@ def _backtest_errors(grids: DataFrame, prices: DataFrame) -> DataFrame:
 
     error = F.col("y") - F.col("yhat")
     terms = {"scored": F.lit(1), "absolute": F.abs(error), "squared": error * error}
-    pairs = _with_date(staged(with_earlier_prices(asked, {"yhat": WEEK_HOURS}).dropna()))
+    forecasts = with_earlier_prices(asked, {"yhat": WEEK_HOURS}).where("yhat IS NOT NULL")
+    pairs = _with_date(staged(forecasts.dropna() if skip_nan else forecasts))
     hours = pairs.withColumns({"offset": phase("time_start", 1), **terms})
     days = hours.groupBy(*_DAY, "offset").agg(*(F.sum(name).alias(name) for name in terms))
 
@@ -216,13 +228,7 @@ def answer_backtests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     zone = F.coalesce(upper_case("zones_arg"), F.lit(DEFAULT_ZONE)).alias("zone")
     backtests = _parsed(requests).where(F.col("kind") == "backtest")
     accepted = backtests.where(F.col("verdict") == "ok").select("request_id", zone, *_DATES)
-    days = _daily(prices, first=F.min("time_start"), last=F.max("time_start"))
-    hours = fold_count(hours_between(F.min("first"), F.max("last")) + 1) * FOLD_HOURS
-    grids = checkpointed(
-        in_zone(clamped(accepted, days), days)
-        .groupBy("request_id", "zone")
-        .agg(F.min("first").alias("first_start"), hours.alias("hours"))
-    )
+    grids = backtest_grids(accepted, prices)
     status = (
         F.when(F.col("verdict") != "ok", "refused")
         .when(F.col("hours").isNull(), "no_data")
@@ -232,7 +238,7 @@ def answer_backtests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     hours_evaluated = F.nullif("hours", F.lit(0)).alias("hours_evaluated")
     return (
         backtests.join(grids, "request_id", "left")
-        .join(_backtest_errors(grids, prices), "request_id", "left")
+        .join(backtest_errors(grids, prices), "request_id", "left")
         .select("request_id", status.alias("status"), hours_evaluated, "mae", "rmse")
     )
 

@@ -1,7 +1,8 @@
 """The dashboard's panels and downloads for a whole log of selections at once.
 
 Many requests look at the same zone over the same dates. Each such *view* is computed once, as if
-it were a zone of its own, by the operators that serve the dashboard itself.
+it were a zone of its own, by the operators that serve the dashboard itself. Forecast errors are
+the same in every view, so they are computed once per zone.
 """
 
 from functools import reduce
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from wattlake.functions.names import download_name
 from wattlake.functions.numbers import denoised
 from wattlake.functions.times import day_name, utc_date, utc_hour, utc_weekday
-from wattlake.operators import backtest, distribution
+from wattlake.operators import distribution
 from wattlake.operators.date_ranges import clamped, in_zone, per_zone
-from wattlake.operators.requests import accepted_requests
+from wattlake.operators.requests import accepted_requests, backtest_errors, backtest_grids
 from wattlake.operators.skew import join_lookup, join_table
 from wattlake.selection import DEFAULT_ZONES
 from wattlake.session import checkpointed, staged
@@ -65,7 +66,7 @@ def _items(table: DataFrame, panel: str, items: dict[str, str]) -> DataFrame:
     return table.unpivot("zone", figures, "item", "figure").withColumn("panel", F.lit(panel))
 
 
-def _view_figures(shown: DataFrame) -> DataFrame:
+def _view_figures(shown: DataFrame, errors: DataFrame) -> DataFrame:
     hour, weekday = utc_hour("time_start"), utc_weekday("time_start")
     cell = F.format_string("%s %02d", day_name("weekday"), "hour")
     panels = [
@@ -73,7 +74,7 @@ def _view_figures(shown: DataFrame) -> DataFrame:
         _means(shown, "hour", F.format_string("%02d", "hour"), hour=hour),
         _means(shown, "heatmap", cell, weekday=weekday, hour=hour),
         _items(distribution.describe(shown).where("price_count > 0"), "stats", STATISTICS),
-        _items(backtest.report(shown), "backtest", {"mae": "mae", "rmse": "rmse"}),
+        _items(errors, "backtest", {"mae": "mae", "rmse": "rmse"}),
     ]
     figures = reduce(lambda some, more: some.unionByName(more), panels)
     return figures.where(F.col("figure").isNotNull()).withColumnRenamed("zone", "view")
@@ -86,13 +87,14 @@ def panel_figures(requests: DataFrame, prices: DataFrame, known_zones: DataFrame
     backtest's errors. A request for several zones also gets their daily spread, under no zone.
     """
     selections = known_selections(requests, known_zones).withColumn("compares", F.size("zones") > 1)
-    view = F.concat_ws(" ", "start_date", "end_date", "zone")
-    members = checkpointed(per_zone(selections).withColumn("view", view))
-    views = members.groupBy("view", "start_date", "end_date", F.array("zone").alias("zones")).agg(
-        F.min("request_id").alias("request_id")
-    )
-    shown = selected_prices(views, prices).selectExpr("view AS zone", "time_start", "nok_per_kwh")
-    figures = staged(_view_figures(staged(shown)))
+    asked, view = checkpointed(per_zone(selections)), ["zone", "start_date", "end_date"]
+    number = F.monotonically_increasing_id()
+    views = checkpointed(asked.select(view).distinct().withColumn("request_id", number))
+    rows = selected_prices(views.withColumn("zones", F.array("zone")), prices)
+    shown = staged(rows.selectExpr("request_id AS zone", "time_start", "nok_per_kwh"))
+    errors = backtest_errors(backtest_grids(views, prices), prices, skip_nan=False)
+    figures = staged(_view_figures(shown, errors.withColumnRenamed("request_id", "zone")))
+    members = join_table(asked, views.withColumnRenamed("request_id", "view"), view, "request_id")
     answers = join_table(members, figures, ["view"], "request_id")
     spreads = (
         answers.where("compares AND panel = 'daily'")
