@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, without_broadcasts, words
+from tests.sessions import MANY_TASKS, configured, finished_stages
 from wattlake.llm import queries, queries_sql, set_links, superminhash
 from wattlake.llm.arrays import GOLDEN, mix
 from wattlake.llm.near_duplicates import group_near_duplicates
@@ -119,3 +120,11 @@ def test_null_ids_link_to_nothing_and_repeated_ids_are_one_node(spark):
 def test_the_query_matches_its_statement(spark, data_dir):
     groups = queries.near_duplicate_groups(spark, data_dir)
     assert_matches_sql(groups, data_dir, queries_sql.NEAR_DUPLICATE_GROUPS)
+
+
+def test_a_small_graph_costs_fewer_tasks_than_one_shuffle(spark):
+    edges = spark.range(0, 6, numPartitions=6).selectExpr("id + 1", "id")
+    with configured(spark, MANY_TASKS), finished_stages(spark) as stages:
+        roots = find_roots(edges)
+    assert dict(rows_of(roots)) == dict.fromkeys(range(1, 7), 0)
+    assert 0 < sum(stage.numCompleteTasks() for stage in stages) < 50

@@ -13,6 +13,8 @@ from wattlake.operators.skew import fits_broadcast
 MAX_BLOCKS = 1 << 22
 # With fewer bits than this for each key, a filter lets too much through to be worth asking.
 USEFUL_BITS_PER_KEY = 3
+# For this many keys, setting the bits costs less than starting a task per shuffle partition.
+FEW_KEYS = 50_000
 
 
 def _bits(hashed: Column) -> Column:
@@ -27,8 +29,9 @@ class BloomFilter:
 
     def __init__(self, table: DataFrame, hashed: Column, count: int, bits_per_key: int = 16):
         self._size = min(count * bits_per_key // 64 + 1, MAX_BLOCKS)
-        by_block = table.groupBy(F.pmod(hashed, F.lit(self._size)).alias("block"))
-        self._blocks = F.broadcast(by_block.agg(F.bit_or(_bits(hashed)).alias("bits")))
+        marks = table.select(F.pmod(hashed, F.lit(self._size)), _bits(hashed)).toDF("block", "bits")
+        by_block = (marks.repartition(1) if count <= FEW_KEYS else marks).groupBy("block")
+        self._blocks = F.broadcast(by_block.agg(F.bit_or("bits").alias("bits")))
 
     def where(self, rows: DataFrame, hashed: Column, keep: Callable[[Column], Column]) -> DataFrame:
         """Filter rows by a condition on whether their hash may be one of the table's."""

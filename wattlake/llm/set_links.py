@@ -20,13 +20,15 @@ FEW_PARTNERS = 8
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs of ids, ``a`` and ``b``, whose full sets are similar enough."""
-    joined = distinct = stored(pairs.toDF("a", "b").distinct())
-    count = distinct.count()
+    joined = stored(pairs.toDF("a", "b").distinct())
+    uses = stored(joined.unpivot([], ["a", "b"], "side", "id").groupBy("side", "id").count())
+    count = uses.count()
     for side, other in ("ab", "ba"):
-        asked = BloomFilter(distinct, F.xxhash64(side), count)
+        counts = uses.where(F.col("side") == side).selectExpr(f"id AS {side}", "count")
+        asked = BloomFilter(counts, F.xxhash64(side), count)
         needed = asked.where(sets, F.xxhash64("doc_id"), lambda maybe: maybe)
         lookup = needed.selectExpr(f"doc_id AS {side}", f"shingles AS set_{side}")
-        joined = join_salted(joined, lookup, [side], other, counts=distinct.groupBy(side).count())
+        joined = join_salted(joined, lookup, [side], other, counts=counts)
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
     both = F.size("set_a").cast("bigint") + F.size("set_b")
     return stored(joined.where((100 + percent) * shared >= percent * both).select("a", "b"))
@@ -63,16 +65,16 @@ def _prefix_postings(sets: DataFrame, roots: DataFrame, percent: int) -> DataFra
         .withColumn("overlap", F.row_number().over(commonest_first).cast("bigint"))
         .where(f"100 * overlap >= {percent} * bigint(size)")
         .withColumn("room", F.expr(f"overlap * {100 + percent} div {percent} - size"))
-        .select("token", "doc_id", "size", "room")
+        .select("token", "doc_id", "size", "room", "component_id")
     )
 
 
-def _open_postings(postings: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_postings(postings: DataFrame) -> DataFrame:
     """The postings whose token may still hold a partner for them in another component."""
     bounds = F.min("size").alias("least_size"), F.max("room").alias("most_room")
-    mixed = in_mixed_groups(stored(with_component(postings, roots)), "token", *bounds)
+    mixed = in_mixed_groups(stored(postings), "token", *bounds)
     viable = mixed.where("least_size <= room AND size <= most_room")
-    return stored(viable.select(*postings.columns, "component_id"))
+    return stored(viable.select(*postings.columns))
 
 
 def _partner() -> Column:
@@ -106,7 +108,7 @@ def join_components(
     """
     postings, earlier_pairs = _prefix_postings(sets, roots, percent), math.inf
     while True:
-        postings = _open_postings(postings.drop("component_id"), roots)
+        postings = _open_postings(postings)
         tokens = _token_summaries(postings)
         pairs, members = tokens.agg(F.sum("count"), F.sum("members")).first()
         if not pairs:
@@ -123,4 +125,4 @@ def join_components(
         roots = find_roots(confirmed(possible.select(*ends), sets, percent).union(roots))
         if is_last:
             return roots
-        earlier_pairs = pairs
+        postings, earlier_pairs = with_component(postings.drop("component_id"), roots), pairs

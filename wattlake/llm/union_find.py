@@ -55,9 +55,12 @@ def find_roots(edges: DataFrame, forest_nodes: int = FOREST_NODES) -> DataFrame:
     """A stored table that maps each ``node`` to its ``root``, the least node connected to it.
 
     ``edges`` has two columns without nulls. Roots get no row. Edges are dealt out by their greater
-    end, so a root with any number of members burdens no task.
+    end, so a root with any number of members burdens no task. Stars that are counted to fit one
+    forest are joined in it, which saves the many small shuffles of pointer jumping.
     """
     stars = _contracted(edges.toDF("node", "root"), forest_nodes)
+    if 2 * stars.count() <= forest_nodes:
+        return _contracted(stars.coalesce(1), forest_nodes)
     while True:
         least, is_forked = F.min("root").alias("root"), F.min("root") != F.max("root")
         parents = stored(stars.groupBy("node").agg(least, is_forked.alias("forked")))
