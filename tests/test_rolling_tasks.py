@@ -25,3 +25,19 @@ def test_blocks_are_dealt_to_tasks_by_their_rows(spark, tmp_path, name):
         plan = physical_plan(PLANS[name](spark, str(tmp_path)))
     tasks = re.findall(r"hashpartitioning\(zone#\d+, block#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
     assert tasks and all(100 * int(count) >= 4 * len(rows) for count in tasks)
+
+
+def tasks_of_sorts(plan: str, column: str) -> list[int]:
+    """The tasks of each stage that sorts by the column; 0 where bytes decide their number."""
+    feeds = re.findall(rf"Sort \[[^\]]*\b{column}#.*?(?:Exchange|Scan) ([^\n]*)", plan, re.DOTALL)
+    counts = [re.search(r"(\d+)\), REPARTITION_BY_NUM", feed) for feed in feeds]
+    return [int(count[1]) if count else 0 for count in counts]
+
+
+@pytest.mark.parametrize("name", ROLLING_PLANS)
+def test_every_sort_by_time_gets_tasks_by_its_rows(spark, tmp_path, name):
+    rows = [row for zone in range(4) for row in series(f"Z{zone}", [1.0] * 2_500)]
+    write_tables(tmp_path, spot_prices=rows)
+    with configured(spark, {"spark.wattlake.taskRows": "100"}):
+        plan = physical_plan(PLANS[name](spark, str(tmp_path)))
+    assert 100 * min(tasks_of_sorts(plan, "time_start")) >= len(rows)

@@ -52,14 +52,17 @@ def block_reach(
 def _with_borrowed_rows(rows: DataFrame, keys: Sequence[str], window_rows: int) -> DataFrame:
     """Each block's ``_own`` rows, and under the same block copies of the rows that precede it.
 
-    Blocks are dealt out by their counted rows. Spark would size the tasks by compressed bytes,
-    which are a small part of what the sorts hold.
+    Blocks are dealt out by their counted rows, also for the sort that finds their last rows, which
+    would else run on whole file splits. Spark sizes its tasks by compressed bytes, which are a
+    small part of what the sorts hold.
     """
     own, sizes = in_blocks(rows, keys)
     most_rows = sizes.agg(F.sum(F.col("count") + (window_rows - 1))).first()[0] or 0
+    tasks = sort_tasks(rows.sparkSession, SORTS * most_rows)
     newest_first = Window.partitionBy(*keys, "block").orderBy(F.desc("time_start"))
     borrowed = (
         own.select(*keys, "block", "time_start", "_value")
+        .repartition(tasks, *keys, "block")
         .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") < window_rows)
         .join(block_reach(sizes, window_rows, keys), [*keys, "block"])
@@ -67,7 +70,7 @@ def _with_borrowed_rows(rows: DataFrame, keys: Sequence[str], window_rows: int)
         .select(*keys, F.col("borrower").alias("block"), "time_start", "_value")
     )
     every = own.withColumn("_own", F.lit(True)).unionByName(borrowed, allowMissingColumns=True)
-    return every.repartition(sort_tasks(rows.sparkSession, SORTS * most_rows), *keys, "block")
+    return every.repartition(tasks, *keys, "block")
 
 
 def _running_moments(order: WindowSpec, name: str) -> dict[str, Column]:
