@@ -41,3 +41,12 @@ def test_every_sort_by_time_gets_tasks_by_its_rows(spark, tmp_path, name):
     with configured(spark, {"spark.wattlake.taskRows": "100"}):
         plan = physical_plan(PLANS[name](spark, str(tmp_path)))
     assert 100 * min(tasks_of_sorts(plan, "time_start")) >= len(rows)
+
+
+def test_lanes_of_flagged_prices_get_tasks_by_their_rows_and_headers(spark, tmp_path):
+    # Each zone has two prices, and a header for each of its 168 lanes.
+    rows = [row for zone in range(50) for row in series(f"Z{zone}", {0: 1.0, 200: 2.0})]
+    write_tables(tmp_path, spot_prices=rows)
+    with configured(spark, {"spark.wattlake.taskRows": "100"}):
+        plan = physical_plan(PLANS["backtest_without_anomalies"](spark, str(tmp_path)))
+    assert 100 * min(tasks_of_sorts(plan, "tick")) >= len(rows) + 50 * 168

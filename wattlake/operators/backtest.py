@@ -24,7 +24,14 @@ from wattlake.functions.times import (
     utc_weekday,
 )
 from wattlake.operators.anomalies import flag_anomalies
-from wattlake.operators.grid import dense_lanes, earlier, grid_bounds, grid_lanes, lane_window
+from wattlake.operators.grid import (
+    counted_grids,
+    dense_lanes,
+    earlier,
+    grid_bounds,
+    grid_lanes,
+    lane_window,
+)
 from wattlake.operators.quantiles import approximate_quantiles
 from wattlake.operators.skew import join_lookup
 from wattlake.session import checkpointed, staged
@@ -233,11 +240,17 @@ def lag_sweep(prices: DataFrame, season_lags: Sequence[int] = (48, 168, 336)) ->
 
 
 def without_anomalies(prices: DataFrame, season_lag: int = WEEK_HOURS) -> DataFrame:
-    """Each zone's error, beside that of the hours where neither actual nor forecast is flagged."""
+    """Each zone's error, beside that of the hours where neither actual nor forecast is flagged.
+
+    Flagging keeps every row, so the grids come from the plain prices, without its shuffle.
+    """
     _check_lag(season_lag)
+    grids, tasks = counted_grids(prices, season_lag)
     hours = grid_lanes(
         flag_anomalies(prices.select(_SERIES)),
         season_lag,
+        grids,
+        tasks,
         yhat=earlier("nok_per_kwh", season_lag, season_lag),
         calm=~F.col("is_anomaly") & ~earlier("is_anomaly", season_lag, season_lag),
     )

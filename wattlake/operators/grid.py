@@ -22,6 +22,7 @@ from wattlake.functions.times import (
     utc_date,
     utc_hour,
 )
+from wattlake.session import sort_tasks, tallied
 
 
 def in_lanes(prices: DataFrame, period: int) -> DataFrame:
@@ -73,16 +74,27 @@ def with_earlier_prices(prices: DataFrame, lags: Mapping[str, int]) -> DataFrame
     return in_lanes(priced_hours(prices), period).select("zone", "time_start", "y", *lagged)
 
 
-def grid_bounds(prices: DataFrame) -> DataFrame:
-    """Per zone, its grid's ``first_start`` and length in ``grid_hours``."""
+def grid_bounds(prices: DataFrame, *totals: Column) -> DataFrame:
+    """Per zone, its grid's ``first_start`` and length in ``grid_hours``, and any ``totals``."""
     first, last = F.min("time_start"), F.max("time_start")
     return prices.groupBy("zone").agg(
-        first.alias("first_start"), (hours_between(first, last) + 1).alias("grid_hours")
+        first.alias("first_start"), (hours_between(first, last) + 1).alias("grid_hours"), *totals
     )
 
 
+def counted_grids(prices: DataFrame, period: int) -> tuple[DataFrame, int]:
+    """The ``grid_bounds``, computed now, and the tasks that sort their lanes in bounded memory."""
+    lane_rows = F.col("count") + F.least("grid_hours", F.lit(period))
+    grids, row_count = tallied(grid_bounds(prices, F.count("*").alias("count")), lane_rows)
+    return grids.drop("count"), sort_tasks(prices.sparkSession, row_count)
+
+
 def grid_lanes(
-    prices: DataFrame, period: int, grids: DataFrame | None = None, **along_lane: Column
+    prices: DataFrame,
+    period: int,
+    grids: DataFrame | None = None,
+    tasks: int | None = None,
+    **along_lane: Column,
 ) -> DataFrame:
     """The rows that lie on their zone's grid, with its bounds and their ``hour_no`` from 0.
 
@@ -90,7 +102,8 @@ def grid_lanes(
     negative ``hour_no`` and no values. Headers travel in the same shuffle as the prices and hand
     the bounds down their lane, which saves a join on the zone. Off-grid lanes get no header.
     ``along_lane`` names expressions over ``lane_window`` to compute in the same pass. ``grids``
-    replaces the ``grid_bounds`` of the prices, which must then lie within them.
+    replaces the ``grid_bounds`` of the prices, which must then lie within them. ``tasks`` fixes
+    the number of tasks that sort the lanes.
     """
     slots = F.sequence(F.lit(0), F.least(F.col("grid_hours"), F.lit(period)) - 1)
     headers = (
@@ -101,8 +114,9 @@ def grid_lanes(
     )
     so_far = lane_window().rowsBetween(Window.unboundedPreceding, 0)
     bounds = {name: F.nth_value(name, 1).over(so_far) for name in ("first_start", "grid_hours")}
+    lanes = in_lanes(prices.unionByName(headers, allowMissingColumns=True), period)
     return (
-        in_lanes(prices.unionByName(headers, allowMissingColumns=True), period)
+        (lanes if tasks is None else lanes.repartition(tasks, "zone", "lane"))
         .withColumns(bounds | along_lane)
         .where(F.col("first_start").isNotNull())
         .withColumn("hour_no", hours_between("first_start", "time_start"))
