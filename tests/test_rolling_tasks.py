@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from tests.building import series, write_tables
-from tests.comparing import PLANS, physical_plan
-from tests.sessions import configured
+from tests.building import at, series, write_tables
+from tests.comparing import PLANS, physical_plan, rows_of
+from tests.sessions import configured, finished_stages
 
 ROLLING_PLANS = [
     "anomaly_summary",
@@ -50,3 +50,12 @@ def test_lanes_of_flagged_prices_get_tasks_by_their_rows_and_headers(spark, tmp_
     with configured(spark, {"spark.wattlake.taskRows": "100"}):
         plan = physical_plan(PLANS["backtest_without_anomalies"](spark, str(tmp_path)))
     assert 100 * min(tasks_of_sorts(plan, "tick")) >= len(rows) + 50 * 168
+
+
+def test_flagging_holds_no_rows_in_the_task_that_reads_a_file(spark, tmp_path):
+    rows = series("A", [1.0] * 50_000 + [9.0])
+    flagged = PLANS["flag_anomalies"](spark, str(write_tables(tmp_path, spot_prices=rows)))
+    with finished_stages(spark) as stages:
+        assert rows_of(flagged.where("is_anomaly"), "time_start") == [(at(50_000),)]
+    scans = [s for s in stages if s.inputRecords() == len(rows) and not s.shuffleReadRecords()]
+    assert {scan.peakExecutionMemory() for scan in scans} == {0}
