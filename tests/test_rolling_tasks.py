@@ -59,3 +59,11 @@ def test_flagging_holds_no_rows_in_the_task_that_reads_a_file(spark, tmp_path):
         assert rows_of(flagged.where("is_anomaly"), "time_start") == [(at(50_000),)]
     scans = [s for s in stages if s.inputRecords() == len(rows) and not s.shuffleReadRecords()]
     assert {scan.peakExecutionMemory() for scan in scans} == {0}
+
+
+def test_episodes_are_sorted_once_within_blocks_and_once_across_them(spark, tmp_path):
+    write_tables(tmp_path, spot_prices=series("A", ([1.0] * 200 + [9.0, 9.0]) * 30))
+    episodes = PLANS["anomaly_episodes"](spark, str(tmp_path))
+    assert len(re.findall(r"Sort \[[^\]]*\bpart#", physical_plan(episodes))) == 2
+    found = sorted(rows_of(episodes, "first_start", "row_count"))
+    assert found == [(at(200 + 202 * n), 2) for n in range(30)]

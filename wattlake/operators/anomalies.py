@@ -71,14 +71,19 @@ def anomaly_summary(prices: DataFrame) -> DataFrame:
 
 
 def _merge_runs(runs: DataFrame, part: Column) -> DataFrame:
-    """Merge each run into the one it ``continues``, where both lie in the same part of a zone."""
+    """Merge each run into the one it ``continues``, where both lie in the same part of a zone.
+
+    One sort numbers each merged ``run`` and finds its part's ``last_run``.
+    """
     in_order = Window.partitionBy("zone", "part").orderBy("first_start")
+    whole_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     joined = F.coalesce(F.col("continues") == F.lag("last_start").over(in_order), F.lit(False))
+    opened = F.count_if("opens")
     return (
         runs.withColumn("part", part)
         .withColumn("opens", ~joined)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("zone", "part", "run")
+        .withColumns({"run": opened.over(in_order), "last_run": opened.over(whole_part)})
+        .groupBy("zone", "part", "run", "last_run")
         .agg(
             F.min("first_start").alias("first_start"),
             F.max("last_start").alias("last_start"),
@@ -111,8 +116,7 @@ def anomaly_episodes(prices: DataFrame) -> DataFrame:
             F.when(close, F.col("previous_start")).alias("continues"),
         )
     )
-    runs = _merge_runs(singles, F.col("block")).withColumn(
-        "last_run", F.max("run").over(Window.partitionBy("zone", "part"))
-    )
+    runs = _merge_runs(singles, F.col("block"))
     enclosed = (F.col("run") > 1) & (F.col("run") < F.col("last_run"))
-    return _merge_runs(runs, F.when(enclosed, F.col("part"))).drop("part", "run", "continues")
+    episodes = _merge_runs(runs, F.when(enclosed, F.col("part")))
+    return episodes.drop("part", "run", "last_run", "continues")
