@@ -61,6 +61,27 @@ def test_flagging_holds_no_rows_in_the_task_that_reads_a_file(spark, tmp_path):
     assert {scan.peakExecutionMemory() for scan in scans} == {0}
 
 
+def test_the_task_that_reads_a_file_holds_no_rows_to_feed_hundreds_of_tasks(spark, tmp_path):
+    rows = series("A", ([1.0] * 199 + [9.0]) * 250)
+    write_tables(tmp_path, spot_prices=rows)
+    with configured(spark, {"spark.wattlake.taskRows": "1000"}):
+        flagged = PLANS["flag_anomalies"](spark, str(tmp_path))
+    with finished_stages(spark) as stages:
+        flags = sorted(rows_of(flagged, "time_start", "is_anomaly"))
+    assert flags == [(at(hour), hour % 200 == 199) for hour in range(len(rows))]
+    assert max(stage.numTasks() for stage in stages) > 200
+    scans = [stage for stage in stages if stage.inputRecords() >= len(rows)]
+    assert {scan.peakExecutionMemory() for scan in scans} == {0}
+
+
+def test_flagging_shuffles_only_the_borrowed_prices_twice(spark, tmp_path):
+    rows = series("A", [1.0] * 10_000 + [9.0])
+    flagged = PLANS["flag_anomalies"](spark, str(write_tables(tmp_path, spot_prices=rows)))
+    with finished_stages(spark) as stages:
+        assert rows_of(flagged.where("is_anomaly"), "time_start") == [(at(10_000),)]
+    assert len(rows) < sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(rows)
+
+
 def test_episodes_are_sorted_once_within_blocks_and_once_across_them(spark, tmp_path):
     write_tables(tmp_path, spot_prices=series("A", ([1.0] * 200 + [9.0, 9.0]) * 30))
     episodes = PLANS["anomaly_episodes"](spark, str(tmp_path))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.times import phase
 from wattlake.operators.skew import join_lookup
-from wattlake.session import size_limit, tallied
+from wattlake.session import size_limit, tallied, unbuffered_tasks
 
 BLOCK_HOURS = 2_400
 # A crowded block is cut this much finer than needed, since its rows may be unevenly spread.
@@ -37,3 +37,17 @@ def in_blocks(rows: DataFrame, keys: Sequence[str] = ("zone",)) -> tuple[DataFra
             .withColumn("block", F.coalesce(piece_start, "block"))
             .select(*rows.columns, "block")
         )
+
+
+def deal_blocks(blocks: DataFrame, tasks: int, keys: Sequence[str] = ("zone",)) -> DataFrame:
+    """The rows in so many tasks, each block whole in one of them.
+
+    To feed very many tasks, a task holds all its rows in memory, and one well compressed file split
+    can have tens of millions. A few large splits are therefore first spread over as many tasks as
+    they can feed without that. Each of those passes its share on to a few of the final tasks.
+    """
+    relays = unbuffered_tasks(blocks.sparkSession)
+    if tasks > relays and blocks.rdd.getNumPartitions() < relays:
+        routed = blocks.withColumn("_relay", F.pmod(F.hash(*keys, "block"), F.lit(tasks)) % relays)
+        blocks = routed.repartitionById(relays, "_relay").drop("_relay")
+    return blocks.repartition(tasks, *keys, "block")

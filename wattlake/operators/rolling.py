@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattlake.errors import ArgumentError
 from wattlake.functions.numbers import nan_to_null
 from wattlake.functions.times import quotient
-from wattlake.operators.blocks import in_blocks
+from wattlake.operators.blocks import deal_blocks, in_blocks
 from wattlake.session import sort_tasks
 
 # Seven days of hourly rows, of which one day must have prices.
@@ -49,27 +49,36 @@ def block_reach(
     )
 
 
-def _with_borrowed_rows(rows: DataFrame, keys: Sequence[str], window_rows: int) -> DataFrame:
+def _with_borrowed_rows(
+    rows: DataFrame, value: Column, keys: Sequence[str], window_rows: int
+) -> DataFrame:
     """Each block's ``_own`` rows, and under the same block copies of the rows that precede it.
 
     Blocks are dealt out by their counted rows, also for the sort that finds their last rows, which
     would else run on whole file splits. Spark sizes its tasks by compressed bytes, which are a
     small part of what the sorts hold.
+
+    Own and borrowed rows come from one shuffle, as long as both ask the same rows and columns of
+    it. So ``_value`` is added after it, and the join is outer, which pushes no filter below it.
     """
-    own, sizes = in_blocks(rows, keys)
+    blocks, sizes = in_blocks(rows, keys)
     most_rows = sizes.agg(F.sum(F.col("count") + (window_rows - 1))).first()[0] or 0
     tasks = sort_tasks(rows.sparkSession, SORTS * most_rows)
+    own = deal_blocks(blocks, tasks, keys).withColumn("_value", value)
     newest_first = Window.partitionBy(*keys, "block").orderBy(F.desc("time_start"))
     borrowed = (
         own.select(*keys, "block", "time_start", "_value")
-        .repartition(tasks, *keys, "block")
         .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") < window_rows)
-        .join(block_reach(sizes, window_rows, keys), [*keys, "block"])
-        .where(F.col("age") <= F.col("lent_rows"))
+        .join(block_reach(sizes, window_rows, keys), [*keys, "block"], "left")
+        .where(F.col("age") <= F.coalesce("lent_rows", F.lit(0)))
         .select(*keys, F.col("borrower").alias("block"), "time_start", "_value")
+        .repartition(tasks, *keys, "block")
     )
-    every = own.withColumn("_own", F.lit(True)).unionByName(borrowed, allowMissingColumns=True)
+    # A union keeps its first side's last aliases, which below the shuffle would set it apart.
+    marked = own.toDF(*own.columns).withColumn("_own", F.lit(True))
+    every = marked.unionByName(borrowed, allowMissingColumns=True)
+    # Spark skips this shuffle where it sees that both sides are dealt alike.
     return every.repartition(tasks, *keys, "block")
 
 
@@ -106,7 +115,7 @@ def with_rolling_stats(
         raise ArgumentError("min_values must be at least 2 and at most window_rows")
     keys = ["zone"] if "zone" in map(str.lower, prices.columns) else []
     value = nan_to_null(F.col(price_column).cast("double"))
-    rows = _with_borrowed_rows(prices.withColumn("_value", value), keys, window_rows)
+    rows = _with_borrowed_rows(prices, value, keys, window_rows)
 
     block = Window.partitionBy(*keys, "block")
     in_order = block.orderBy("time_start")

@@ -69,6 +69,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unbuffered_tasks(spark: SparkSession) -> int:
+    """The most tasks that a shuffle feeds without holding its rows in memory first."""
+    return int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def sort_tasks(spark: SparkSession, row_count: int) -> int:
     """The tasks that sort so many rows in bounded memory, and at least one for each core."""
     needed = math.ceil(row_count / size_limit(spark, "taskRows"))
