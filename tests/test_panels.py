@@ -1,8 +1,15 @@
 """The work that overlapping dashboard selections share."""
 
-from tests.building import at, series, write_tables
-from tests.comparing import assert_plan_matches_sql
-from wattlake.operators import requests
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.building import at, frame, price, prices_frame, series, write_tables
+from tests.comparing import PLANS, assert_plan_matches_sql, rows_of
+from tests.sessions import AS_AT_SCALE, MANY_TASKS, configured, finished_stages
+from wattlake.operators import requests, selections
+from wattlake.sources.inputs import default_zones
 
 
 def test_overlapping_selections_forecast_each_hour_once(spark, tmp_path, monkeypatch):
@@ -19,3 +26,61 @@ def test_overlapping_selections_forecast_each_hour_once(spark, tmp_path, monkeyp
     monkeypatch.setattr(requests, "with_earlier_prices", counting)
     assert assert_plan_matches_sql(spark, tmp_path, "dashboard_selection_panels")
     assert lagged == [len(prices)]
+
+
+def test_the_panels_share_their_passes_over_the_prices(spark, tmp_path):
+    prices = series("NO1", [hour % 11 / 4 for hour in range(90 * 24)])
+    log = [(n, at(0), "dashboard", "NO1", f"2024-12-0{n}", "2025-12-31") for n in range(1, 4)]
+    zones = [("NO1", "Oslo", "NO")]
+    write_tables(tmp_path, spot_prices=prices, price_requests=log, bidding_zones=zones)
+    with finished_stages(spark) as stages:
+        rows_of(PLANS["dashboard_selection_panels"](spark, str(tmp_path)))
+    scans = [stage.inputRecords() for stage in stages]
+    assert 0 < scans.count(len(prices)) <= 3
+    assert 0 < scans.count(len(prices) * len(log)) <= 3
+
+
+@pytest.mark.parametrize("name", ["dashboard_selection_panels", "answer_backtest_requests"])
+def test_folds_may_open_at_any_time_of_day(spark, tmp_path, name):
+    opening = {"NO1": 0, "NO2": 0.5, "NO3": 1, "NO4": 23}
+    prices = [
+        price(zone, at(first + n / 2), n * n % 13 / 4)
+        for zone, first in opening.items()
+        for n in range(600)
+    ]
+    dates = [(f"2025-01-0{start}", f"2025-01-{end:02}") for start in (1, 2) for end in (8, 9, 11)]
+    calls = [(k, zone, *d) for k in ("dashboard", "backtest") for zone in opening for d in dates]
+    log = [(n, at(0), *call) for n, call in enumerate(calls)]
+    zones = [(zone, zone, "NO") for zone in opening]
+    write_tables(tmp_path, spot_prices=prices, price_requests=log, bidding_zones=zones)
+    assert assert_plan_matches_sql(spark, tmp_path, name)
+
+
+def test_means_skip_nulls_count_repeats_and_keep_nan_to_its_own_items(spark):
+    # The repeated, unpriced and keyless rows are made up for the test.
+    odd = [price("NO1", at(0), 1.0), price(None, at(0), 9.0), ("NO1", None, None, 9.0)]
+    prices = prices_frame(spark, series("NO1", {0: 1.0, 1: 4.0, 24: None, 49: math.nan}), odd)
+    call = (1, at(0), "dashboard", "NO1", "2025-01-01", "2025-01-03")
+    log = frame(spark, "price_requests", [call, call])
+    figures = selections.panel_figures(log, prices, default_zones(spark))
+    means = figures.where("panel IN ('daily', 'hour', 'heatmap')")
+    assert sorted(rows_of(means.selectExpr("panel", "item", "string(figure)"))) == [
+        ("daily", "2025-01-01", "2.0"),
+        ("daily", "2025-01-03", "NaN"),
+        ("heatmap", "Friday 01", "NaN"),
+        ("heatmap", "Wednesday 00", "1.0"),
+        ("heatmap", "Wednesday 01", "4.0"),
+        ("hour", "00", "1.0"),
+        ("hour", "01", "NaN"),
+    ]
+
+
+def test_a_month_that_every_selection_asks_for_is_spread_over_tasks(spark):
+    prices = prices_frame(spark, series("NO1", [1.0] * 720))
+    dates = "DATE '2025-01-01' AS start_date", "DATE '2025-01-30' AS end_date"
+    views = spark.range(40).selectExpr("id AS request_id", "'NO1' AS zone", *dates)
+    with configured(spark, AS_AT_SCALE | MANY_TASKS):
+        days = requests.selected_days(views, prices, count=F.count("*"))
+        rows = selections.selected_prices(views.withColumn("zones", F.array("zone")), prices, days)
+        sizes = [n for (n,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 40 * 720 and max(sizes) < sum(sizes) / 8

Share price passes in dashboard_selection_panels

Symptom: dashboard_selection_panels scanned the prices four times and their copy per selection five times, because each panel worked out its own summary.
Evidence: On 3.8 million prices it read 77,295,237 rows in 15 file scans, shuffled 926 MB and used 101 CPU seconds; 200 MB of that were prices copied to salts before their join.
Fix: Compute each summary once. One daily summary gives the daily panel, backtest grids, date bounds and hot months, so prices are joined in one shuffle; hour and heatmap means share a pass; band moments, whole days of errors and the request-to-view join are reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1317 -> 1064 s, shuffle 9.16 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 756 -> 589 MB; at 6 GB of input CPU 5588 -> 4398 s, shuffle 56.05 -> 37.36 GB, spill 0.00 -> 0.00 GB, read 29.62 -> 12.21 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 1456 -> 1214 s, shuffle 10.23 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 2.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 555 -> 555 MB.

@@ -8,7 +8,7 @@ equi-join with a filter.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators.skew import join_lookup, join_on_demand
+from wattlake.operators.skew import join_counted_demand, join_lookup, join_on_demand
 
 DAYS_PER_TASK = 64
 
@@ -62,11 +62,19 @@ def _within_dates(joined: DataFrame) -> DataFrame:
     return joined.where(within).drop("month", "start_date", "end_date")
 
 
-def in_zone(selections: DataFrame, rows: DataFrame, *further_keys: str) -> DataFrame:
-    """Each selection beside the rows of its ``zone`` on its dates."""
+def in_zone(
+    selections: DataFrame, rows: DataFrame, *further_keys: str, counts: DataFrame | None = None
+) -> DataFrame:
+    """Each selection beside the rows of its ``zone`` on its dates.
+
+    For rows with a ``time_start``, ``counts`` saves a shuffle. It has each selection's ``count`` of
+    rows by key and date, where the caller knows them already.
+    """
     keys = ["zone", "month", *further_keys]
-    joined = join_on_demand(_by_month(selections), _with_month(rows), keys, "request_id")
-    return _within_dates(joined)
+    asked, rows = _by_month(selections), _with_month(rows)
+    if counts is None:
+        return _within_dates(join_on_demand(asked, rows, keys, "request_id"))
+    return _within_dates(join_counted_demand(asked, rows, keys, "time_start", _with_month(counts)))
 
 
 def in_any_zone(selections: DataFrame, rows: DataFrame) -> DataFrame:

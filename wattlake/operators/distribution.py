@@ -35,22 +35,20 @@ def describe(prices: DataFrame) -> DataFrame:
     """
     price, count = F.col("nok_per_kwh"), F.col("count")
     sums = F.sum(price).alias("total"), F.var_pop(price).alias("variance")
-    bands = checkpointed(ranked_bands(prices, ["zone"], "nok_per_kwh", *sums))
+    ranked = ranked_bands(prices, ["zone"], "nok_per_kwh", *sums)
     zone = Window.partitionBy("zone")
     zone_mean = F.try_divide(F.sum("total").over(zone), F.sum(count).over(zone))
     squares = count * (F.col("variance") + (F.try_divide("total", count) - zone_mean) ** 2)
+    # A checkpoint forgets that the bands are grouped by zone, so the window comes before it.
+    bands = checkpointed(ranked.withColumn("squares", squares).drop("variance"))
     deviation = F.sqrt(F.try_divide(F.sum("squares"), F.sum(count) - 1))
     std = F.when(F.min("low") < F.max("high"), deviation).when(F.sum(count) > 1, 0.0)
-    moments = (
-        bands.withColumn("squares", squares)
-        .groupBy("zone")
-        .agg(
-            F.sum(count).alias("price_count"),
-            F.try_divide(F.sum("total"), F.sum(count)).alias("mean_nok"),
-            std.alias("std_nok"),
-            F.min("low").alias("min_nok"),
-            F.max("high").alias("max_nok"),
-        )
+    moments = bands.groupBy("zone").agg(
+        F.sum(count).alias("price_count"),
+        F.try_divide(F.sum("total"), F.sum(count)).alias("mean_nok"),
+        std.alias("std_nok"),
+        F.min("low").alias("min_nok"),
+        F.max("high").alias("max_nok"),
     )
     wanted = {"p25": 0.25, "median_nok": 0.5, "p75": 0.75}
     quartiles = exact_quantiles(prices, ["zone"], "nok_per_kwh", wanted, bands=bands)

@@ -16,6 +16,7 @@ from wattlake.functions.times import (
     plus_hours,
     quotient,
     utc_date,
+    utc_hour,
 )
 from wattlake.operators.backtest import FOLD_HOURS, fold_count
 from wattlake.operators.date_ranges import (
@@ -180,40 +181,53 @@ def answer_dashboards(requests: DataFrame, prices: DataFrame, zones: DataFrame)
     return answered.fillna(0, ["row_count"])
 
 
-def backtest_grids(selections: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each selection of one zone that has rows: its ``first_start`` and evaluated ``hours``."""
-    days = _daily(prices, first=F.min("time_start"), last=F.max("time_start"))
+def selected_days(selections: DataFrame, prices: DataFrame, **figures: Column) -> DataFrame:
+    """Each selection of one zone beside its days: ``first`` and ``last`` start, and any figures."""
+    days = _daily(prices, first=F.min("time_start"), last=F.max("time_start"), **figures)
+    return in_zone(clamped(selections, days), days)
+
+
+def backtest_grids(
+    selections: DataFrame, prices: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
+    """For each selection of one zone that has rows: its ``first_start`` and evaluated ``hours``.
+
+    A caller that has stored the ``selected_days`` anyway can hand them in.
+    """
+    if days is None:
+        days = selected_days(selections, prices)
     hours = fold_count(hours_between(F.min("first"), F.max("last")) + 1) * FOLD_HOURS
-    return checkpointed(
-        in_zone(clamped(selections, days), days)
-        .groupBy("request_id", "zone")
-        .agg(F.min("first").alias("first_start"), hours.alias("hours"))
-    )
+    grid = F.min("first").alias("first_start"), hours.alias("hours")
+    return checkpointed(days.groupBy("request_id", "zone").agg(*grid))
 
 
 def backtest_errors(grids: DataFrame, prices: DataFrame, skip_nan: bool = True) -> DataFrame:
     """``mae`` and ``rmse`` of each request's ``hours`` after the first week from ``first_start``.
 
     An hour's error does not depend on who asks, so errors are summed once per day and offset
-    within the hour. Only a request's first and last day need the single errors.
+    within the hour. Only the days that a request covers in part need the single errors.
     """
     opens = plus_hours("first_start", WEEK_HOURS)
     closes = plus_hours(opens, F.col("hours") - 1)
     evaluated = grids.where(F.col("hours") > 0).withColumn("offset", phase("first_start", 1))
     asked = join_lookup(prices, evaluated.select("zone").distinct(), ["zone"], "time_start", "semi")
 
-    error = F.col("y") - F.col("yhat")
+    error = F.col("error")
     terms = {"scored": F.lit(1), "absolute": F.abs(error), "squared": error * error}
     forecasts = with_earlier_prices(asked, {"yhat": WEEK_HOURS}).where("yhat IS NOT NULL")
-    pairs = _with_date(staged(forecasts.dropna() if skip_nan else forecasts))
-    hours = pairs.withColumns({"offset": phase("time_start", 1), **terms})
-    days = hours.groupBy(*_DAY, "offset").agg(*(F.sum(name).alias(name) for name in terms))
-
-    inner_dates = {"start_date": utc_date(opens) + 1, "end_date": utc_date(closes) - 1}
+    pairs = forecasts.dropna() if skip_nan else forecasts
+    errors = staged(pairs.selectExpr("zone", "time_start", "y - yhat AS error"))
+    hours = _with_date(errors).withColumn("offset", phase("time_start", 1))
+    days = hours.groupBy(*_DAY, "offset").agg(*(F.sum(terms[name]).alias(name) for name in terms))
+
+    # A fold is a day long, so folds that open in a day's first hour cover whole days only.
+    cuts_days = utc_hour(opens) > 0
+    margin = cuts_days.cast("int")
+    inner_dates = {"start_date": utc_date(opens) + margin, "end_date": utc_date(closes) - margin}
     inner = in_zone(evaluated.withColumns(inner_dates), days, "offset")
-    edge_dates = F.array_distinct(F.array(utc_date(opens), utc_date(closes)))
-    edge_days = evaluated.withColumn("price_date", F.explode(edge_dates))
-    edges = join_on_demand(edge_days, hours, [*_DAY, "offset"], "request_id")
+    edge_dates = F.array(utc_date(opens), utc_date(closes))
+    edge_days = evaluated.where(cuts_days).withColumn("price_date", F.explode(edge_dates))
+    edges = join_on_demand(edge_days, hours, [*_DAY, "offset"], "request_id").withColumns(terms)
     mae, rmse = F.sum("absolute") / F.sum("scored"), F.sqrt(F.sum("squared") / F.sum("scored"))
     return (
         edges.where(F.col("time_start").between(opens, closes))

@@ -1,13 +1,13 @@
 """The dashboard's panels and downloads for a whole log of selections at once.
 
 Many requests look at the same zone over the same dates. Each such *view* is computed once, as if
-it were a zone of its own, by the operators that serve the dashboard itself. Forecast errors are
-the same in every view, so they are computed once per zone.
+it were a zone of its own, by the operators that serve the dashboard itself. Daily summaries and
+forecast errors are the same in every view, so they are computed once per zone.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.names import download_name
@@ -15,7 +15,12 @@ from wattlake.functions.numbers import denoised
 from wattlake.functions.times import day_name, utc_date, utc_hour, utc_weekday
 from wattlake.operators import distribution
 from wattlake.operators.date_ranges import clamped, in_zone, per_zone
-from wattlake.operators.requests import accepted_requests, backtest_errors, backtest_grids
+from wattlake.operators.requests import (
+    accepted_requests,
+    backtest_errors,
+    backtest_grids,
+    selected_days,
+)
 from wattlake.operators.skew import join_lookup, join_table
 from wattlake.selection import DEFAULT_ZONES
 from wattlake.session import checkpointed, staged
@@ -50,15 +55,32 @@ def download_names(requests: DataFrame, known_zones: DataFrame) -> DataFrame:
     return known_selections(requests, known_zones).withColumn("name", name)
 
 
-def selected_prices(selections: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each selection beside the prices of its ``zones`` on its dates."""
-    dated = prices.withColumn("price_date", utc_date("time_start"))
-    return in_zone(clamped(per_zone(selections), dated), dated)
-
+def selected_prices(
+    selections: DataFrame, prices: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
+    """Each selection beside the prices of its ``zones`` on its dates.
 
-def _means(shown: DataFrame, panel: str, item: Column, **keys: Column) -> DataFrame:
-    means = shown.withColumns(keys).groupBy("zone", *keys).agg(F.avg("nok_per_kwh").alias("figure"))
-    return means.select("zone", F.lit(panel).alias("panel"), item.alias("item"), "figure")
+    Stored ``selected_days`` with their ``count`` of rows save a scan and a shuffle of the prices.
+    """
+    dated = prices.withColumn("price_date", utc_date("time_start"))
+    bounded = clamped(per_zone(selections), dated if days is None else days)
+    return in_zone(bounded, dated, counts=days)
+
+
+def _means(shown: DataFrame) -> DataFrame:
+    """The ``hour`` and ``heatmap`` panels from one pass, in which weekday 0 stands for all."""
+    price, weekday = F.col("nok_per_kwh"), F.col("weekday")
+    by_weekday = [F.avg(F.when(weekday == number, price)) for number in range(1, 8)]
+    means = (
+        shown.withColumns({"hour": utc_hour("time_start"), "weekday": utc_weekday("time_start")})
+        .groupBy("zone", "hour")
+        .agg(F.array(F.avg(price), *by_weekday).alias("means"))
+        .withColumn("hour", F.format_string("%02d", "hour"))
+        .select("zone", "hour", F.posexplode("means").alias("weekday", "figure"))
+    )
+    panel = F.when(weekday > 0, "heatmap").otherwise("hour")
+    item = F.concat_ws(" ", F.when(weekday > 0, day_name(weekday)), "hour")
+    return means.select("zone", panel.alias("panel"), item.alias("item"), "figure")
 
 
 def _items(table: DataFrame, panel: str, items: dict[str, str]) -> DataFrame:
@@ -66,13 +88,11 @@ def _items(table: DataFrame, panel: str, items: dict[str, str]) -> DataFrame:
     return table.unpivot("zone", figures, "item", "figure").withColumn("panel", F.lit(panel))
 
 
-def _view_figures(shown: DataFrame, errors: DataFrame) -> DataFrame:
-    hour, weekday = utc_hour("time_start"), utc_weekday("time_start")
-    cell = F.format_string("%s %02d", day_name("weekday"), "hour")
+def _view_figures(shown: DataFrame, days: DataFrame, errors: DataFrame) -> DataFrame:
+    daily = days.selectExpr("request_id AS zone", "string(price_date) AS item", "mean AS figure")
     panels = [
-        _means(shown, "daily", F.col("day").cast("string"), day=utc_date("time_start")),
-        _means(shown, "hour", F.format_string("%02d", "hour"), hour=hour),
-        _means(shown, "heatmap", cell, weekday=weekday, hour=hour),
+        daily.withColumn("panel", F.lit("daily")),
+        _means(shown),
         _items(distribution.describe(shown).where("price_count > 0"), "stats", STATISTICS),
         _items(errors, "backtest", {"mae": "mae", "rmse": "rmse"}),
     ]
@@ -90,12 +110,14 @@ def panel_figures(requests: DataFrame, prices: DataFrame, known_zones: DataFrame
     asked, view = checkpointed(per_zone(selections)), ["zone", "start_date", "end_date"]
     number = F.monotonically_increasing_id()
     views = checkpointed(asked.select(view).distinct().withColumn("request_id", number))
-    rows = selected_prices(views.withColumn("zones", F.array("zone")), prices)
+    days = checkpointed(selected_days(views, prices, count=F.count("*"), mean=F.avg("nok_per_kwh")))
+    priced = prices.where(F.col("nok_per_kwh").isNotNull())
+    rows = selected_prices(views.withColumn("zones", F.array("zone")), priced, days)
     shown = staged(rows.selectExpr("request_id AS zone", "time_start", "nok_per_kwh"))
-    errors = backtest_errors(backtest_grids(views, prices), prices, skip_nan=False)
-    figures = staged(_view_figures(shown, errors.withColumnRenamed("request_id", "zone")))
+    errors = backtest_errors(backtest_grids(views, prices, days), prices, skip_nan=False)
+    figures = staged(_view_figures(shown, days, errors.withColumnRenamed("request_id", "zone")))
     members = join_table(asked, views.withColumnRenamed("request_id", "view"), view, "request_id")
-    answers = join_table(members, figures, ["view"], "request_id")
+    answers = join_table(checkpointed(members), figures, ["view"], "request_id")
     spreads = (
         answers.where("compares AND panel = 'daily'")
         .groupBy("request_id", "item")

@@ -146,6 +146,23 @@ def join_on_demand(
     return salted.join(demanded.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_counted_demand(
+    requests: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    counts: DataFrame,
+) -> DataFrame:
+    """Like ``join_on_demand``, where ``counts`` add up to each key's ``count`` of joined rows.
+
+    The rows are shuffled once and copied only by the join. Those of a key that is hot, by its rows
+    or by its requests, are spread over tasks.
+    """
+    demand, is_small = _measured(counts.groupBy(*keys).agg(F.sum("count").alias("count")))
+    demanded = rows.join(F.broadcast(demand), list(keys), "semi") if is_small else rows
+    return join_salted(demanded, requests, keys, spread_by, counts=demand)
+
+
 def split_hot_keys(
     rows: DataFrame, key: str, *subgroup: Column
 ) -> tuple[DataFrame, DataFrame | None]:
