@@ -3,9 +3,9 @@
 import csv
 from pathlib import Path
 
-from tests.building import at, frame, prices_frame, series
-from tests.comparing import assert_same_rows
-from tests.sessions import finished_stages
+from tests.building import at, frame, price, prices_frame, series
+from tests.comparing import assert_same_rows, physical_plan
+from tests.sessions import configured, finished_stages
 from wattlake.jobs import export
 from wattlake.sources.inputs import default_zones
 
@@ -29,3 +29,39 @@ def test_prices_are_copied_to_their_downloads_only_after_the_shuffle(spark, tmp_
     lines = [line for path in files for line in csv.reader(path.read_text().splitlines()[1:])]
     times = [f"{at(hour):%Y-%m-%dT%H:%M:%S.%f}+00:00" for hour in reversed(hours)]
     assert [line[:3] for line in lines] == [["NO1", time, "1.0E-5"] for time in times]
+
+
+def test_downloads_are_chosen_once_and_read_back_many_to_a_task(spark, tmp_path, monkeypatch):
+    count = 12 * max(spark.sparkContext.defaultParallelism, 8)
+    log = [(n, at(0), "dashboard", "NO1", "2025-01-01", f"{2025 + n}-01-01") for n in range(count)]
+    prices = prices_frame(spark, series("NO1", [1.0, 3.0]))
+    tables = frame(spark, "price_requests", log), prices, default_zones(spark)
+    plans, dealt_prices = [], export.dealt_prices
+
+    def recording(downloads, rows):
+        plans.append(physical_plan(downloads))
+        return dealt_prices(downloads, rows)
+
+    monkeypatch.setattr(export, "dealt_prices", recording)
+    with finished_stages(spark) as stages:
+        answers = export.download_requests(*tables, tmp_path).drop("download_name")
+    assert_same_rows(answers, [(n, 2, at(0), at(1), 2.0) for n in range(count)])
+    assert max(stage.numTasks() for stage in stages) < count / 4
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_odd_rows_are_downloaded_as_stored_and_settings_stay_as_they_were(spark, tmp_path):
+    # The repeated, unpriced and keyless rows and the broken requests are made up for the test.
+    odd = [price("NO1", at(0), 1.0), price(None, at(0), 9.0), ("NO1", None, None, 9.0)]
+    prices = prices_frame(spark, series("NO1", [1.0, 4.0, None]), series("NO2", [None]), odd)
+    day = "2025-01-01"
+    calls = [(1, "NO1", day), (1, "NO1", day), (2, "no1,", day), (3, "NO2", day)]
+    calls += [(4, "NO3", day), (5, "", day), (6, "NO1", None)]
+    log = [(n, at(n), "dashboard", zones, start, day) for n, zones, start in calls]
+    tables = frame(spark, "price_requests", log), prices, default_zones(spark)
+    with configured(spark, {"spark.sql.files.openCostInBytes": "1234567"}):
+        settings = spark.conf.getAll
+        answers = export.download_requests(*tables, tmp_path).drop("download_name")
+        assert spark.conf.getAll == settings
+    expected = [(1, 4, at(0), at(2), 2.0), (2, 4, at(0), at(2), 2.0), (3, 1, at(0), at(0), None)]
+    assert_same_rows(answers, expected)

@@ -15,8 +15,8 @@ from wattlake.operators.skew import join_lookup
 from wattlake.operators.summaries import DOWNLOAD_HEADINGS, newest_first, raw_view
 from wattlake.schemas import PRICE_COLUMNS, PRICE_KEY, PRICE_SCHEMA
 from wattlake.selection import EXPORT_FORMATS, DateArg, Selection, ZonesArg, parse_format
-from wattlake.session import cached, checkpointed
-from wattlake.sources.formats import as_csv_fields, csv_instant, read_files
+from wattlake.session import cached, checkpointed, tallied
+from wattlake.sources.formats import as_csv_fields, csv_instant, packed_csv_reads, read_files
 from wattlake.sources.published import SORT_KEY, NamedFolders, publish
 from wattlake.sources.store import Prices, select_prices
 
@@ -125,6 +125,21 @@ def read_requested_export(spark: SparkSession, gold_dir: str, export_name: str)
     return read_export(spark, folder, export_name.rpartition(".")[2])
 
 
+def _download_figures(written: DataFrame) -> DataFrame:
+    return (
+        written.toDF(*DOWNLOAD_HEADINGS, "folder")
+        .withColumn("time_utc", csv_instant("time_utc"))
+        .withColumn("nok_per_kwh", F.col("nok_per_kwh").cast("double"))
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("time_utc").alias("oldest_time"),
+            F.max("time_utc").alias("newest_time"),
+            denoised(F.avg("nok_per_kwh")).alias("avg_nok"),
+        )
+    )
+
+
 def download_requests(
     requests: DataFrame, prices: DataFrame, known_zones: DataFrame, gold_dir: str
 ) -> DataFrame:
@@ -136,7 +151,8 @@ def download_requests(
     folders = NamedFolders(spark, f"{gold_dir}/{REQUESTED_DOWNLOADS}")
     named = selections.download_names(requests, known_zones)
     named = checkpointed(named.withColumn("folder", folders.folder_name(F.col("name"))))
-    downloads = logged.latest_per_name(named).withColumn("format", F.lit("csv"))
+    latest = logged.latest_per_name(named).withColumn("format", F.lit("csv"))
+    downloads, download_count = tallied(latest, F.lit(1))
     dealt, with_prices = dealt_prices(downloads, prices)
     view = raw_view(dealt, "folders").withColumn(SORT_KEY, F.unix_micros("time_utc"))
     # A price is turned into text once, before it is copied to its downloads.
@@ -150,21 +166,12 @@ def download_requests(
         is_dealt_out=True,
     )
 
-    written = read_files(spark, f"{batch}/csv", "csv", rows.drop(SORT_KEY).schema)
-    figures = (
-        written.toDF(*DOWNLOAD_HEADINGS, "folder")
-        .withColumn("time_utc", csv_instant("time_utc"))
-        .withColumn("nok_per_kwh", F.col("nok_per_kwh").cast("double"))
-        .groupBy("folder")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("time_utc").alias("oldest_time"),
-            F.max("time_utc").alias("newest_time"),
-            denoised(F.avg("nok_per_kwh")).alias("avg_nok"),
-        )
-    )
     asked = named.select("request_id", F.col("name").alias("download_name"), "folder")
-    return join_lookup(asked, figures, ["folder"], "request_id").drop("folder")
+    # A lookup is computed at once, so the files are read inside the block.
+    with packed_csv_reads(spark, download_count):
+        written = read_files(spark, f"{batch}/csv", "csv", rows.drop(SORT_KEY).schema)
+        answers = join_lookup(asked, _download_figures(written), ["folder"], "request_id")
+    return answers.drop("folder")
 
 
 def requested_download_folder(spark: SparkSession, gold_dir: str, download_name: str) -> str:

@@ -1,5 +1,9 @@
 """The file formats of exports. Both give back exactly the values that were written."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,10 @@ CSV_OPTIONS = {
 }
 # Quoted fields may span lines, and infinity is read as the writer spells it.
 CSV_READ_OPTIONS = {"multiLine": "true", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+# Spark lists this many folders one after another before it starts a task for each of them.
+FOLDERS_PER_TASK = 32
+# Opening a file takes about as long as parsing this much CSV; Spark reckons with 4 MiB.
+CSV_OPEN_COST_BYTES = 256 << 10
 
 
 def as_csv_fields(rows: DataFrame) -> DataFrame:
@@ -52,3 +60,24 @@ def read_files(spark: SparkSession, folder: str, file_format: str, schema: str)
     """Read such a folder back under a declared schema."""
     options = CSV_OPTIONS | CSV_READ_OPTIONS if file_format == "csv" else {}
     return spark.read.options(**options).load(folder, file_format, schema)
+
+
+@contextmanager
+def packed_csv_reads(spark: SparkSession, folder_count: int) -> Iterator[None]:
+    """Let a block's tasks list and read many short CSV files each, unless the session sets how.
+
+    Otherwise Spark starts a task to list each folder, and another to read every few files.
+    """
+    tasks = max(math.ceil(folder_count / FOLDERS_PER_TASK), spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.files.openCostInBytes": CSV_OPEN_COST_BYTES,
+    }
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
