@@ -40,6 +40,23 @@ def test_the_panels_share_their_passes_over_the_prices(spark, tmp_path):
     assert 0 < scans.count(len(prices) * len(log)) <= 3
 
 
+def test_figures_reach_their_requests_without_being_written_first(spark):
+    # The repeated, unpriced and keyless rows and the odd requests are made up for the test.
+    odd = [price("NO1", at(0), 1.0), price(None, at(0), 9.0), ("NO1", None, None, 9.0)]
+    prices = prices_frame(spark, series("NO1", [1.0, 4.0]), series("NO2", {0: 7.0, 24: None}), odd)
+    calls = [(1, "NO1,NO2"), (1, "NO1,NO2"), (2, "NO1"), (3, "NO2,NO3"), (4, ""), (5, None)]
+    log = [(n, at(0), "dashboard", zones, "2025-01-01", "2025-01-02") for n, zones in calls]
+    tables = frame(spark, "price_requests", log), prices, default_zones(spark)
+    with finished_stages(spark) as stages:
+        figures = rows_of(selections.panel_figures(*tables), "panel", "request_id", "figure")
+    spreads = [(n, figure) for panel, n, figure in figures if panel == "spread"]
+    daily = [(n, figure) for panel, n, figure in figures if panel == "daily"]
+    assert sorted(spreads) == [(1, 5.0), (3, 0.0), (5, 5.0)]
+    assert sorted(daily) == [(1, 2.0), (1, 7.0), (2, 2.0), (3, 7.0), (5, 2.0), (5, 7.0)]
+    selected_prices = 4
+    assert sum(stage.outputRecords() for stage in stages) == selected_prices
+
+
 @pytest.mark.parametrize("name", ["dashboard_selection_panels", "answer_backtest_requests"])
 def test_folds_may_open_at_any_time_of_day(spark, tmp_path, name):
     opening = {"NO1": 0, "NO2": 0.5, "NO3": 1, "NO4": 23}

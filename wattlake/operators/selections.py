Stop re-reading the figures in dashboard_selection_panels

Symptom: dashboard_selection_panels wrote all its figures to Parquet, only to read them back twice and hand them to their requests.
Evidence: It read 5,406,115 rows on 0.38 million prices and 52,309,851 on 3.8 million, in 12 file scans. The second read wanted only the daily means, which are stored already.
Fix: Feed the figures straight into the salted join with their requests; the spreads take their daily means from the stored days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1317 -> 1064 s, shuffle 9.16 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 756 -> 589 MB; at 6 GB of input CPU 5588 -> 4398 s, shuffle 56.05 -> 37.36 GB, spill 0.00 -> 0.00 GB, read 29.62 -> 12.21 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 1456 -> 1214 s, shuffle 10.23 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 2.11 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 555 -> 555 MB.

@@ -21,7 +21,7 @@ from wattlake.operators.requests import (
     backtest_grids,
     selected_days,
 )
-from wattlake.operators.skew import join_lookup, join_table
+from wattlake.operators.skew import join_lookup, join_salted, join_table
 from wattlake.selection import DEFAULT_ZONES
 from wattlake.session import checkpointed, staged
 
@@ -115,9 +115,10 @@ def panel_figures(requests: DataFrame, prices: DataFrame, known_zones: DataFrame
     rows = selected_prices(views.withColumn("zones", F.array("zone")), priced, days)
     shown = staged(rows.selectExpr("request_id AS zone", "time_start", "nok_per_kwh"))
     errors = backtest_errors(backtest_grids(views, prices, days), prices, skip_nan=False)
-    figures = staged(_view_figures(shown, days, errors.withColumnRenamed("request_id", "zone")))
+    figures = _view_figures(shown, days, errors.withColumnRenamed("request_id", "zone"))
     members = join_table(asked, views.withColumnRenamed("request_id", "view"), view, "request_id")
-    answers = join_table(checkpointed(members), figures, ["view"], "request_id")
+    answers = join_salted(checkpointed(members), figures, ["view"], "request_id")
+    # The daily panel comes from the stored days alone, so no other panel is computed twice.
     spreads = (
         answers.where("compares AND panel = 'daily'")
         .groupBy("request_id", "item")
